@@ -104,7 +104,7 @@ def rank_resumably(
 
         limit = max_iter if halt_after is None else min(max_iter, halt_after)
         take_step = partial(next, advance(graph, ranking, tol, limit), None)
-        latest = take_step()
+        latest = take_step() if last else ranking
         while latest:
             ranking = latest
             _, latest = concurrently(spark, partial(save, ranking), take_step)
