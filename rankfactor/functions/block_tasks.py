@@ -1,7 +1,7 @@
 """What a task does with one block of a matrix; :mod:`rankfactor.operators.blocked` feeds it.
 
 Vectors arrive as rows of ``side, id, factors, routes``. A vector's master row has ``routes`` and
-is passed on. Rows without are copies that this block only reads or, on the way out, partial sums.
+is passed on. Rows with none are copies that this block only reads or, on the way out, partial sums.
 """
 
 from collections.abc import Callable, Iterator
@@ -13,9 +13,9 @@ import pyarrow.compute as pc
 from rankfactor.functions.arrays import positions, ship_with_tasks, to_matrix, to_vectors
 from rankfactor.functions.update_rules import Rule, entry_errors, split_columns
 
-VECTORS_SCHEMA = "side STRING, id BIGINT, factors ARRAY<DOUBLE>, routes ARRAY<BIGINT>"
+VECTORS_SCHEMA = "side STRING, id BIGINT, factors ARRAY<DOUBLE>, routes ARRAY<INT>"
 PACKED_SCHEMA = (
-    "block INT, phase INT, own_ids ARRAY<BIGINT>, other_ids ARRAY<BIGINT>,"
+    "route INT, own_ids ARRAY<BIGINT>, other_ids ARRAY<BIGINT>,"
     " counts BINARY, other_positions BINARY, weights BINARY"
 )
 ERRORS_SCHEMA = "model INT, n BIGINT, squared_error DOUBLE"
@@ -25,7 +25,7 @@ _VECTORS = pa.schema(
         "side": pa.string(),
         "id": pa.int64(),
         "factors": pa.list_(pa.float64()),
-        "routes": pa.list_(pa.int64()),
+        "routes": pa.list_(pa.int32()),
     }
 )
 
@@ -43,8 +43,7 @@ def pack(entries: pa.Table) -> pa.Table:
     other_ids, other_positions = np.unique(entries["other"].to_numpy()[order], return_inverse=True)
     return pa.table(
         {
-            "block": entries["block"][:1],
-            "phase": entries["phase"][:1],
+            "route": entries["route"][:1],
             "own_ids": to_vectors(own_ids[None, :]),
             "other_ids": to_vectors(other_ids[None, :]),
             "counts": [counts.astype(np.int32).tobytes()],
@@ -59,7 +58,7 @@ def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: list[int]) ->
 
     def move(packed: pa.Table, vectors: pa.Table) -> pa.Table:
         vectors = vectors.drop_columns("block").cast(_VECTORS)
-        is_master = vectors["routes"].is_valid().to_numpy()
+        is_master = pc.list_value_length(vectors["routes"]).to_numpy() > 0
         moved = to_matrix(vectors["factors"], rule.k).copy()
         ids = vectors["id"].to_numpy()
         partial_sums = []
@@ -68,7 +67,7 @@ def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: list[int]) ->
             hot = np.isin(ids[rows], hot_ids)
             moved[rows[~hot]] = rule.update(own[~hot], sums[~hot])
             if hot.any():
-                no_routes = pa.nulls(hot.sum(), vectors["routes"].type)
+                no_routes = pa.array([[]] * hot.sum(), vectors["routes"].type)
                 shares = _replace(vectors.take(rows[hot]), "factors", to_vectors(sums[hot]))
                 partial_sums.append(_replace(shares, "routes", no_routes))
         masters = _replace(vectors.filter(is_master), "factors", to_vectors(moved[is_master]))
@@ -88,7 +87,7 @@ def finish_hot_task(
             hot = pc.and_(pc.equal(batch["side"], own_side), pc.is_in(batch["id"], pa.array(hot_ids)))
             yield batch.filter(pc.invert(hot))
             for row in batch.filter(hot).to_pylist():
-                if row["routes"] is None:
+                if not row["routes"]:
                     totals[row["id"]] = totals.get(row["id"], 0.0) + np.array([row["factors"]])
                 else:
                     masters.append(row)

@@ -14,6 +14,15 @@ def double_sql(value: float) -> str:
     return f"double('{float(value)!r}')"
 
 
+def per_step_sql(literal: str) -> str:
+    """SQL for a constant that changes with each step of a loop over rows that have an ``id``.
+
+    A plain literal is written into the generated code, which is then compiled and warmed up anew
+    in every step. An array is handed to that code as data, so all steps share one class.
+    """
+    return f"array({literal})[int(id & 0)]"
+
+
 def finite_sql(value: str) -> str:
     """SQL condition that holds unless the value is null, infinite or NaN."""
     # Spark orders NaN above infinity, so one comparison rules out both.

@@ -82,11 +82,11 @@ class BlockedMatrix:
 
     def train(self, state: DataFrame, rule: Rule, iterations: int) -> DataFrame:
         """Run the iterations now, and return the checkpointed state."""
-        for done in range(1, iterations + 1):
-            state = self.iterate(state, rule)
-            if done == iterations or done % _ITERATIONS_PER_CHECKPOINT == 0:
+        for done in range(iterations if self.n_entries else 0):
+            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
                 state = checkpoint(state)
-        return state
+            state = self.iterate(state, rule)
+        return checkpoint(state)
 
     def errors(self, state: DataFrame, widths: list[int], part: int = 0) -> DataFrame:
         """``model, n, rmse`` over the part's entries, for each model that lies in the vectors."""
@@ -107,41 +107,40 @@ class BlockedMatrix:
     def _packed_blocks(self) -> DataFrame:
         """One cached row per block and phase; a phase is one end of one part."""
         if self._packed is None:
-            placements = [
-                F.struct(
-                    F.pmod(
-                        F.expr(self._home(end)) + self._graph.hubs(end).salt(end, list(_ENDS)),
-                        self.blocks,
-                    ).alias("block"),
-                    F.expr(f"int(2 * part + {_phase(0, end)}) AS phase"),
-                    F.expr(f"{end} AS own"),
-                    F.expr(f"{OTHER_END[end]} AS other"),
-                )
-                for end in _ENDS
-            ]
-            self._packed = (
+            placements = []
+            for end in _ENDS:
+                home = F.expr(self._home(end))
+                block = (home + self._graph.hubs(end).salt(end, list(_ENDS))) % self.blocks
+                route = F.expr(f"int(2 * part + {_phase(0, end)}) * {self.blocks}") + block
+                ends = F.col(end).alias("own"), F.col(OTHER_END[end]).alias("other")
+                placements.append(F.struct(route.alias("route"), *ends))
+            packed = (
                 self._entries.select(F.inline(F.array(*placements)), F.expr("double(weight) AS weight"))
-                .repartitionById(self.blocks, "block")
-                .groupBy("block", "phase")
+                .repartitionById(self.blocks, "route")
+                .groupBy("route")
                 .applyInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
-                .persist()
+                .selectExpr("*", f"route % {self.blocks} AS block")
+                .repartitionById(self.blocks, "block")
+                .sortWithinPartitions("block")
             )
+            self._packed = checkpoint(packed).persist()
         return self._packed
 
     def _routes(self) -> DataFrame:
         """``side, id, routes``: for each vector, at most one route per phase and block."""
         row, column = (f"'{self._side_at[end]}'" for end in _ENDS)
+        by_row = f"route DIV {self.blocks} % 2 = {_phase(0, 'src')}"
         wanted = self._packed_blocks().selectExpr(
-            f"bigint(phase) * {self.blocks} + block AS route",
-            f"stack(2, IF(phase % 2 = 0, {row}, {column}), own_ids,"
-            f" IF(phase % 2 = 0, {column}, {row}), other_ids) AS (side, ids)",
+            "route",
+            f"stack(2, IF({by_row}, {row}, {column}), own_ids,"
+            f" IF({by_row}, {column}, {row}), other_ids) AS (side, ids)",
         )
         away = f"IF(route % {self.blocks} = {self._home('id')}, NULL, route)"
         return (
             wanted.selectExpr("side", "explode(ids) AS id", "route")
             .repartition("id")
             .groupBy("side", "id")
-            .agg(F.expr(f"concat(array({_HOME}L), collect_list({away})) AS routes"))
+            .agg(F.expr(f"concat(array({_HOME}), collect_list({away})) AS routes"))
         )
 
     def _apply(
@@ -156,11 +155,11 @@ class BlockedMatrix:
                 "side",
                 "id",
                 "factors",
-                f"IF(route = {_HOME}, routes, NULL) AS routes",
+                f"IF(route = {_HOME}, routes, array()) AS routes",
             )
             .repartitionById(self.blocks, "block")
         )
-        entries = self._packed_blocks().where(f"phase = {phase}")
+        entries = self._packed_blocks().where(f"route DIV {self.blocks} = {phase}")
         return entries.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(task, schema)
 
 

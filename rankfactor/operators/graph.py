@@ -74,7 +74,9 @@ def edge_triplets(edges: DataFrame, vertices: DataFrame) -> DataFrame:
     return lookup(edges, {end: at_end(vertices, end) for end in ("dst", "src")})
 
 
-def send_messages(triplets: DataFrame, to_src: Column | None, to_dst: Column | None) -> DataFrame:
+def send_messages(
+    triplets: DataFrame, to_src: Column | None = None, to_dst: Column | None = None
+) -> DataFrame:
     """Evaluate the messages of each triplet, as ``id, direction, message``. Null sends nothing.
 
     ``direction`` is the edge's direction as the receiver sees it: ``in`` or ``out``.

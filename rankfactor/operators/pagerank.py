@@ -13,7 +13,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.functions.scalars import double_sql
+from rankfactor.functions.scalars import double_sql, per_step_sql
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_positive, require_probability
 from rankfactor.plans.lineage import checkpoint_and_measure
@@ -177,7 +177,8 @@ def _next_score(walk: Walk, before: Progress) -> str:
     pool = walk.reset_prob * before.total
     if walk.recycle_dead_ends:
         pool += follow * before.dead_end_total
-    reset = f"IF({walk.reset_to}, {double_sql(pool / before.n_reset_vertices)}, 0D)"
+    share = per_step_sql(double_sql(pool / before.n_reset_vertices))
+    reset = f"IF({walk.reset_to}, {share}, 0D)"
     return f"{double_sql(follow)} * coalesce({walk.column}_in, 0D) + {reset}"
 
 

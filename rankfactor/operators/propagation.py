@@ -2,15 +2,20 @@
 
 import math
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rankfactor.functions.scalars import double_sql, per_step_sql
 from rankfactor.operators.graph import Merge, at_end, send_messages
 from rankfactor.operators.pagerank import MAX_ITER, RESET_PROB, TOLERANCE, starting_scores
-from rankfactor.operators.pinned import pinned
+from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_probability
-from rankfactor.plans.lineage import store_and_measure
+from rankfactor.plans.lineage import checkpoint_and_measure, store_and_measure
+
+# A written table now and then resets the size estimate that checkpoints pass on.
+_STEPS_PER_TABLE = 8
 
 
 @dataclass(frozen=True)
@@ -32,7 +37,6 @@ def propagate(
     reset_prob: float = RESET_PROB,
     tol: float = TOLERANCE,
     max_iter: int = MAX_ITER,
-    needs_dst_score: bool = True,
 ) -> Propagation:
     """Step all vertices at once until the summed change is below ``tol``, or ``max_iter`` times.
 
@@ -44,33 +48,53 @@ def propagate(
     3. ``update``, an expression over ``id``, ``score`` and ``message`` (null if none came), gives
        the new score, to which ``reset_prob`` times the mean old score is added.
 
-    Rules that never read ``dst_score`` can say so with ``needs_dst_score=False``, which saves
-    shuffling the edges in every step.
+    A message that reads the score of one end only is computed where the edges lie. One that reads
+    both costs a shuffle of the edges in every step.
     """
     require_probability(reset_prob=reset_prob)
     require_not_negative(tol=tol, max_iter=max_iter)
+    rules = _by_ends_read(edges, to_src=to_src, to_dst=to_dst)
+    merged = merge(F.col("message")).alias("message")
     mean = F.expr("avg(score) AS mean")
+    checks = F.expr("sum(abs(score - old)) AS change"), F.expr("count_if(score IS NULL) AS n_null")
     with pinned(edges) as graph:
-        scores, measured = store_and_measure(starting_scores(graph, start).select("id", "score"), mean)
+        scores = starting_scores(graph, start).select("id", "score").repartition("id")
+        scores, measured = checkpoint_and_measure(scores, mean)
         steps, change = 0, math.inf
         while graph.n_vertices and steps < max_iter and not change < tol:
-            triplets = graph.join_edges(at_end(scores, "src"))
-            if needs_dst_score:
-                triplets = graph.hubs("dst").join(triplets, at_end(scores, "dst"), "dst")
-            messages = send_messages(triplets, to_src, to_dst)
-            merged = messages.groupBy("id").agg(merge(F.col("message")).alias("message"))
-            moved = scores.join(merged, "id", "left").select(
-                "id",
-                (update + reset_prob * measured["mean"]).alias("score"),
-                F.col("score").alias("old_score"),
-            )
-            moved, measured = store_and_measure(
-                moved,
-                mean,
-                F.expr("sum(abs(score - old_score)) AS change"),
-                F.expr("count_if(score IS NULL) AS n_null"),
+            sent = (send_messages(_triplets(graph, scores, ends), **rules[ends]) for ends in rules)
+            received = reduce(DataFrame.union, sent).groupBy("id").agg(merged)
+            reset = F.expr(per_step_sql(double_sql(reset_prob * measured["mean"])))
+            moved = scores.join(received, "id", "left").select(
+                "id", (update + reset).alias("score"), F.expr("score AS old")
             )
+            steps += 1
+            keep = checkpoint_and_measure if steps % _STEPS_PER_TABLE else store_and_measure
+            moved, measured = keep(moved, mean, *checks)
             if measured["n_null"]:
                 raise ValueError("update gave a null score; it must handle a null message")
-            scores, steps, change = moved.drop("old_score"), steps + 1, measured["change"]
+            scores, change = moved.drop("old"), measured["change"]
     return Propagation(scores, steps)
+
+
+def _by_ends_read(
+    edges: DataFrame, **messages: Column | None
+) -> dict[tuple[str, ...], dict[str, Column]]:
+    """Group the messages by the ends whose scores they read."""
+    triplets = edges.selectExpr("*", "0D AS src_score", "0D AS dst_score")
+    groups: dict[tuple[str, ...], dict[str, Column]] = {}
+    for name, message in messages.items():
+        if message is not None:
+            read = triplets.select(message)._jdf.queryExecution().analyzed().references().toString()
+            ends = tuple(end for end in ("src", "dst") if f"{end}_score" in read.lower())
+            groups.setdefault(ends or ("src",), {})[name] = message
+    if not groups:
+        raise ValueError("give a message for at least one end: to_src or to_dst")
+    return groups
+
+
+def _triplets(graph: PinnedGraph, scores: DataFrame, ends: tuple[str, ...]) -> DataFrame:
+    triplets = graph.join_edges(at_end(scores, ends[0]), ends[0])
+    for end in ends[1:]:
+        triplets = graph.hubs(end).join(triplets, at_end(scores, end), end)
+    return triplets

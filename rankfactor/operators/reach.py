@@ -5,20 +5,23 @@ search therefore drops the edges it is done with and, as far as the rest is spar
 shortcuts to it. A tail is then crossed in a number of steps that is logarithmic in its length.
 """
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankfactor.functions.scalars import per_step_sql
 from rankfactor.operators.graph import degrees, edge_ends, reverse
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.plans.lineage import checkpoint, checkpoint_and_measure, store
 from rankfactor.plans.parallel import concurrently
-from rankfactor.plans.sizing import MAX_TASK_ROWS, setting
+from rankfactor.plans.sizing import MAX_TASK_ROWS, fixed_partitioning, partitions_for, setting
 from rankfactor.plans.skew import lookup
 
 _STEPS_BETWEEN_PRUNINGS = 6
 _DOUBLINGS_PER_PRUNING = 3
+# With more unfinished topics than this, hardly any vertex has been reached by them all.
+_MAX_TOPICS_TO_PRUNE = 1000
 
 
 def anchor_distances(edges: DataFrame, anchors: DataFrame) -> DataFrame:
@@ -36,7 +39,7 @@ def anchor_distances(edges: DataFrame, anchors: DataFrame) -> DataFrame:
             if not levels:
                 budget = max(graph.n_edges, setting(edges.sparkSession, MAX_TASK_ROWS))
                 seeds = seeds.distinct().join(graph.vertices, "id", "left_semi")
-                frontier = known = checkpoint(seeds.repartition("topic", "id"))
+                frontier = known = checkpoint(seeds.select("topic", "id", "hops", "anchor").repartition("topic", "id"))
                 levels.append(frontier)
                 depth = 0
             for _ in range(_STEPS_BETWEEN_PRUNINGS):
@@ -48,12 +51,15 @@ def anchor_distances(edges: DataFrame, anchors: DataFrame) -> DataFrame:
                 depth += radius
                 if measured["farthest"] != depth:
                     return reduce(DataFrame.unionByName, levels).select(*found.columns)
-                frontier, known = found.where(f"hops = {depth}"), known.unionByName(found)
-            paths, known = _prune(graph, paths, known, frontier)
-            for _ in range(_DOUBLINGS_PER_PRUNING):
-                if not _can_double(paths, radius, budget):
-                    break
-                paths, radius = _doubled(paths, radius), 2 * radius
+                frontier = found.where(f"hops = {per_step_sql(str(depth))}")
+                known = known.unionByName(found)
+            live = frontier.select("topic").distinct().limit(_MAX_TOPICS_TO_PRUNE + 1).collect()
+            if len(live) <= _MAX_TOPICS_TO_PRUNE:
+                paths, known = _prune(graph, paths, known, [row.topic for row in live])
+            (paths, n_paths), known = concurrently(
+                edges.sparkSession, partial(_shortest, paths), partial(checkpoint, known)
+            )
+        paths, radius = _add_shortcuts(paths, n_paths, radius, budget)
 
 
 def rank_traps(edges: DataFrame) -> DataFrame:
@@ -91,37 +97,47 @@ def _arrivals(graph: PinnedGraph, frontier: DataFrame, radius: int) -> DataFrame
 
 
 def _prune(
-    graph: PinnedGraph, paths: DataFrame, known: DataFrame, frontier: DataFrame
-) -> list[DataFrame]:
+    graph: PinnedGraph, paths: DataFrame, known: DataFrame, live_topics: list
+) -> tuple[DataFrame, DataFrame]:
     """Drop from ``paths`` and ``known`` the vertices that every unfinished topic has reached."""
-    live = frontier.select("topic").distinct()
-    n_live = live.count()
-    known = lookup(known, {"topic": live}, "left_semi")
-    closed = known.groupBy("id").count().where(f"count = {n_live}")
+    known = known.where(F.col("topic").isin(live_topics))
+    closed = known.groupBy("id").count().where(f"count = {len(live_topics)}")
     still_open = graph.hubs("dst").join(paths, closed.selectExpr("id AS dst"), "dst", "left_anti")
-    return concurrently(
-        paths.sparkSession,
-        lambda: checkpoint(still_open.where("src != dst").distinct()),
-        lambda: checkpoint(known.join(closed, "id", "left_anti")),
-    )
-
-
-def _can_double(paths: DataFrame, radius: int, budget: int) -> bool:
-    """Whether joining the paths end to end stays within the budget, and within a task per vertex."""
+    return still_open, known.join(closed, "id", "left_anti")
+
+
+def _add_shortcuts(
+    paths: DataFrame, n_paths: int, radius: int, budget: int
+) -> tuple[DataFrame, int]:
+    """Double the radius a few times, as long as that adds at most ``budget`` paths each time."""
+    spark = paths.sparkSession
+    task_rows = setting(spark, MAX_TASK_ROWS)
+    for _ in range(_DOUBLINGS_PER_PRUNING):
+        added = busiest = n_paths**2
+        if added > task_rows:
+            added, busiest = _joint_sizes(paths, radius)
+        if not added or added > budget or busiest > task_rows:
+            break
+        longest = paths.where(f"length = {radius}").selectExpr("src AS origin", "dst AS src")
+        longer = longest.join(paths, "src").selectExpr("origin", "dst", f"length + {radius}")
+        with fixed_partitioning(spark, partitions_for(spark, n_paths) + int(added // task_rows)):
+            paths, n_paths = _shortest(paths.union(longer))
+        radius *= 2
+    return paths, radius
+
+
+def _joint_sizes(paths: DataFrame, radius: int) -> tuple[float, float]:
+    """The rows that joining paths end to end would give, and the most work at any one vertex."""
     joints = edge_ends(paths, "length").groupBy("id").agg(
         F.expr(f"double(count_if(NOT outgoing AND length = {radius})) AS arriving"),
         F.expr("double(count_if(outgoing)) AS leaving"),
     )
-    total, largest = joints.selectExpr(
-        "sum(arriving * leaving)", "max((arriving + 1) * (leaving + 1))"
-    ).first()
-    return bool(total) and total <= budget and largest <= setting(paths.sparkSession, MAX_TASK_ROWS)
+    sizes = joints.selectExpr("sum(arriving * leaving)", "max((arriving + 1) * (leaving + 1))")
+    return sizes.first()
 
 
-def _doubled(paths: DataFrame, radius: int) -> DataFrame:
-    longest = paths.where(f"length = {radius}").selectExpr("src AS origin", "dst AS src")
-    longer = longest.join(paths, "src").selectExpr(
-        "origin AS src", "dst", f"length + {radius} AS length"
-    )
-    shortest = paths.unionByName(longer).groupBy("src", "dst").agg(F.min("length").alias("length"))
-    return checkpoint(shortest.where("src != dst"))
+def _shortest(paths: DataFrame) -> tuple[DataFrame, int]:
+    """Checkpoint the shortest of the paths between any two vertices, and count them."""
+    shortest = paths.where("src != dst").groupBy("src", "dst").agg(F.min("length").alias("length"))
+    shortest, measured = checkpoint_and_measure(shortest, F.expr("count(*) AS n"))
+    return shortest, measured["n"]

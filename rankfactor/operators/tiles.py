@@ -64,7 +64,7 @@ class Tiling:
         if barred is not None:
             ends = ("query", "candidate")
             tiles = tiles.union(
-                self._place(barred, tile_tasks.BARRED_PAIR, *ends, "query", "NULL", "candidate")
+                self._place(barred, tile_tasks.BARRED_PAIR, *ends, "query", "array()", "candidate")
             )
         return tiles.repartitionById(self._partitions, "tile").groupBy("tile").applyInArrow(task, schema)
 

@@ -2,6 +2,8 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -45,6 +47,15 @@ def checkpoint_and_measure(frame: DataFrame, *metrics: Column) -> tuple[DataFram
     return checkpoint(frame.observe(observation, *metrics)), observation.get
 
 
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` on the executors for the length of a loop; lost parts are recomputed."""
+    try:
+        yield frame.persist()
+    finally:
+        frame.unpersist()
+
+
 def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Write ``frame`` as a new Parquet table, by default in the shared folder, and read it back.
 

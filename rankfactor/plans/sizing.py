@@ -58,6 +58,8 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         # Equal steps then share one generated class, which is compiled once.
         "spark.sql.codegen.useIdInClassName": "false",
+        # Arrow batches stay bounded by their row count. Weighing them after each row is slow.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     }
     before = {name: spark.conf.get(name) for name in wanted}
     try:

@@ -88,12 +88,13 @@ class HotKeys:
         return joined.drop(SALT) if self else joined
 
     @cached_property
-    def _slice_counts(self) -> Column:
-        return F.map_from_arrays(F.lit(list(self.slices)), F.lit(list(self.slices.values())))
+    def _literals(self) -> tuple[list[Column], Column]:
+        return [F.lit(key) for key in self.slices], F.lit(list(self.slices.values()))
 
     def _slices_of(self, key: str) -> Column:
-        value = F.col(key)
-        return F.when(value.isin(list(self.slices)), self._slice_counts[value]).otherwise(1)
+        keys, counts = self._literals
+        place = F.array_position(F.array(*keys), F.col(key)).cast("int")
+        return F.when(F.col(key).isin(keys), F.element_at(counts, place)).otherwise(1)
 
 
 def lookup(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") -> DataFrame:
