@@ -53,18 +53,18 @@ def pack(entries: pa.Table) -> pa.Table:
     )
 
 
-def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: list[int]) -> BlockTask:
+def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: np.ndarray) -> BlockTask:
     """Update a block's vectors of ``own_side``; for hot ids, emit the block's share of the sums."""
 
     def move(packed: pa.Table, vectors: pa.Table) -> pa.Table:
         vectors = vectors.drop_columns("block").cast(_VECTORS)
         is_master = pc.list_value_length(vectors["routes"]).to_numpy() > 0
         moved = to_matrix(vectors["factors"], rule.k).copy()
-        ids = vectors["id"].to_numpy()
+        is_hot = np.isin(vectors["id"].to_numpy(), hot_ids)
         partial_sums = []
         for rows, own, *entries in _chunks(packed, vectors, own_side, other_side, rule.k):
             sums = rule.sums(own, *entries)
-            hot = np.isin(ids[rows], hot_ids)
+            hot = is_hot[rows]
             moved[rows[~hot]] = rule.update(own[~hot], sums[~hot])
             if hot.any():
                 no_routes = pa.array([[]] * hot.sum(), vectors["routes"].type)
@@ -77,7 +77,7 @@ def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: list[int]) ->
 
 
 def finish_hot_task(
-    rule: Rule, own_side: str, hot_ids: list[int]
+    rule: Rule, own_side: str, hot_ids: np.ndarray
 ) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Add up the partial sums of hot ids and update their vectors; pass other rows through."""
 

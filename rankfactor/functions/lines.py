@@ -13,10 +13,6 @@ from rankfactor.functions.scalars import finite_sql
 _PADDING = r"[\x00-\x20]*+"
 _ID = r"[+-]?+[0-9]++"
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
-_EDGE = rf"{_ID}\s++{_ID}"
-_WEIGHTED_EDGE = rf"{_EDGE}\s++{_NUMBER}"
-_RANK = rf"\(\s*+{_ID}\s*+,\s*+{_NUMBER}\s*+\)"
-_FACTORS = rf"\(\s*+{_ID}\s*+(?:,\s*+{_NUMBER}\s*+)++\)"
 _FIELD = r"[^\x00-\x20(),]++"
 
 _ENDS = {"src": "try_cast(_fields[0] AS BIGINT)", "dst": "try_cast(_fields[1] AS BIGINT)"}
@@ -25,21 +21,21 @@ _ENDS_IN_RANGE = "_typed.src IS NOT NULL AND _typed.dst IS NOT NULL"
 
 def parse_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``src dst`` lines into ``src``, ``dst`` and a ``weight`` of 1."""
-    return _parse(lines, _EDGE, {**_ENDS, "weight": "1D"}, _ENDS_IN_RANGE, strict)
+    return _parse(lines, _spaced(_ID, _ID), {**_ENDS, "weight": "1D"}, _ENDS_IN_RANGE, strict)
 
 
 def parse_weighted_edges(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``src dst weight`` lines."""
     columns = {**_ENDS, "weight": "double(_fields[2])"}
     in_range = f"{_ENDS_IN_RANGE} AND {finite_sql('_typed.weight')}"
-    return _parse(lines, _WEIGHTED_EDGE, columns, in_range, strict)
+    return _parse(lines, _spaced(_ID, _ID, _NUMBER), columns, in_range, strict)
 
 
 def parse_ranks(lines: DataFrame, strict: bool = False) -> DataFrame:
     """Parse ``(id,score)`` lines."""
     columns = {"id": "try_cast(_fields[0] AS BIGINT)", "score": "double(_fields[1])"}
     in_range = f"_typed.id IS NOT NULL AND {finite_sql('_typed.score')}"
-    return _parse(lines, _RANK, columns, in_range, strict)
+    return _parse(lines, _bracketed(numbers="{1}"), columns, in_range, strict)
 
 
 def parse_factors(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -50,7 +46,7 @@ def parse_factors(lines: DataFrame, strict: bool = False) -> DataFrame:
     }
     extremes = (finite_sql(f"array_{end}(_typed.factors)") for end in ("min", "max"))
     in_range = " AND ".join(["_typed.id IS NOT NULL", *extremes])
-    return _parse(lines, _FACTORS, columns, in_range, strict)
+    return _parse(lines, _bracketed(numbers="++"), columns, in_range, strict)
 
 
 def rank_line() -> Column:
@@ -68,14 +64,34 @@ def prediction_line() -> Column:
     return F.expr("concat(src, ' ', dst, ' ', prediction)")
 
 
+def _spaced(*fields: str) -> str:
+    """SQL for the fields of a line that separates them by white space."""
+    return _fields(" ".join(fields), "split(line, ' ')", r"\s++".join(fields))
+
+
+def _bracketed(numbers: str) -> str:
+    """SQL for the fields of ``(id,number,...)``; ``numbers`` is the quantifier of the latter."""
+    tidy = rf"\({_ID}(?:,{_NUMBER}){numbers}\)"
+    untidy = rf"\(\s*+{_ID}\s*+(?:,\s*+{_NUMBER}\s*+){numbers}\)"
+    return _fields(tidy, "split(btrim(line, '()'), ',')", untidy)
+
+
+def _fields(tidy: str, split: str, untidy: str) -> str:
+    """Most lines are tidy and take a plain split, which is faster. Null if neither form fits."""
+    extract = f"regexp_extract_all(line, r'{_FIELD}', 0)"
+    return (
+        rf"CASE WHEN line RLIKE r'\A{tidy}\z' THEN {split}"
+        rf" WHEN line RLIKE r'\A{_PADDING}{untidy}{_PADDING}\z' THEN {extract} END"
+    )
+
+
 def _parse(
-    lines: DataFrame, grammar: str, columns: dict[str, str], in_range: str, strict: bool
+    lines: DataFrame, fields: str, columns: dict[str, str], in_range: str, strict: bool
 ) -> DataFrame:
-    """Match the grammar, convert the fields by ``columns``, and check that they are in range."""
-    matches = rf"line RLIKE r'\A{_PADDING}{grammar}{_PADDING}\z'"
+    """Cut out the ``fields``, convert them by ``columns``, and check that they are in range."""
     malformed = "raise_error(concat('malformed line: [', line, ']'))" if strict else "NULL"
     stages = {
-        "_fields": f"IF({matches}, regexp_extract_all(line, r'{_FIELD}', 0), NULL)",
+        "_fields": fields,
         "_typed": f"struct({', '.join(f'{sql} AS {name}' for name, sql in columns.items())})",
         "_record": f"IF({in_range}, _typed, {malformed})",
     }

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.scalars import double_sql, finite_sql, uniform_sql
 
+# A longer dot product would generate a method too large for the JVM to compile.
+_MAX_UNROLLED = 28
+
 
 def is_usable(vector: str, k: int) -> Column:
     """True if the vector has exactly ``k`` finite values, else false."""
@@ -18,6 +21,9 @@ def is_usable(vector: str, k: int) -> Column:
 
 def dot(left: str, right: str, k: int) -> Column:
     """The dot product of two vectors; null if either is null."""
+    if k > _MAX_UNROLLED:
+        products = f"zip_with({left}, {right}, (x, y) -> x * y)"
+        return F.expr(f"aggregate({products}, 0D, (total, x) -> total + x)")
     return F.expr(" + ".join(f"get({left}, {dim}) * get({right}, {dim})" for dim in range(k)))
 
 

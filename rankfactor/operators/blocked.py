@@ -18,8 +18,8 @@ from rankfactor.functions.update_rules import Rule
 from rankfactor.model import COLUMNS, ROWS, stack_sides
 from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
-from rankfactor.plans.lineage import checkpoint
-from rankfactor.plans.sizing import fixed_partitioning
+from rankfactor.plans.lineage import cached, checkpoint
+from rankfactor.plans.sizing import MAX_PARTITIONS, fixed_partitioning
 
 _ENDS = ("src", "dst")
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -37,16 +37,16 @@ class BlockedMatrix:
     under side W, whether it acts as a row or as a column.
     """
 
-    def __init__(self, entries: DataFrame, k: int, shared_roles: bool, partitions: int | None):
-        self._graph = MeasuredGraph(entries, "abs(weight)", partitions, values_per_edge=k)
-        self._side_at = {"src": ROWS, "dst": ROWS if shared_roles else COLUMNS}
+    def __init__(self, entries: DataFrame, graph: MeasuredGraph, shared_roles: bool):
+        self._graph = graph
         self._shared_roles = shared_roles
-        self.blocks = self._graph.partitions
-        self.n_ids = self._graph.n_vertices
-        self.n_entries = self._graph.n_edges
-        self.typical_weight = self._graph.total_weight / max(self.n_entries, 1) or 1.0
-        self._entries = entries if "part" in entries.columns else entries.withColumn("part", F.lit(0))
-        self._packed: DataFrame | None = None
+        self._side_at = {"src": ROWS, "dst": ROWS if shared_roles else COLUMNS}
+        self._partitions = min(graph.partitions, MAX_PARTITIONS)
+        self.blocks = graph.partitions
+        self.n_ids = graph.n_vertices
+        self.n_entries = graph.n_edges
+        self.typical_weight = graph.total_weight / max(graph.n_edges, 1) or 1.0
+        self.packed = checkpoint(self._pack(entries))
 
     def ids(self) -> DataFrame:
         """``side, id, n_entries`` of every vector that has entries."""
@@ -67,12 +67,12 @@ class BlockedMatrix:
     def move(self, state: DataFrame, end: str, rule: Rule, part: int = 0) -> DataFrame:
         """Move all vectors at ``end`` of the part's entries at once. Lazy."""
         side, other_side = self._side_at[end], self._side_at[OTHER_END[end]]
-        hot_ids = list(self._graph.hubs(end).slices)
+        hot_ids = np.array(list(self._graph.hubs(end).slices), np.int64)
         task = block_tasks.move_task(rule, side, other_side, hot_ids)
         moved = self._apply(state, _phase(part, end), task, block_tasks.VECTORS_SCHEMA)
-        if not hot_ids:
+        if not len(hot_ids):
             return moved
-        return moved.repartitionById(self.blocks, F.expr(self._home("id"))).mapInArrow(
+        return moved.repartitionById(self._partitions, F.expr(self._home("id"))).mapInArrow(
             block_tasks.finish_hot_task(rule, side, hot_ids), block_tasks.VECTORS_SCHEMA
         )
 
@@ -96,41 +96,34 @@ class BlockedMatrix:
             F.expr("sum(n) AS n"), F.expr("sqrt(try_divide(sum(squared_error), sum(n))) AS rmse")
         )
 
-    def release(self) -> None:
-        """Drop the cached entries."""
-        if self._packed is not None:
-            self._packed.unpersist()
-
     def _home(self, key: str) -> str:
         return f"int(pmod(xxhash64({key}), {self.blocks}))"
 
-    def _packed_blocks(self) -> DataFrame:
-        """One cached row per block and phase; a phase is one end of one part."""
-        if self._packed is None:
-            placements = []
-            for end in _ENDS:
-                home = F.expr(self._home(end))
-                block = (home + self._graph.hubs(end).salt(end, list(_ENDS))) % self.blocks
-                route = F.expr(f"int(2 * part + {_phase(0, end)}) * {self.blocks}") + block
-                ends = F.col(end).alias("own"), F.col(OTHER_END[end]).alias("other")
-                placements.append(F.struct(route.alias("route"), *ends))
-            packed = (
-                self._entries.select(F.inline(F.array(*placements)), F.expr("double(weight) AS weight"))
-                .repartitionById(self.blocks, "route")
-                .groupBy("route")
-                .applyInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
-                .selectExpr("*", f"route % {self.blocks} AS block")
-                .repartitionById(self.blocks, "block")
-                .sortWithinPartitions("block")
-            )
-            self._packed = checkpoint(packed).persist()
-        return self._packed
+    def _pack(self, entries: DataFrame) -> DataFrame:
+        """One row per route, that is, per block and phase; a phase is one end of one part."""
+        part = "part" if "part" in entries.columns else "0"
+        entries = entries.selectExpr("src", "dst", "double(weight) AS weight", f"int({part}) AS part")
+        placements = []
+        for end in _ENDS:
+            entries = self._graph.hubs(end).salted(entries, end, f"{end}_salt")
+            block = f"({self._home(end)} + {end}_salt) % {self.blocks}"
+            route = f"(2 * part + {_phase(0, end)}) * {self.blocks} + {block}"
+            placements.append(f"{route}, {end}, {OTHER_END[end]}")
+        return (
+            entries.selectExpr(f"stack(2, {', '.join(placements)}) AS (route, own, other)", "weight")
+            .repartitionById(self._partitions, "route")
+            .groupBy("route")
+            .applyInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
+            .selectExpr("*", f"route % {self.blocks} AS block")
+            .repartitionById(self._partitions, "block")
+            .sortWithinPartitions("block")
+        )
 
     def _routes(self) -> DataFrame:
         """``side, id, routes``: for each vector, at most one route per phase and block."""
         row, column = (f"'{self._side_at[end]}'" for end in _ENDS)
         by_row = f"route DIV {self.blocks} % 2 = {_phase(0, 'src')}"
-        wanted = self._packed_blocks().selectExpr(
+        wanted = self.packed.selectExpr(
             "route",
             f"stack(2, IF({by_row}, {row}, {column}), own_ids,"
             f" IF({by_row}, {column}, {row}), other_ids) AS (side, ids)",
@@ -157,9 +150,9 @@ class BlockedMatrix:
                 "factors",
                 f"IF(route = {_HOME}, routes, array()) AS routes",
             )
-            .repartitionById(self.blocks, "block")
+            .repartitionById(self._partitions, "block")
         )
-        entries = self._packed_blocks().where(f"route DIV {self.blocks} = {phase}")
+        entries = self.packed.where(f"route DIV {self.blocks} = {phase}")
         return entries.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(task, schema)
 
 
@@ -168,12 +161,11 @@ def blocked(
     entries: DataFrame, k: int, shared_roles: bool = False, partitions: int | None = None
 ) -> Iterator[BlockedMatrix]:
     """Lay a matrix out for vectors of ``k`` values; checkpoint results before the block ends."""
-    matrix = BlockedMatrix(entries, k, shared_roles, partitions)
-    try:
-        with fixed_partitioning(entries.sparkSession, matrix.blocks):
+    graph = MeasuredGraph(entries, "abs(weight)", partitions, values_per_edge=k)
+    with fixed_partitioning(entries.sparkSession, min(graph.partitions, MAX_PARTITIONS)):
+        matrix = BlockedMatrix(entries, graph, shared_roles)
+        with cached(matrix.packed):
             yield matrix
-    finally:
-        matrix.release()
 
 
 def gram_matrix(vectors: DataFrame, k: int) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from rankfactor.functions.union_find import LOCAL_ROOTS_SCHEMA, local_roots
 from rankfactor.operators.graph import edge_ends
 from rankfactor.plans.lineage import store, store_and_measure
-from rankfactor.plans.sizing import MIN_TASK_ROWS, fits_broadcast, partitions_for, setting
+from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
 from rankfactor.plans.skew import HotKeys, lookup
 
 # The NumPy values that a task holds per edge end while it sorts and links them.
@@ -48,11 +48,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, blocks: int) -> DataFrame:
     """Per vertex: the ``roots`` it got, at most one per block, and the first of them as ``label``."""
     ends = edge_ends(edges).select("id", "neighbor")
-    hubs = HotKeys() if fits_broadcast(ends) else HotKeys.sampled(ends, "id", blocks)
-    block = F.pmod(F.hash("id", hubs.salt("id", ends.columns)), blocks)
+    salted = HotKeys.sampled(ends, "id", blocks).salted(ends, "id", "salt")
     return (
-        ends.withColumn("block", block)
-        .repartitionById(blocks, "block")
+        salted.selectExpr("id", "neighbor", f"pmod(hash(id, salt), {blocks}) AS block")
+        .repartitionById(min(blocks, MAX_PARTITIONS), "block")
         .groupBy("block")
         .applyInArrow(local_roots, LOCAL_ROOTS_SCHEMA)
         .groupBy("id")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from rankfactor.functions.scalars import MAX_STARS, double_sql, stars
 from rankfactor.model import Model
 from rankfactor.operators.matrix import predict
-from rankfactor.plans.lineage import checkpoint_and_measure
-from rankfactor.plans.skew import lookup
+from rankfactor.plans.lineage import checkpoint_and_measure, store
+from rankfactor.plans.parallel import concurrently
 from rankfactor.sources.tables import small_table
 
 # The entry count that old error reports divided by, whatever the size of the set.
@@ -108,10 +108,10 @@ def error_by_activity(held_out: DataFrame, training: DataFrame, model: Model) ->
 
     A band is the largest power of ten within an id's number of training entries, or 0.
     """
-    band = "bigint(rpad('1', length(string(count(*))), '0'))"
-    bands = {end: training.groupBy(end).agg(F.expr(f"{band} AS {end}_band")) for end in ("src", "dst")}
+    band = "bigint(rpad('1', length(string(count(*))), '0')) AS band"
     return (
-        residuals(lookup(held_out, bands, "left"), model)
+        predict(held_out, _with_figure(model, training, band))
+        .selectExpr("*", _RESIDUAL)
         .fillna(0, ["src_band", "dst_band"])
         .groupBy("split", "src_band", "dst_band")
         .agg(
@@ -148,7 +148,6 @@ def star_confusion(held_out: DataFrame, model: Model) -> DataFrame:
 
 def baseline_comparison(held_out: DataFrame, training: DataFrame, model: Model) -> DataFrame:
     """Per split, the error of the model and of three training averages on the same entries."""
-    means = {end: training.groupBy(end).agg(F.avg("weight").alias(f"{end}_mean")) for end in ("src", "dst")}
     global_mean = training.selectExpr("coalesce(avg(weight), 0)").scalar()
     guesses = {
         "model": "prediction",
@@ -158,7 +157,7 @@ def baseline_comparison(held_out: DataFrame, training: DataFrame, model: Model)
     }
     errors = ", ".join(f"'{name}', {guess} - weight" for name, guess in guesses.items())
     return (
-        predict(lookup(held_out, means, "left"), model)
+        predict(held_out, _with_figure(model, training, "avg(weight) AS mean"))
         .withColumn("global_mean", global_mean)
         .selectExpr("split", f"stack({len(guesses)}, {errors}) AS (predictor, residual)")
         .groupBy("split", "predictor")
@@ -185,5 +184,20 @@ def approx_residual_quantiles(
     )
 
 
+def _with_figure(model: Model, training: DataFrame, aggregate: str) -> Model:
+    """The model with an aggregate of each id's training entries, so one join fetches both."""
+
+    def extended(vectors: DataFrame, end: str) -> DataFrame:
+        figures = training.groupBy(F.col(end).alias("id")).agg(F.expr(aggregate))
+        return store(vectors.join(figures, "id", "left"))
+
+    rows, columns = concurrently(
+        training.sparkSession,
+        lambda: extended(model.rows, "src"),
+        lambda: extended(model.columns, "dst"),
+    )
+    return Model(rows, columns, model.k)
+
+
 def _signed_root(count: str) -> str:
     return f"IF(sum(residual) < 0, NULL, sqrt(try_divide(sum(residual), {count})))"

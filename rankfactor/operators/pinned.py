@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from rankfactor.operators.graph import OTHER_END, edge_ends
 from rankfactor.plans.lineage import checkpoint_and_measure
 from rankfactor.plans.sizing import fixed_partitioning, partitions_for
-from rankfactor.plans.skew import HotKeys, hot_threshold
+from rankfactor.plans.skew import SALT, HotKeys, hot_threshold
 
 DEGREE_AT = {"src": "out_degree", "dst": "in_degree"}
 
@@ -85,7 +85,8 @@ class PinnedGraph(MeasuredGraph):
         if (end, merged) not in self._layouts:
             self._layouts[end, merged] = self._lay_out(end, merged)
         hubs = self.hubs(end)
-        return self._layouts[end, merged].join(hubs.replicate(values, end), hubs.join_keys(end))
+        joined = self._layouts[end, merged].join(hubs.replicate(values, end), hubs.join_keys(end))
+        return joined.drop(SALT) if hubs else joined
 
     def _lay_out(self, end: str, merged: bool) -> DataFrame:
         hubs = self.hubs(end)

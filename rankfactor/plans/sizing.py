@@ -13,7 +13,8 @@ MAX_TASK_ROWS = "spark.rankfactor.maxTaskRows"
 MAX_TASK_VALUES = "spark.rankfactor.maxTaskValues"
 _DEFAULTS = {MIN_TASK_ROWS: 50_000, MAX_TASK_ROWS: 5_000_000, MAX_TASK_VALUES: 32_000_000}
 
-_MAX_PARTITIONS = 100_000
+# More partitions than this overload the scheduler; tasks then spill or take several blocks in turn.
+MAX_PARTITIONS = 100_000
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -28,7 +29,7 @@ def partitions_for(spark: SparkSession, rows: int, values_per_row: int = 0) -> i
     """
     worth_starting = math.ceil(rows / setting(spark, MIN_TASK_ROWS))
     needed = max(
-        min(math.ceil(rows / setting(spark, MAX_TASK_ROWS)), _MAX_PARTITIONS),
+        min(math.ceil(rows / setting(spark, MAX_TASK_ROWS)), MAX_PARTITIONS),
         math.ceil(rows * values_per_row / setting(spark, MAX_TASK_VALUES)),
     )
     return max(2, needed, min(worth_starting, spark.sparkContext.defaultParallelism))

@@ -2,13 +2,13 @@
 
 import math
 from dataclasses import dataclass, field
-from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfactor.plans.sizing import MIN_TASK_ROWS, fits_broadcast, setting
+from rankfactor.sources.tables import small_table
 
 SALT = "_salt"
 
@@ -30,10 +30,7 @@ class HotKeys:
     @classmethod
     def above(cls, threshold: float, counts: list[tuple[Any, float]]) -> "HotKeys":
         """Cut each key with more rows than ``threshold`` into slices well below that size."""
-        busiest_first = sorted(counts, key=lambda pair: -pair[1])
-        return cls(
-            {key: math.ceil(4 * n / threshold) for key, n in busiest_first if n > threshold}
-        )
+        return cls({key: math.ceil(4 * n / threshold) for key, n in counts if n > threshold})
 
     @classmethod
     def counted(cls, counts: DataFrame, key: str, count: str, threshold: float) -> "HotKeys":
@@ -44,6 +41,8 @@ class HotKeys:
     @classmethod
     def sampled(cls, rows: DataFrame, key: str, partitions: int | None = None) -> "HotKeys":
         """Find the hot keys of ``rows`` from a sample. It steers placement, never the result."""
+        if fits_broadcast(rows):
+            return cls()
         spark = rows.sparkSession
         partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / setting(spark, MIN_TASK_ROWS))
@@ -62,39 +61,38 @@ class HotKeys:
         """The columns on which scattered rows meet a replicated table."""
         return [key, SALT] if self else [key]
 
-    def salt(self, key: str, columns: list[str]) -> Column:
-        """A row's slice of its key; 0 unless the key is hot.
+    def salted(self, rows: DataFrame, key: str, name: str = SALT) -> DataFrame:
+        """Add each row's slice of its key as the column ``name``; it is 0 unless the key is hot.
 
         The input partition takes part so that identical rows spread too. Nothing is random, so a
         retried task sends each row where it went before.
         """
         if not self:
-            return F.lit(0)
-        return F.pmod(F.hash(*columns, F.spark_partition_id()), self._slices_of(key))
+            return rows.withColumn(name, F.lit(0))
+        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(name))
+        return self._with_slices(rows, key, name).withColumn(name, salt)
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out among its slices."""
-        return rows.withColumn(SALT, self.salt(key, rows.columns)) if self else rows
+        return self.salted(rows, key) if self else rows
 
     def replicate(self, table: DataFrame, key: str) -> DataFrame:
         """Copy the rows of each hot key to all of its slices."""
         if not self:
             return table
-        return table.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._slices_of(key) - 1)))
+        every_slice = F.expr(f"explode(sequence(0, {SALT} - 1))")
+        return self._with_slices(table, key, SALT).withColumn(SALT, every_slice)
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(table, key, how)``, for inner and left joins."""
         joined = self.scatter(rows, key).join(self.replicate(table, key), self.join_keys(key), how)
         return joined.drop(SALT) if self else joined
 
-    @cached_property
-    def _literals(self) -> tuple[list[Column], Column]:
-        return [F.lit(key) for key in self.slices], F.lit(list(self.slices.values()))
-
-    def _slices_of(self, key: str) -> Column:
-        keys, counts = self._literals
-        place = F.array_position(F.array(*keys), F.col(key)).cast("int")
-        return F.when(F.col(key).isin(keys), F.element_at(counts, place)).otherwise(1)
+    def _with_slices(self, frame: DataFrame, key: str, name: str) -> DataFrame:
+        schema = f"{key} {dict(frame.dtypes)[key]}, {name} INT"
+        # The hot threshold bounds this table at two rows per partition.
+        slices = F.broadcast(small_table(frame.sparkSession, list(self.slices.items()), schema))
+        return frame.join(slices, key, "left").withColumn(name, F.expr(f"coalesce({name}, 1)"))
 
 
 def lookup(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") -> DataFrame:
@@ -103,11 +101,12 @@ def lookup(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") ->
     A table is broadcast only if its size is checked to be small. Otherwise the join shuffles,
     with the hot keys of ``rows`` salted. ``how`` is ``inner`` or one of the left joins.
     """
+    small = {key: table for key, table in tables.items() if fits_broadcast(table)}
     joined = rows
+    # Shuffles come first, while the rows are still narrow.
     for key, table in tables.items():
-        if fits_broadcast(table):
-            joined = joined.join(F.broadcast(table), key, how)
-        else:
-            hot = HotKeys() if fits_broadcast(rows) else HotKeys.sampled(rows, key)
-            joined = hot.join(joined, table, key, how)
+        if key not in small:
+            joined = HotKeys.sampled(rows, key).join(joined, table, key, how)
+    for key, table in small.items():
+        joined = joined.join(F.broadcast(table), key, how)
     return joined

@@ -66,6 +66,13 @@ def test_ids_match_as_numbers_not_as_joined_text(spark):
     assert sorted(row.prediction for row in scored.collect()) == [3, 10]
 
 
+@pytest.mark.parametrize("k", [1, 28, 200])
+def test_predictions_for_short_and_long_vectors(spark, k):
+    model = model_of(spark, {1: range(k)}, {-1: [2] * k})
+    predicted = matrix.predict(edge_table(spark, [(1, -1), (1, -2)]), model, "left")
+    assert dict(predicted.select("dst", "prediction").collect()) == {-1: k * (k - 1), -2: None}
+
+
 def test_the_start_depends_on_the_seed_but_not_on_partitioning(spark):
     entries = edge_table(spark, ENTRIES)
     start = by_id(init_factors(entries, 3), "factors")

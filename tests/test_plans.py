@@ -1,5 +1,6 @@
 """The plan shapes that keep jobs balanced, and what they do to the session."""
 
+import re
 from types import SimpleNamespace
 
 import pytest
@@ -39,7 +40,7 @@ def test_a_salted_lookup_equals_the_plain_join(spark, tiny_tasks, skewed, how):
     rows = skewed.withColumn("src", F.expr("nullif(src, 2)"))
     table = spark.range(0, 500, 2).selectExpr("id AS src", "-id AS value")
     salted = lookup(rows, {"src": table}, how)
-    assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
+    assert re.search(r"SortMergeJoin \[src#\w+, _salt", plan_of(salted))
     assert sorted(salted.collect(), key=str) == sorted(rows.join(table, "src", how).collect(), key=str)
 
 
@@ -71,7 +72,7 @@ def test_a_training_half_step_shuffles_only_vectors_and_only_once(skewed):
 
 def test_matrix_blocks_stay_even_despite_hot_ids(tiny_tasks, skewed):
     with blocked(skewed, k=2) as matrix:
-        sizes = matrix._packed_blocks().selectExpr("length(weights) / 8 AS n").collect()
+        sizes = matrix.packed.selectExpr("length(weights) / 8 AS n").collect()
     assert sum(row.n for row in sizes) == 2 * ROWS
     assert max(row.n for row in sizes) < 0.25 * ROWS
 
