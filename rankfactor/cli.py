@@ -42,7 +42,9 @@ def _resume(spark: SparkSession, **options: Any) -> None:
     print(f"{'finished' if report.finished else 'halted'} after iteration {report.iterations}")
 
 
-def _evaluate(spark: SparkSession, validation: str | None, test: str | None, **options: Any) -> None:
+def _evaluate(
+    spark: SparkSession, validation: str | None, test: str | None, **options: Any
+) -> None:
     sets = {name: path for name, path in (("validation", validation), ("test", test)) if path}
     if not sets:
         raise ValueError("give --validation, --test or both")

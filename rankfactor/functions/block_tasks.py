@@ -19,6 +19,7 @@ PACKED_SCHEMA = (
     " counts BINARY, other_positions BINARY, weights BINARY"
 )
 ERRORS_SCHEMA = "model INT, n BIGINT, squared_error DOUBLE"
+GRAM_SCHEMA = "cell BIGINT, value DOUBLE"
 
 _VECTORS = pa.schema(
     {
@@ -84,7 +85,8 @@ def finish_hot_task(
     def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         masters, totals = [], {}
         for batch in batches:
-            hot = pc.and_(pc.equal(batch["side"], own_side), pc.is_in(batch["id"], pa.array(hot_ids)))
+            has_hot_id = pc.is_in(batch["id"], pa.array(hot_ids))
+            hot = pc.and_(has_hot_id, pc.equal(batch["side"], own_side))
             yield batch.filter(pc.invert(hot))
             for row in batch.filter(hot).to_pylist():
                 if not row["routes"]:

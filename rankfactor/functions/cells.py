@@ -45,7 +45,8 @@ def best_cells_task(
     def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors = to_matrix(batch["factors"], centres.shape[1])
-            yield batch.append_column("cells", to_vectors(best_cells(vectors, centres, n, by_distance)))
+            cells = best_cells(vectors, centres, n, by_distance)
+            yield batch.append_column("cells", to_vectors(cells))
 
     return add_cells
 

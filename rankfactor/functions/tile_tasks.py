@@ -45,10 +45,12 @@ def best_products_task(
     def best_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tile = pa.Table.from_batches(batches)
         pairs = _with_role(tile, BARRED_PAIR)
-        barring, barred = pairs["id"].to_numpy(), pairs["barred"].to_numpy()
+        barring = pairs["id"].to_numpy()
+        barred = pairs["barred"].to_numpy() if pairs.num_rows else barring
         for queries, candidates, scores in _score_chunks(tile, k):
-            span = slice(barring.searchsorted(queries[0]), barring.searchsorted(queries[-1], "right"))
-            _bar(scores, queries, candidates, barring[span], barred[span])
+            first = barring.searchsorted(queries[0])
+            stop = barring.searchsorted(queries[-1], "right")
+            _bar(scores, queries, candidates, barring[first:stop], barred[first:stop])
             if skip_self:
                 _bar(scores, queries, candidates, queries, queries)
             columns = _best_columns(scores, min(n, len(candidates)))

@@ -19,11 +19,20 @@ def is_usable(vector: str, k: int) -> Column:
     return F.expr(f"(size({vector}) = {k} AND {all_finite}) IS TRUE")
 
 
+def sum_of_values(vector: str) -> Column:
+    """The sum of one vector's values."""
+    return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x)")
+
+
+def positive_loads(vector: str, weights: Column) -> Column:
+    """``loads``: each value times the weight of its dimension, or 0 where that is negative."""
+    return F.zip_with(vector, weights, lambda x, y: F.greatest(x * y, F.lit(0.0))).alias("loads")
+
+
 def dot(left: str, right: str, k: int) -> Column:
     """The dot product of two vectors; null if either is null."""
     if k > _MAX_UNROLLED:
-        products = f"zip_with({left}, {right}, (x, y) -> x * y)"
-        return F.expr(f"aggregate({products}, 0D, (total, x) -> total + x)")
+        return sum_of_values(f"zip_with({left}, {right}, (x, y) -> x * y)")
     return F.expr(" + ".join(f"get({left}, {dim}) * get({right}, {dim})" for dim in range(k)))
 
 

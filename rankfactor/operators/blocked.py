@@ -18,7 +18,7 @@ from rankfactor.functions.update_rules import Rule
 from rankfactor.model import COLUMNS, ROWS, stack_sides
 from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
-from rankfactor.plans.lineage import cached, checkpoint
+from rankfactor.plans.lineage import CheckpointTrail, cached, checkpoint
 from rankfactor.plans.sizing import MAX_PARTITIONS, fixed_partitioning
 
 _ENDS = ("src", "dst")
@@ -52,7 +52,8 @@ class BlockedMatrix:
         """``side, id, n_entries`` of every vector that has entries."""
         vertices = self._graph.vertices
         if self._shared_roles:
-            return vertices.selectExpr(f"'{ROWS}' AS side", "id", "out_degree + in_degree AS n_entries")
+            n_entries = "out_degree + in_degree AS n_entries"
+            return vertices.selectExpr(f"'{ROWS}' AS side", "id", n_entries)
         sides = (vertices.selectExpr("id", f"{DEGREE_AT[end]} AS n_entries") for end in _ENDS)
         return stack_sides(*sides).where("n_entries > 0")
 
@@ -62,7 +63,7 @@ class BlockedMatrix:
 
     def start_from(self, vectors: DataFrame) -> DataFrame:
         """The training state with given ``side, id, factors``, which must cover all the entries."""
-        return self._routes().join(vectors, ["side", "id"]).select("side", "id", "factors", "routes")
+        return vectors.select("side", "id", "factors").join(self._routes(), ["side", "id"])
 
     def move(self, state: DataFrame, end: str, rule: Rule, part: int = 0) -> DataFrame:
         """Move all vectors at ``end`` of the part's entries at once. Lazy."""
@@ -82,11 +83,12 @@ class BlockedMatrix:
 
     def train(self, state: DataFrame, rule: Rule, iterations: int) -> DataFrame:
         """Run the iterations now, and return the checkpointed state."""
+        trail = CheckpointTrail()
         for done in range(iterations if self.n_entries else 0):
             if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                state = checkpoint(state)
+                state = trail.add(state)
             state = self.iterate(state, rule)
-        return checkpoint(state)
+        return trail.add(state)
 
     def errors(self, state: DataFrame, widths: list[int], part: int = 0) -> DataFrame:
         """``model, n, rmse`` over the part's entries, for each model that lies in the vectors."""
@@ -101,16 +103,17 @@ class BlockedMatrix:
 
     def _pack(self, entries: DataFrame) -> DataFrame:
         """One row per route, that is, per block and phase; a phase is one end of one part."""
-        part = "part" if "part" in entries.columns else "0"
-        entries = entries.selectExpr("src", "dst", "double(weight) AS weight", f"int({part}) AS part")
+        part = "int(part) AS part" if "part" in entries.columns else "0 AS part"
+        entries = entries.selectExpr("bigint(src)", "bigint(dst)", "double(weight)", part)
         placements = []
         for end in _ENDS:
             entries = self._graph.hubs(end).salted(entries, end, f"{end}_salt")
             block = f"({self._home(end)} + {end}_salt) % {self.blocks}"
             route = f"(2 * part + {_phase(0, end)}) * {self.blocks} + {block}"
             placements.append(f"{route}, {end}, {OTHER_END[end]}")
+        both_ways = f"stack(2, {', '.join(placements)}) AS (route, own, other)"
         return (
-            entries.selectExpr(f"stack(2, {', '.join(placements)}) AS (route, own, other)", "weight")
+            entries.selectExpr(both_ways, "weight")
             .repartitionById(self._partitions, "route")
             .groupBy("route")
             .applyInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
@@ -131,7 +134,7 @@ class BlockedMatrix:
         away = f"IF(route % {self.blocks} = {self._home('id')}, NULL, route)"
         return (
             wanted.selectExpr("side", "explode(ids) AS id", "route")
-            .repartition("id")
+            .repartition("side", "id")
             .groupBy("side", "id")
             .agg(F.expr(f"concat(array({_HOME}), collect_list({away})) AS routes"))
         )
@@ -170,7 +173,7 @@ def blocked(
 
 def gram_matrix(vectors: DataFrame, k: int) -> np.ndarray:
     """The ``k`` by ``k`` sums of products of the values in ``factors``."""
-    shares = vectors.select("factors").mapInArrow(block_tasks.gram_task(k), "cell BIGINT, value DOUBLE")
+    shares = vectors.select("factors").mapInArrow(block_tasks.gram_task(k), block_tasks.GRAM_SCHEMA)
     gram = np.zeros(k * k)
     for cell, value in shares.groupBy("cell").agg(F.sum("value")).collect():
         gram[cell] = value

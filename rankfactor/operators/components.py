@@ -46,7 +46,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _contract(edges: DataFrame, blocks: int) -> DataFrame:
-    """Per vertex: the ``roots`` it got, at most one per block, and the first of them as ``label``."""
+    """Per vertex: the ``roots`` it got, at most one per block, and one of them as ``label``."""
     ends = edge_ends(edges).select("id", "neighbor")
     salted = HotKeys.sampled(ends, "id", blocks).salted(ends, "id", "salt")
     return (

@@ -3,7 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.functions.vectors import by_dimension, is_usable, squared_length, total_vector
+from rankfactor.functions.vectors import (
+    by_dimension,
+    is_usable,
+    positive_loads,
+    squared_length,
+    sum_of_values,
+    total_vector,
+)
 from rankfactor.model import DEFAULT_K, Model, stack_sides
 from rankfactor.plans.ordering import top_per_group
 
@@ -29,14 +36,11 @@ def dominant_factor(model: Model) -> DataFrame:
     """
 
     def segments(own: DataFrame, other: DataFrame) -> DataFrame:
-        totals = total_vector(other, model.k)
-        loads = own.select(
-            "id", F.zip_with("factors", totals, lambda x, y: F.greatest(x * y, F.lit(0.0))).alias("loads")
-        ).selectExpr("id", "loads", "nullif(array_max(loads), 0) AS largest")
-        return loads.selectExpr(
+        loads = own.select("id", positive_loads("factors", total_vector(other, model.k)))
+        return loads.selectExpr("id", "loads", "nullif(array_max(loads), 0) AS largest").select(
             "id",
-            "int(array_position(loads, largest)) - 1 AS segment",
-            "largest / nullif(aggregate(loads, 0D, (total, x) -> total + x), 0) AS share",
+            F.expr("int(array_position(loads, largest)) - 1 AS segment"),
+            F.try_divide("largest", sum_of_values("loads")).alias("share"),
         )
 
     return stack_sides(segments(model.rows, model.columns), segments(model.columns, model.rows))

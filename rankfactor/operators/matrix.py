@@ -55,7 +55,8 @@ def nmf_objective(entries: DataFrame, model: Model, reg: float = REG) -> DataFra
         squared_length("src_factors", model.k).alias("src_size"),
         squared_length("dst_factors", model.k).alias("dst_size"),
     )
-    vectors = edge_ends(terms, "squared_error", "src_size", "dst_size").groupBy("outgoing", "id").agg(
+    ends = edge_ends(terms, "squared_error", "src_size", "dst_size")
+    vectors = ends.groupBy("outgoing", "id").agg(
         F.expr("count_if(outgoing) AS n"),
         F.expr("sum(IF(outgoing, squared_error, 0)) AS squared_error"),
         F.expr("max(IF(outgoing, src_size, dst_size)) AS size"),

@@ -114,8 +114,8 @@ def _probes_needed(
     k = centres.shape[1]
     queries = candidates.sparkSession.createDataFrame(trial)
     # The answers are at most ``n`` rows for each of a fixed number of trial queries.
-    answers = F.broadcast(top_products(queries, candidates, k, n, barred, skip_self))
-    answers = candidates.join(answers, F.expr("id = candidate")).select("query", "factors").toArrow()
+    best = F.broadcast(top_products(queries, candidates, k, n, barred, skip_self))
+    answers = candidates.join(best, F.expr("id = candidate")).select("query", "factors").toArrow()
     if not answers.num_rows:
         return 1
     homes = best_cells(to_matrix(answers["factors"], k), centres, 1, by_distance=True)[:, 0]

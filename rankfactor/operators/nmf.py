@@ -93,7 +93,7 @@ def nmf_two_role(
     *,
     seed: int = SEED,
 ) -> DataFrame:
-    """``id, initial_w, initial_h, w, h``: separate vectors for each id as source and destination."""
+    """``id, initial_w, initial_h, w, h``: each id's own vectors as source and as destination."""
     require_positive(k=k, max_iter=max_iter, learn_rate=learn_rate, reg=reg)
     with blocked(entries, k) as matrix:
         state = matrix.start(initial_vector(k, seed, "side"))
@@ -184,10 +184,16 @@ def fold_in(entries: DataFrame, model: Model, reg: float = REG) -> DataFrame:
     usable = store(
         lookup(entries, known, "left")
         .where("(src_known IS NULL) != (dst_known IS NULL)")
-        .selectExpr("src", "dst", "weight", f"IF(dst_known, {new_rows}, {new_columns}) AS part")
+        .selectExpr(
+            "src",
+            "dst",
+            "weight",
+            f"IF(dst_known, {new_rows}, {new_columns}) AS part",
+            f"IF(dst_known, '{ROWS}', '{COLUMNS}') AS side",
+            "IF(dst_known, src, dst) AS id",
+        )
     )
-    ends = f"IF(part = {new_rows}, struct('{ROWS}' AS side, src AS id), struct('{COLUMNS}' AS side, dst AS id))"
-    new_ids = usable.selectExpr(f"inline(array({ends}))").distinct()
+    new_ids = usable.select("side", "id").distinct()
     zeros = new_ids.withColumn("factors", F.array_repeat(F.lit(0.0), model.k))
     solve = LeastSquaresStep(model.k, reg)
     with blocked(usable, model.k) as matrix:
@@ -198,7 +204,7 @@ def fold_in(entries: DataFrame, model: Model, reg: float = REG) -> DataFrame:
     extended = Model.from_sides(model.sides().union(fitted), model.k)
     errors = (
         predict(usable, extended)
-        .selectExpr(f"inline(array({ends}))", "pow(weight - prediction, 2) AS squared_error")
+        .withColumn("squared_error", F.expr("pow(weight - prediction, 2)"))
         .groupBy("side", "id")
         .agg(F.count("*").alias("n_entries"), F.sum("squared_error").alias("squared_error"))
     )

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from rankfactor.functions.scalars import double_sql, per_step_sql
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_positive, require_probability
-from rankfactor.plans.lineage import checkpoint_and_measure
+from rankfactor.plans.lineage import CheckpointTrail, checkpoint_and_measure
 
 RESET_PROB = 0.15
 TOLERANCE = 0.0001
@@ -142,13 +142,16 @@ def begin(
 
 
 def advance(graph: PinnedGraph, ranking: Ranking, tol: float, max_iter: int) -> Iterator[Ranking]:
-    """Yield the checkpointed state after each further step."""
+    """Yield the state after each further step. Only the latest two of them can be read."""
+    trail = CheckpointTrail()
     while walks := ranking.unfinished(tol, max_iter):
-        ranking = _step(graph, ranking, walks)
+        ranking = _step(graph, ranking, walks, trail)
         yield ranking
 
 
-def _step(graph: PinnedGraph, ranking: Ranking, walks: list[Walk]) -> Ranking:
+def _step(
+    graph: PinnedGraph, ranking: Ranking, walks: list[Walk], trail: CheckpointTrail
+) -> Ranking:
     columns = [walk.column for walk in walks]
     sent = ranking.vertices.selectExpr(
         "id AS src", *(f"{name} / nullif(out_weight, 0) AS {name}" for name in columns)
@@ -162,7 +165,7 @@ def _step(graph: PinnedGraph, ranking: Ranking, walks: list[Walk]) -> Ranking:
         changed[walk.column] = F.expr(score)
         changed[f"{walk.column}_change"] = F.expr(f"abs({score} - {walk.column})")
     moved = ranking.vertices.join(received, "id", "left").withColumns(changed)
-    vertices, measured = checkpoint_and_measure(
+    vertices, measured = trail.add_and_measure(
         moved.drop(*(f"{name}_in" for name in columns)),
         *(_measure(walk, f"sum({walk.column}_change)") for walk in walks),
     )

@@ -12,10 +12,10 @@ from rankfactor.operators.graph import Merge, at_end, send_messages
 from rankfactor.operators.pagerank import MAX_ITER, RESET_PROB, TOLERANCE, starting_scores
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_probability
-from rankfactor.plans.lineage import checkpoint_and_measure, store_and_measure
+from rankfactor.plans.lineage import CheckpointTrail, checkpoint_and_measure, store_and_measure
 
-# A written table now and then resets the size estimate that checkpoints pass on.
-_STEPS_PER_TABLE = 8
+# Checkpoints pass their size estimate on, and joining both ends squares it. A table resets it.
+_STEPS_PER_TABLE = 12
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ def propagate(
     with pinned(edges) as graph:
         scores = starting_scores(graph, start).select("id", "score").repartition("id")
         scores, measured = checkpoint_and_measure(scores, mean)
-        steps, change = 0, math.inf
+        trail, steps, change = CheckpointTrail(), 0, math.inf
         while graph.n_vertices and steps < max_iter and not change < tol:
             sent = (send_messages(_triplets(graph, scores, ends), **rules[ends]) for ends in rules)
             received = reduce(DataFrame.union, sent).groupBy("id").agg(merged)
@@ -69,7 +69,7 @@ def propagate(
                 "id", (update + reset).alias("score"), F.expr("score AS old")
             )
             steps += 1
-            keep = checkpoint_and_measure if steps % _STEPS_PER_TABLE else store_and_measure
+            keep = trail.add_and_measure if steps % _STEPS_PER_TABLE else store_and_measure
             moved, measured = keep(moved, mean, *checks)
             if measured["n_null"]:
                 raise ValueError("update gave a null score; it must handle a null message")

@@ -47,7 +47,7 @@ def reset_sweep(
 
 
 def dead_end_effect(edges: DataFrame, steps: int, reset_prob: float = RESET_PROB) -> DataFrame:
-    """``score``, which loses what reaches dead ends, beside ``textbook_score``, which recycles it."""
+    """``score`` loses what reaches dead ends; ``textbook_score`` hands it back to all vertices."""
     walks = [Walk("score", reset_prob), Walk("textbook_score", reset_prob, recycle_dead_ends=True)]
     return _from_ones(edges, walks, tol=0.0, max_iter=steps).selectExpr(
         "id", "out_degree = 0 AS dead_end", "score", "textbook_score"
@@ -117,7 +117,9 @@ def bipartite_rank(entries: DataFrame, steps: int, reset_prob: float = RESET_PRO
             if taken and taken % _STEPS_PER_JOB == 0:
                 rows, columns = checkpoint(rows), checkpoint(columns)
             rows, columns = step(columns, "dst"), step(rows, "src")
-        sides = concurrently(entries.sparkSession, lambda: _rescaled(rows), lambda: _rescaled(columns))
+        sides = concurrently(
+            entries.sparkSession, lambda: _rescaled(rows), lambda: _rescaled(columns)
+        )
     return stack_sides(*sides)
 
 

@@ -18,6 +18,7 @@ from rankfactor.plans.parallel import concurrently
 from rankfactor.plans.sizing import MAX_TASK_ROWS, fixed_partitioning, partitions_for, setting
 from rankfactor.plans.skew import lookup
 
+_KEY = ["topic", "id"]
 _STEPS_BETWEEN_PRUNINGS = 6
 _DOUBLINGS_PER_PRUNING = 3
 # With more unfinished topics than this, hardly any vertex has been reached by them all.
@@ -30,35 +31,16 @@ def anchor_distances(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     ``anchors`` holds ``id, topic``; those that are no vertex are ignored. ``hops`` is the fewest
     edges needed, and ``anchor`` the lowest anchor that needs no more.
     """
-    seeds = anchors.where("topic IS NOT NULL").selectExpr("topic", "id", "0 AS hops", "id AS anchor")
     # ``paths`` holds every shortest path of up to ``radius`` edges that the search may still need.
     paths, radius = edges.selectExpr("src", "dst", "1 AS length"), 1
-    levels: list[DataFrame] = []
+    search, budget = None, setting(edges.sparkSession, MAX_TASK_ROWS)
     while True:
         with pinned(paths) as graph:
-            if not levels:
-                budget = max(graph.n_edges, setting(edges.sparkSession, MAX_TASK_ROWS))
-                seeds = seeds.distinct().join(graph.vertices, "id", "left_semi")
-                frontier = known = checkpoint(seeds.select("topic", "id", "hops", "anchor").repartition("topic", "id"))
-                levels.append(frontier)
-                depth = 0
+            search, budget = search or _Search(graph, anchors), max(budget, graph.n_edges)
             for _ in range(_STEPS_BETWEEN_PRUNINGS):
-                found, measured = checkpoint_and_measure(
-                    _arrivals(graph, frontier, radius).join(known, ["topic", "id"], "left_anti"),
-                    F.expr("max(hops) AS farthest"),
-                )
-                levels.append(found)
-                depth += radius
-                if measured["farthest"] != depth:
-                    return reduce(DataFrame.unionByName, levels).select(*found.columns)
-                frontier = found.where(f"hops = {per_step_sql(str(depth))}")
-                known = known.unionByName(found)
-            live = frontier.select("topic").distinct().limit(_MAX_TOPICS_TO_PRUNE + 1).collect()
-            if len(live) <= _MAX_TOPICS_TO_PRUNE:
-                paths, known = _prune(graph, paths, known, [row.topic for row in live])
-            (paths, n_paths), known = concurrently(
-                edges.sparkSession, partial(_shortest, paths), partial(checkpoint, known)
-            )
+                if not search.step(graph, radius):
+                    return reduce(DataFrame.union, search.levels)
+            paths, n_paths = search.prune(graph, paths)
         paths, radius = _add_shortcuts(paths, n_paths, radius, budget)
 
 
@@ -84,26 +66,47 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     )
 
 
-def _arrivals(graph: PinnedGraph, frontier: DataFrame, radius: int) -> DataFrame:
-    """The best way from the frontier to each vertex within the radius."""
-    senders = frontier.withColumnRenamed("id", "src")
-    # Single edges all arrive together, which allows the faster hash aggregate.
-    anchor = "min(anchor)" if radius == 1 else "min_by(anchor, struct(length, anchor))"
-    return (
-        graph.join_edges(senders)
-        .groupBy("topic", F.expr("dst AS id"))
-        .agg(F.expr("min(hops + length) AS hops"), F.expr(f"{anchor} AS anchor"))
-    )
-
-
-def _prune(
-    graph: PinnedGraph, paths: DataFrame, known: DataFrame, live_topics: list
-) -> tuple[DataFrame, DataFrame]:
-    """Drop from ``paths`` and ``known`` the vertices that every unfinished topic has reached."""
-    known = known.where(F.col("topic").isin(live_topics))
-    closed = known.groupBy("id").count().where(f"count = {len(live_topics)}")
-    still_open = graph.hubs("dst").join(paths, closed.selectExpr("id AS dst"), "dst", "left_anti")
-    return still_open, known.join(closed, "id", "left_anti")
+class _Search:
+    """What a search has found, as checkpointed ``levels`` of ``topic, id, hops, anchor``."""
+
+    def __init__(self, graph: PinnedGraph, anchors: DataFrame):
+        seeds = anchors.select(_KEY).dropna().distinct().join(graph.vertices, "id", "left_semi")
+        seeds = checkpoint(seeds.selectExpr(*_KEY, "0 AS hops", "id AS anchor").repartition(*_KEY))
+        self.levels = [seeds]
+        self._frontier = self._known = seeds
+        self._depth = 0
+
+    def step(self, graph: PinnedGraph, radius: int) -> bool:
+        """Find every vertex within ``radius`` of the frontier, and tell whether to go on."""
+        # Single edges all arrive together, which allows the faster hash aggregate.
+        anchor = "min(anchor)" if radius == 1 else "min_by(anchor, struct(length, anchor))"
+        arrivals = (
+            graph.join_edges(self._frontier.withColumnRenamed("id", "src"))
+            .groupBy("topic", F.expr("dst AS id"))
+            .agg(F.expr("min(hops + length) AS hops"), F.expr(f"{anchor} AS anchor"))
+        )
+        found, measured = checkpoint_and_measure(
+            arrivals.join(self._known, _KEY, "left_anti"), F.expr("max(hops) AS farthest")
+        )
+        self.levels.append(found)
+        self._depth += radius
+        self._frontier = found.where(f"hops = {per_step_sql(str(self._depth))}")
+        self._known = self._known.unionByName(found)
+        return measured["farthest"] == self._depth
+
+    def prune(self, graph: PinnedGraph, paths: DataFrame) -> tuple[DataFrame, int]:
+        """Forget the vertices that all unfinished topics have reached; return the paths left."""
+        known = self._known
+        live = self._frontier.select("topic").distinct().take(_MAX_TOPICS_TO_PRUNE + 1)
+        if len(live) <= _MAX_TOPICS_TO_PRUNE:
+            known = known.where(F.col("topic").isin([row.topic for row in live]))
+            closed = known.groupBy("id").count().where(f"count = {len(live)}")
+            known = known.join(closed, "id", "left_anti")
+            paths = graph.hubs("dst").join(paths, closed.toDF("dst", "n"), "dst", "left_anti")
+        remaining, self._known = concurrently(
+            paths.sparkSession, partial(_shortest, paths), partial(checkpoint, known)
+        )
+        return remaining
 
 
 def _add_shortcuts(

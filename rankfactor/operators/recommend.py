@@ -67,9 +67,8 @@ def ranking_quality(model: Model, rated: DataFrame, liked: DataFrame, n: int = 1
     """
     pair = ["src", "dst"]
     rated = rated.select(pair)
-    wanted = store(
-        matched_entries(liked.select(pair), model).distinct().join(rated.distinct(), pair, "left_anti")
-    )
+    wanted = matched_entries(liked.select(pair), model).distinct()
+    wanted = store(wanted.join(rated.distinct(), pair, "left_anti"))
     judged = model.rows.join(wanted.selectExpr("src AS id").distinct(), "id", "left_semi")
     lists = recommend_columns(Model(judged, model.columns, model.k), rated, n)
     ideal_gains = F.lit(list(accumulate(1 / math.log2(place + 1) for place in range(1, n + 1))))
@@ -81,8 +80,9 @@ def ranking_quality(model: Model, rated: DataFrame, liked: DataFrame, n: int = 1
             F.expr("count(place) AS n_hits"),
             F.expr("coalesce(sum(1 / log2(place + 1)), 0) AS gain"),
         )
-        .withColumn("ideal_gain", ideal_gains[F.expr(f"int(least(n_liked, {n})) - 1")])
-        .selectExpr("src", "n_liked", "n_hits", "n_hits / n_liked AS recall", "gain / ideal_gain AS ndcg")
+        .withColumn("recall", F.expr("n_hits / n_liked"))
+        .withColumn("ndcg", F.col("gain") / ideal_gains[F.expr(f"int(least(n_liked, {n})) - 1")])
+        .drop("gain")
     )
 
 

@@ -83,7 +83,7 @@ def rank_movers(old: DataFrame, new: DataFrame) -> DataFrame:
 def rank_contributors(
     edges: DataFrame, scores: DataFrame, n: int = 3, reset_prob: float = RESET_PROB
 ) -> DataFrame:
-    """Per ``dst``, the ``n`` sources that pass it the most score in a step, and its whole inflow."""
+    """Per ``dst``, the ``n`` sources that pass it the most score in a step, and its inflow."""
     pairs = edges.groupBy("src", "dst").agg(F.count("*").alias("n_edges"))
     sources = (
         edges.groupBy("src")

@@ -8,6 +8,7 @@ cells, in which case a query meets only the candidates of its own cell.
 
 import math
 from collections.abc import Callable, Sequence
+from functools import partial, reduce
 from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
@@ -42,7 +43,7 @@ class Tiling:
         self._grids = [_grid(*size, max(max_pairs, 1), max(max_side, 1)) for size in cell_sizes]
 
     @property
-    def is_one_band(self) -> bool:
+    def is_one_strip(self) -> bool:
         """Whether every query meets all of its candidates in a single tile."""
         return len(self._grids) == 1 and self._grids[0][1] == 1
 
@@ -58,27 +59,26 @@ class Tiling:
 
         Vectors are ``cell, id, factors``, and barred pairs ``cell, query, candidate``.
         """
-        tiles = self._place(queries, tile_tasks.QUERY, "id", None, "id", "factors", "NULL").union(
-            self._place(candidates, tile_tasks.CANDIDATE, None, "id", "id", "factors", "NULL")
-        )
+        parts = {
+            tile_tasks.QUERY: self._place(queries, query="id"),
+            tile_tasks.CANDIDATE: self._place(candidates, candidate="id"),
+        }
         if barred is not None:
-            ends = ("query", "candidate")
-            tiles = tiles.union(
-                self._place(barred, tile_tasks.BARRED_PAIR, *ends, "query", "array()", "candidate")
-            )
-        return tiles.repartitionById(self._partitions, "tile").groupBy("tile").applyInArrow(task, schema)
+            pairs = barred.selectExpr("cell", "query AS id", "candidate AS barred")
+            # Arrow writes long runs of empty lists much faster than long runs of null ones.
+            pairs = pairs.withColumn("factors", F.array())
+            parts[tile_tasks.BARRED_PAIR] = self._place(pairs, query="id", candidate="barred")
+        tiles = reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (rows.withColumn("role", F.lit(role)) for role, rows in parts.items()),
+        )
+        by_tile = tiles.repartitionById(self._partitions, "tile").groupBy("tile")
+        return by_tile.applyInArrow(task, schema)
 
     def _place(
-        self,
-        rows: DataFrame,
-        role: int,
-        query: str | None,
-        candidate: str | None,
-        id_: str,
-        factors: str,
-        barred: str,
+        self, rows: DataFrame, query: str | None = None, candidate: str | None = None
     ) -> DataFrame:
-        """Send rows to the tiles of their query and their candidate; None stands for all."""
+        """Replace ``cell`` by the ``tile`` of the given id columns, or by all tiles along one."""
         heights, widths = zip(*self._grids)
         firsts = accumulate((height * width for height, width in self._grids), initial=0)
         height, width, first = (
@@ -87,13 +87,8 @@ class Tiling:
         for name, key, size in (("band", query, height), ("strip", candidate, width)):
             place = f"pmod(hash({key}), {size})" if key else f"explode(sequence(0, {size} - 1))"
             rows = rows.selectExpr("*", f"{place} AS {name}")
-        return rows.selectExpr(
-            f"{first} + band * {width} + strip AS tile",
-            f"{role} AS role",
-            f"bigint({id_}) AS id",
-            f"CAST({factors} AS ARRAY<DOUBLE>) AS factors",
-            f"bigint({barred}) AS barred",
-        )
+        tile = f"{first} + band * {width} + strip AS tile"
+        return rows.selectExpr(tile, "* EXCEPT (cell, band, strip)")
 
 
 def all_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
@@ -135,7 +130,7 @@ def search_tiles(
     """The ``n`` best candidates of every query, among the cells that it is listed in."""
     task = tile_tasks.best_products_task(k, n, skip_self)
     best = tiling.apply(task, tile_tasks.BEST_SCHEMA, queries, candidates, barred)
-    if not tiling.is_one_band:
+    if not tiling.is_one_strip:
         best = top_per_group(best.drop("place"), ["query"], [F.desc("level"), "candidate"], n)
     return best.select("query", "place", "candidate", "score")
 
@@ -149,7 +144,7 @@ def locate_pairs(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) ->
         "candidate": candidates.selectExpr("id AS candidate", "cell"),
         "query": queries.selectExpr("id AS query"),
     }
-    return lookup(pairs.select("query", "candidate").dropna(), ends).distinct()
+    return lookup(pairs.selectExpr("bigint(query)", "bigint(candidate)").dropna(), ends).distinct()
 
 
 def _sizes(queries: DataFrame, candidates: DataFrame) -> tuple[int, int]:
@@ -157,7 +152,7 @@ def _sizes(queries: DataFrame, candidates: DataFrame) -> tuple[int, int]:
 
 
 def _one_cell(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("0 AS cell", "id", "factors")
+    return vectors.selectExpr("0 AS cell", "bigint(id)", "factors")
 
 
 def _grid(queries: float, candidates: float, max_pairs: float, max_side: float) -> tuple[int, int]:

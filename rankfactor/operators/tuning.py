@@ -158,7 +158,7 @@ def start_stability(
 
     Dimensions are compared by the correlation of their values over the matrix columns, weighted
     by each column's entries, and paired one to one between starts, closest first. There is a row
-    per ``start`` and ``dim``, with its ``mean_correlation`` and ``min_correlation`` to its partners,
+    per ``start`` and ``dim``: its ``mean_correlation`` and ``min_correlation`` with its partners,
     ``n_recurrences`` (partners at ``min_correlation`` or above) and ``stable`` (all of them are).
     Few stable dimensions mean that ``k`` is larger than the data supports.
     """
@@ -198,8 +198,10 @@ class _Error:
 
 
 def _as_parts(*sets: DataFrame) -> DataFrame:
-    parts = (each.selectExpr("src", "dst", "weight", f"{at} AS part") for at, each in enumerate(sets))
-    return reduce(DataFrame.union, parts)
+    return reduce(
+        DataFrame.union,
+        (rows.selectExpr("src", "dst", "weight", f"{at} AS part") for at, rows in enumerate(sets)),
+    )
 
 
 def _measure(
@@ -217,7 +219,7 @@ def _measure(
 
 
 def _correlations(moments: np.ndarray) -> np.ndarray:
-    """Correlations from a Gram matrix whose last variable is constant; 0 for a constant variable."""
+    """Correlations from a Gram matrix whose last variable is 1; 0 where nothing varies."""
     averages = moments / moments[-1, -1]
     covariance = averages[:-1, :-1] - np.outer(averages[-1, :-1], averages[-1, :-1])
     spread = np.sqrt(np.maximum(np.diag(covariance), 0.0))

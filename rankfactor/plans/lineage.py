@@ -2,6 +2,7 @@
 
 import tempfile
 import uuid
+from collections import deque
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
@@ -47,6 +48,30 @@ def checkpoint_and_measure(frame: DataFrame, *metrics: Column) -> tuple[DataFram
     return checkpoint(frame.observe(observation, *metrics)), observation.get
 
 
+class CheckpointTrail:
+    """The checkpoints of one loop. Only its latest two are kept, so storage stays constant."""
+
+    def __init__(self) -> None:
+        self._written: deque[str] = deque()
+
+    def add(self, frame: DataFrame) -> DataFrame:
+        """Checkpoint the loop's next state."""
+        return self._keep(checkpoint(frame))
+
+    def add_and_measure(self, frame: DataFrame, *metrics: Column) -> tuple[DataFrame, Metrics]:
+        """Like :meth:`add`, also evaluating named aggregates."""
+        frame, measured = checkpoint_and_measure(frame, *metrics)
+        return self._keep(frame), measured
+
+    def _keep(self, frame: DataFrame) -> DataFrame:
+        self._written.append(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
+        if len(self._written) > 2:
+            spark = frame.sparkSession
+            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._written.popleft())
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        return frame
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a loop; lost parts are recomputed."""

@@ -59,6 +59,8 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         # Equal steps then share one generated class, which is compiled once.
         "spark.sql.codegen.useIdInClassName": "false",
+        # Each step ends in a checkpoint, so its shuffle files need not wait for garbage collection.
+        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
         # Arrow batches stay bounded by their row count. Weighing them after each row is slow.
         "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     }

@@ -18,7 +18,8 @@ PARSED_MATRIX = f"""
 parsed_matrix AS (
     SELECT line_id, split, try_cast(fields[1] AS BIGINT) AS src,
            try_cast(fields[2] AS BIGINT) AS dst, try_cast(fields[3] AS DOUBLE) AS weight,
-           (fits AND src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight)) IS TRUE AS well_formed
+           (fits AND src IS NOT NULL AND dst IS NOT NULL AND isfinite(weight)) IS TRUE
+               AS well_formed
     FROM (SELECT line_id, split, regexp_split_to_array({_TRIMMED}, '{_SPACE}+') AS fields,
                  regexp_full_match({_TRIMMED}, '{_ID}{_SPACE}+{_ID}{_SPACE}+{_NUMBER}') AS fits
           FROM matrix_lines))"""

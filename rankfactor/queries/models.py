@@ -52,6 +52,6 @@ def dominant_factor(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def factor_health(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per side of the stored model: broken vectors, and vectors and dimensions that are all zero."""
+    """Per side of the stored model: broken vectors, and all-zero vectors and dimensions."""
     rows, columns = (read_table(spark, data_dir, name) for name in ("row_factors", "col_factors"))
     return inspection.factor_health(rows, columns)

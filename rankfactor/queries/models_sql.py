@@ -5,7 +5,8 @@ from rankfactor.queries.training_sql import BY_DIMENSION
 
 _PRODUCT = f"product AS (SELECT w.id AS src, h.id AS dst, {PREDICTION} AS prediction FROM w, h)"
 
-UNRATED = f"{STORED_MODEL}, {_PRODUCT}, unrated AS (FROM product ANTI JOIN ratings USING (src, dst))"
+UNRATED = f"""{STORED_MODEL}, {_PRODUCT},
+unrated AS (FROM product ANTI JOIN ratings USING (src, dst))"""
 
 PREDICT_ALL = f"WITH {STORED_MODEL}, {_PRODUCT} FROM product"
 

@@ -56,7 +56,8 @@ PAGERANK_JOB = f"{_power_iteration(_TEXT_EDGES, max_iter=100)} FROM ranked"
 PAGERANK_RESTART = f"{_power_iteration(max_iter=20, tol=0.001)} FROM ranked"
 
 PAGERANK_STEP = f"""{_power_iteration(max_iter=1, start=_STORED_OR_ONE)}
-SELECT id, arg_min(score, step) AS old_score, arg_max(score, step) AS score FROM steps GROUP BY id"""
+SELECT id, arg_min(score, step) AS old_score, arg_max(score, step) AS score
+FROM steps GROUP BY id"""
 
 _POSITIVE_OR_ONE = f"SELECT id, if(score > 0, score, 1) AS score FROM ({_STORED_OR_ONE})"
 
@@ -94,7 +95,8 @@ steps AS (
           FROM anchors
           JOIN (SELECT step, topic, sum(score) AS total FROM steps GROUP BY ALL) USING (topic))
     WHERE step < 10 GROUP BY step, topic, id)
-SELECT topic, id, score / sum(score) OVER (PARTITION BY topic) AS score FROM steps WHERE step = 10"""
+SELECT topic, id, score / sum(score) OVER (PARTITION BY topic) AS score
+FROM steps WHERE step = 10"""
 
 PAGERANK_RESET_SWEEP = " UNION ALL ".join(
     f"""SELECT {percent} AS reset_percent, id, score

@@ -27,7 +27,7 @@ from rankfactor.sources.tables import read_table
 
 
 def matrix_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A check of the ratings before training: size, density, repeats, sign mistakes, busiest ids."""
+    """A check of the ratings before training: size, density, repeats, wrong signs, busiest ids."""
     return matrix.matrix_profile(read_table(spark, data_dir, "ratings"))
 
 
@@ -114,7 +114,7 @@ def nmf_two_role(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fold_in_new_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit vectors for the users and items that the stored model lacks, and save the larger model."""
+    """Fit vectors for the users and items that the stored model lacks, and save the new model."""
     entries, model = rating_entries(spark, data_dir), stored_model(spark, data_dir)
     return extend_model(entries, model, new_folder(spark, "model"))
 
@@ -136,7 +136,8 @@ def nmf_learn_rate_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five iterations at each learning rate from 1e-6 to 1e-2, to see which of them blow up."""
     entries, model = rating_entries(spark, data_dir), stored_model(spark, data_dir)
     curves = tuning.learn_rate_sweep(entries, model, [1e-6, 1e-5, 1e-4, 1e-3, 1e-2], iterations=5)
-    return curves.selectExpr("int(round(log10(learn_rate))) AS rate_exponent", "iteration", "train_rmse")
+    exponent = "int(round(log10(learn_rate))) AS rate_exponent"
+    return curves.selectExpr(exponent, "iteration", "train_rmse")
 
 
 def nmf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:

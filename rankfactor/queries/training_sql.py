@@ -90,7 +90,8 @@ used AS (
     UNION ALL SELECT factors FROM h WHERE id IN (SELECT dst FROM misses))
 SELECT *, squared_error / 2 + penalty / 2 AS objective
 FROM (SELECT count(*) AS n_matched, coalesce(sum(miss * miss), 0) AS squared_error,
-             (SELECT 0.1 * coalesce(sum(list_sum([x * x FOR x IN factors])), 0) FROM used) AS penalty
+             (SELECT 0.1 * coalesce(sum(list_sum([x * x FOR x IN factors])), 0) FROM used)
+                 AS penalty
       FROM misses)"""
 
 NMF_UPDATE = f"""{gradient_descent(_RATINGS_AND_MODEL, "1")}

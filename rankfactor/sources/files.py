@@ -42,7 +42,7 @@ class Files:
             raise OSError(f"could not move {source} to {target}")
 
     def publish(self, path: str, write: Callable[[str], None]) -> None:
-        """Have ``write`` fill a draft beside ``path``, then rename it: ``path`` is never partial."""
+        """Have ``write`` fill a draft, then rename that, so that ``path`` is never partial."""
         draft = f"{path.rstrip('/')}.draft-{uuid.uuid4().hex}"
         write(draft)
         self.move(draft, path)

@@ -31,7 +31,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few rows as a DataFrame, passed through Arrow so that reading them starts no Python task."""
+    """A few rows as a DataFrame. They pass through Arrow, so reading them needs no Python task."""
     fields = StructType.fromDDL(schema)
     columns = {name: [row[at] for row in rows] for at, name in enumerate(fields.names)}
     return spark.createDataFrame(pa.table(columns), fields)

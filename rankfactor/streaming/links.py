@@ -87,7 +87,8 @@ class DailyTopTargets(StreamJob):
         )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        seen = valid_edges(batch).withColumn("seen_day", utc_day("seen_at")).dropna(subset="seen_day")
+        seen = valid_edges(batch.dropna(subset="seen_at"))
+        seen = seen.withColumn("seen_day", utc_day("seen_at"))
         _, days = concurrently(
             self.spark,
             lambda: self.sightings.add(seen, batch_id),

@@ -109,7 +109,7 @@ class OnlineTrainer(StreamJob):
         require_positive(learn_rate=learn_rate, reg=reg)
         self._start = model
         self._rule = GradientStep(model.k, learn_rate, reg, cap_rate=True)
-        # Arrivals are numbered by batch and note the days in each table; models are numbered by day.
+        # Arrivals are numbered by batch and note the days in each table. Models go by their day.
         self.arrivals = Snapshots(spark, f"{root}/arrivals")
         self.models = Snapshots(spark, f"{root}/models")
 
@@ -125,7 +125,9 @@ class OnlineTrainer(StreamJob):
     def result(self) -> DataFrame:
         """``side, id, factors`` after the last trained day."""
         last = self.models.latest()
-        return self.models.read(SIDES_SCHEMA, *last.notes["tables"]) if last else self._start.sides()
+        if not last:
+            return self._start.sides()
+        return self.models.read(SIDES_SCHEMA, *last.notes["tables"])
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
         day = F.unix_date(utc_day("loaded_at")).alias("day")

@@ -17,8 +17,8 @@ def gradient_descent(entries, rows, columns, iterations, learn_rate=0.01, reg=0.
             for key, group in groups.items():
                 opposite = np.array([other[partner] for partner, _ in group])
                 errors = np.array([weight for _, weight in group]) - opposite @ own[key]
-                step = (1 - learn_rate * reg) * np.asarray(own[key]) + learn_rate * errors @ opposite
-                moved[key] = np.maximum(step, 0)
+                shrunk = (1 - learn_rate * reg) * np.asarray(own[key])
+                moved[key] = np.maximum(shrunk + learn_rate * (errors @ opposite), 0)
             own.update(moved)
 
 

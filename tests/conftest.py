@@ -1,4 +1,5 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -55,8 +56,41 @@ def empty_dir(tmp_path_factory):
 
 
 @pytest.fixture(params=["sample", "odd", "empty"])
-def data_dir(request):
-    """Each set of tables in turn; the odd ones are run with tiny tasks."""
-    if request.param == "odd":
-        request.getfixturevalue("tiny_tasks")
-    return request.getfixturevalue(f"{request.param}_dir")
+def tables(request):
+    """The name of each set of tables in turn."""
+    return request.param
+
+
+@pytest.fixture
+def data_dir(request, tables):
+    return request.getfixturevalue(f"{tables}_dir")
+
+
+@pytest.fixture
+def result(query_runs, query, tables):
+    """What the test's ``query`` returns on its ``tables``, as an Arrow table."""
+    return query_runs[query, tables].result()
+
+
+@pytest.fixture(scope="session")
+def query_runs(request, spark):
+    """Run the queries of all selected tests, a few at a time, each in a session of its own.
+
+    On small tables a query mostly waits for its many short jobs, so this is much faster than
+    running them in turn. The odd tables are run with tiny tasks.
+    """
+
+    def run(query, folder, settings):
+        session = spark.newSession()
+        with session_settings(session, settings):
+            return query(session, folder).toArrow()
+
+    runs = {}
+    with ThreadPoolExecutor(max(1, os.cpu_count() // 2)) as pool:
+        for item in request.session.items:
+            if "result" in item.fixturenames:
+                query, tables = item.callspec.params["query"], item.callspec.params["tables"]
+                folder = request.getfixturevalue(f"{tables}_dir")
+                settings = TINY_TASKS if tables == "odd" else {}
+                runs[query, tables] = pool.submit(run, query, folder, settings)
+    return runs

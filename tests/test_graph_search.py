@@ -35,8 +35,8 @@ def assert_right_distances(spark, edges, anchors):
 
 
 def test_a_long_tail_is_crossed_in_few_steps(spark, monkeypatch):
-    steps, arrivals = [], reach._arrivals
-    monkeypatch.setattr(reach, "_arrivals", lambda *args: steps.append(1) or arrivals(*args))
+    steps, step = [], reach._Search.step
+    monkeypatch.setattr(reach._Search, "step", lambda *args: steps.append(1) or step(*args))
     back_links = [(dst, src) for src, dst in chain(100, 200)]
     detour = [(-1, 1001), *chain(1001, 1149), (1149, 150)]
     assert_right_distances(spark, chain(0, 400) + back_links + detour, {"a": [0, -1], "b": [180]})

@@ -2,9 +2,11 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 
 from rankfactor.queries import evaluation, graph, inputs_sql, models, ranking, training
 from tests import brute_force
@@ -15,6 +17,14 @@ LINK_EDGES = f"SELECT src, dst FROM links WHERE {inputs_sql.IS_EDGE}"
 RATING_ENTRIES = f"SELECT src, dst, weight FROM ratings WHERE {inputs_sql.IS_ENTRY}"
 
 
+def of_query(query):
+    return pytest.mark.parametrize("query", [query])
+
+
+def rows_of(result):
+    return [Row(**row) for row in result.to_pylist()]
+
+
 def tuples(data_dir, sql):
     return list(zip(*(column.to_pylist() for column in run_sql(data_dir, sql).columns)))
 
@@ -50,8 +60,9 @@ def assert_same_vectors(actual, expected):
     )
 
 
-def test_init_factors_are_uniform_and_distinct(spark, data_dir):
-    vectors = vectors_of(training.init_factors(spark, data_dir).toArrow(), "factor", 20)
+@of_query(training.init_factors)
+def test_init_factors_are_uniform_and_distinct(result, data_dir):
+    vectors = vectors_of(result, "factor", 20)
     assert vectors.keys() == endpoints(tuples(data_dir, RATING_ENTRIES))
     if vectors:
         values = np.array(list(vectors.values()))
@@ -62,14 +73,15 @@ def test_init_factors_are_uniform_and_distinct(spark, data_dir):
             assert np.histogram(draws, 10, (0, 1))[0] / len(draws) == pytest.approx(0.1, abs=slack)
 
 
-def test_nmf_gives_every_training_id_a_non_negative_vector(spark, data_dir):
-    vectors = dict(training.nmf(spark, data_dir).collect())
+@of_query(training.nmf)
+def test_nmf_gives_every_training_id_a_non_negative_vector(result, data_dir):
+    vectors = dict(rows_of(result))
     assert vectors.keys() == endpoints(text_entries(data_dir, "train"))
     assert all(len(vector) == 4 and min(vector) >= 0 for vector in vectors.values())
 
 
-def test_training_job_follows_from_its_start(spark, data_dir):
-    result = training.nmf_training_job(spark, data_dir).toArrow()
+@of_query(training.nmf_training_job)
+def test_training_job_follows_from_its_start(result, data_dir):
     entries, expected = text_entries(data_dir, "train"), vectors_of(result, "initial", 20)
     assert expected.keys() == endpoints(entries)
     brute_force.gradient_descent(entries, expected, expected, 40)
@@ -78,16 +90,17 @@ def test_training_job_follows_from_its_start(spark, data_dir):
         assert side == ("W" if key > 0 else "H" if key < 0 else None)
 
 
-def test_shared_roles_follow_from_their_start(spark, data_dir):
-    result = training.nmf_shared_roles(spark, data_dir).toArrow()
+@of_query(training.nmf_shared_roles)
+def test_shared_roles_follow_from_their_start(result, data_dir):
     entries, expected = tuples(data_dir, LINK_ENTRIES), vectors_of(result, "initial", 50)
     assert expected.keys() == endpoints(entries)
     brute_force.gradient_descent(entries, expected, expected, 10)
     assert_same_vectors(vectors_of(result, "factor", 50), expected)
 
 
-def test_two_roles_follow_from_their_start(spark, data_dir):
-    result, entries = training.nmf_two_role(spark, data_dir).toArrow(), tuples(data_dir, LINK_ENTRIES)
+@of_query(training.nmf_two_role)
+def test_two_roles_follow_from_their_start(result, data_dir):
+    entries = tuples(data_dir, LINK_ENTRIES)
     w, h = vectors_of(result, "initial_w", 20), vectors_of(result, "initial_h", 20)
     assert w.keys() == endpoints(entries)
     assert not any(np.array_equal(w[key], h[key]) for key in w)
@@ -96,8 +109,9 @@ def test_two_roles_follow_from_their_start(spark, data_dir):
     assert_same_vectors(vectors_of(result, "h", 20), h)
 
 
-def test_saved_model_beats_the_mean_on_its_training_set(spark, data_dir, sample_dir):
-    rows = {row.split: row for row in training.train_save_evaluate(spark, data_dir).collect()}
+@of_query(training.train_save_evaluate)
+def test_saved_model_beats_the_mean_on_its_training_set(result, data_dir, tables):
+    rows = {row.split: row for row in rows_of(result)}
     assert rows.keys() == {"train", "validation", "test"}
     learned = text_entries(data_dir, "train")
     known = endpoints(learned)
@@ -110,11 +124,12 @@ def test_saved_model_beats_the_mean_on_its_training_set(spark, data_dir, sample_
             continue
         misses = np.array(weights) - np.mean([weight for *_, weight in learned])
         assert row.baseline_stars == pytest.approx(5 * math.sqrt(np.mean(misses**2)))
-        if data_dir == sample_dir:
+        if tables == "sample":
             assert row.rmse_stars < (row.baseline_stars if split == "train" else 5)
 
 
-def test_folded_in_vectors_have_the_lowest_loss(spark, data_dir):
+@of_query(training.fold_in_new_ids)
+def test_folded_in_vectors_have_the_lowest_loss(result, data_dir):
     w, h = model_sides(data_dir)
     usable = defaultdict(list)
     for src, dst, weight in tuples(data_dir, RATING_ENTRIES):
@@ -122,7 +137,7 @@ def test_folded_in_vectors_have_the_lowest_loss(spark, data_dir):
             usable["W", src].append((h[dst], weight))
         if dst not in h and src in w:
             usable["H", dst].append((w[src], weight))
-    rows = training.fold_in_new_ids(spark, data_dir).collect()
+    rows = rows_of(result)
     assert sorted((row.side, row.id) for row in rows) == sorted(usable)
     for row in rows:
         opposite, weights = map(np.array, zip(*usable[row.side, row.id]))
@@ -133,8 +148,9 @@ def test_folded_in_vectors_have_the_lowest_loss(spark, data_dir):
         assert loss == pytest.approx(brute_force.lowest_loss_bound(opposite, weights, vector, 0.1))
 
 
-def test_least_squares_fit_the_skewed_ratings(spark, data_dir, sample_dir):
-    rows = training.nmf_skewed_ratings(spark, data_dir).collect()
+@of_query(training.nmf_skewed_ratings)
+def test_least_squares_fit_the_skewed_ratings(result, data_dir, tables):
+    rows = rows_of(result)
     counts = tuples(
         data_dir,
         f"SELECT 'W', src, count(*) FROM ({RATING_ENTRIES}) GROUP BY src"
@@ -143,14 +159,15 @@ def test_least_squares_fit_the_skewed_ratings(spark, data_dir, sample_dir):
     assert sorted(row[:3] for row in rows) == sorted(counts)
     vectors = {(row.side, row.id): np.array(row.factors) for row in rows}
     assert all(len(v) == 20 and 0 <= v.min() <= v.max() < math.inf for v in vectors.values())
-    if data_dir == sample_dir:
+    if tables == "sample":
         entries = tuples(data_dir, RATING_ENTRIES)
         misses = np.array([w - vectors["W", src] @ vectors["H", dst] for src, dst, w in entries])
         assert math.sqrt(np.mean(misses**2)) < 0.6 * np.std([weight for *_, weight in entries])
 
 
-def test_grid_search_chooses_by_validation_error(spark, data_dir, sample_dir):
-    rows = training.nmf_grid_search(spark, data_dir).collect()
+@of_query(training.nmf_grid_search)
+def test_grid_search_chooses_by_validation_error(result, data_dir, tables):
+    rows = rows_of(result)
     assert [row[:2] for row in rows] == [(k, reg) for k in (5, 20, 50) for reg in (0.1, 1.0)]
     ((n_train, n_validation, n_test, train_spread, validation_spread),) = tuples(
         data_dir,
@@ -165,22 +182,24 @@ def test_grid_search_chooses_by_validation_error(spark, data_dir, sample_dir):
     assert all((row.test_rmse is not None) == row.chosen for row in rows)
     chosen = [row for row in rows if row.chosen]
     assert chosen == ([min(rows, key=lambda row: row.validation_rmse)] if n_validation else [])
-    if data_dir == sample_dir:
+    if tables == "sample":
         assert max(row.train_rmse for row in rows) < train_spread
         assert chosen[0].validation_rmse < validation_spread
 
 
-def test_start_stability_reports_every_dimension_of_every_start(spark, data_dir, empty_dir):
-    rows = training.nmf_start_stability(spark, data_dir).collect()
-    starts = 0 if data_dir == empty_dir else 4
-    assert [row[:2] for row in rows] == [(start, dim) for start in range(starts) for dim in range(20)]
+@of_query(training.nmf_start_stability)
+def test_start_stability_reports_every_dimension_of_every_start(result, tables):
+    rows = rows_of(result)
+    starts = 0 if tables == "empty" else 4
+    assert [row[:2] for row in rows] == list(product(range(starts), range(20)))
     for row in rows:
         assert -1 <= row.min_correlation <= row.mean_correlation + 1e-12 <= 1 + 1e-9
         assert row.stable == (row.n_recurrences == 3)
 
 
-def test_link_weights_are_predicted_better_than_by_the_mean(spark, data_dir, sample_dir):
-    rows = sorted(training.link_weight_prediction(spark, data_dir).collect())
+@of_query(training.link_weight_prediction)
+def test_link_weights_are_predicted_better_than_by_the_mean(result, data_dir, tables):
+    rows = sorted(rows_of(result))
     expected = tuples(
         data_dir,
         f"""WITH e AS (SELECT *, make_timestamp(epoch_us(loaded_at))::DATE AS day,
@@ -194,14 +213,15 @@ def test_link_weights_are_predicted_better_than_by_the_mean(spark, data_dir, sam
     assert [row[:3] for row in rows] == [pair[:3] for pair in expected]
     assert [row.actual for row in rows] == pytest.approx([pair[3] for pair in expected])
     assert all(0 <= row.prediction < math.inf for row in rows)
-    if data_dir == sample_dir:
+    if tables == "sample":
         by_model = sum((row.prediction - row.actual) ** 2 for row in rows)
         assert by_model < 0.7 * sum((actual - mean) ** 2 for *_, actual, mean in expected)
 
 
-def test_every_vertex_is_suggested_links_that_it_lacks(spark, data_dir):
+@of_query(training.link_suggestions)
+def test_every_vertex_is_suggested_links_that_it_lacks(result, data_dir):
     edges, lists = set(tuples(data_dir, LINK_EDGES)), defaultdict(list)
-    for row in sorted(training.link_suggestions(spark, data_dir).collect()):
+    for row in sorted(rows_of(result)):
         assert row.src != row.dst and (row.src, row.dst) not in edges
         lists[row.src].append(row)
     assert lists.keys() == endpoints(edges)
@@ -211,9 +231,10 @@ def test_every_vertex_is_suggested_links_that_it_lacks(spark, data_dir):
         assert np.diff([row.score for row in rows]).max() <= 1e-9
 
 
-def test_every_linked_vertex_has_one_main_community(spark, data_dir):
+@of_query(training.graph_communities)
+def test_every_linked_vertex_has_one_main_community(result, data_dir):
     memberships = defaultdict(list)
-    for row in training.graph_communities(spark, data_dir).collect():
+    for row in rows_of(result):
         memberships[row.id].append(row)
     assert memberships.keys() == endpoints(tuples(data_dir, LINK_EDGES))
     for rows in memberships.values():
@@ -225,23 +246,25 @@ def test_every_linked_vertex_has_one_main_community(spark, data_dir):
             assert sum(row.membership for row in rows) <= 1 + 1e-9
 
 
-def test_neighbor_estimates_are_close(spark, data_dir):
+@of_query(graph.approx_distinct_neighbors)
+def test_neighbor_estimates_are_close(result, data_dir):
     sources, targets = defaultdict(set), defaultdict(set)
     for src, dst in tuples(data_dir, LINK_EDGES):
         sources[dst].add(src)
         targets[src].add(dst)
-    rows = graph.approx_distinct_neighbors(spark, data_dir).collect()
+    rows = rows_of(result)
     assert sorted(row.id for row in rows) == sorted(sources.keys() | targets.keys())
     for row in rows:
         assert row[1:] == pytest.approx((len(sources[row.id]), len(targets[row.id])), rel=0.05)
 
 
-def test_residual_quantiles_have_nearly_the_right_rank(spark, data_dir):
+@of_query(evaluation.approx_residual_quantiles)
+def test_residual_quantiles_have_nearly_the_right_rank(result, data_dir):
     residuals = defaultdict(list)
     matched = f"WITH {inputs_sql.SCORED_HELD_OUT} SELECT split, residual FROM matched"
     for split, residual in tuples(data_dir, matched):
         residuals[split].append(residual)
-    rows = evaluation.approx_residual_quantiles(spark, data_dir).collect()
+    rows = rows_of(result)
     levels = [(split, level) for split in residuals for level in (1, 5, 25, 50, 75, 95, 99)]
     assert sorted(row[:2] for row in rows) == sorted(levels)
     for split, level, n, estimate in rows:
@@ -251,9 +274,10 @@ def test_residual_quantiles_have_nearly_the_right_rank(spark, data_dir):
         assert np.sum(values <= estimate + 1e-12) >= (level / 100 - 0.001) * n - 1
 
 
-def test_related_vertices_are_close_to_the_exact_walk(spark, data_dir):
+@of_query(ranking.approx_related_vertices)
+def test_related_vertices_are_close_to_the_exact_walk(result, data_dir):
     estimates, misses = defaultdict(dict), []
-    for anchor, vertex, estimate in ranking.approx_related_vertices(spark, data_dir).collect():
+    for anchor, vertex, estimate in rows_of(result):
         estimates[anchor][vertex] = estimate
     anchors = [anchor for (anchor,) in tuples(data_dir, "SELECT id FROM topic_anchors")]
     for anchor, exact in brute_force.walk_endings(tuples(data_dir, LINK_EDGES), anchors):
@@ -268,7 +292,7 @@ def test_related_vertices_are_close_to_the_exact_walk(spark, data_dir):
 def recall_of(result, queries, candidates, skip_self):
     """Check that the lists are complete, ordered and truly scored; return their share of hits."""
     lists, hits = defaultdict(list), []
-    for query, *entry in sorted(result.collect()):
+    for query, *entry in sorted(rows_of(result)):
         lists[query].append(entry)
     assert lists.keys() == queries.keys()
     place_of = {key: at for at, key in enumerate(candidates)}
@@ -286,14 +310,14 @@ def recall_of(result, queries, candidates, skip_self):
     return np.mean(hits) if hits else 1.0
 
 
-def test_approximate_recommendations_find_most_of_the_best(spark, data_dir):
+@of_query(models.approx_recommendations)
+def test_approximate_recommendations_find_most_of_the_best(result, data_dir):
     users, items = model_sides(data_dir, inputs_sql.TEXT_MODEL)
-    result = models.approx_recommendations(spark, data_dir)
     assert recall_of(result, users, items, skip_self=False) >= 0.94
 
 
-def test_approximate_neighbors_find_most_of_the_nearest(spark, data_dir):
+@of_query(models.approx_similar_rows)
+def test_approximate_neighbors_find_most_of_the_nearest(result, data_dir):
     users, _ = model_sides(data_dir)
     units = {key: vector / np.linalg.norm(vector) for key, vector in users.items() if vector.any()}
-    result = models.approx_similar_rows(spark, data_dir)
     assert recall_of(result, units, units, skip_self=True) >= 0.86

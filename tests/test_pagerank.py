@@ -67,11 +67,14 @@ def test_each_ranking_of_a_sweep_stops_by_itself(spark):
 
 def test_topics_are_ranked_alike_in_one_pass_or_several(spark):
     edges = edge_table(spark, TRIANGLE)
-    anchors = spark.createDataFrame([(1, "a"), (2, "B"), (3, "é"), (1, "é")], "id long, topic string")
-    at_once, paged = (
-        {row[:2]: row.score for row in rankings.topic_pagerank(edges, anchors, 2, 0.15, n).collect()}
-        for n in (16, 1)
-    )
+    rows = [(1, "a"), (2, "B"), (3, "é"), (1, "é")]
+    anchors = spark.createDataFrame(rows, "id long, topic string")
+
+    def ranked(topics_per_pass):
+        scores = rankings.topic_pagerank(edges, anchors, 2, topics_per_pass=topics_per_pass)
+        return {row[:2]: row.score for row in scores.collect()}
+
+    at_once, paged = ranked(16), ranked(1)
     assert {topic for topic, _ in paged} == {"a", "B", "é"}
     assert paged == pytest.approx(at_once)
 

@@ -1,6 +1,7 @@
 """The plan shapes that keep jobs balanced, and what they do to the session."""
 
 import re
+from collections import Counter
 from types import SimpleNamespace
 
 import pytest
@@ -41,7 +42,7 @@ def test_a_salted_lookup_equals_the_plain_join(spark, tiny_tasks, skewed, how):
     table = spark.range(0, 500, 2).selectExpr("id AS src", "-id AS value")
     salted = lookup(rows, {"src": table}, how)
     assert re.search(r"SortMergeJoin \[src#\w+, _salt", plan_of(salted))
-    assert sorted(salted.collect(), key=str) == sorted(rows.join(table, "src", how).collect(), key=str)
+    assert Counter(salted.collect()) == Counter(rows.join(table, "src", how).collect())
 
 
 def test_a_lookup_spreads_a_hot_key_and_its_copies(spark, tiny_tasks, skewed):

@@ -20,5 +20,5 @@ def queries_with_sql():
 
 
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
-def test_query_matches_sql(spark, data_dir, query, sql):
-    assert_same_rows(query(spark, data_dir).toArrow(), run_sql(data_dir, sql))
+def test_query_matches_sql(result, data_dir, sql):
+    assert_same_rows(result, run_sql(data_dir, sql))

@@ -28,7 +28,7 @@ def pair_table(spark, pairs):
 @pytest.fixture
 def small_tiles(spark):
     with session_settings(spark, {MAX_TASK_VALUES: "600"}):
-        assert not Tiling(spark, [(40, 50)], k=3).is_one_band
+        assert not Tiling(spark, [(40, 50)], k=3).is_one_strip
         yield
 
 
@@ -38,9 +38,8 @@ def test_ties_and_barred_pairs_across_many_tiles(spark, small_tiles):
     candidates = dict(enumerate(draw.integers(-1, 3, (50, 3)), -25))
     barred = [(0, key) for key in candidates] + [(1, key) for key in range(-23, 25)]
     barred += [(key, -25) for key in queries] * 2 + [(77, 0), (2, 77), (None, 1)]
-    found = top_products(
-        vector_table(spark, queries), vector_table(spark, candidates), 3, 5, pair_table(spark, barred)
-    )
+    sides = vector_table(spark, queries), vector_table(spark, candidates)
+    found = top_products(*sides, k=3, n=5, barred=pair_table(spark, barred))
     assert lists_of(found) == brute_force.best_products(queries, candidates, 5, barred)
 
 

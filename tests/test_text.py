@@ -1,5 +1,6 @@
 """The text formats. The malformed lines are made up for the tests."""
 
+from ast import literal_eval
 from pathlib import Path
 
 import numpy as np
@@ -23,7 +24,8 @@ SEVERAL_FILES = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPart
 )
 def test_a_strict_reader_names_the_malformed_line(spark, tmp_path, read, good, bad):
     path = write_lines(tmp_path / "lines", [good, bad])
-    assert dict(read(spark, path).select("line", "well_formed").collect()) == {good: True, bad: False}
+    judged = read(spark, path).select("line", "well_formed")
+    assert dict(judged.collect()) == {good: True, bad: False}
     strict = read(spark, path, strict=True)
     with pytest.raises(Exception, match=rf"malformed line: \[{bad}\]"):
         strict.select(strict.columns[-1]).collect()
@@ -36,10 +38,11 @@ def test_ranks_keep_their_order_across_files_and_every_digit(spark, tmp_path):
     expected = sorted(scores.items(), key=lambda pair: (-pair[1], pair[0]))
     with session_settings(spark, SEVERAL_FILES):
         text.write_ranks(score_table(spark, scores), path)
-        saved = text.with_line_numbers(text.read_ranks(spark, path)).select("line_no", "id", "score")
+        saved = text.with_line_numbers(text.read_ranks(spark, path))
     assert len(list(Path(path).glob("part-*"))) > 4
-    assert [int(line[1:].split(",")[0]) for line in saved_lines(path)] == [key for key, _ in expected]
-    assert sorted(saved.collect()) == [(at, *pair) for at, pair in enumerate(expected, 1)]
+    assert [literal_eval(line) for line in saved_lines(path)] == expected
+    numbered = [(at, *pair) for at, pair in enumerate(expected, 1)]
+    assert sorted(saved.select("line_no", "id", "score").collect()) == numbered
 
 
 def test_factors_are_saved_by_sign_away_from_zero(spark, tmp_path):
