@@ -6,6 +6,7 @@ number of probed cells is the smallest that finds the wanted share of those answ
 """
 
 import math
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from rankfactor.functions.arrays import positions, to_matrix
 from rankfactor.functions.cells import CELLS_SCHEMA, best_cells, best_cells_task, fit_centres
 from rankfactor.functions.scalars import uniform_sql
-from rankfactor.operators.tiles import Tiling, locate_pairs, search_tiles, top_products
+from rankfactor.functions.tile_tasks import BEST_SCHEMA, best_products_task
+from rankfactor.operators.tiles import LIST_COLUMNS, Tiling, locate_pairs, top_products
 from rankfactor.options import require_positive, require_probability
 from rankfactor.plans.lineage import checkpoint_and_measure, store_and_measure
 from rankfactor.plans.ordering import top_per_group
@@ -25,7 +27,7 @@ from rankfactor.plans.parallel import concurrently
 _MAX_CELLS = 16_384
 _MIN_CELL_SIZE = 128
 _SAMPLE_PER_CELL = 32
-_CALIBRATION_QUERIES = 400
+_TRIAL_QUERIES = 400
 
 
 def approx_top_products(
@@ -51,42 +53,45 @@ def approx_top_products(
     (queries, n_queries), (candidates, n_candidates) = concurrently(
         spark, lambda: _stored(queries), lambda: _stored(candidates)
     )
-    if not n_queries or not n_candidates:
-        return top_products(queries, candidates, k, n)
+    search_exactly = partial(
+        top_products, candidates=candidates, k=k, n=n, barred=barred, skip_self=skip_self
+    )
+    if not n_queries or n_candidates <= n:
+        return search_exactly(queries)
 
     cell_size = max(_MIN_CELL_SIZE, 2 * math.sqrt(n_candidates))
     n_cells = min(math.ceil(n_candidates / cell_size), _MAX_CELLS)
     query_sample, candidate_sample = concurrently(
         spark,
-        lambda: _sample(queries, n_queries, max(_SAMPLE_PER_CELL * n_cells, _CALIBRATION_QUERIES)),
+        lambda: _sample(queries, n_queries, max(_SAMPLE_PER_CELL * n_cells, _TRIAL_QUERIES)),
         lambda: _sample(candidates, n_candidates, _SAMPLE_PER_CELL * n_cells),
     )
     centres, shares = fit_centres(to_matrix(candidate_sample["factors"], k), n_cells)
-    trial = query_sample.slice(0, _CALIBRATION_QUERIES)
-    probes = _probes_needed(trial, candidates, centres, n, recall, barred, skip_self)
+    trial = query_sample.slice(0, _TRIAL_QUERIES)
+    # These are at most ``n`` rows for each of a fixed number of trial queries.
+    best = F.broadcast(search_exactly(spark.createDataFrame(trial)))
+    answers = candidates.join(best, F.expr("id = candidate")).select("query", "factors").toArrow()
+    probes = _probes_needed(trial, answers, centres, recall)
 
     probed = best_cells(to_matrix(query_sample["factors"], k), centres, probes, by_distance=False)
     demand = (np.bincount(probed.ravel(), minlength=len(centres)) + 1) / len(probed)
-    tiling = Tiling(spark, list(zip(demand * n_queries, shares * n_candidates)), k)
     filed = _by_cell(candidates, centres, 1, by_distance=True)
+    per_tile = Tiling(spark, list(zip(demand * n_queries, shares * n_candidates)), k).apply(
+        best_products_task(k, n, skip_self),
+        BEST_SCHEMA,
+        _by_cell(queries, centres, probes, by_distance=False),
+        filed,
+        None if barred is None else locate_pairs(barred, queries, filed),
+    )
+    lists = top_per_group(per_tile, ["query"], [F.desc("score"), "candidate"], n)
     found, measured = checkpoint_and_measure(
-        search_tiles(
-            tiling,
-            _by_cell(queries, centres, probes, by_distance=False),
-            filed,
-            k,
-            n,
-            None if barred is None else locate_pairs(barred, queries, filed),
-            skip_self,
-        ),
-        F.expr(f"count_if(place = {n}) AS n_full"),
+        lists.select(LIST_COLUMNS), F.expr(f"count_if(place = {n}) AS n_full")
     )
     if measured["n_full"] == n_queries:
         return found
     full = found.where(f"place = {n}").select("query")
     short = queries.join(full.withColumnRenamed("query", "id"), "id", "left_anti")
-    exact = top_products(short, candidates, k, n, barred, skip_self)
-    return found.join(full, "query", "left_semi").union(exact)
+    return found.join(full, "query", "left_semi").union(search_exactly(short))
 
 
 def _stored(vectors: DataFrame) -> tuple[DataFrame, int]:
@@ -101,21 +106,9 @@ def _sample(vectors: DataFrame, count: int, wanted: int) -> pa.Table:
     return sample.sort_by("draw").drop_columns("draw")
 
 
-def _probes_needed(
-    trial: pa.Table,
-    candidates: DataFrame,
-    centres: np.ndarray,
-    n: int,
-    recall: float,
-    barred: DataFrame | None,
-    skip_self: bool,
-) -> int:
+def _probes_needed(trial: pa.Table, answers: pa.Table, centres: np.ndarray, recall: float) -> int:
     """The number of cells to probe so that the trial queries find ``recall`` of their answers."""
     k = centres.shape[1]
-    queries = candidates.sparkSession.createDataFrame(trial)
-    # The answers are at most ``n`` rows for each of a fixed number of trial queries.
-    best = F.broadcast(top_products(queries, candidates, k, n, barred, skip_self))
-    answers = candidates.join(best, F.expr("id = candidate")).select("query", "factors").toArrow()
     if not answers.num_rows:
         return 1
     homes = best_cells(to_matrix(answers["factors"], k), centres, 1, by_distance=True)[:, 0]

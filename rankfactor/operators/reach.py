@@ -51,9 +51,8 @@ def rank_traps(edges: DataFrame) -> DataFrame:
     vertex from outside all traps.
     """
     edges = edges.select("src", "dst")
-    vertices = checkpoint(degrees(edges))
-    dead_ends = vertices.where("out_degree = 0").selectExpr("id", "0 AS topic")
-    leaking = anchor_distances(reverse(edges), dead_ends)
+    vertices = checkpoint(degrees(edges).withColumn("topic", F.lit(0)))
+    leaking = anchor_distances(reverse(edges), anchors=vertices.where("out_degree = 0"))
     trapped = store(vertices.join(leaking, "id", "left_anti").select("id", "out_degree"))
     entering = lookup(edges, {"dst": trapped.selectExpr("id AS dst")}, "left_semi")
     feeding = (
@@ -73,7 +72,8 @@ class _Search:
         seeds = anchors.select(_KEY).dropna().distinct().join(graph.vertices, "id", "left_semi")
         seeds = checkpoint(seeds.selectExpr(*_KEY, "0 AS hops", "id AS anchor").repartition(*_KEY))
         self.levels = [seeds]
-        self._frontier = self._known = seeds
+        self._frontier = seeds
+        self._known = seeds.select(_KEY)
         self._depth = 0
 
     def step(self, graph: PinnedGraph, radius: int) -> bool:
@@ -91,7 +91,7 @@ class _Search:
         self.levels.append(found)
         self._depth += radius
         self._frontier = found.where(f"hops = {per_step_sql(str(self._depth))}")
-        self._known = self._known.unionByName(found)
+        self._known = self._known.unionByName(found.select(_KEY))
         return measured["farthest"] == self._depth
 
     def prune(self, graph: PinnedGraph, paths: DataFrame) -> tuple[DataFrame, int]:
@@ -100,7 +100,7 @@ class _Search:
         live = self._frontier.select("topic").distinct().take(_MAX_TOPICS_TO_PRUNE + 1)
         if len(live) <= _MAX_TOPICS_TO_PRUNE:
             known = known.where(F.col("topic").isin([row.topic for row in live]))
-            closed = known.groupBy("id").count().where(f"count = {len(live)}")
+            closed = checkpoint(known.groupBy("id").count().where(f"count = {len(live)}"))
             known = known.join(closed, "id", "left_anti")
             paths = graph.hubs("dst").join(paths, closed.toDF("dst", "n"), "dst", "left_anti")
         remaining, self._known = concurrently(

@@ -20,6 +20,8 @@ from rankfactor.plans.parallel import concurrently
 from rankfactor.plans.sizing import MAX_TASK_ROWS, MAX_TASK_VALUES, partitions_for, setting
 from rankfactor.plans.skew import lookup
 
+LIST_COLUMNS = ["query", "place", "candidate", "score"]
+
 # Scoring this many pairs inside a tile costs about as much as one row passing through Spark.
 _PAIRS_PER_ROW = 100
 # The share of a task's memory that either side of a tile may fill.
@@ -115,24 +117,11 @@ def top_products(
     candidates = _one_cell(candidates)
     if barred is not None:
         barred = locate_pairs(barred, queries, candidates)
-    return search_tiles(tiling, _one_cell(queries), candidates, k, n, barred, skip_self)
-
-
-def search_tiles(
-    tiling: Tiling,
-    queries: DataFrame,
-    candidates: DataFrame,
-    k: int,
-    n: int,
-    barred: DataFrame | None,
-    skip_self: bool,
-) -> DataFrame:
-    """The ``n`` best candidates of every query, among the cells that it is listed in."""
     task = tile_tasks.best_products_task(k, n, skip_self)
-    best = tiling.apply(task, tile_tasks.BEST_SCHEMA, queries, candidates, barred)
+    best = tiling.apply(task, tile_tasks.BEST_SCHEMA, _one_cell(queries), candidates, barred)
     if not tiling.is_one_strip:
-        best = top_per_group(best.drop("place"), ["query"], [F.desc("level"), "candidate"], n)
-    return best.select("query", "place", "candidate", "score")
+        best = top_per_group(best, ["query"], [F.desc("level"), "candidate"], n)
+    return best.select(LIST_COLUMNS)
 
 
 def locate_pairs(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ _DEFAULTS = {MIN_TASK_ROWS: 50_000, MAX_TASK_ROWS: 5_000_000, MAX_TASK_VALUES: 3
 
 # More partitions than this overload the scheduler; tasks then spill or take several blocks in turn.
 MAX_PARTITIONS = 100_000
+# Working on this many vector values takes about as long as passing a row through Spark.
+_VALUES_PER_PLAIN_ROW = 20
 
 
 def setting(spark: SparkSession, name: str) -> int:
@@ -27,7 +29,8 @@ def partitions_for(spark: SparkSession, rows: int, values_per_row: int = 0) -> i
 
     ``values_per_row`` is what a NumPy task holds per row. Unlike a Spark operator it cannot spill.
     """
-    worth_starting = math.ceil(rows / setting(spark, MIN_TASK_ROWS))
+    work = rows * max(1, values_per_row / _VALUES_PER_PLAIN_ROW)
+    worth_starting = math.ceil(work / setting(spark, MIN_TASK_ROWS))
     needed = max(
         min(math.ceil(rows / setting(spark, MAX_TASK_ROWS)), MAX_PARTITIONS),
         math.ceil(rows * values_per_row / setting(spark, MAX_TASK_VALUES)),
