@@ -5,6 +5,7 @@ import logging
 from collections.abc import Sequence
 from typing import Any
 
+from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from rankfactor.jobs.evaluation import evaluate_saved_model, export_product
@@ -27,6 +28,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         run(SparkSession.builder.getOrCreate(), **options)
     except (ValueError, FileExistsError) as error:
         parser.exit(2, f"{parser.prog}: error: {error}\n")
+    except (AnalysisException, SparkRuntimeException) as error:
+        parser.exit(1, f"{parser.prog}: {error}\n")
 
 
 def _rank(spark: SparkSession, **options: Any) -> None:

@@ -4,6 +4,7 @@ A rule first reduces a vector's entries to ``sums``, and then turns those into t
 add up across any split of the entries, so a hot id can be spread over many tasks.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
@@ -85,31 +86,35 @@ class LeastSquaresStep:
 
 
 @dataclass(frozen=True)
-class ZeroFilledStep:
-    """Like :class:`LeastSquaresStep`, but every absent cell counts as a weight of 0.
+class PoissonStep:
+    """Divide a vertex's positive link weight among the groups that explain its links best.
 
-    ``gram`` is the Gram matrix of all vectors of the other side. It stands in for the absent
-    cells, so only the present ones are ever visited.
+    Every absent link counts as a zero. ``totals``, the sum of all opposite vectors, stands in for
+    those, so only the present links are ever visited. ``prior`` is extra weight that follows the
+    totals, which keeps every value above zero.
     """
 
-    gram: np.ndarray
-    damping: float
+    totals: Sequence[float]
+    prior: float
 
     @property
     def k(self) -> int:
-        return len(self.gram)
+        return len(self.totals)
 
     @property
     def n_sums(self) -> int:
         return self.k
 
     def sums(self, own, counts, others, weights):
-        return np.add.reduceat(others * weights[:, None], np.cumsum(counts) - counts)
+        odds = np.repeat(_row_shares(own / self.totals), counts, axis=0) * _row_shares(others)
+        return np.add.reduceat(_row_shares(odds) * weights[:, None], np.cumsum(counts) - counts)
 
     def update(self, own, sums):
-        curvature = self.gram + self.damping * np.eye(self.k)
-        each = np.broadcast_to(curvature, (len(own), self.k, self.k))
-        return solve_non_negative(each, sums + self.damping * own, own > 0)
+        # Taking the expectation-maximisation step twice over about halves the iterations needed.
+        explained = _row_shares(np.square(_row_shares(sums)) / _row_shares(own))
+        weight = sums.sum(axis=1, keepdims=True)
+        expected = np.divide(self.totals, sum(self.totals))
+        return _row_shares(weight * explained + self.prior * expected) * weight
 
 
 @dataclass(frozen=True)
@@ -175,4 +180,8 @@ def solve_non_negative(curvature: np.ndarray, target: np.ndarray, guess: np.ndar
     return solution
 
 
+def _row_shares(matrix: np.ndarray) -> np.ndarray:
+    return matrix / matrix.sum(axis=1, keepdims=True)
+
+
 ship_with_tasks(__name__)

@@ -4,6 +4,8 @@ Per-entry arithmetic is spelled out element by element, because indexed arithmet
 whole-stage code generation and ``aggregate(zip_with(...))`` does not.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,19 @@ def sum_of_values(vector: str) -> Column:
     return F.expr(f"aggregate({vector}, 0D, (total, x) -> total + x)")
 
 
-def positive_loads(vector: str, weights: Column) -> Column:
-    """``loads``: each value times the weight of its dimension, or 0 where that is negative."""
-    return F.zip_with(vector, weights, lambda x, y: F.greatest(x * y, F.lit(0.0))).alias("loads")
+def divided(vector: str, divisors: Column) -> Column:
+    """One vector divided by another, value by value."""
+    return F.zip_with(vector, divisors, lambda x, divisor: x / divisor)
+
+
+def scaled_down(vector: str, divisor: Column) -> Column:
+    """A vector divided by a number, which is evaluated only once."""
+    return divided(vector, F.array_repeat(divisor, F.array_size(vector)))
+
+
+def shares(vector: str) -> Column:
+    """A vector divided by the sum of its values."""
+    return scaled_down(vector, sum_of_values(vector))
 
 
 def dot(left: str, right: str, k: int) -> Column:
@@ -47,10 +59,9 @@ def sum_vectors(vector: str, k: int, times: str = "1D") -> Column:
     return F.expr(f"array({sums})")
 
 
-def total_vector(vectors: DataFrame, k: int, times: str = "1D") -> Column:
-    """Compute the sum of ``times * factors`` over a whole table now, as a constant vector."""
-    (totals,) = vectors.agg(sum_vectors("factors", k, times)).first()
-    return F.expr(f"array({', '.join(double_sql(total or 0.0) for total in totals)})")
+def constant_vector(values: Sequence[float | None]) -> Column:
+    """Computed figures as a vector; a missing one, such as the sum of no rows, becomes 0."""
+    return F.expr(f"array({', '.join(double_sql(value or 0.0) for value in values)})")
 
 
 def random_vector(k: int, seed: int, *keys: str, low: float = 0.0, high: float = 1.0) -> Column:

@@ -171,14 +171,5 @@ def blocked(
             yield matrix
 
 
-def gram_matrix(vectors: DataFrame, k: int) -> np.ndarray:
-    """The ``k`` by ``k`` sums of products of the values in ``factors``."""
-    shares = vectors.select("factors").mapInArrow(block_tasks.gram_task(k), block_tasks.GRAM_SCHEMA)
-    gram = np.zeros(k * k)
-    for cell, value in shares.groupBy("cell").agg(F.sum("value")).collect():
-        gram[cell] = value
-    return gram.reshape(k, k)
-
-
 def _phase(part: int, end: str) -> int:
     return 2 * part + _ENDS.index(end)

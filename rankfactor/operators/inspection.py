@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.vectors import (
     by_dimension,
+    constant_vector,
     is_usable,
-    positive_loads,
     squared_length,
     sum_of_values,
-    total_vector,
+    sum_vectors,
 )
 from rankfactor.model import DEFAULT_K, Model, stack_sides
 from rankfactor.plans.ordering import top_per_group
@@ -36,7 +36,9 @@ def dominant_factor(model: Model) -> DataFrame:
     """
 
     def segments(own: DataFrame, other: DataFrame) -> DataFrame:
-        loads = own.select("id", positive_loads("factors", total_vector(other, model.k)))
+        totals = constant_vector(other.agg(sum_vectors("factors", model.k)).first()[0])
+        positive = F.zip_with("factors", totals, lambda x, total: F.greatest(x * total, F.lit(0.0)))
+        loads = own.withColumn("loads", positive)
         return loads.selectExpr("id", "loads", "nullif(array_max(loads), 0) AS largest").select(
             "id",
             F.expr("int(array_position(loads, largest)) - 1 AS segment"),

@@ -10,7 +10,7 @@ from itertools import accumulate
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.functions.vectors import squared_length
+from rankfactor.functions.vectors import scaled_down, squared_length
 from rankfactor.model import Model
 from rankfactor.operators.matrix import matched_entries
 from rankfactor.operators.nearest import approx_top_products
@@ -92,6 +92,5 @@ def _directions(vectors: DataFrame, k: int) -> DataFrame:
     units = vectors.where(largest > 0)
     # Dividing by the largest value first keeps the squares from overflowing or vanishing.
     for divisor in (largest, F.sqrt(squared_length("factors", k))):
-        scaled = F.zip_with("factors", F.array_repeat(divisor, k), lambda x, by: x / by)
-        units = units.select("id", scaled.alias("factors"))
+        units = units.select("id", scaled_down("factors", divisor).alias("factors"))
     return units

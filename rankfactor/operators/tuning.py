@@ -1,17 +1,19 @@
 """Choosing training settings. Settings under comparison are trained together, in shared passes."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import accumulate
+from statistics import fmean
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rankfactor.functions.block_tasks import GRAM_SCHEMA, gram_task
 from rankfactor.functions.update_rules import GradientStep, SideBySide
-from rankfactor.model import COLUMNS, DEFAULT_K, Model
-from rankfactor.operators.blocked import BlockedMatrix, blocked, gram_matrix
+from rankfactor.model import COLUMNS, Model
+from rankfactor.operators.blocked import BlockedMatrix, blocked
 from rankfactor.operators.matrix import REG, matched_entries
 from rankfactor.operators.nmf import (
     ITERATIONS,
@@ -148,45 +150,41 @@ def grid_search(
 
 def start_stability(
     entries: DataFrame,
-    k: int = DEFAULT_K,
-    starts: int = 4,
+    ks: Sequence[int],
+    starts: int = 3,
     iterations: int = 10,
     reg: float = REG,
-    min_correlation: float = 0.6,
+    threshold: float = 0.6,
 ) -> DataFrame:
-    """Train from several random starts, and tell for each latent dimension whether it comes back.
+    """Train each vector length from several random starts, and tell which dimensions come back.
 
     Dimensions are compared by the correlation of their values over the matrix columns, weighted
     by each column's entries, and paired one to one between starts, closest first. There is a row
-    per ``start`` and ``dim``: its ``mean_correlation`` and ``min_correlation`` with its partners,
-    ``n_recurrences`` (partners at ``min_correlation`` or above) and ``stable`` (all of them are).
-    Few stable dimensions mean that ``k`` is larger than the data supports.
+    per ``k``, ``start`` and ``dim``: its ``mean_correlation`` and ``min_correlation`` with its
+    partners, ``n_recurrences`` (partners that reach ``threshold``) and ``stable`` (all of them do).
+    A length with few stable dimensions is longer than the data supports.
     """
     if starts < 2:
         raise ValueError(f"starts must be 2 or more, not {starts}")
-    width = starts * k
+    width = starts * sum(ks)
     with blocked(entries, width) as matrix:
-        candidates = [Candidate(k, reg, SEED + start) for start in range(starts)]
+        candidates = [Candidate(k, reg, SEED + start) for k in ks for start in range(starts)]
         state = fit_candidates(matrix, candidates, iterations)
         columns = state.where(f"side = '{COLUMNS}'").join(matrix.ids(), ["side", "id"])
         # The appended constant makes the last row of the Gram matrix the weighted sums.
         weighted = F.expr("transform(array_append(factors, 1D), x -> x * sqrt(n_entries))")
-        moments = gram_matrix(columns.withColumn("factors", weighted), width + 1)
+        moments = _gram_matrix(columns.select(weighted.alias("factors")), width + 1)
 
     rows = []
     if matrix.n_entries:
-        between = _correlations(moments).reshape(starts, k, starts, k)
-        for start in range(starts):
-            others = [other for other in range(starts) if other != start]
-            partners = np.column_stack([_pair_up(between[start, :, other]) for other in others])
-            for dim, found in enumerate(partners.tolist()):
-                n_recurrences = sum(value >= min_correlation for value in found)
-                summary = (sum(found) / len(found), min(found), n_recurrences)
-                rows.append((start, dim, *summary, n_recurrences == len(others)))
+        correlations = _correlations(moments)
+        for k, first in zip(ks, accumulate((starts * k for k in ks), initial=0)):
+            own = slice(first, first + starts * k)
+            rows += _recurrences(correlations[own, own].reshape(starts, k, starts, k), threshold)
     return small_table(
         entries.sparkSession,
         rows,
-        "start INT, dim INT, mean_correlation DOUBLE, min_correlation DOUBLE,"
+        "k INT, start INT, dim INT, mean_correlation DOUBLE, min_correlation DOUBLE,"
         " n_recurrences INT, stable BOOLEAN",
     )
 
@@ -218,6 +216,15 @@ def _measure(
     return errors
 
 
+def _gram_matrix(vectors: DataFrame, k: int) -> np.ndarray:
+    """The ``k`` by ``k`` sums of products of the values in ``factors``."""
+    shares = vectors.mapInArrow(gram_task(k), GRAM_SCHEMA)
+    gram = np.zeros(k * k)
+    for cell, value in shares.groupBy("cell").agg(F.sum("value")).collect():
+        gram[cell] = value
+    return gram.reshape(k, k)
+
+
 def _correlations(moments: np.ndarray) -> np.ndarray:
     """Correlations from a Gram matrix whose last variable is 1; 0 where nothing varies."""
     averages = moments / moments[-1, -1]
@@ -227,6 +234,17 @@ def _correlations(moments: np.ndarray) -> np.ndarray:
     return np.divide(covariance, scale, out=np.zeros_like(scale), where=scale > 0).clip(-1.0, 1.0)
 
 
+def _recurrences(correlations: np.ndarray, threshold: float) -> Iterator[tuple]:
+    """The report's rows for one length, from correlations by start, dim, other start and dim."""
+    starts, k = correlations.shape[:2]
+    for start in range(starts):
+        others = [other for other in range(starts) if other != start]
+        partners = np.column_stack([_pair_up(correlations[start, :, other]) for other in others])
+        for dim, found in enumerate(partners.tolist()):
+            recurring = sum(value >= threshold for value in found)
+            yield k, start, dim, fmean(found), min(found), recurring, recurring == len(others)
+
+
 def _pair_up(similarity: np.ndarray) -> np.ndarray:
     """Pair rows with columns greedily, and return each row's similarity to its partner."""
     remaining, found = similarity.copy(), np.zeros(len(similarity))

@@ -1,8 +1,8 @@
 """Choose partition counts and broadcasts from the size of the data."""
 
 import math
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -49,7 +49,22 @@ def fits_broadcast(frame: DataFrame) -> bool:
 
 
 @contextmanager
-def fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings to the session, and put back exactly what was there before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
     """Make every shuffle of the session use ``partitions`` partitions, for the length of a loop.
 
     Adaptive execution is off meanwhile: under it a checkpoint forgets how it is partitioned, and
@@ -67,11 +82,4 @@ def fixed_partitioning(spark: SparkSession, partitions: int) -> Iterator[None]:
         # Arrow batches stay bounded by their row count. Weighing them after each row is slow.
         "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
     }
-    before = {name: spark.conf.get(name) for name in wanted}
-    try:
-        for name, value in wanted.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+    return session_settings(spark, wanted)

@@ -154,8 +154,8 @@ def nmf_grid_search(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nmf_start_stability(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which latent dimensions of the ratings come back from every random start."""
-    return tuning.start_stability(rating_entries(spark, data_dir))
+    """For three vector lengths, which latent dimensions come back from every random start."""
+    return tuning.start_stability(rating_entries(spark, data_dir), ks=[4, 8, 20])
 
 
 def link_weight_prediction(spark: SparkSession, data_dir: str) -> DataFrame:

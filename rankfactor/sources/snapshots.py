@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 from rankfactor.sources.files import Files
 
 _COMMIT_NAME = re.compile(r"(-?\d+)\.json")
+# Commits are shelved in subfolders, so finding the latest stays quick after many batches.
+_COMMITS_PER_SHELF = 250
 
 
 @dataclass(frozen=True)
@@ -33,15 +35,17 @@ class Snapshots:
     def __init__(self, spark: SparkSession, root: str):
         self._spark = spark
         self._root = root
+        self._commits = f"{root}/commits"
         self._files = Files(spark)
 
     def latest(self) -> Snapshot | None:
         """The committed snapshot with the highest number."""
-        names = map(_COMMIT_NAME.fullmatch, self._files.names(f"{self._root}/commits"))
-        number = max((int(name[1]) for name in names if name), default=None)
-        if number is None:
-            return None
-        return Snapshot(number, json.loads(self._files.read_text(self._commit_path(number))))
+        for shelf in sorted(map(int, self._files.names(self._commits)), reverse=True):
+            names = map(_COMMIT_NAME.fullmatch, self._files.names(f"{self._commits}/{shelf}"))
+            if numbers := [int(name[1]) for name in names if name]:
+                notes = self._files.read_text(self._commit_path(max(numbers)))
+                return Snapshot(max(numbers), json.loads(notes))
+        return None
 
     def latest_of(self, run: dict[str, Any]) -> Snapshot | None:
         """The latest snapshot, which must have been committed with the same ``run`` note."""
@@ -74,4 +78,4 @@ class Snapshots:
         return f"{self._root}/tables/{name}"
 
     def _commit_path(self, number: int) -> str:
-        return f"{self._root}/commits/{number}.json"
+        return f"{self._commits}/{number // _COMMITS_PER_SHELF}/{number}.json"

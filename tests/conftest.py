@@ -5,8 +5,9 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from rankfactor.plans.sizing import session_settings
 from tests import odd_tables
-from tests.support import TINY_TASKS, session_settings
+from tests.support import TINY_TASKS
 
 
 def pytest_addoption(parser):

@@ -13,9 +13,9 @@ from rankfactor.operators import reach
 from rankfactor.operators.components import connected_components
 from rankfactor.operators.graph import approx_distinct_neighbors
 from rankfactor.operators.personalized import approx_personalized_pagerank
-from rankfactor.plans.sizing import MAX_TASK_ROWS
+from rankfactor.plans.sizing import MAX_TASK_ROWS, session_settings
 from tests import brute_force
-from tests.support import edge_table, session_settings
+from tests.support import edge_table
 
 
 def chain(first, last):

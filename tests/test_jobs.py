@@ -85,7 +85,7 @@ def test_a_ranking_survives_a_crash_and_a_halt(spark, tmp_path, commits):
     run = partial(rank_resumably, edge_table(spark, [(1, 2)]), f"{tmp_path}/state", str(output))
     with pytest.raises(OSError, match="simulated crash"):
         run()
-    write_lines(tmp_path / "state" / "commits" / "3.json.draft-0", ['{"run": {"res'])
+    write_lines(tmp_path / "state" / "commits" / "0" / "3.json.draft-0", ['{"run": {"res'])
     assert run(halt_after=6) == RankingReport(6, finished=False)
     assert not output.exists()
     with pytest.raises(ValueError, match="holds a run with"):

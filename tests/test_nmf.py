@@ -12,8 +12,9 @@ from rankfactor import Model, evaluate_model, fit_least_squares, nmf
 from rankfactor.functions.update_rules import solve_non_negative
 from rankfactor.operators import evaluation, link_models, matrix, tuning
 from rankfactor.operators.nmf import init_factors, nmf_update
+from rankfactor.plans.sizing import session_settings
 from tests import brute_force
-from tests.support import TINY_TASKS, by_id, edge_table, model_of, session_settings, vector_table
+from tests.support import TINY_TASKS, by_id, edge_table, model_of, vector_table
 
 ENTRIES = [(1, -1, 0.8), (1, -2, 1.0), (2, -1, 0.2)]
 ROWS, COLUMNS = {1: [1, 0.5], 2: [0.5, 1]}, {-1: [1, 0], -2: [0.5, 0.5]}
@@ -152,5 +153,5 @@ def test_suggestions_recover_hidden_links(spark):
 def test_planted_dimensions_come_back_from_every_start(spark):
     cells = itertools.product(range(1, 31), range(-30, 0))
     entries = edge_table(spark, [(src, dst, float(src % 3 == dst % 3)) for src, dst in cells])
-    report = tuning.start_stability(entries, k=3, starts=3).collect()
+    report = tuning.start_stability(entries, ks=[3], starts=3).collect()
     assert len(report) == 9 and all(row.stable and row.min_correlation > 0.95 for row in report)

@@ -190,11 +190,12 @@ def test_grid_search_chooses_by_validation_error(result, data_dir, tables):
 @of_query(training.nmf_start_stability)
 def test_start_stability_reports_every_dimension_of_every_start(result, tables):
     rows = rows_of(result)
-    starts = 0 if tables == "empty" else 4
-    assert [row[:2] for row in rows] == list(product(range(starts), range(20)))
+    ks = [] if tables == "empty" else [4, 8, 20]
+    keys = [key for k in ks for key in product([k], range(3), range(k))]
+    assert [row[:3] for row in rows] == keys
     for row in rows:
         assert -1 <= row.min_correlation <= row.mean_correlation + 1e-12 <= 1 + 1e-9
-        assert row.stable == (row.n_recurrences == 3)
+        assert row.stable == (row.n_recurrences == 2)
 
 
 @of_query(training.link_weight_prediction)
@@ -246,6 +247,18 @@ def test_every_linked_vertex_has_one_main_community(result, data_dir):
             assert sum(row.membership for row in rows) <= 1 + 1e-9
 
 
+@of_query(training.graph_communities)
+@pytest.mark.parametrize("tables", ["sample"])
+def test_communities_hold_far_more_link_weight_than_chance(result, data_dir):
+    main = {row.id: row.community for row in rows_of(result) if row.main}
+    inside, volumes = 0.0, np.zeros(20)
+    for src, dst, weight in tuples(data_dir, f"{LINK_ENTRIES} AND weight > 0 AND src != dst"):
+        np.add.at(volumes, [main[src], main[dst]], weight)
+        inside += 2 * weight * (main[src] == main[dst])
+    modularity = inside / volumes.sum() - np.square(volumes / volumes.sum()).sum()
+    assert modularity > 0.25
+
+
 @of_query(graph.approx_distinct_neighbors)
 def test_neighbor_estimates_are_close(result, data_dir):
     sources, targets = defaultdict(set), defaultdict(set)

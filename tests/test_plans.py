@@ -13,10 +13,10 @@ from rankfactor.operators.nmf import initial_vector
 from rankfactor.operators.pinned import pinned
 from rankfactor.plans.lineage import CHECKPOINT_DIR, new_folder, shared_root
 from rankfactor.plans.ordering import number_rows, top_per_group
-from rankfactor.plans.sizing import partitions_for
+from rankfactor.plans.sizing import partitions_for, session_settings
 from rankfactor.plans.skew import HotKeys, lookup
 from rankfactor.queries import evaluation, graph, models
-from tests.support import plan_of, session_settings
+from tests.support import plan_of
 
 ROWS = 6000
 
@@ -79,11 +79,10 @@ def test_matrix_blocks_stay_even_despite_hot_ids(tiny_tasks, skewed):
 
 
 def test_a_loop_leaves_the_session_as_it_was_even_if_it_fails(spark, skewed):
-    names = ["spark.sql.shuffle.partitions", "spark.sql.adaptive.enabled"]
-    before = [spark.conf.get(name) for name in names]
+    before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), pinned(skewed, partitions=3) as layout:
         layout.join_pairs(layout.vertices.selectExpr("id AS src")).count() / 0
-    assert [spark.conf.get(name) for name in names] == before
+    assert spark.conf.getAll == before
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
 
 

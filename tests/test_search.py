@@ -7,10 +7,10 @@ import pytest
 
 from rankfactor.operators import nearest
 from rankfactor.operators.tiles import Tiling, all_products, top_products
-from rankfactor.plans.sizing import MAX_TASK_VALUES
+from rankfactor.plans.sizing import MAX_TASK_VALUES, session_settings
 from rankfactor.sources.tables import small_table
 from tests import brute_force
-from tests.support import session_settings, vector_table
+from tests.support import vector_table
 
 
 def lists_of(result):

@@ -15,7 +15,7 @@ from rankfactor.streaming.merged_table import MergedTable
 from rankfactor.streaming.ratings import HourlyError, OnlineTrainer, RatingUpsert
 from rankfactor.streaming.replay import file_stream, replay
 from tests import brute_force
-from tests.support import assert_same_rows, by_id, model_of, run_sql
+from tests.support import assert_same_rows, by_id, model_of, run_sql, write_lines
 
 
 def loads(spark, table, *rows):
@@ -70,6 +70,15 @@ def test_a_running_job_keeps_its_table_current(spark, tmp_path):
         query.stop()
 
 
+def test_the_latest_snapshot_is_the_highest_complete_one(spark, tmp_path):
+    snapshots = Snapshots(spark, str(tmp_path))
+    assert snapshots.latest() is None
+    for number in (-1, 9, 10, 2250, 10_000):
+        assert snapshots.commit(number, note=number) == snapshots.latest()
+    write_lines(tmp_path / "commits" / "44" / "11000.json.draft-0", ["{"])
+    assert snapshots.latest().number == 10_000
+
+
 def test_a_merged_table_keeps_few_parts(spark, tmp_path):
     table = MergedTable(spark, str(tmp_path), "id BIGINT, n BIGINT", {"n": "sum(n)"})
     for batch_id in (0, 1, 2, 2, 3, 4, 5):

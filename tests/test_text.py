@@ -6,8 +6,9 @@ from pathlib import Path
 import numpy as np
 import pytest
 
+from rankfactor.plans.sizing import session_settings
 from rankfactor.sources import text
-from tests.support import by_id, model_of, saved_lines, score_table, session_settings, write_lines
+from tests.support import by_id, model_of, saved_lines, score_table, write_lines
 
 SEVERAL_FILES = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "500"}
 
