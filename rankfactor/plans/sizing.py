@@ -35,7 +35,11 @@ def partitions_for(spark: SparkSession, rows: int, values_per_row: int = 0) -> i
         min(math.ceil(rows / setting(spark, MAX_TASK_ROWS)), MAX_PARTITIONS),
         math.ceil(rows * values_per_row / setting(spark, MAX_TASK_VALUES)),
     )
-    return max(2, needed, min(worth_starting, spark.sparkContext.defaultParallelism))
+    cores = spark.sparkContext.defaultParallelism
+    if needed > cores:
+        # A multiple of the cores leaves none of them idle during the last wave of tasks.
+        return math.ceil(needed / cores) * cores
+    return max(2, needed, min(worth_starting, cores))
 
 
 def fits_broadcast(frame: DataFrame) -> bool:

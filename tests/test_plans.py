@@ -99,8 +99,10 @@ def test_groups_are_limited_before_the_shuffle(skewed):
 
 def test_partitions_grow_with_the_rows_and_their_width(spark):
     assert partitions_for(spark, 0) == 2
-    assert partitions_for(spark, 10**10) == 2000
-    assert partitions_for(spark, 10**10, values_per_row=32) == 10_000
+    cores = spark.sparkContext.defaultParallelism
+    assert partitions_for(spark, 10**10 * cores) == 2000 * cores
+    assert partitions_for(spark, 10**10 * cores + 1) == 2001 * cores
+    assert partitions_for(spark, 10**10 * cores, values_per_row=32) == 10_000 * cores
 
 
 @pytest.mark.parametrize(
