@@ -86,6 +86,7 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--tol", type=float, default=TOLERANCE, help="summed change at which to stop")
     rank.add_argument("--max-iter", type=int, default=MAX_ITER, help="step limit")
     rank.add_argument("--partitions", type=int, help="by default chosen from the input size")
+    rank.add_argument("--state", help="folder that keeps finished steps, for a later restart")
     rank.set_defaults(run=_rank)
 
     train = jobs.add_parser("train", parents=[descent], help="factorise a matrix")

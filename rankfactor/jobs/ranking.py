@@ -48,18 +48,24 @@ def rank_link_files(
     partitions: int | None = None,
     strict: bool = False,
     rejects: str | None = None,
+    state: str | None = None,
 ) -> RankingReport:
     """Rank the ``src dst`` lines under ``source``, and save ``(id,score)`` lines, best first.
 
     Malformed lines go to ``rejects``, by default ``<output>.rejects``, or fail a ``strict`` job.
+    Given a ``state`` folder the job stores every step there, and goes on from it if run again.
     """
     require_probability(reset_prob=reset_prob)
     require_not_negative(tol=tol, max_iter=max_iter)
     require_positive(partitions=partitions)
-    Files(spark).refuse_existing(output)
+    if not state:
+        Files(spark).refuse_existing(output)
     rejects = None if strict else rejects or text.rejects_beside(output)
     edges = text.well_formed(text.read_edges(spark, source, strict), rejects)
-    ranking = pagerank(edges, max_iter, reset_prob, tol, partitions=partitions)
+    options = {"reset_prob": reset_prob, "tol": tol, "max_iter": max_iter, "partitions": partitions}
+    if state:
+        return rank_resumably(edges, state, output, **options)
+    ranking = pagerank(edges, **options)
     text.write_ranks(ranking.scores(), output)
     _log.info("ranked %s in %d steps", source, ranking.steps)
     return RankingReport(ranking.steps)
@@ -73,6 +79,7 @@ def rank_resumably(
     reset_prob: float = RESET_PROB,
     tol: float = TOLERANCE,
     max_iter: int = MAX_ITER,
+    partitions: int | None = None,
     halt_after: int | None = None,
 ) -> RankingReport:
     """Rank ``edges``, storing every step under ``state``; run it again to go on after a stop.
@@ -81,10 +88,11 @@ def rank_resumably(
     ranking to ``output``, which appears whole and only once.
     """
     require_not_negative(tol=tol, max_iter=max_iter)
+    require_positive(partitions=partitions)
     spark = edges.sparkSession
     files, snapshots, walk = Files(spark), Snapshots(spark, state), Walk(reset_prob=reset_prob)
 
-    with pinned(edges) as graph:
+    with pinned(edges, partitions=partitions) as graph:
         run = {"reset_prob": reset_prob, "vertices": graph.n_vertices, "edges": graph.n_edges}
 
         def save(ranking: Ranking) -> None:

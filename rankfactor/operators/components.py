@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 from rankfactor.functions.union_find import LOCAL_ROOTS_SCHEMA, local_roots
 from rankfactor.operators.graph import edge_ends
 from rankfactor.plans.lineage import store, store_and_measure
-from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
+from rankfactor.plans.sizing import (
+    MAX_PARTITIONS,
+    MIN_TASK_ROWS,
+    fixed_partitioning,
+    partitions_for,
+    setting,
+)
 from rankfactor.plans.skew import HotKeys, lookup
 
 # The NumPy values that a task holds per edge end while it sorts and links them.
@@ -24,9 +30,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     blocks = partitions_for(spark, 2 * edges.count(), _VALUES_PER_END)
     passes = []
     while True:
-        labelled, measured = store_and_measure(
-            _contract(edges, blocks), F.expr("count_if(size(roots) > 1) AS n_split")
-        )
+        with fixed_partitioning(spark, min(blocks, MAX_PARTITIONS)):
+            labelled, measured = store_and_measure(
+                _contract(edges, blocks), F.expr("count_if(size(roots) > 1) AS n_split")
+            )
         passes.append(labelled.select("id", "label"))
         if not measured["n_split"]:
             break
@@ -48,9 +55,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _contract(edges: DataFrame, blocks: int) -> DataFrame:
     """Per vertex: the ``roots`` it got, at most one per block, and one of them as ``label``."""
     ends = edge_ends(edges).select("id", "neighbor")
-    salted = HotKeys.sampled(ends, "id", blocks).salted(ends, "id", "salt")
+    hubs = HotKeys.sampled(ends, "id", blocks) if blocks > 1 else HotKeys()
     return (
-        salted.selectExpr("id", "neighbor", f"pmod(hash(id, salt), {blocks}) AS block")
+        hubs.salted(ends, "id", "salt")
+        .selectExpr("id", "neighbor", f"pmod(hash(id, salt), {blocks}) AS block")
         .repartitionById(min(blocks, MAX_PARTITIONS), "block")
         .groupBy("block")
         .applyInArrow(local_roots, LOCAL_ROOTS_SCHEMA)

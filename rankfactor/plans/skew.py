@@ -41,8 +41,6 @@ class HotKeys:
     @classmethod
     def sampled(cls, rows: DataFrame, key: str, partitions: int | None = None) -> "HotKeys":
         """Find the hot keys of ``rows`` from a sample. It steers placement, never the result."""
-        if fits_broadcast(rows):
-            return cls()
         spark = rows.sparkSession
         partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / setting(spark, MIN_TASK_ROWS))
@@ -64,13 +62,14 @@ class HotKeys:
     def salted(self, rows: DataFrame, key: str, name: str = SALT) -> DataFrame:
         """Add each row's slice of its key as the column ``name``; it is 0 unless the key is hot.
 
-        The input partition takes part so that identical rows spread too. Nothing is random, so a
-        retried task sends each row where it went before.
+        Rows are dealt out by their position, so that identical ones spread too. Sorting them first
+        makes a retried task deal them out as before, in whatever order they arrive.
         """
         if not self:
             return rows.withColumn(name, F.lit(0))
-        salt = F.pmod(F.hash(*rows.columns, F.spark_partition_id()), F.col(name))
-        return self._with_slices(rows, key, name).withColumn(name, salt)
+        ordered = self._with_slices(rows, key, name).sortWithinPartitions(F.xxhash64(*rows.columns))
+        position = F.monotonically_increasing_id()
+        return ordered.withColumn(name, F.pmod(F.hash(position), F.col(name)))
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out among its slices."""
@@ -106,7 +105,8 @@ def lookup(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") ->
     # Shuffles come first, while the rows are still narrow.
     for key, table in tables.items():
         if key not in small:
-            joined = HotKeys.sampled(rows, key).join(joined, table, key, how)
+            hot = HotKeys() if fits_broadcast(rows) else HotKeys.sampled(rows, key)
+            joined = hot.join(joined, table, key, how)
     for key, table in small.items():
         joined = joined.join(F.broadcast(table), key, how)
     return joined

@@ -4,6 +4,7 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from rankfactor import cli
 from rankfactor.jobs.ranking import RankingReport, rank_link_files, rank_resumably, refresh_scores
@@ -56,9 +57,20 @@ def test_rank_from_the_command_line(spark, tmp_path, link_file, capsys):
     assert "already exists" in capsys.readouterr().err
 
 
-def test_a_strict_job_fails_without_output(spark, tmp_path, link_file):
-    with pytest.raises(Exception, match="one two"):
+def test_a_finished_ranking_with_state_can_be_run_again(spark, tmp_path, link_file, commits):
+    paths = ["--input", link_file, "--output", f"{tmp_path}/ranks/", "--state", f"{tmp_path}/state"]
+    for _ in range(2):
+        cli.main(["rank", *paths, "--reset-prob", "0.25", "--max-iter", "1"])
+    assert saved_lines(tmp_path / "ranks") == ["(2,0.8)", "(1,0.2)"]
+    assert commits == [0, 1]
+
+
+def test_a_strict_job_fails_without_output(spark, tmp_path, link_file, capsys):
+    with pytest.raises(SparkRuntimeException, match="one two"):
         rank_link_files(spark, link_file, f"{tmp_path}/ranks", strict=True)
+    with pytest.raises(SystemExit):
+        cli.main(["rank", "--input", link_file, "--output", f"{tmp_path}/ranks", "--strict"])
+    assert "malformed line: [one two]" in capsys.readouterr().err
     assert not (tmp_path / "ranks").exists()
 
 

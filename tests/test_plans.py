@@ -23,8 +23,8 @@ ROWS = 6000
 
 @pytest.fixture
 def skewed(spark):
-    """A third of the edges are copies of one edge, and its ends have many more."""
-    return spark.range(0, ROWS, 1, 32).selectExpr(
+    """One partition in which a third of the edges are copies, and their ends have many more."""
+    return spark.range(0, ROWS, 1, 1).selectExpr(
         "IF(id % 3 = 0 OR id % 7 = 0, 0, id % 500) AS src",
         "IF(id % 3 = 0 OR id % 5 = 0, 1, id % 499) AS dst",
         "0.5D AS weight",
@@ -51,6 +51,13 @@ def test_a_lookup_spreads_a_hot_key_and_its_copies(spark, tiny_tasks, skewed):
         assert largest_share(lookup(skewed, {"src": spark.range(500).toDF("src")})) < 0.25
 
 
+def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
+    def dealt(rows):
+        return Counter(HotKeys({0: 9}).salted(rows.checkpoint(), "src").repartition(3).collect())
+
+    assert dealt(skewed) == dealt(skewed.sortWithinPartitions("dst"))
+
+
 @pytest.mark.parametrize("end", ["src", "dst"])
 def test_a_pinned_graph_spreads_its_hubs(tiny_tasks, skewed, end):
     with pinned(skewed) as layout:
@@ -94,7 +101,7 @@ def test_rows_are_numbered_across_partitions(spark):
 
 
 def test_groups_are_limited_before_the_shuffle(skewed):
-    assert ", 3, Partial" in plan_of(top_per_group(skewed, ["src"], ["dst"], 3))
+    assert ", 3, Partial" in plan_of(top_per_group(skewed.repartition(32), ["src"], ["dst"], 3))
 
 
 def test_partitions_grow_with_the_rows_and_their_width(spark):
@@ -120,11 +127,22 @@ def test_scans_read_only_what_they_need(spark, sample_dir):
     assert plan.count("Exchange") == 1
 
 
-def test_working_folders_lie_in_the_shared_folder(spark):
-    assert new_folder(spark, "x").startswith(spark.conf.get(CHECKPOINT_DIR))
+def cluster_session(settings):
+    """A stand-in for a session on a cluster, which records the checkpoint folders it is given."""
+    folders = []
+    context = SimpleNamespace(
+        master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=folders.append
+    )
+    return SimpleNamespace(sparkContext=context, conf=settings), folders
+
+
+def test_checkpoints_and_working_tables_go_to_the_shared_folder():
+    session, folders = cluster_session({CHECKPOINT_DIR: "hdfs:///shared"})
+    assert new_folder(session, "table").startswith("hdfs:///shared/table-")
+    assert folders == ["hdfs:///shared"]
 
 
 def test_a_cluster_must_name_its_shared_folder():
-    cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    session, _ = cluster_session({})
     with pytest.raises(RuntimeError, match=CHECKPOINT_DIR):
-        shared_root(SimpleNamespace(sparkContext=cluster, conf={}))
+        shared_root(session)
