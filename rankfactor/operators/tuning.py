@@ -25,7 +25,7 @@ from rankfactor.operators.nmf import (
     overlay,
 )
 from rankfactor.options import require_positive
-from rankfactor.plans.lineage import store
+from rankfactor.plans.lineage import CheckpointTrail, store
 from rankfactor.sources.tables import small_table
 
 
@@ -74,14 +74,15 @@ def early_stopping(
     The rate of a vector with ``n`` entries is capped at ``1 / n``. The report is the learning
     curve, ``iteration, train_rmse, validation_rmse, best``; it is empty if either set is.
     """
-    require_positive(max_iter=max_iter, learn_rate=learn_rate, reg=reg)
+    require_positive(min_gain=min_gain, max_iter=max_iter, learn_rate=learn_rate, reg=reg)
     rule = GradientStep(model.k, learn_rate, reg, cap_rate=True)
-    states, curve = [], []
+    # Every iteration but the last gains, so the best is one of the two that the trail keeps.
+    trail, states, curve = CheckpointTrail(), [], []
     with blocked(matched_entries(_as_parts(training, validation), model), model.k) as matrix:
         state = matrix.start_from(model.sides())
         for iteration in range(max_iter + 1):
             if iteration:
-                state = matrix.train(state, rule, 1)
+                state = trail.add(matrix.iterate(state, rule))
             (train,), (held,) = _measure(matrix, [model.k], [(state, 0), (state, 1)])
             if not (train.n and held.n):
                 break
