@@ -66,8 +66,9 @@ def constant_vector(values: Sequence[float | None]) -> Column:
 
 def random_vector(k: int, seed: int, *keys: str, low: float = 0.0, high: float = 1.0) -> Column:
     """``k`` uniform draws from ``[low, high)``, determined by the seed and the key expressions."""
-    draw = f"{double_sql(low)} + {double_sql(high - low)} * {uniform_sql(f'{seed}L', *keys, 'd')}"
-    return F.expr(f"transform(sequence(0, {k - 1}), d -> {draw})")
+    hashes = f"array_repeat(xxhash64({seed}L, {', '.join(keys)}), {k})"
+    draw = f"{double_sql(low)} + {double_sql(high - low)} * {uniform_sql('hashed', 'dim')}"
+    return F.expr(f"transform({hashes}, (hashed, dim) -> {draw})")
 
 
 def by_dimension(frame: DataFrame, keep: list[str], **vectors: str) -> DataFrame:

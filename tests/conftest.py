@@ -9,6 +9,9 @@ from rankfactor.plans.sizing import session_settings
 from tests import odd_tables
 from tests.support import TINY_TASKS
 
+# Thousands of short jobs never repay the work of the JVM's optimising compiler.
+QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=256m"
+
 
 def pytest_addoption(parser):
     parser.addoption(
@@ -22,6 +25,7 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         # Neither UTC nor a whole hour from it, so that any reliance on the zone shows.
