@@ -107,6 +107,8 @@ class PoissonStep:
 
     def sums(self, own, counts, others, weights):
         odds = np.repeat(_row_shares(own / self.totals), counts, axis=0) * _row_shares(others)
+        # A vanishing weight is raised so that it can still be divided among the groups.
+        weights = np.maximum(weights, _RELATIVE_SLACK * self.prior)
         return np.add.reduceat(_row_shares(odds) * weights[:, None], np.cumsum(counts) - counts)
 
     def update(self, own, sums):

@@ -153,11 +153,9 @@ def _step(
     graph: PinnedGraph, ranking: Ranking, walks: list[Walk], trail: CheckpointTrail
 ) -> Ranking:
     columns = [walk.column for walk in walks]
-    sent = ranking.vertices.selectExpr(
-        "id AS src", *(f"{name} / nullif(out_weight, 0) AS {name}" for name in columns)
-    )
+    sent = ranking.vertices.selectExpr("id AS src", "out_weight", *columns)
     received = graph.join_pairs(sent).groupBy(F.expr("dst AS id")).agg(
-        *(F.expr(f"sum({name} * weight) AS {name}_in") for name in columns)
+        *(F.expr(f"sum({name} * (weight / out_weight)) AS {name}_in") for name in columns)
     )
     changed = {}
     for walk in walks:

@@ -10,7 +10,7 @@ from rankfactor.functions.scalars import double_sql
 from rankfactor.model import stack_sides
 from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pagerank import MAX_ITER, RESET_PROB, TOLERANCE, Ranking, Walk, run_walks
-from rankfactor.operators.pinned import DEGREE_AT, PinnedGraph, pinned
+from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_positive, require_probability
 from rankfactor.plans.lineage import checkpoint, checkpoint_and_measure
 from rankfactor.plans.parallel import concurrently
@@ -105,13 +105,15 @@ def bipartite_rank(entries: DataFrame, steps: int, reset_prob: float = RESET_PRO
     score = f"{double_sql(1 - reset_prob)} * score + {double_sql(reset_prob)} AS score"
 
     def step(senders: DataFrame, end: str) -> DataFrame:
-        shares = senders.selectExpr("id", "score / weight AS score")
-        return _pass_along(graph, shares, end).selectExpr("id", score, "weight")
+        received = _pass_along(graph, senders, end, share="weight / total_weight")
+        return received.selectExpr("id", score, "total_weight")
 
     with pinned(entries, "weight") as graph:
         rows, columns = (
-            graph.vertices.where(f"{DEGREE_AT[end]} > 0").selectExpr("id", "1D AS score", weight)
-            for end, weight in (("src", "out_weight AS weight"), ("dst", "in_weight AS weight"))
+            graph.vertices.where(f"{total} > 0").selectExpr(
+                "id", "1D AS score", f"{total} AS total_weight"
+            )
+            for total in ("out_weight", "in_weight")
         )
         for taken in range(steps):
             if taken and taken % _STEPS_PER_JOB == 0:
@@ -160,11 +162,13 @@ def _rank_topics(
     return scores.select("id", F.inline(F.array(*by_topic))).where("score > 0")
 
 
-def _pass_along(graph: PinnedGraph, senders: DataFrame, end: str) -> DataFrame:
-    """Send scores from ``end``: per receiver, their weighted sum and the weight they came by."""
-    sent = graph.join_pairs(senders.selectExpr(f"id AS {end}", "score"), end)
+def _pass_along(
+    graph: PinnedGraph, senders: DataFrame, end: str, share: str = "weight"
+) -> DataFrame:
+    """Send ``score`` times ``share`` from ``end``: per receiver, the sum and its total weight."""
+    sent = graph.join_pairs(senders.withColumnRenamed("id", end), end)
     return sent.groupBy(F.expr(f"{OTHER_END[end]} AS id")).agg(
-        F.expr("sum(score * weight) AS score"), F.expr("sum(weight) AS weight")
+        F.expr(f"sum(score * ({share})) AS score"), F.expr("sum(weight) AS total_weight")
     )
 
 

@@ -89,11 +89,12 @@ class DailyTopTargets(StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = valid_edges(batch.dropna(subset="seen_at"))
         seen = seen.withColumn("seen_day", utc_day("seen_at"))
-        _, days = concurrently(
+        _, day_numbers = concurrently(
             self.spark,
             lambda: self.sightings.add(seen, batch_id),
-            lambda: [row.seen_day for row in seen.select("seen_day").distinct().collect()],
+            seen.select(F.unix_date("seen_day")).distinct().collect,
         )
+        days = [F.date_from_unix_date(F.lit(number)) for (number,) in day_numbers]
         counts = (
             self.sightings.read()
             .where(F.col("seen_day").isin(days))

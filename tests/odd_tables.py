@@ -11,6 +11,8 @@ from rankfactor.sources.tables import SCHEMAS
 
 LOWEST, HIGHEST = -(2**63), 2**63 - 1
 BEYOND_DOUBLE = 2**53 + 1
+TINIEST = 5e-324
+ENDS_OF_TIME = [datetime(1, 1, 1, tzinfo=UTC), datetime(9999, 12, 31, 23, 59, tzinfo=UTC)]
 NOT_FINITE = [None, math.nan, math.inf, -math.inf]
 
 # The rows straddle the start of 1970, so that some timestamps are negative.
@@ -58,7 +60,8 @@ def _graph_tables(draw):
     weights = [0.1, 0.25, 0.5, 0.7, 1.0] * 8 + [0.0, -0.5, *NOT_FINITE]
     scores = [0.0, -0.0, -1.5, 0.15, 0.15, 0.15, 1.0, 2.5, 40.0, 1e-7] * 3 + NOT_FINITE
     return {
-        "links": [(*pair, draw.choice(weights), *_times(draw)) for pair in pairs],
+        "links": [(*pair, draw.choice(weights), *_times(draw)) for pair in pairs]
+        + [(600, 1, TINIEST, at, _START) for at in ENDS_OF_TIME],
         "vertex_scores": [(3, 2.0), (70, 0.5), (999, 1.0)]
         + [(key, draw.choice(scores)) for key in core[4:] if key not in (3, 70)],
         "score_updates": [(key, draw.choice(scores)) for key in [*core[::2], 998]],
@@ -86,9 +89,11 @@ def _matrix_tables(draw):
 
     splits = ["validation"] * 4 + ["test"] * 4 + ["Test"]
     return {
-        "ratings": [(*entry, *_times(draw)) for entry in entries(240)],
+        "ratings": [(*entry, *_times(draw)) for entry in entries(240)]
+        + [(92, -2, TINIEST, at, _START) for at in ENDS_OF_TIME],
         "held_out": [(*entry, draw.choice(splits), *_times(draw)) for entry in entries(150)]
-        + [(90, -90, 0.4, "unmatched", *_times(draw))],
+        + [(90, -90, 0.4, "unmatched", *_times(draw))]
+        + [(1, -1, 0.4, "test", at, _START) for at in ENDS_OF_TIME],
         "row_factors": vectors([*users, -2, 80]),
         "col_factors": vectors([*reversed(items), 5, 0]),
     }
