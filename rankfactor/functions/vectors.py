@@ -27,8 +27,8 @@ def sum_of_values(vector: str) -> Column:
 
 
 def divided(vector: str, divisors: Column) -> Column:
-    """One vector divided by another, value by value."""
-    return F.zip_with(vector, divisors, lambda x, divisor: x / divisor)
+    """One vector divided by another, value by value; null where the divisor is 0."""
+    return F.zip_with(vector, divisors, lambda x, divisor: F.try_divide(x, divisor))
 
 
 def scaled_down(vector: str, divisor: Column) -> Column:

@@ -150,6 +150,13 @@ def test_suggestions_recover_hidden_links(spark):
     assert set(suggested.select("src", "dst").collect()) == hidden
 
 
+def test_a_graph_without_positive_links_has_nothing_to_learn(spark):
+    edges = edge_table(spark, [(1, 1, 1.0), (1, 2, 0.0), (2, 1, None)])
+    assert link_models.suggest_links(edges).isEmpty()
+    unplaced = [(1, None, None, False), (2, None, None, False)]
+    assert sorted(link_models.communities(edges).collect()) == unplaced
+
+
 def test_planted_dimensions_come_back_from_every_start(spark):
     cells = itertools.product(range(1, 31), range(-30, 0))
     entries = edge_table(spark, [(src, dst, float(src % 3 == dst % 3)) for src, dst in cells])
