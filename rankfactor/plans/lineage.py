@@ -9,6 +9,8 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from rankfactor.plans.sessions import RELEASE_SHUFFLES, moved, private_session
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Metrics = dict[str, Any]
@@ -97,3 +99,9 @@ def store_and_measure(frame: DataFrame, *metrics: Column) -> tuple[DataFrame, Me
     """Store ``frame`` and evaluate named aggregates over it in the same job."""
     observation = Observation()
     return store(frame.observe(observation, *metrics)), observation.get
+
+
+def store_and_release(frame: DataFrame) -> DataFrame:
+    """Store ``frame`` and have Spark free the shuffle files that it took to compute it."""
+    spark = frame.sparkSession
+    return moved(store(moved(frame, private_session(spark, RELEASE_SHUFFLES))), spark)

@@ -42,14 +42,18 @@ def partitions_for(spark: SparkSession, rows: int, values_per_row: int = 0) -> i
     return max(2, needed, min(worth_starting, cores))
 
 
-def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``.
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size of ``frame``, judged by the files beneath it.
 
-    The size comes from the files beneath it. Filters and aggregates are not assumed to shrink it,
-    and input of unknown size counts as huge.
+    Filters and aggregates are not assumed to shrink it, and input of unknown size counts as huge.
     """
+    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return estimated_bytes(frame) <= limit
 
 
 @contextmanager
