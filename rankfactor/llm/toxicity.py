@@ -8,6 +8,7 @@ The features of a word are the word itself and its stems, in lower case. Spark c
 and keeps those that lean clearly towards toxic documents. Only their few occurrences are fitted.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,16 +22,21 @@ from rankfactor.llm.batches import annotate, bounds_of, list_column, slices, str
 from rankfactor.llm.tables import bounded_sample
 from rankfactor.llm.words import Words
 from rankfactor.options import require_positive
-from rankfactor.plans.lineage import store, store_and_measure
+from rankfactor.plans.lineage import store, store_and_measure, temporary_tables
 
 THRESHOLD = 0.5
 
 _SCORE_SCHEMA = "score DOUBLE, sentences ARRAY<STRUCT<start: INT, end: INT, score: DOUBLE>>"
 _STEM_LENGTHS = (3, 4, 5, 6, 7)
-# The likelihood-ratio statistic that a feature needs; chance reaches it once in 20,000 times.
+# The likelihood-ratio statistic that a feature needs to be taken for telling.
 _MIN_EVIDENCE = 15.0
-_STEPS, _LEARN_RATE, _SPARSITY = 400, 0.2, 0.3
-_START_BIAS, _START_LEAK, _START_WEIGHT = -9.0, -4.0, 1.0
+# Repeats within a document are evidence too, but only this many of them.
+_MAX_USES = 3
+# The prior of a telling feature's weight. Its mean is above 0 because a noisy-or needs only one
+# cause per document, and would otherwise forget the insults that never come alone.
+_PRIOR_WEIGHT, _PRIOR_STRENGTH = 2.0, 0.3
+_START_BIAS, _START_LEAK = -9.0, -4.0
+_STEPS, _LEARN_RATE = 400, 0.2
 
 
 @dataclass(frozen=True)
@@ -56,21 +62,16 @@ def fit_toxicity(
     """Learn from the texts of the documents that ``labels`` (``doc_id, toxic``) marks 0 or 1.
 
     The sample holds at most ``max_docs`` whole documents with ``max_bytes`` of text. Null labels
-    are skipped, and an id with both labels counts as toxic. Without both kinds of examples no
-    feature is learned, and all texts score about alike.
+    are skipped, copies count once, and a text with both labels counts as toxic. Without both kinds
+    of examples no feature is learned, and all texts score about alike.
     """
     require_positive(max_docs=max_docs, max_bytes=max_bytes, max_features=max_features)
-    known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
-    known = store(known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic")))
-    chosen = F.broadcast(bounded_sample(known, "doc_id", max_docs))
-    examples = docs.select("doc_id", text_of("text").alias("text")).join(chosen, "doc_id")
-    examples = store(examples)
-    examples = bounded_sample(examples, "doc_id", max_docs, F.octet_length("text"), max_bytes)
-
-    features = _telling_features(examples, max_features)
-    schema = "n_sentences INT, hits ARRAY<STRUCT<sentence: INT, feature: INT>>"
-    bags = annotate(examples, F.col("text"), partial(_bags, features=features), schema)
-    return _fit_noisy_or(bags.drop("text").toArrow().sort_by("doc_id"), features)
+    with temporary_tables(docs.sparkSession):
+        examples = _examples(docs, labels, max_docs, max_bytes)
+        features = _telling_features(examples, max_features)
+        schema = "n_sentences INT, hits ARRAY<STRUCT<sentence: INT, feature: INT>>"
+        bags = annotate(examples, F.col("text"), partial(_bags, features=features), schema)
+        return _fit_noisy_or(bags.drop("text").toArrow().sort_by("doc_id"), features)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -83,10 +84,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
 
     def score(texts: pa.Array) -> dict:
         words = Words(texts)
-        vocabulary, codes = words.vocabulary()
-        weights = np.append(model.weights, 0.0)[_feature_numbers(vocabulary, model.features)]
-        first = _sentence_starts(words)
-        logits = model.bias + np.add.reduceat(weights.sum(axis=1)[codes], first)
+        first, sentence, feature = _sentence_features(words, model.features)
+        logits = model.bias + np.bincount(sentence, model.weights[feature], len(first))
         owner, risks = words.text_numbers[first], np.logaddexp(0, logits)
         total = np.bincount(owner, risks, len(texts)) + np.logaddexp(0, model.leak)
 
@@ -104,6 +103,33 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return annotate(docs, text_of("text"), score, _SCORE_SCHEMA)
 
 
+def _examples(docs: DataFrame, labels: DataFrame, max_docs: int, max_bytes: int) -> DataFrame:
+    known = labels.where("toxic IS NOT NULL").join(docs.select("doc_id"), "doc_id", "left_semi")
+    known = store(known.groupBy("doc_id").agg(F.expr("max(int(toxic)) > 0 AS toxic")))
+    chosen = F.broadcast(bounded_sample(known, "doc_id", max_docs))
+    examples = (
+        docs.select("doc_id", "text")
+        .join(chosen, "doc_id")
+        .groupBy(text_of("text").alias("text"))
+        .agg(F.min("doc_id").alias("doc_id"), F.max("toxic").alias("toxic"))
+    )
+    return bounded_sample(store(examples), "doc_id", max_docs, F.octet_length("text"), max_bytes)
+
+
+def _sentence_features(words: Words, features: pa.Array) -> tuple[np.ndarray, ...]:
+    """Each sentence's first word, and the sentence and number of every feature that occurs.
+
+    A word counts once in a sentence, however often it is repeated there.
+    """
+    vocabulary, codes = words.vocabulary()
+    first, numbers = _sentence_starts(words), _feature_numbers(vocabulary, features)
+    telling = np.flatnonzero((numbers >= 0).any(axis=1)[codes])
+    uses = (np.searchsorted(first, telling, "right") - 1) * len(vocabulary) + codes[telling]
+    sentence, code = np.divmod(np.unique(uses), len(vocabulary))
+    use, slot = np.nonzero(numbers[code] >= 0)
+    return first, sentence[use], numbers[code[use], slot]
+
+
 def _sentence_starts(words: Words) -> np.ndarray:
     """The first word after each line feed, and after each ``.``, ``!`` or ``?`` before a space."""
     data = np.frombuffer(words.data, np.uint8)
@@ -132,9 +158,9 @@ def _feature_numbers(vocabulary: pa.Array, features: pa.Array) -> np.ndarray:
 
 
 def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
-    """The features whose documents are toxic far more often than those of the average feature."""
+    """The features that are used in toxic documents far more often than the average feature."""
 
-    def count(batches):
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch["text"]):
                 toxic = batch["toxic"][part].to_numpy(zero_copy_only=False)
@@ -150,21 +176,21 @@ def _telling_features(examples: DataFrame, max_features: int) -> pa.Array:
     if share in (None, 0, 1):
         return pa.array([], pa.string())
     n, toxic = F.col("n"), F.col("n_toxic")
-    surprise = toxic * F.log(toxic / (n * share)), (n - toxic) * F.log((n - toxic) / n / (1 - share))
-    evidence = 2 * (surprise[0] + F.zeroifnull(surprise[1]))
+    outcomes = (toxic, n * share), (n - toxic, n * (1 - share))
+    evidence = 2 * sum(F.zeroifnull(seen * F.log(seen / expected)) for seen, expected in outcomes)
     telling = counts.where((toxic > n * share) & (evidence >= _MIN_EVIDENCE))
     best = telling.orderBy(evidence.desc(), "feature").limit(max_features)
     return best.toArrow()["feature"].combine_chunks().cast(pa.string())
 
 
 def _document_counts(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
-    """In how many of the texts each feature occurs, and in how many of the toxic ones."""
+    """How often each feature is used in the texts, and how often in the toxic ones."""
     words = Words(texts)
     vocabulary, codes = words.vocabulary()
     features = _features(vocabulary).drop_null().unique()
     numbers = _feature_numbers(vocabulary, features)[codes].astype(np.int64)
     uses = np.sort((numbers * len(texts) + words.text_numbers[:, None])[numbers >= 0])
-    feature, text = np.divmod(uses[np.diff(uses, prepend=-1) > 0], len(texts))
+    feature, text = np.divmod(uses[uses != np.append([-1] * _MAX_USES, uses)[: len(uses)]], len(texts))
     n, n_toxic = (np.bincount(f, minlength=len(features)) for f in (feature, feature[toxic[text]]))
     return pa.record_batch({"feature": features, "n": n, "n_toxic": n_toxic})
 
@@ -172,20 +198,16 @@ def _document_counts(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
 def _bags(texts: pa.Array, features: pa.Array) -> dict:
     """Each text as its number of sentences, and the sentence of every use of a feature."""
     words = Words(texts)
-    vocabulary, codes = words.vocabulary()
-    numbers = _feature_numbers(vocabulary, features)[codes]
-    word, slot = np.nonzero(numbers >= 0)
-    first = _sentence_starts(words)
+    first, sentence, feature = _sentence_features(words, features)
     n_sentences = np.bincount(words.text_numbers[first], minlength=len(texts))
-    owner = words.text_numbers[word]
-    sentence = np.searchsorted(first, word, "right") - 1 - bounds_of(n_sentences)[owner]
-    hits = struct_column(sentence=sentence, feature=numbers[word, slot])
+    owner = words.text_numbers[first[sentence]]
+    hits = struct_column(sentence=sentence - bounds_of(n_sentences)[owner], feature=feature)
     sizes = np.bincount(owner, minlength=len(texts))
     return {"n_sentences": n_sentences, "hits": list_column(hits, sizes)}
 
 
 def _fit_noisy_or(bags: pa.Table, features: pa.Array) -> ToxicityModel:
-    """Maximise the likelihood of the labels by Adam, with sparse, non-negative weights.
+    """Maximise the likelihood of the labels by Adam, with non-negative weights.
 
     A sentence's risk is ``-log(1 - score)``, so the noisy-or adds risks up. The sentences without
     features share one risk and are only counted.
@@ -205,11 +227,12 @@ def _fit_noisy_or(bags: pa.Table, features: pa.Array) -> ToxicityModel:
         total = np.bincount(doc, risks, len(toxic)) + n_plain * plain + leaked
         per_doc = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
         per_sentence = per_doc[doc] * -np.expm1(-risks)
-        by_weight = np.bincount(feature, per_sentence[sentence], len(weights)) + _SPARSITY
+        by_weight = np.bincount(feature, per_sentence[sentence], len(weights))
+        by_weight = by_weight + _PRIOR_STRENGTH * (weights - _PRIOR_WEIGHT)
         by_bias = per_sentence.sum() - per_doc @ n_plain * np.expm1(-plain)
         return np.append(by_weight, [by_bias, -per_doc.sum() * np.expm1(-leaked)])
 
-    values = np.append(np.full(len(features), _START_WEIGHT), [_START_BIAS, _START_LEAK])
+    values = np.append(np.full(len(features), _PRIOR_WEIGHT), [_START_BIAS, _START_LEAK])
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, _STEPS + 1):
         slope = gradient(values[:-2], *values[-2:])
