@@ -1,5 +1,6 @@
 """Conversions between Arrow columns and NumPy arrays, for code that runs inside tasks."""
 
+import math
 import sys
 
 import numpy as np
@@ -26,6 +27,19 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
+def to_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
+    """Consecutive runs of an array's rows as a column with the raw bytes of each run."""
+    row_bytes = values.itemsize * math.prod(values.shape[1:])
+    offsets = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64) * row_bytes])
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values.ravel().view(np.uint8))]
+    return pa.Array.from_buffers(pa.large_binary(), len(sizes), buffers).cast(pa.binary())
+
+
+def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
+    """All runs of a column made by :func:`to_binary`, as one flat, read-only array."""
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:
     """Where each wanted id stands in ``ids``, which must hold it once."""
     order = np.argsort(ids)

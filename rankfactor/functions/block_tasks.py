@@ -1,19 +1,28 @@
 """What a task does with one block of a matrix; :mod:`rankfactor.operators.blocked` feeds it.
 
-Vectors arrive as rows of ``side, id, factors, routes``. A vector's master row has ``routes`` and
-is passed on. Rows with none are copies that this block only reads or, on the way out, partial sums.
+Between the steps of a run, vectors travel as *parcels*: one row holds all that one block sends to
+another. A vector's master has ``routes`` and is passed on; a copy has none and is only read.
 """
 
 from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from rankfactor.functions.arrays import positions, ship_with_tasks, to_matrix, to_vectors
+from rankfactor.functions.arrays import (
+    from_binary,
+    positions,
+    ship_with_tasks,
+    to_binary,
+    to_matrix,
+    to_vectors,
+)
 from rankfactor.functions.update_rules import Rule, entry_errors, split_columns
 
 VECTORS_SCHEMA = "side STRING, id BIGINT, factors ARRAY<DOUBLE>, routes ARRAY<INT>"
+PARCELS_SCHEMA = "block INT, sides BINARY, ids BINARY, factors BINARY, n_routes BINARY, routes BINARY"
 PACKED_SCHEMA = (
     "route INT, own_ids ARRAY<BIGINT>, other_ids ARRAY<BIGINT>,"
     " counts BINARY, other_positions BINARY, weights BINARY"
@@ -21,19 +30,71 @@ PACKED_SCHEMA = (
 ERRORS_SCHEMA = "model INT, n BIGINT, squared_error DOUBLE"
 GRAM_SCHEMA = "cell BIGINT, value DOUBLE"
 
-_VECTORS = pa.schema(
-    {
-        "side": pa.string(),
-        "id": pa.int64(),
-        "factors": pa.list_(pa.float64()),
-        "routes": pa.list_(pa.int32()),
-    }
-)
+# A route is ``phase * blocks + block``: where a vector is needed, and when. The route of this
+# phase leads the master to its own block, and is taken in every step.
+HOME_PHASE = -1
 
 # Entries are processed in chunks of about this many vector values, which fit the CPU cache.
 _CHUNK_VALUES = 1 << 17
 
 BlockTask = Callable[[pa.Table, pa.Table], pa.Table]
+BatchTask = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
+
+class Vectors(NamedTuple):
+    """Vectors as arrays. A side is its one letter, and ``routes`` has all routes end to end."""
+
+    sides: np.ndarray
+    ids: np.ndarray
+    factors: np.ndarray
+    n_routes: np.ndarray
+    routes: np.ndarray
+
+    @classmethod
+    def of_rows(cls, rows: pa.RecordBatch, k: int) -> "Vectors":
+        sides, routes = from_binary(rows["side"].cast(pa.binary()), np.uint8), rows["routes"]
+        factors, n_routes = to_matrix(rows["factors"], k), routes.value_lengths().to_numpy()
+        return cls(sides, rows["id"].to_numpy(), factors, n_routes, routes.flatten().to_numpy())
+
+    @classmethod
+    def of_parcels(cls, parcels: pa.Table, k: int) -> "Vectors":
+        types = np.uint8, np.int64, np.float64, np.int32, np.int32
+        flat = cls(*(from_binary(parcels[name], kind) for name, kind in zip(cls._fields, types)))
+        return flat._replace(factors=flat.factors.reshape(-1, k))
+
+    def to_rows(self) -> pa.Table:
+        """The masters."""
+        master = self.n_routes > 0
+        offsets = np.append(0, np.cumsum(self.n_routes[master])).astype(np.int32)
+        return pa.table(
+            {
+                "side": pa.array(self.sides[master].view("S1")).cast(pa.string()),
+                "id": self.ids[master],
+                "factors": to_vectors(self.factors[master]),
+                "routes": pa.ListArray.from_arrays(offsets, self.routes),
+            }
+        )
+
+    def to_parcels(self, phase: int, blocks: int) -> pa.Table:
+        """The masters on their way home, and copies for the blocks that read them in ``phase``."""
+        phases, targets = np.divmod(self.routes, blocks)
+        taken = np.flatnonzero((phases == phase) | (phases == HOME_PHASE))
+        taken = taken[np.argsort(targets[taken], kind="stable")]
+        sent = np.repeat(np.arange(len(self.ids)), self.n_routes)[taken]
+        n_routes = self.n_routes[sent] * (phases[taken] == HOME_PHASE)
+        shifts = np.repeat(np.cumsum(self.n_routes)[sent] - np.cumsum(n_routes), n_routes)
+        routes = self.routes[shifts + np.arange(len(shifts))]
+
+        block, first, sizes = np.unique(targets[taken], return_index=True, return_counts=True)
+        per_vector = self.sides[sent], self.ids[sent], self.factors.take(sent, axis=0), n_routes
+        columns = [to_binary(values, sizes) for values in per_vector]
+        columns.append(to_binary(routes, np.add.reduceat(n_routes, first)))
+        return pa.table([block, *columns], ["block", *self._fields])
+
+    def find(self, ids: np.ndarray, side: str) -> np.ndarray:
+        """Where the vectors with these ids on one side stand."""
+        on_side = np.flatnonzero(self.sides == ord(side))
+        return on_side[positions(ids, self.ids[on_side])]
 
 
 def pack(entries: pa.Table) -> pa.Table:
@@ -54,59 +115,82 @@ def pack(entries: pa.Table) -> pa.Table:
     )
 
 
-def move_task(rule: Rule, own_side: str, other_side: str, hot_ids: np.ndarray) -> BlockTask:
-    """Update a block's vectors of ``own_side``; for hot ids, emit the block's share of the sums."""
+def send_task(k: int, phase: int, blocks: int) -> BatchTask:
+    """Turn rows of masters into the parcels of a phase."""
+
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from Vectors.of_rows(batch, k).to_parcels(phase, blocks).to_batches()
+
+    return send
+
+
+def move_task(rule: Rule, sides: tuple[str, str], emit: Callable[[Vectors], pa.Table]) -> BlockTask:
+    """Update a block's vectors of the first side from those of the second, and ``emit`` them."""
+
+    def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
+        vectors = Vectors.of_parcels(parcels, rule.k)
+        moved = vectors.factors.copy()
+        for rows, own, *entries in _chunks(packed, vectors, *sides):
+            moved[rows] = rule.update(own, rule.sums(own, *entries))
+        return emit(vectors._replace(factors=moved))
 
-    def move(packed: pa.Table, vectors: pa.Table) -> pa.Table:
-        vectors = vectors.drop_columns("block").cast(_VECTORS)
-        is_master = pc.list_value_length(vectors["routes"]).to_numpy() > 0
-        moved = to_matrix(vectors["factors"], rule.k).copy()
-        is_hot = np.isin(vectors["id"].to_numpy(), hot_ids)
-        partial_sums = []
-        for rows, own, *entries in _chunks(packed, vectors, own_side, other_side, rule.k):
-            sums = rule.sums(own, *entries)
-            hot = is_hot[rows]
+    return move
+
+
+def move_cold_task(rule: Rule, sides: tuple[str, str], hot_ids: np.ndarray) -> BlockTask:
+    """Like :func:`move_task`, but leave the hot ids ``pending``.
+
+    Those rows are their masters, and this block's shares of their sums, which have no routes.
+    """
+
+    def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
+        vectors = Vectors.of_parcels(parcels, rule.k)
+        moved, shares = vectors.factors.copy(), []
+        is_hot = np.isin(vectors.ids, hot_ids) & (vectors.sides == ord(sides[0]))
+        for rows, own, *entries in _chunks(packed, vectors, *sides):
+            sums, hot = rule.sums(own, *entries), is_hot[rows]
             moved[rows[~hot]] = rule.update(own[~hot], sums[~hot])
-            if hot.any():
-                no_routes = pa.array([[]] * hot.sum(), vectors["routes"].type)
-                shares = _replace(vectors.take(rows[hot]), "factors", to_vectors(sums[hot]))
-                partial_sums.append(_replace(shares, "routes", no_routes))
-        masters = _replace(vectors.filter(is_master), "factors", to_vectors(moved[is_master]))
-        return pa.concat_tables([masters, *partial_sums])
+            shares.append(_shares(sides[0], vectors.ids[rows[hot]], sums[hot]))
+        rows = pa.concat_tables([vectors._replace(factors=moved).to_rows(), *shares])
+        pending = np.ones(rows.num_rows, bool)
+        pending[: np.count_nonzero(vectors.n_routes)] = is_hot[vectors.n_routes > 0]
+        return rows.combine_chunks().append_column("pending", [pending])
 
     return move
 
 
-def finish_hot_task(
-    rule: Rule, own_side: str, hot_ids: np.ndarray
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add up the partial sums of hot ids and update their vectors; pass other rows through."""
+def merge_hot_task(rule: Rule, side: str, finish: bool) -> BatchTask:
+    """Add up the shares of each hot id as they stream by; to ``finish``, update its master."""
 
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        masters, totals = [], {}
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, totals, masters = np.zeros(0, np.int64), np.zeros((0, rule.n_sums)), []
         for batch in batches:
-            has_hot_id = pc.is_in(batch["id"], pa.array(hot_ids))
-            hot = pc.and_(has_hot_id, pc.equal(batch["side"], own_side))
-            yield batch.filter(pc.invert(hot))
-            for row in batch.filter(hot).to_pylist():
-                if not row["routes"]:
-                    totals[row["id"]] = totals.get(row["id"], 0.0) + np.array([row["factors"]])
-                else:
-                    masters.append(row)
-        for row in masters:
-            if row["id"] in totals:
-                row["factors"] = rule.update(np.array([row["factors"]]), totals[row["id"]])[0]
-            yield pa.RecordBatch.from_pylist([row], batch.schema)
-
-    return finish
+            is_share = pc.equal(pc.list_value_length(batch["routes"]), 0)
+            masters.append(batch.filter(pc.invert(is_share)))
+            shares = batch.filter(is_share)
+            summands = np.vstack([totals, to_matrix(shares["factors"], rule.n_sums)])
+            ids, at = np.unique(np.append(ids, shares["id"].to_numpy()), return_inverse=True)
+            totals = np.zeros((len(ids), rule.n_sums))
+            np.add.at(totals, at, summands)
+        if not finish:
+            yield from [*masters, *_shares(side, ids, totals).to_batches()]
+            return
+        for batch in masters:
+            vectors = Vectors.of_rows(batch, rule.k)
+            moved, due = vectors.factors.copy(), np.isin(vectors.ids, ids)
+            moved[due] = rule.update(moved[due], totals[ids.searchsorted(vectors.ids[due])])
+            yield from vectors._replace(factors=moved).to_rows().to_batches()
+
+    return merge
 
 
 def error_task(widths: list[int], own_side: str, other_side: str) -> BlockTask:
     """Sum the squared errors of a block's entries, for each of the models that lie side by side."""
 
-    def measure(packed: pa.Table, vectors: pa.Table) -> pa.Table:
+    def measure(packed: pa.Table, parcels: pa.Table) -> pa.Table:
         n, totals = 0, np.zeros(len(widths))
-        chunks = _chunks(packed, vectors, own_side, other_side, sum(widths))
+        chunks = _chunks(packed, Vectors.of_parcels(parcels, sum(widths)), own_side, other_side)
         for _, own, counts, others, weights in chunks:
             n += len(weights)
             models = zip(split_columns(own, widths), split_columns(others, widths))
@@ -117,7 +201,7 @@ def error_task(widths: list[int], own_side: str, other_side: str) -> BlockTask:
     return measure
 
 
-def gram_task(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def gram_task(k: int) -> BatchTask:
     """A partition's share of the Gram matrix of ``factors``, as one row per cell."""
 
     def gram(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,14 +215,14 @@ def gram_task(k: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Record
 
 
 def _chunks(
-    packed: pa.Table, vectors: pa.Table, own_side: str, other_side: str, k: int
+    packed: pa.Table, vectors: Vectors, own_side: str, other_side: str
 ) -> Iterator[tuple[np.ndarray, ...]]:
     """Yield ``rows, own, counts, others, weights`` for a few of the block's own ids at a time."""
     if not packed.num_rows:
         return
-    values = to_matrix(vectors["factors"], k)
-    own_rows = _rows_of(packed["own_ids"][0].values.to_numpy(), own_side, vectors)
-    other_rows = _rows_of(packed["other_ids"][0].values.to_numpy(), other_side, vectors)
+    values, k = vectors.factors, vectors.factors.shape[1]
+    own_rows = vectors.find(packed["own_ids"][0].values.to_numpy(), own_side)
+    other_rows = vectors.find(packed["other_ids"][0].values.to_numpy(), other_side)
     counts = np.frombuffer(packed["counts"][0].as_buffer(), np.int32)
     other_positions = np.frombuffer(packed["other_positions"][0].as_buffer(), np.int32)
     weights = np.frombuffer(packed["weights"][0].as_buffer(), np.float64)
@@ -151,13 +235,10 @@ def _chunks(
         yield rows, values[rows], counts[first:stop], others, weights[span]
 
 
-def _rows_of(ids: np.ndarray, side: str, vectors: pa.Table) -> np.ndarray:
-    on_side = np.flatnonzero(pc.equal(vectors["side"], side).to_numpy())
-    return on_side[positions(ids, vectors["id"].to_numpy()[on_side])]
-
-
-def _replace(table: pa.Table, name: str, column: pa.Array) -> pa.Table:
-    return table.set_column(table.column_names.index(name), name, column)
+def _shares(side: str, ids: np.ndarray, sums: np.ndarray) -> pa.Table:
+    no_routes = to_vectors(np.zeros((len(ids), 0), np.int32))
+    sides = pa.repeat(side, len(ids))
+    return pa.table({"side": sides, "id": ids, "factors": to_vectors(sums), "routes": no_routes})
 
 
 ship_with_tasks(__name__)

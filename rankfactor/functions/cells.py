@@ -1,54 +1,34 @@
-"""Cells of similar vectors: fitting their centres to a sample, and matching vectors to them."""
+"""Split one cell of similar vectors into smaller ones, inside a task."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 
 from rankfactor.functions.arrays import ship_with_tasks, to_matrix, to_vectors
 
-CELLS_SCHEMA = "id BIGINT, factors ARRAY<DOUBLE>, cells ARRAY<INT>"
+CENTRES_SCHEMA = "cell BIGINT, id BIGINT, factors ARRAY<DOUBLE>"
 
-_KMEANS_ITERATIONS = 8
-_SCORES_PER_CHUNK = 1 << 20
+_MAX_KMEANS_ITERATIONS = 30
 
 
-def fit_centres(sample: np.ndarray, cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """K-means on a shuffled sample: the centres of its non-empty cells, and their shares of it."""
-    centres = sample[:cells]
-    for _ in range(_KMEANS_ITERATIONS):
-        nearest = best_cells(sample, centres, 1, by_distance=True)[:, 0]
-        sums, sizes = np.zeros_like(centres), np.bincount(nearest, minlength=len(centres))
-        np.add.at(sums, nearest, sample)
-        centres, sizes = sums[sizes > 0] / sizes[sizes > 0, None], sizes[sizes > 0]
-    return centres, sizes / len(sample)
+def split_task(k: int, fan_out: int) -> Callable[[pa.Table], pa.Table]:
+    """K-means on a cell's ``cell, draw, factors``: the centres of its parts, with their own ids."""
 
+    def split(sample: pa.Table) -> pa.Table:
+        vectors = to_matrix(sample.sort_by("draw")["factors"], k)
+        centres = vectors[:fan_out]
+        for _ in range(_MAX_KMEANS_ITERATIONS):
+            nearest = (vectors @ centres.T - np.square(centres).sum(axis=1) / 2).argmax(axis=1)
+            members = np.unique(nearest)[:, None] == nearest
+            centres, before = members @ vectors / members.sum(axis=1, keepdims=True), centres
+            if np.array_equal(centres, before):
+                break
+        parent = np.full(len(centres), sample["cell"][0].as_py())
+        ids = parent * fan_out + np.arange(len(centres))
+        return pa.table({"cell": parent, "id": ids, "factors": to_vectors(centres)})
 
-def best_cells(vectors: np.ndarray, centres: np.ndarray, n: int, by_distance: bool) -> np.ndarray:
-    """Per vector, in no order, the ``n`` cells with the nearest centre or the highest product."""
-    handicap = np.square(centres).sum(axis=1) / 2 if by_distance else 0.0
-    best = np.empty((len(vectors), n), np.int32)
-    step = max(1, _SCORES_PER_CHUNK // len(centres))
-    for start in range(0, len(vectors), step):
-        scores = vectors[start : start + step] @ centres.T - handicap
-        best[start : start + step] = (
-            scores.argmax(axis=1, keepdims=True) if n == 1 else scores.argpartition(-n)[:, -n:]
-        )
-    return best
-
-
-def best_cells_task(
-    centres: np.ndarray, n: int, by_distance: bool
-) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Add :func:`best_cells` to batches of ``id, factors``, as the column ``cells``."""
-
-    def add_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            vectors = to_matrix(batch["factors"], centres.shape[1])
-            cells = best_cells(vectors, centres, n, by_distance)
-            yield batch.append_column("cells", to_vectors(cells))
-
-    return add_cells
+    return split
 
 
 ship_with_tasks(__name__)

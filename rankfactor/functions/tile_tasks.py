@@ -47,7 +47,10 @@ def best_products_task(
         pairs = _with_role(tile, BARRED_PAIR)
         barring = pairs["id"].to_numpy()
         barred = pairs["barred"].to_numpy() if pairs.num_rows else barring
+        largest = pc.max(pc.abs(pc.list_flatten(tile["factors"]))).as_py() or 0.0
         for queries, candidates, scores in _score_chunks(tile, k):
+            if not np.isfinite(k * largest * largest):
+                np.nan_to_num(scores, copy=False)
             first = barring.searchsorted(queries[0])
             stop = barring.searchsorted(queries[-1], "right")
             _bar(scores, queries, candidates, barring[first:stop], barred[first:stop])
@@ -80,13 +83,9 @@ def _score_chunks(tile: pa.Table, k: int) -> Iterator[tuple[np.ndarray, np.ndarr
         return
     left, right = to_matrix(queries["factors"], k), to_matrix(candidates["factors"], k)
     query_ids, candidate_ids = queries["id"].to_numpy(), candidates["id"].to_numpy()
-    may_overflow = not np.isfinite(k * np.abs(left).max() * np.abs(right).max())
     step = max(1, _SCORES_PER_CHUNK // len(right))
     for start in range(0, len(left), step):
-        scores = left[start : start + step] @ right.T
-        if may_overflow:
-            np.nan_to_num(scores, copy=False)
-        yield query_ids[start : start + step], candidate_ids, scores
+        yield query_ids[start : start + step], candidate_ids, left[start : start + step] @ right.T
 
 
 def _bar(

@@ -76,8 +76,15 @@ class LeastSquaresStep:
         return self.k * (self.k + 1)
 
     def sums(self, own, counts, others, weights):
-        by_vector = np.split(np.column_stack([others, weights]), np.cumsum(counts)[:-1])
-        return np.stack([(rows.T @ rows[:, :-1]).ravel() for rows in by_vector])
+        # Vectors with about as many entries are padded with a row of zeros and multiplied at once.
+        entries = np.vstack([np.column_stack([others, weights]), np.zeros(self.k + 1)])
+        firsts, padded = np.cumsum(counts) - counts, 1 << np.ceil(np.log2(counts)).astype(int)
+        sums = np.empty((len(counts), self.k + 1, self.k))
+        for size in np.unique(padded):
+            alike, nth = padded == size, np.arange(size)
+            rows = entries[np.where(nth < counts[alike, None], firsts[alike, None] + nth, -1)]
+            sums[alike] = rows.mT @ rows[:, :, :-1]
+        return sums.reshape(len(counts), -1)
 
     def update(self, own, sums):
         sums = sums.reshape(-1, self.k + 1, self.k)

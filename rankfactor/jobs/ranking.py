@@ -20,7 +20,7 @@ from rankfactor.operators.pagerank import (
 from rankfactor.operators.pinned import pinned
 from rankfactor.operators.scores import finite_scores
 from rankfactor.options import require_not_negative, require_positive, require_probability
-from rankfactor.plans.lineage import store
+from rankfactor.plans.lineage import store, temporary_tables
 from rankfactor.plans.parallel import concurrently
 from rankfactor.sources import text
 from rankfactor.sources.files import Files
@@ -61,11 +61,12 @@ def rank_link_files(
     if not state:
         Files(spark).refuse_existing(output)
     rejects = None if strict else rejects or text.rejects_beside(output)
-    edges = text.well_formed(text.read_edges(spark, source, strict), rejects)
     options = {"reset_prob": reset_prob, "tol": tol, "max_iter": max_iter, "partitions": partitions}
-    if state:
-        return rank_resumably(edges, state, output, **options)
-    ranking = pagerank(edges, **options)
+    with temporary_tables(spark):
+        edges = text.well_formed(text.read_edges(spark, source, strict), rejects)
+        if state:
+            return rank_resumably(edges, state, output, **options)
+        ranking = pagerank(edges, **options)
     text.write_ranks(ranking.scores(), output)
     _log.info("ranked %s in %d steps", source, ranking.steps)
     return RankingReport(ranking.steps)
@@ -85,7 +86,8 @@ def rank_resumably(
     """Rank ``edges``, storing every step under ``state``; run it again to go on after a stop.
 
     The run halts once ``halt_after`` steps are stored. The run that reaches the end writes the
-    ranking to ``output``, which appears whole and only once.
+    ranking to ``output``, which appears whole and only once. The state of a run on other edges, or
+    with another reset probability, is refused.
     """
     require_not_negative(tol=tol, max_iter=max_iter)
     require_positive(partitions=partitions)
@@ -93,7 +95,7 @@ def rank_resumably(
     files, snapshots, walk = Files(spark), Snapshots(spark, state), Walk(reset_prob=reset_prob)
 
     with pinned(edges, partitions=partitions) as graph:
-        run = {"reset_prob": reset_prob, "vertices": graph.n_vertices, "edges": graph.n_edges}
+        run = {"reset_prob": reset_prob, "edges": graph.n_edges, "fingerprint": _fingerprint(edges)}
 
         def save(ranking: Ranking) -> None:
             table = snapshots.write(ranking.vertices.select("id", "score"))
@@ -120,7 +122,7 @@ def rank_resumably(
     if ranking.unfinished(tol, max_iter):
         return RankingReport(ranking.steps, finished=False)
     if not files.exists(output):
-        files.publish(output, partial(text.write_ranks, ranking.scores()))
+        files.publish(output, partial(text.write_ranks, graph.hand_back(ranking.scores())))
     return RankingReport(ranking.steps)
 
 
@@ -140,4 +142,10 @@ def refresh_scores(
     Files(edges.sparkSession).refuse_existing(output)
     start = finite_scores(stored).where("score > 0")
     ranking = pagerank(edges, max_iter, reset_prob, tol, start=start)
-    return store(ranking.scores().select("id", "warm", "score"), output)
+    return store(ranking.scores("warm").select("id", "warm", "score"), output)
+
+
+def _fingerprint(edges: DataFrame) -> str:
+    """A figure that tells edge lists apart, whatever their order. Repeated edges all count."""
+    total = "string(sum(CAST(xxhash64(bigint(src), bigint(dst)) AS DECIMAL(38))))"
+    return edges.selectExpr(total).first()[0]

@@ -2,31 +2,34 @@
 
 Ids are hashed to blocks. The entries are cached twice, in the block of their row and in that of
 their column. To move one side, every block is sent one copy of each opposite vector that its
-entries refer to, which takes a single shuffle and at most one vector per entry. The entries of a
-hot id are spread over many blocks, and a second shuffle adds up their partial sums.
+entries refer to. That takes a single shuffle, with one row for all that goes from one block to
+another. The entries of a hot id are spread over many blocks, and only their partial sums go through
+further shuffles.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions import block_tasks
+from rankfactor.functions.block_tasks import HOME_PHASE, PARCELS_SCHEMA, VECTORS_SCHEMA, Vectors
 from rankfactor.functions.update_rules import Rule
 from rankfactor.model import COLUMNS, ROWS, stack_sides
 from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
 from rankfactor.plans.lineage import CheckpointTrail, cached, checkpoint
-from rankfactor.plans.sizing import MAX_PARTITIONS, fixed_partitioning
+from rankfactor.plans.sessions import loop_session, moved
+from rankfactor.plans.sizing import MAX_PARTITIONS
 
 _ENDS = ("src", "dst")
 _ITERATIONS_PER_CHECKPOINT = 5
-
-# A route is ``phase * blocks + block``: where a copy of a vector is needed, and when. This one
-# stands for the master row's way to its own block.
-_HOME = -1
+# If more blocks than this hold a share of a hot id, the shares are added up in two levels.
+_MERGED_AT_ONCE = 32
 
 
 class BlockedMatrix:
@@ -34,7 +37,7 @@ class BlockedMatrix:
 
     An optional integer column ``part`` divides the entries into sets that are used separately,
     such as training and validation entries. With ``shared_roles`` an id has one vector, filed
-    under side W, whether it acts as a row or as a column.
+    under side W, whether it acts as a row or as a column. States belong to the loop's own session.
     """
 
     def __init__(self, entries: DataFrame, graph: MeasuredGraph, shared_roles: bool):
@@ -46,7 +49,10 @@ class BlockedMatrix:
         self.n_ids = graph.n_vertices
         self.n_entries = graph.n_edges
         self.typical_weight = graph.total_weight / max(graph.n_edges, 1) or 1.0
-        self.packed = checkpoint(self._pack(entries))
+        self._spark = entries.sparkSession
+        self._session = loop_session(self._spark, self._partitions)
+        self._hot_steps = CheckpointTrail()
+        self.packed = checkpoint(self._pack(moved(entries, self._session)))
 
     def ids(self) -> DataFrame:
         """``side, id, n_entries`` of every vector that has entries."""
@@ -63,57 +69,91 @@ class BlockedMatrix:
 
     def start_from(self, vectors: DataFrame) -> DataFrame:
         """The training state with given ``side, id, factors``, which must cover all the entries."""
-        return vectors.select("side", "id", "factors").join(self._routes(), ["side", "id"])
+        given = self._routes().join(vectors.select("side", "id", "factors"), ["side", "id"])
+        return given.selectExpr("side", "id", "CAST(factors AS ARRAY<DOUBLE>)", "routes")
+
+    def hand_back(self, result: DataFrame) -> DataFrame:
+        """A result of the loop in the caller's session."""
+        return moved(result, self._spark)
 
     def move(self, state: DataFrame, end: str, rule: Rule, part: int = 0) -> DataFrame:
-        """Move all vectors at ``end`` of the part's entries at once. Lazy."""
-        side, other_side = self._side_at[end], self._side_at[OTHER_END[end]]
-        hot_ids = np.array(list(self._graph.hubs(end).slices), np.int64)
-        task = block_tasks.move_task(rule, side, other_side, hot_ids)
-        moved = self._apply(state, _phase(part, end), task, block_tasks.VECTORS_SCHEMA)
-        if not len(hot_ids):
-            return moved
-        return moved.repartitionById(self._partitions, F.expr(self._home("id"))).mapInArrow(
-            block_tasks.finish_hot_task(rule, side, hot_ids), block_tasks.VECTORS_SCHEMA
-        )
+        """Move all vectors at ``end`` of the part's entries at once."""
+        return self._run(state, [end], rule, part)
 
     def iterate(self, state: DataFrame, rule: Rule, part: int = 0) -> DataFrame:
-        """Move the rows and then, from their new values, the columns. Lazy."""
-        return self.move(self.move(state, "src", rule, part), "dst", rule, part)
+        """Move the rows and then, from their new values, the columns."""
+        return self._run(state, _ENDS, rule, part)
 
     def train(self, state: DataFrame, rule: Rule, iterations: int) -> DataFrame:
-        """Run the iterations now, and return the checkpointed state."""
+        """Run the iterations now, and hand the checkpointed state back."""
         trail = CheckpointTrail()
-        for done in range(iterations if self.n_entries else 0):
-            if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
-                state = trail.add(state)
-            state = self.iterate(state, rule)
-        return trail.add(state)
+        for left in range(iterations if self.n_entries else 1, 0, -_ITERATIONS_PER_CHECKPOINT):
+            state = trail.add(self._run(state, _ENDS * min(left, _ITERATIONS_PER_CHECKPOINT), rule))
+        return self.hand_back(state)
 
     def errors(self, state: DataFrame, widths: list[int], part: int = 0) -> DataFrame:
         """``model, n, rmse`` over the part's entries, for each model that lies in the vectors."""
         task = block_tasks.error_task(widths, self._side_at["src"], self._side_at["dst"])
-        shares = self._apply(state, _phase(part, "src"), task, block_tasks.ERRORS_SCHEMA)
+        phase = _phase(part, "src")
+        parcels = self._send(state, sum(widths), phase)
+        shares = self._apply(parcels, phase, task, block_tasks.ERRORS_SCHEMA)
         return shares.groupBy("model").agg(
             F.expr("sum(n) AS n"), F.expr("sqrt(try_divide(sum(squared_error), sum(n))) AS rmse")
         )
 
+    def _run(self, state: DataFrame, ends: Sequence[str], rule: Rule, part: int = 0) -> DataFrame:
+        """Move the ends in turn. A step without hot ids is lazy, and packs the next one's parcels."""
+        parcels = None
+        for end, next_end in zip(ends, [*ends[1:], None]):
+            phase, sides = _phase(part, end), (self._side_at[end], self._side_at[OTHER_END[end]])
+            if parcels is None:
+                parcels = self._send(state, rule.k, phase)
+            if hubs := self._graph.hubs(end):
+                state, parcels = self._move_with_hubs(parcels, phase, rule, sides, hubs.slices), None
+            elif next_end:
+                emit = partial(Vectors.to_parcels, phase=_phase(part, next_end), blocks=self.blocks)
+                task = block_tasks.move_task(rule, sides, emit)
+                parcels = self._apply(parcels, phase, task, PARCELS_SCHEMA)
+            else:
+                task = block_tasks.move_task(rule, sides, Vectors.to_rows)
+                state = self._apply(parcels, phase, task, VECTORS_SCHEMA)
+        return state
+
+    def _move_with_hubs(
+        self, parcels: DataFrame, phase: int, rule: Rule, sides: tuple[str, str], slices: dict
+    ) -> DataFrame:
+        task = block_tasks.move_cold_task(rule, sides, np.array(list(slices), np.int64))
+        rows = self._apply(parcels, phase, task, f"{VECTORS_SCHEMA}, pending BOOLEAN")
+        rows = self._hot_steps.add(rows)
+        pending = rows.where("pending").drop("pending")
+        if (n_shares := min(max(slices.values()), self.blocks)) > _MERGED_AT_ONCE:
+            add_up = block_tasks.merge_hot_task(rule, sides[0], finish=False)
+            in_groups = pending.withColumn("salt", F.spark_partition_id() % math.isqrt(n_shares))
+            in_groups = in_groups.repartition("id", "salt").drop("salt")
+            pending = in_groups.mapInArrow(add_up, VECTORS_SCHEMA)
+        finish = block_tasks.merge_hot_task(rule, sides[0], finish=True)
+        finished = pending.repartition(min(len(slices), self._partitions), "id")
+        return rows.where("NOT pending").drop("pending").union(
+            finished.mapInArrow(finish, VECTORS_SCHEMA)
+        )
+
     def _home(self, key: str) -> str:
         return f"int(pmod(xxhash64({key}), {self.blocks}))"
 
     def _pack(self, entries: DataFrame) -> DataFrame:
         """One row per route, that is, per block and phase; a phase is one end of one part."""
-        part = "int(part) AS part" if "part" in entries.columns else "0 AS part"
-        entries = entries.selectExpr("bigint(src)", "bigint(dst)", "double(weight)", part)
-        placements = []
-        for end in _ENDS:
-            entries = self._graph.hubs(end).salted(entries, end, f"{end}_salt")
-            block = f"({self._home(end)} + {end}_salt) % {self.blocks}"
-            route = f"(2 * part + {_phase(0, end)}) * {self.blocks} + {block}"
-            placements.append(f"{route}, {end}, {OTHER_END[end]}")
-        both_ways = f"stack(2, {', '.join(placements)}) AS (route, own, other)"
+        by_row, by_column = (
+            self._graph.hubs(end).salted(entries, end, "salt").selectExpr(
+                f"(2 * part + {_phase(0, end)}) * {self.blocks}"
+                f" + ({self._home(end)} + salt) % {self.blocks} AS route",
+                f"{end} AS own",
+                f"{OTHER_END[end]} AS other",
+                "weight",
+            )
+            for end in _ENDS
+        )
         return (
-            entries.selectExpr(both_ways, "weight")
+            by_row.union(by_column)
             .repartitionById(self._partitions, "route")
             .groupBy("route")
             .applyInArrow(block_tasks.pack, block_tasks.PACKED_SCHEMA)
@@ -132,29 +172,22 @@ class BlockedMatrix:
             f" IF({by_row}, {column}, {row}), other_ids) AS (side, ids)",
         )
         away = f"IF(route % {self.blocks} = {self._home('id')}, NULL, route)"
+        home = f"{HOME_PHASE * self.blocks} + {self._home('id')}"
         return (
             wanted.selectExpr("side", "explode(ids) AS id", "route")
             .repartition("side", "id")
             .groupBy("side", "id")
-            .agg(F.expr(f"concat(array({_HOME}), collect_list({away})) AS routes"))
+            .agg(F.expr(f"concat(array({home}), collect_list({away})) AS routes"))
         )
 
+    def _send(self, state: DataFrame, k: int, phase: int) -> DataFrame:
+        return state.mapInArrow(block_tasks.send_task(k, phase, self.blocks), PARCELS_SCHEMA)
+
     def _apply(
-        self, state: DataFrame, phase: int, task: block_tasks.BlockTask, schema: str
+        self, parcels: DataFrame, phase: int, task: block_tasks.BlockTask, schema: str
     ) -> DataFrame:
         """Bring each block's entries of a phase together with the vectors it owns or reads."""
-        vectors = (
-            state.selectExpr("*", "explode(routes) AS route")
-            .where(f"route = {_HOME} OR route DIV {self.blocks} = {phase}")
-            .selectExpr(
-                f"IF(route = {_HOME}, {self._home('id')}, int(route % {self.blocks})) AS block",
-                "side",
-                "id",
-                "factors",
-                f"IF(route = {_HOME}, routes, array()) AS routes",
-            )
-            .repartitionById(self._partitions, "block")
-        )
+        vectors = parcels.repartitionById(self._partitions, "block")
         entries = self.packed.where(f"route DIV {self.blocks} = {phase}")
         return entries.groupBy("block").cogroup(vectors.groupBy("block")).applyInArrow(task, schema)
 
@@ -164,11 +197,12 @@ def blocked(
     entries: DataFrame, k: int, shared_roles: bool = False, partitions: int | None = None
 ) -> Iterator[BlockedMatrix]:
     """Lay a matrix out for vectors of ``k`` values; checkpoint results before the block ends."""
-    graph = MeasuredGraph(entries, "abs(weight)", partitions, values_per_edge=k)
-    with fixed_partitioning(entries.sparkSession, min(graph.partitions, MAX_PARTITIONS)):
-        matrix = BlockedMatrix(entries, graph, shared_roles)
-        with cached(matrix.packed):
-            yield matrix
+    part = "int(part) AS part" if "part" in entries.columns else "0 AS part"
+    with cached(entries.selectExpr("bigint(src)", "bigint(dst)", "double(weight)", part)) as typed:
+        graph = MeasuredGraph(typed, "abs(weight)", partitions, values_per_edge=k)
+        matrix = BlockedMatrix(typed, graph, shared_roles)
+    with cached(matrix.packed):
+        yield matrix
 
 
 def _phase(part: int, end: str) -> int:

@@ -11,13 +11,8 @@ from pyspark.sql import functions as F
 from rankfactor.functions.union_find import LOCAL_ROOTS_SCHEMA, local_roots
 from rankfactor.operators.graph import edge_ends
 from rankfactor.plans.lineage import store, store_and_measure
-from rankfactor.plans.sizing import (
-    MAX_PARTITIONS,
-    MIN_TASK_ROWS,
-    fixed_partitioning,
-    partitions_for,
-    setting,
-)
+from rankfactor.plans.sessions import loop_session, moved
+from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
 from rankfactor.plans.skew import HotKeys, lookup
 
 # The NumPy values that a task holds per edge end while it sorts and links them.
@@ -30,10 +25,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     blocks = partitions_for(spark, 2 * edges.count(), _VALUES_PER_END)
     passes = []
     while True:
-        with fixed_partitioning(spark, min(blocks, MAX_PARTITIONS)):
-            labelled, measured = store_and_measure(
-                _contract(edges, blocks), F.expr("count_if(size(roots) > 1) AS n_split")
-            )
+        session = loop_session(spark, min(blocks, MAX_PARTITIONS))
+        labelled, measured = store_and_measure(
+            _contract(moved(edges, session), blocks), F.expr("count_if(size(roots) > 1) AS n_split")
+        )
+        labelled = moved(labelled, spark)
         passes.append(labelled.select("id", "label"))
         if not measured["n_split"]:
             break

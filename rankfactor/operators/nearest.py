@@ -1,33 +1,33 @@
 """Approximate search for the highest dot products, when there are too many pairs to score.
 
-Candidates are clustered into cells, and a query is scored only against its most promising cells.
-How many that takes is measured, not guessed: a sample of queries is answered exactly, and the
-number of probed cells is the smallest that finds the wanted share of those answers.
+Candidates are clustered into a tree of cells, which gains levels as they grow. A query descends it
+through its most promising cells, and is scored only against their members. How many cells that
+takes is measured, not guessed: random trial queries are answered exactly, and the search is made
+just wide enough to find the wanted share of those answers. The tree is a set of tables, and only
+counts leave the executors.
 """
 
 import math
-from functools import partial
+from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.functions.arrays import positions, to_matrix
-from rankfactor.functions.cells import CELLS_SCHEMA, best_cells, best_cells_task, fit_centres
+from rankfactor.functions.cells import CENTRES_SCHEMA, split_task
 from rankfactor.functions.scalars import uniform_sql
-from rankfactor.functions.tile_tasks import BEST_SCHEMA, best_products_task
-from rankfactor.operators.tiles import LIST_COLUMNS, Tiling, locate_pairs, top_products
+from rankfactor.functions.vectors import squared_length
+from rankfactor.operators.tiles import in_one_cell, top_products_by_cell
 from rankfactor.options import require_positive, require_probability
-from rankfactor.plans.lineage import checkpoint_and_measure, store_and_measure
+from rankfactor.plans.lineage import store, store_and_measure
 from rankfactor.plans.ordering import top_per_group
 from rankfactor.plans.parallel import concurrently
+from rankfactor.plans.skew import lookup
 
-# These bound the centres that every task gets, and the samples that are collected to fit them.
-_MAX_CELLS = 16_384
-_MIN_CELL_SIZE = 128
-_SAMPLE_PER_CELL = 32
-_TRIAL_QUERIES = 400
+# With these, a cell's sample stays within what Spark limits before the shuffle.
+_MAX_FAN_OUT = 32
+_SAMPLE_PER_CELL = 1000
+_WIDENING = 4
 
 
 def approx_top_products(
@@ -38,86 +38,113 @@ def approx_top_products(
     recall: float = 0.95,
     barred: DataFrame | None = None,
     skip_self: bool = False,
+    cell_size: int = 64,
+    trial_queries: int = 1000,
 ) -> DataFrame:
     """Like :func:`~rankfactor.operators.tiles.top_products`, finding about ``recall`` of its rows.
 
-    Scores are exact, and lists are complete: a query whose cells held fewer than ``n`` allowed
-    candidates is answered by the exact search.
+    Every candidate is indexed, in cells of about ``cell_size``; a cell's centres are fitted on up
+    to 1,000 of its members. Recall is measured on about ``trial_queries`` queries. Scores are exact
+    and lists complete: the search is widened for a query that met too few allowed candidates.
     """
-    require_positive(n=n, recall=recall)
+    require_positive(n=n, recall=recall, cell_size=cell_size, trial_queries=trial_queries)
     require_probability(recall=recall)
-    spark = queries.sparkSession
     if barred is None:
         # Of a group of equal vectors, only the lowest ids can appear in any list.
-        candidates = top_per_group(candidates, ["factors"], ["id"], n + 1).drop("place")
+        candidates = top_per_group(candidates, ["factors"], ["id"], n + 1)
     (queries, n_queries), (candidates, n_candidates) = concurrently(
-        spark, lambda: _stored(queries), lambda: _stored(candidates)
+        queries.sparkSession, lambda: _stored(queries), lambda: _stored(candidates)
     )
-    search_exactly = partial(
-        top_products, candidates=candidates, k=k, n=n, barred=barred, skip_self=skip_self
+    trial = queries.where(F.expr(uniform_sql("id")) * n_queries < trial_queries)
+    tree, answers = concurrently(
+        queries.sparkSession,
+        lambda: CellTree.of(candidates, n_candidates / cell_size, k),
+        lambda: store(top_products_by_cell(trial, candidates, k, n, barred, skip_self)),
     )
-    if not n_queries or n_candidates <= n:
-        return search_exactly(queries)
-
-    cell_size = max(_MIN_CELL_SIZE, 2 * math.sqrt(n_candidates))
-    n_cells = min(math.ceil(n_candidates / cell_size), _MAX_CELLS)
-    query_sample, candidate_sample = concurrently(
-        spark,
-        lambda: _sample(queries, n_queries, max(_SAMPLE_PER_CELL * n_cells, _TRIAL_QUERIES)),
-        lambda: _sample(candidates, n_candidates, _SAMPLE_PER_CELL * n_cells),
-    )
-    centres, shares = fit_centres(to_matrix(candidate_sample["factors"], k), n_cells)
-    trial = query_sample.slice(0, _TRIAL_QUERIES)
-    # These are at most ``n`` rows for each of a fixed number of trial queries.
-    best = F.broadcast(search_exactly(spark.createDataFrame(trial)))
-    answers = candidates.join(best, F.expr("id = candidate")).select("query", "factors").toArrow()
-    probes = _probes_needed(trial, answers, centres, recall)
-
-    probed = best_cells(to_matrix(query_sample["factors"], k), centres, probes, by_distance=False)
-    demand = (np.bincount(probed.ravel(), minlength=len(centres)) + 1) / len(probed)
-    filed = _by_cell(candidates, centres, 1, by_distance=True)
-    per_tile = Tiling(spark, list(zip(demand * n_queries, shares * n_candidates)), k).apply(
-        best_products_task(k, n, skip_self),
-        BEST_SCHEMA,
-        _by_cell(queries, centres, probes, by_distance=False),
-        filed,
-        None if barred is None else locate_pairs(barred, queries, filed),
-    )
-    lists = top_per_group(per_tile, ["query"], [F.desc("score"), "candidate"], n)
-    found, measured = checkpoint_and_measure(
-        lists.select(LIST_COLUMNS), F.expr(f"count_if(place = {n}) AS n_full")
-    )
-    if measured["n_full"] == n_queries:
-        return found
-    full = found.where(f"place = {n}").select("query")
-    short = queries.join(full.withColumnRenamed("query", "id"), "id", "left_anti")
-    return found.join(full, "query", "left_semi").union(search_exactly(short))
-
-
-def _stored(vectors: DataFrame) -> tuple[DataFrame, int]:
-    stored, measured = store_and_measure(vectors.select("id", "factors"), F.expr("count(*) AS n"))
-    return stored, measured["n"]
 
+    lists, probes = [], tree.probes_needed(trial, answers, recall)
+    while True:
+        filed = tree.probe(queries, probes)
+        best = top_products_by_cell(filed, tree.members, k, n, barred, skip_self)
+        best, measured = store_and_measure(best, F.expr(f"count_if(place = {n}) AS n_full"))
+        n_queries -= measured["n_full"]
+        if not n_queries or probes >= tree.max_cells:
+            return reduce(DataFrame.union, lists, best)
+        full = best.where(f"place = {n}").select("query")
+        lists.append(best.join(full, "query", "left_semi"))
+        queries = store(queries.join(full.toDF("id"), "id", "left_anti"))
+        probes *= _WIDENING
+
+
+@dataclass(frozen=True)
+class CellTree:
+    """Each of the ``levels`` holds centres as ``cell, id, factors``, filed under their parents.
+
+    ``members`` holds the vectors in the same form, filed under the cells of the last level.
+    """
 
-def _sample(vectors: DataFrame, count: int, wanted: int) -> pa.Table:
-    """About ``wanted`` of the ``count`` vectors, in a random order that their ids determine."""
-    drawn = vectors.withColumn("draw", F.expr(uniform_sql("id")))
-    sample = drawn.where(F.col("draw") < wanted / count).toArrow()
-    return sample.sort_by("draw").drop_columns("draw")
+    levels: list[DataFrame]
+    members: DataFrame
+    k: int
+    max_cells: int
+
+    @classmethod
+    def of(cls, vectors: DataFrame, n_cells: float, k: int) -> "CellTree":
+        """Split vectors that are all in cell 0, level by level, into about ``n_cells`` cells."""
+        depth = max(2, math.ceil(math.log(max(n_cells, 1), _MAX_FAN_OUT)))
+        fan_out = max(2, math.ceil(n_cells ** (1 / depth)))
+        levels = []
+        for _ in range(depth):
+            drawn = vectors.withColumn("draw", F.xxhash64("id"))
+            sample = top_per_group(drawn, ["cell"], ["draw"], _SAMPLE_PER_CELL).groupBy("cell")
+            levels.append(store(sample.applyInArrow(split_task(k, fan_out), CENTRES_SCHEMA)))
+            # With one more value on each side, the highest product marks the nearest centre.
+            handicap = -squared_length("factors", k) / 2
+            nearest = top_products_by_cell(
+                vectors.withColumn("factors", F.array_append("factors", 1.0)),
+                levels[-1].withColumn("factors", F.array_append("factors", handicap)),
+                k + 1,
+                n=1,
+            )
+            vectors = store(_refiled(vectors, nearest))
+        return cls(levels, vectors, k, fan_out**depth)
+
+    def probe(self, queries: DataFrame, probes: int) -> DataFrame:
+        """Each query filed under its most promising cells, of which it keeps ``probes`` a level."""
+        filed = queries
+        for centres in self.levels:
+            filed = _refiled(queries, store(top_products_by_cell(filed, centres, self.k, probes)))
+        return filed
+
+    def probes_needed(self, trial: DataFrame, answers: DataFrame, recall: float) -> int:
+        """The fewest probes with which the trial queries are sure of ``recall`` of their answers.
+
+        An answer is sure to be found if each cell above it is among that many best of its level.
+        """
+        homes = lookup(answers, {"candidate": self.members.selectExpr("id AS candidate", "cell")})
+        widest = 2 * _MAX_FAN_OUT
+        while True:
+            needs = homes.selectExpr("query", "cell AS candidate", "1 AS needed")
+            for centres in reversed(self.levels):
+                places = top_products_by_cell(trial, in_one_cell(centres), self.k, widest)
+                needs = (
+                    needs.join(places, ["query", "candidate"], "left")
+                    .join(centres.selectExpr("id AS candidate", "cell"), "candidate")
+                    .selectExpr("query", "cell", f"greatest(needed, nvl(place, {widest + 1}))")
+                    .toDF(*needs.columns)
+                )
+            needed = needs.selectExpr(f"ceil(percentile(needed, {recall}))").first()[0] or 1
+            if needed <= widest:
+                return needed
+            widest *= _WIDENING
 
 
-def _probes_needed(trial: pa.Table, answers: pa.Table, centres: np.ndarray, recall: float) -> int:
-    """The number of cells to probe so that the trial queries find ``recall`` of their answers."""
-    k = centres.shape[1]
-    if not answers.num_rows:
-        return 1
-    homes = best_cells(to_matrix(answers["factors"], k), centres, 1, by_distance=True)[:, 0]
-    asked_by = positions(answers["query"].to_numpy(), trial["id"].to_numpy())
-    promise = to_matrix(trial["factors"], k) @ centres.T
-    ahead = [np.count_nonzero(promise[at] > promise[at, home]) for at, home in zip(asked_by, homes)]
-    return int(np.quantile(ahead, recall, method="higher")) + 1
+def _stored(vectors: DataFrame) -> tuple[DataFrame, int]:
+    stored, measured = store_and_measure(in_one_cell(vectors), F.expr("count(*) AS n"))
+    return stored, measured["n"]
 
 
-def _by_cell(vectors: DataFrame, centres: np.ndarray, n: int, by_distance: bool) -> DataFrame:
-    matched = vectors.mapInArrow(best_cells_task(centres, n, by_distance), CELLS_SCHEMA)
-    return matched.selectExpr("explode(cells) AS cell", "id", "factors")
+def _refiled(vectors: DataFrame, choices: DataFrame) -> DataFrame:
+    """The vectors under the cells that they chose."""
+    chosen = choices.selectExpr("query AS id", "candidate AS cell")
+    return chosen.join(vectors.drop("cell"), "id").select("cell", "id", "factors")

@@ -10,6 +10,7 @@ overshoots on busy ids; :func:`fit_least_squares` has no rate and suits skewed m
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from operator import sub
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,14 +21,15 @@ from rankfactor.model import COLUMNS, DEFAULT_K, ROWS, Model
 from rankfactor.operators.blocked import BlockedMatrix, blocked
 from rankfactor.operators.graph import graph_vertices
 from rankfactor.operators.matrix import REG, matched_entries, predict
-from rankfactor.options import require_positive
-from rankfactor.plans.lineage import store
+from rankfactor.options import require_not_negative, require_positive
+from rankfactor.plans.lineage import CheckpointTrail, store
 from rankfactor.plans.skew import lookup
 
 ITERATIONS = 40
 LEARN_RATE = 0.01
 SEED = 42
-LEAST_SQUARES_ITERATIONS = 5
+# Least squares stop once an iteration lowers the RMSE by less than this share of a typical weight.
+TOLERANCE = 0.005
 
 # A vector's old value holds it back about as strongly as this many typical entries.
 _DAMPING_IN_ENTRIES = 1.5
@@ -140,24 +142,31 @@ def overlay(stored: DataFrame, trained: DataFrame) -> DataFrame:
 def fit_least_squares(
     entries: DataFrame,
     k: int = DEFAULT_K,
-    iterations: int = LEAST_SQUARES_ITERATIONS,
+    max_iter: int = ITERATIONS,
     reg: float = REG,
     seed: int = SEED,
+    tol: float = TOLERANCE,
 ) -> DataFrame:
     """``side, id, n_entries, factors`` by damped alternating non-negative least squares.
 
     Every half-step lowers squared error plus ``reg`` times the squared values, however busy an id.
+    Training ends as :func:`fit_candidates` describes.
     """
     with blocked(entries, k) as matrix:
-        state = fit_candidates(matrix, [Candidate(k, reg, seed)], iterations)
+        state, _ = fit_candidates(matrix, [Candidate(k, reg, seed)], max_iter, tol)
     return matrix.ids().join(state.drop("routes"), ["side", "id"])
 
 
 def fit_candidates(
-    matrix: BlockedMatrix, candidates: Sequence[Candidate], iterations: int
-) -> DataFrame:
-    """Fit least-squares models together; ``factors`` holds their vectors end to end."""
-    require_positive(iterations=iterations)
+    matrix: BlockedMatrix, candidates: Sequence[Candidate], max_iter: int, tol: float
+) -> tuple[DataFrame, list[list[float]]]:
+    """Fit least-squares models together: their state, and their RMSEs after each iteration.
+
+    ``factors`` holds their vectors end to end. Training ends when an iteration has lowered no RMSE
+    by ``tol`` times the mean absolute weight, or after ``max_iter`` iterations.
+    """
+    require_positive(max_iter=max_iter)
+    require_not_negative(tol=tol)
     starts = []
     for candidate in candidates:
         # Values around this level make every first prediction a typical weight.
@@ -166,7 +175,14 @@ def fit_candidates(
         starts.append(random_vector(candidate.k, candidate.seed, "side", "id", **spread))
     damping = _DAMPING_IN_ENTRIES * matrix.typical_weight
     rule = SideBySide(tuple(LeastSquaresStep(each.k, each.reg, damping) for each in candidates))
-    return matrix.train(matrix.start(F.concat(*starts)), rule, iterations)
+    state, trail, curve = matrix.start(F.concat(*starts)), CheckpointTrail(), []
+    while matrix.n_entries and len(curve) < max_iter:
+        state = trail.add(matrix.iterate(state, rule))
+        errors = matrix.errors(state, [each.k for each in candidates]).collect()
+        curve.append([row.rmse for row in sorted(errors)])
+        if len(curve) > 1 and max(map(sub, *curve[-2:])) < tol * matrix.typical_weight:
+            break
+    return matrix.hand_back(state), curve
 
 
 def fold_in(entries: DataFrame, model: Model, reg: float = REG) -> DataFrame:
@@ -200,6 +216,7 @@ def fold_in(entries: DataFrame, model: Model, reg: float = REG) -> DataFrame:
         state = matrix.start_from(model.sides().union(zeros))
         state = matrix.move(matrix.move(state, "src", solve, new_rows), "dst", solve, new_columns)
         fitted = store(state.join(new_ids, ["side", "id"], "left_semi").drop("routes"))
+    fitted = matrix.hand_back(fitted)
 
     extended = Model.from_sides(model.sides().union(fitted), model.k)
     errors = (

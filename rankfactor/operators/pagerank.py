@@ -8,15 +8,17 @@ table, so that a step reads the edges once and shuffles once however many there
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.scalars import double_sql, per_step_sql
+from rankfactor.operators.graph import degrees
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_positive, require_probability
 from rankfactor.plans.lineage import CheckpointTrail, checkpoint_and_measure
+from rankfactor.plans.skew import lookup
 
 RESET_PROB = 0.15
 TOLERANCE = 0.0001
@@ -27,18 +29,23 @@ MAX_ITER = 100
 class Walk:
     """The rules of one ranking.
 
-    ``column`` holds its scores. The reset is shared by the vertices for which the SQL condition
-    ``reset_to`` holds. With ``recycle_dead_ends`` they also share the score of the dead ends.
+    ``column`` holds its scores. The reset is shared by all vertices, or by those that the boolean
+    column ``reset_to`` marks. With ``recycle_dead_ends`` they also share the dead ends' score.
     """
 
     column: str = "score"
     reset_prob: float = RESET_PROB
-    reset_to: str = "true"
+    reset_to: str | None = None
     recycle_dead_ends: bool = False
 
     def __post_init__(self) -> None:
         require_probability(reset_prob=self.reset_prob)
 
+    @property
+    def resets_here(self) -> str:
+        """SQL that tells whether a vertex shares in the reset."""
+        return f"{self.reset_to} IS TRUE" if self.reset_to else "true"
+
 
 @dataclass(frozen=True)
 class Progress:
@@ -57,9 +64,13 @@ class Progress:
 
 @dataclass(frozen=True)
 class Ranking:
-    """The ``vertices`` with their raw scores, and each walk's progress after every step."""
+    """The ``vertices`` with their raw scores, and each walk's progress after every step.
+
+    ``details`` has what else is known of the vertices, such as degrees, which no step reads.
+    """
 
     vertices: DataFrame
+    details: DataFrame
     history: dict[Walk, tuple[Progress, ...]] = field(repr=False)
 
     @property
@@ -71,14 +82,15 @@ class Ranking:
         """The walks that have another step to take."""
         return [walk for walk, past in self.history.items() if not past[-1].is_final(tol, max_iter)]
 
-    def scores(self) -> DataFrame:
-        """The vertices with each walk's scores divided by their total."""
+    def scores(self, *details: str) -> DataFrame:
+        """The vertices with each walk's scores divided by their total, and the named details."""
         shares = {}
         for walk, (*_, last) in self.history.items():
             if last.total == 0 and last.n_reset_vertices:
                 raise ValueError("dead ends have drained all score; use a reset_prob above 0")
             shares[walk.column] = F.try_divide(walk.column, F.lit(last.total))
-        return self.vertices.withColumns(shares)
+        scores = self.vertices.withColumns(shares)
+        return scores.join(self.details.select("id", *details), "id") if details else scores
 
 
 def pagerank(
@@ -94,7 +106,7 @@ def pagerank(
     """Rank all vertices, until the summed change of a step is below ``tol`` or for ``max_iter``.
 
     A source splits its score in proportion to ``weight``, a positive SQL expression over the edges.
-    Scores start at 1, or at their value in ``start`` (``id, score``); the column ``warm`` then
+    Scores start at 1, or at their value in ``start`` (``id, score``); the detail ``warm`` then
     tells which vertices had one.
     """
     require_positive(partitions=partitions)
@@ -106,10 +118,17 @@ def pagerank(
 
 def pagerank_step(edges: DataFrame, scores: DataFrame, reset_prob: float = RESET_PROB) -> DataFrame:
     """One step from ``scores`` (1 where there is none): ``id, old_score, score``, not rescaled."""
-    with pinned(edges) as graph:
-        start = starting_scores(graph, scores).withColumn("old_score", F.col("score"))
-        ranking = run_walks(graph, start, [Walk(reset_prob=reset_prob)], tol=0.0, max_iter=1)
-    return ranking.vertices.select("id", "old_score", "score")
+    require_probability(reset_prob=reset_prob)
+    edges = edges.select("src", "dst")
+    vertices = degrees(edges).join(scores.select("id", "score"), "id", "left")
+    vertices = vertices.selectExpr("id", "out_degree", "coalesce(double(score), 1D) AS old_score")
+    shares = vertices.where("out_degree > 0").selectExpr("id AS src", "old_score / out_degree AS share")
+    received = lookup(edges, {"src": shares}).groupBy(F.expr("dst AS id")).agg(F.sum("share"))
+    reset = reset_prob * vertices.agg(F.avg("old_score")).scalar()
+    score = (1 - reset_prob) * F.zeroifnull("received") + reset
+    return vertices.join(received.toDF("id", "received"), "id", "left").select(
+        "id", "old_score", score.alias("score")
+    )
 
 
 def starting_scores(graph: PinnedGraph, stored: DataFrame | None = None) -> DataFrame:
@@ -128,17 +147,20 @@ def run_walks(
     ranking = begin(vertices, walks)
     for later in advance(graph, ranking, tol, max_iter):
         ranking = later
-    return ranking
+    return replace(ranking, vertices=graph.hand_back(ranking.vertices))
 
 
 def begin(
     vertices: DataFrame, walks: Sequence[Walk], steps: int = 0, l1_change: float = math.inf
 ) -> Ranking:
     """The state before the first step or, for a run that is taken up again, after ``steps``."""
-    vertices, measured = checkpoint_and_measure(
-        vertices.repartition("id"), *(_measure(walk, double_sql(l1_change)) for walk in walks)
+    carried = [name for walk in walks for name in (walk.column, walk.reset_to) if name]
+    state, measured = checkpoint_and_measure(
+        vertices.select("id", "out_weight", *carried).repartition("id"),
+        *(_measure(walk, double_sql(l1_change)) for walk in walks),
     )
-    return Ranking(vertices, {walk: (_progress(steps, measured[walk.column]),) for walk in walks})
+    history = {walk: (_progress(steps, measured[walk.column]),) for walk in walks}
+    return Ranking(state, vertices.drop(*carried), history)
 
 
 def advance(graph: PinnedGraph, ranking: Ranking, tol: float, max_iter: int) -> Iterator[Ranking]:
@@ -157,20 +179,21 @@ def _step(
     received = graph.join_pairs(sent).groupBy(F.expr("dst AS id")).agg(
         *(F.expr(f"sum({name} * (weight / out_weight)) AS {name}_in") for name in columns)
     )
-    changed = {}
-    for walk in walks:
-        score = _next_score(walk, ranking.history[walk][-1])
-        changed[walk.column] = F.expr(score)
-        changed[f"{walk.column}_change"] = F.expr(f"abs({score} - {walk.column})")
-    moved = ranking.vertices.join(received, "id", "left").withColumns(changed)
+    new = {walk.column: _next_score(walk, ranking.history[walk][-1]) for walk in walks}
+    carried = ranking.vertices.columns
+    moved = ranking.vertices.join(received, "id", "left").selectExpr(
+        *(f"{new.get(name, name)} AS {name}" for name in carried),
+        *(f"{name} AS {name}_old" for name in columns),
+    )
     vertices, measured = trail.add_and_measure(
-        moved.drop(*(f"{name}_in" for name in columns)),
-        *(_measure(walk, f"sum({walk.column}_change)") for walk in walks),
+        moved,
+        *(_measure(walk, f"sum(abs({walk.column} - {walk.column}_old))") for walk in walks),
+        keep=carried,
     )
     history = dict(ranking.history)
     for walk in walks:
         history[walk] += (_progress(history[walk][-1].steps + 1, measured[walk.column]),)
-    return Ranking(vertices, history)
+    return Ranking(vertices, ranking.details, history)
 
 
 def _next_score(walk: Walk, before: Progress) -> str:
@@ -179,7 +202,7 @@ def _next_score(walk: Walk, before: Progress) -> str:
     if walk.recycle_dead_ends:
         pool += follow * before.dead_end_total
     share = per_step_sql(double_sql(pool / before.n_reset_vertices))
-    reset = f"IF({walk.reset_to}, {share}, 0D)"
+    reset = f"IF({walk.resets_here}, {share}, 0D)"
     return f"{double_sql(follow)} * coalesce({walk.column}_in, 0D) + {reset}"
 
 
@@ -187,8 +210,8 @@ def _measure(walk: Walk, l1_change: str) -> Column:
     figures = [
         l1_change,
         f"sum({walk.column})",
-        f"sum(IF(out_degree = 0, {walk.column}, 0D))",
-        f"sum(IF({walk.reset_to}, 1D, 0D))",
+        f"sum(IF(out_weight = 0, {walk.column}, 0D))",
+        f"sum(IF({walk.resets_here}, 1D, 0D))",
     ]
     return F.expr(f"struct({', '.join(figures)}) AS {walk.column}")
 

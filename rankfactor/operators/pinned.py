@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from rankfactor.operators.graph import OTHER_END, edge_ends
 from rankfactor.plans.lineage import checkpoint_and_measure
-from rankfactor.plans.sizing import fixed_partitioning, partitions_for
+from rankfactor.plans.sessions import loop_session, moved
+from rankfactor.plans.sizing import partitions_for
 from rankfactor.plans.skew import SALT, HotKeys, hot_threshold
 
 DEGREE_AT = {"src": "out_degree", "dst": "in_degree"}
@@ -18,7 +19,7 @@ class MeasuredGraph:
     """What a layout is chosen from: a graph's sizes, its hubs and a fitting partition count.
 
     ``vertices`` holds ``id, out_degree, in_degree, out_weight, in_weight``, where the weights add
-    up the SQL expression ``weight`` over the edges.
+    up the SQL expression ``weight`` over the edges. A given ``partitions`` is only a minimum.
     """
 
     def __init__(
@@ -42,7 +43,8 @@ class MeasuredGraph:
         self.n_vertices: int = self._sizes["vertices"]
         self.n_edges: int = self._sizes["edges"]
         self.total_weight: float = self._sizes["weight"]
-        self.partitions = partitions or partitions_for(self._spark, self.n_edges, values_per_edge)
+        needed = partitions_for(self._spark, self.n_edges, values_per_edge)
+        self.partitions = max(needed, partitions or 0)
         self._hubs: dict[str, HotKeys] = {}
 
     def hubs(self, end: str) -> HotKeys:
@@ -59,11 +61,16 @@ class MeasuredGraph:
 
 
 class PinnedGraph(MeasuredGraph):
-    """Edges cached by the end they are joined on, with hubs salted. Get one from :func:`pinned`."""
+    """Edges cached by the end they are joined on, with hubs salted. Get one from :func:`pinned`.
+
+    The graph's tables, and all that is built on them, belong to the loop's own ``session``.
+    """
 
     def __init__(self, edges: DataFrame, weight: str, partitions: int | None):
         super().__init__(edges, weight, partitions)
-        self._edges = edges
+        self.session = loop_session(self._spark, self.partitions)
+        self.vertices = moved(self.vertices, self.session)
+        self._edges = moved(edges, self.session)
         self._weight = weight
         self._layouts: dict[tuple[str, bool], DataFrame] = {}
 
@@ -75,6 +82,10 @@ class PinnedGraph(MeasuredGraph):
         """Join ``values`` on ``end`` to the edges as they were given."""
         return self._join(values, end, merged=False)
 
+    def hand_back(self, result: DataFrame) -> DataFrame:
+        """A result of the loop in the caller's session."""
+        return moved(result, self._spark)
+
     def release(self) -> None:
         """Drop the cached edges."""
         for layout in self._layouts.values():
@@ -106,12 +117,11 @@ def pinned(
 ) -> Iterator[PinnedGraph]:
     """Pin a graph for the length of a loop; results must be checkpointed before it ends.
 
-    ``weight`` is a SQL expression over the edges. ``partitions`` follows the edge count unless
-    it is given.
+    ``weight`` is a SQL expression over the edges. The partitions follow the edge count, but are no
+    fewer than ``partitions``.
     """
     graph = PinnedGraph(edges, weight, partitions)
     try:
-        with fixed_partitioning(edges.sparkSession, graph.partitions):
-            yield graph
+        yield graph
     finally:
         graph.release()

@@ -74,7 +74,7 @@ def propagate(
             if measured["n_null"]:
                 raise ValueError("update gave a null score; it must handle a null message")
             scores, change = moved.drop("old"), measured["change"]
-    return Propagation(scores, steps)
+    return Propagation(graph.hand_back(scores), steps)
 
 
 def _by_ends_read(

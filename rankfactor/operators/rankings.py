@@ -41,6 +41,7 @@ def reset_sweep(
     labelled = ", ".join(f"{double_sql(walk.reset_prob)}, {walk.column}" for walk in walks)
     return (
         _from_ones(edges, walks, tol, max_iter)
+        .scores()
         .selectExpr("id", f"stack({len(walks)}, {labelled}) AS (reset_prob, score)")
         .select("reset_prob", "id", "score")
     )
@@ -49,9 +50,8 @@ def reset_sweep(
 def dead_end_effect(edges: DataFrame, steps: int, reset_prob: float = RESET_PROB) -> DataFrame:
     """``score`` loses what reaches dead ends; ``textbook_score`` hands it back to all vertices."""
     walks = [Walk("score", reset_prob), Walk("textbook_score", reset_prob, recycle_dead_ends=True)]
-    return _from_ones(edges, walks, tol=0.0, max_iter=steps).selectExpr(
-        "id", "out_degree = 0 AS dead_end", "score", "textbook_score"
-    )
+    scores = _from_ones(edges, walks, tol=0.0, max_iter=steps).scores()
+    return scores.selectExpr("id", "out_weight = 0 AS dead_end", "score", "textbook_score")
 
 
 def topic_pagerank(
@@ -89,7 +89,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
                 authorities = _pass_along(graph, authorities, end)
             authorities = _rescaled(authorities)
         hubs = _rescaled(_pass_along(graph, authorities, "dst"))
-    return (
+    return graph.hand_back(
         graph.vertices.join(hubs.withColumnRenamed("score", "hub"), "id", "left")
         .join(authorities.withColumnRenamed("score", "authority"), "id", "left")
         .selectExpr("id", "coalesce(hub, 0) AS hub", "coalesce(authority, 0) AS authority")
@@ -122,13 +122,13 @@ def bipartite_rank(entries: DataFrame, steps: int, reset_prob: float = RESET_PRO
         sides = concurrently(
             entries.sparkSession, lambda: _rescaled(rows), lambda: _rescaled(columns)
         )
-    return stack_sides(*sides)
+    return graph.hand_back(stack_sides(*sides))
 
 
-def _from_ones(edges: DataFrame, walks: list[Walk], tol: float, max_iter: int) -> DataFrame:
+def _from_ones(edges: DataFrame, walks: list[Walk], tol: float, max_iter: int) -> Ranking:
     with pinned(edges) as graph:
         start = graph.vertices.withColumns({walk.column: F.lit(1.0) for walk in walks})
-        return run_walks(graph, start, walks, tol, max_iter).scores()
+        return run_walks(graph, start, walks, tol, max_iter)
 
 
 def _topic_pages(members: DataFrame, size: int) -> Iterator[list[str]]:
@@ -145,14 +145,14 @@ def _rank_topics(
     graph: PinnedGraph, members: DataFrame, topics: list[str], steps: int, reset_prob: float
 ) -> DataFrame:
     walks = {
-        topic: Walk(f"score_{at}", reset_prob, reset_to=f"anchor_{at} IS TRUE")
+        topic: Walk(f"score_{at}", reset_prob, reset_to=f"anchor_{at}")
         for at, topic in enumerate(topics)
     }
     flags = members.groupBy("id").agg(
         *(F.max(F.col("topic") == topic).alias(f"anchor_{at}") for at, topic in enumerate(topics))
     )
     start = graph.vertices.join(flags, "id", "left").withColumns(
-        {walk.column: F.expr(f"double({walk.reset_to})") for walk in walks.values()}
+        {walk.column: F.expr(f"double({walk.resets_here})") for walk in walks.values()}
     )
     scores = run_walks(graph, start, list(walks.values()), tol=0.0, max_iter=steps).scores()
     by_topic = [

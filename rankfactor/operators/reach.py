@@ -15,7 +15,8 @@ from rankfactor.operators.graph import degrees, edge_ends, reverse
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.plans.lineage import checkpoint, checkpoint_and_measure, store
 from rankfactor.plans.parallel import concurrently
-from rankfactor.plans.sizing import MAX_TASK_ROWS, fixed_partitioning, partitions_for, setting
+from rankfactor.plans.sessions import loop_session, moved
+from rankfactor.plans.sizing import MAX_TASK_ROWS, partitions_for, setting
 from rankfactor.plans.skew import lookup
 
 _KEY = ["topic", "id"]
@@ -33,15 +34,16 @@ def anchor_distances(edges: DataFrame, anchors: DataFrame) -> DataFrame:
     """
     # ``paths`` holds every shortest path of up to ``radius`` edges that the search may still need.
     paths, radius = edges.selectExpr("src", "dst", "1 AS length"), 1
-    search, budget = None, setting(edges.sparkSession, MAX_TASK_ROWS)
+    spark = edges.sparkSession
+    search, budget = None, setting(spark, MAX_TASK_ROWS)
     while True:
         with pinned(paths) as graph:
             search, budget = search or _Search(graph, anchors), max(budget, graph.n_edges)
             for _ in range(_STEPS_BETWEEN_PRUNINGS):
                 if not search.step(graph, radius):
-                    return reduce(DataFrame.union, search.levels)
+                    return moved(reduce(DataFrame.union, search.levels), spark)
             paths, n_paths = search.prune(graph, paths)
-        paths, radius = _add_shortcuts(paths, n_paths, radius, budget)
+        paths, radius = _add_shortcuts(moved(paths, spark), n_paths, radius, budget)
 
 
 def rank_traps(edges: DataFrame) -> DataFrame:
@@ -69,7 +71,8 @@ class _Search:
     """What a search has found, as checkpointed ``levels`` of ``topic, id, hops, anchor``."""
 
     def __init__(self, graph: PinnedGraph, anchors: DataFrame):
-        seeds = anchors.select(_KEY).dropna().distinct().join(graph.vertices, "id", "left_semi")
+        seeds = moved(anchors, graph.session).select(_KEY).dropna().distinct()
+        seeds = seeds.join(graph.vertices, "id", "left_semi")
         seeds = checkpoint(seeds.selectExpr(*_KEY, "0 AS hops", "id AS anchor").repartition(*_KEY))
         self.levels = [seeds]
         self._frontier = seeds
@@ -123,8 +126,8 @@ def _add_shortcuts(
             break
         longest = paths.where(f"length = {radius}").selectExpr("src AS origin", "dst AS src")
         longer = longest.join(paths, "src").selectExpr("origin", "dst", f"length + {radius}")
-        with fixed_partitioning(spark, partitions_for(spark, n_paths) + int(added // task_rows)):
-            paths, n_paths = _shortest(paths.union(longer))
+        session = loop_session(spark, partitions_for(spark, n_paths) + int(added // task_rows))
+        paths, n_paths = _shortest(moved(paths.union(longer), session))
         radius *= 2
     return paths, radius
 

@@ -7,9 +7,8 @@ cells, in which case a query meets only the candidates of its own cell.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from functools import partial, reduce
-from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +21,7 @@ from rankfactor.plans.skew import lookup
 
 LIST_COLUMNS = ["query", "place", "candidate", "score"]
 
+_TILE = ("cell", "band", "strip")
 # Scoring this many pairs inside a tile costs about as much as one row passing through Spark.
 _PAIRS_PER_ROW = 100
 # The share of a task's memory that either side of a tile may fill.
@@ -29,25 +29,24 @@ _SIDE_SHARE = 1 / 16
 
 
 class Tiling:
-    """How cells of the given numbers of queries and candidates are cut into tiles."""
+    """How the grid of the given numbers of queries and candidates is cut into tiles."""
 
     def __init__(
         self,
         spark: SparkSession,
-        cell_sizes: Sequence[tuple[float, float]],
+        sizes: tuple[int, int],
         k: int,
         pairs_per_row: int = _PAIRS_PER_ROW,
     ):
-        rows = sum(q * c / pairs_per_row + q + c for q, c in cell_sizes)
+        rows = math.prod(sizes) / pairs_per_row + sum(sizes)
         self._partitions = partitions_for(spark, math.ceil(rows))
         max_pairs = min(rows / self._partitions, setting(spark, MAX_TASK_ROWS)) * pairs_per_row
-        max_side = setting(spark, MAX_TASK_VALUES) * _SIDE_SHARE / k
-        self._grids = [_grid(*size, max(max_pairs, 1), max(max_side, 1)) for size in cell_sizes]
+        self._height, self._width = _grid(*sizes, max(max_pairs, 1), _max_side(spark, k))
 
     @property
     def is_one_strip(self) -> bool:
         """Whether every query meets all of its candidates in a single tile."""
-        return len(self._grids) == 1 and self._grids[0][1] == 1
+        return self._width == 1
 
     def apply(
         self,
@@ -57,47 +56,19 @@ class Tiling:
         candidates: DataFrame,
         barred: DataFrame | None = None,
     ) -> DataFrame:
-        """Run ``task`` on every tile.
-
-        Vectors are ``cell, id, factors``, and barred pairs ``cell, query, candidate``.
-        """
-        parts = {
-            tile_tasks.QUERY: self._place(queries, query="id"),
-            tile_tasks.CANDIDATE: self._place(candidates, candidate="id"),
-        }
-        if barred is not None:
-            pairs = barred.selectExpr("cell", "query AS id", "candidate AS barred")
-            # Arrow writes long runs of empty lists much faster than long runs of null ones.
-            pairs = pairs.withColumn("factors", F.array())
-            parts[tile_tasks.BARRED_PAIR] = self._place(pairs, query="id", candidate="barred")
-        tiles = reduce(
-            partial(DataFrame.unionByName, allowMissingColumns=True),
-            (rows.withColumn("role", F.lit(role)) for role, rows in parts.items()),
-        )
+        """Run ``task`` on every tile of two tables of ``id, factors``."""
+        rows = _with_roles(in_one_cell(queries), in_one_cell(candidates), barred)
+        tiles = _spread(rows, str(self._height), str(self._width))
+        tiles = tiles.selectExpr("*", f"band * {self._width} + strip AS tile").drop(*_TILE)
         by_tile = tiles.repartitionById(self._partitions, "tile").groupBy("tile")
         return by_tile.applyInArrow(task, schema)
 
-    def _place(
-        self, rows: DataFrame, query: str | None = None, candidate: str | None = None
-    ) -> DataFrame:
-        """Replace ``cell`` by the ``tile`` of the given id columns, or by all tiles along one."""
-        heights, widths = zip(*self._grids)
-        firsts = accumulate((height * width for height, width in self._grids), initial=0)
-        height, width, first = (
-            f"array({', '.join(map(str, values))})[cell]" for values in (heights, widths, firsts)
-        )
-        for name, key, size in (("band", query, height), ("strip", candidate, width)):
-            place = f"pmod(hash({key}), {size})" if key else f"explode(sequence(0, {size} - 1))"
-            rows = rows.selectExpr("*", f"{place} AS {name}")
-        tile = f"{first} + band * {width} + strip AS tile"
-        return rows.selectExpr(tile, "* EXCEPT (cell, band, strip)")
-
 
 def all_products(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """``query, candidate, score`` for every pair of two tables of ``id, factors``."""
-    tiling = Tiling(queries.sparkSession, [_sizes(queries, candidates)], k, pairs_per_row=1)
+    tiling = Tiling(queries.sparkSession, _sizes(queries, candidates), k, pairs_per_row=1)
     task = tile_tasks.all_products_task(k)
-    return tiling.apply(task, tile_tasks.PRODUCTS_SCHEMA, _one_cell(queries), _one_cell(candidates))
+    return tiling.apply(task, tile_tasks.PRODUCTS_SCHEMA, queries, candidates)
 
 
 def top_products(
@@ -113,35 +84,80 @@ def top_products(
     Scores equal to nine decimals go by lower candidate id. ``barred`` lists pairs of ``query,
     candidate`` that may not be chosen; ``skip_self`` also bars a query's own id.
     """
-    tiling = Tiling(queries.sparkSession, [_sizes(queries, candidates)], k)
-    candidates = _one_cell(candidates)
-    if barred is not None:
-        barred = locate_pairs(barred, queries, candidates)
+    tiling = Tiling(queries.sparkSession, _sizes(queries, candidates), k)
     task = tile_tasks.best_products_task(k, n, skip_self)
-    best = tiling.apply(task, tile_tasks.BEST_SCHEMA, _one_cell(queries), candidates, barred)
+    best = tiling.apply(task, tile_tasks.BEST_SCHEMA, queries, candidates, barred)
     if not tiling.is_one_strip:
         best = top_per_group(best, ["query"], [F.desc("level"), "candidate"], n)
     return best.select(LIST_COLUMNS)
 
 
-def locate_pairs(pairs: DataFrame, queries: DataFrame, candidates: DataFrame) -> DataFrame:
-    """The distinct pairs of an actual query and candidate, with the candidate's cell.
+def top_products_by_cell(
+    queries: DataFrame,
+    candidates: DataFrame,
+    k: int,
+    n: int,
+    barred: DataFrame | None = None,
+    skip_self: bool = False,
+) -> DataFrame:
+    """Like :func:`top_products` for ``cell, id, factors``, among the cells a query is filed under.
 
-    Dropping the others means that a tile never gets more pairs than it has scores.
+    There may be any number of cells. Each is tiled by its own counts, within the same lazy plan.
     """
-    ends = {
-        "candidate": candidates.selectExpr("id AS candidate", "cell"),
-        "query": queries.selectExpr("id AS query"),
-    }
-    return lookup(pairs.selectExpr("bigint(query)", "bigint(candidate)").dropna(), ends).distinct()
+    spark = queries.sparkSession
+    side = min(_max_side(spark, k), math.sqrt(setting(spark, MAX_TASK_ROWS) * _PAIRS_PER_ROW))
+    grids = _with_roles(queries, candidates).groupBy("cell").agg(
+        F.expr(f"int(ceil(count_if(role = {tile_tasks.QUERY}) / {side})) AS height"),
+        F.expr(f"int(ceil(count_if(role = {tile_tasks.CANDIDATE}) / {side})) AS width"),
+    )
+    large = grids.where("least(height, width) > 0 AND greatest(height, width) > 1")
+    rows = _with_roles(queries, candidates, barred).join(large, "cell", "left")
+    tiles = _spread(rows, "coalesce(height, 1)", "coalesce(width, 1)").drop("height", "width")
+    task = tile_tasks.best_products_task(k, n, skip_self)
+    best = tiles.groupBy(*_TILE).applyInArrow(task, tile_tasks.BEST_SCHEMA)
+    return top_per_group(best, ["query"], [F.desc("score"), "candidate"], n).select(LIST_COLUMNS)
+
+
+def in_one_cell(vectors: DataFrame) -> DataFrame:
+    """``id, factors`` filed under cell 0."""
+    return vectors.selectExpr("0L AS cell", "bigint(id)", "factors")
+
+
+def _with_roles(
+    queries: DataFrame, candidates: DataFrame, barred: DataFrame | None = None
+) -> DataFrame:
+    """The rows that tiles are made of, still by cell."""
+    parts = {tile_tasks.QUERY: queries, tile_tasks.CANDIDATE: candidates}
+    if barred is not None:
+        # Keeping only actual pairs means that a tile never gets more of them than it has scores.
+        pairs = barred.selectExpr("bigint(query) AS id", "bigint(candidate) AS barred").distinct()
+        pairs = lookup(pairs, {"barred": candidates.selectExpr("id AS barred", "cell")})
+        pairs = pairs.join(queries, ["cell", "id"], "left_semi")
+        # Arrow writes long runs of empty lists much faster than long runs of null ones.
+        parts[tile_tasks.BARRED_PAIR] = pairs.withColumn("factors", F.array())
+    return reduce(
+        partial(DataFrame.unionByName, allowMissingColumns=True),
+        (rows.withColumn("role", F.lit(role)) for role, rows in parts.items()),
+    )
+
+
+def _spread(rows: DataFrame, height: str, width: str) -> DataFrame:
+    """Copy a query to all tiles of its ``band``, and a candidate to all of its ``strip``."""
+    is_query, is_candidate = f"role = {tile_tasks.QUERY}", f"role = {tile_tasks.CANDIDATE}"
+    candidate = "coalesce(barred, id)" if "barred" in rows.columns else "id"
+    axes = ("band", is_candidate, "id", height), ("strip", is_query, candidate, width)
+    for name, everywhere, key, size in axes:
+        places = f"IF({everywhere}, sequence(0, {size} - 1), array(pmod(hash({key}), {size})))"
+        rows = rows.selectExpr("*", f"explode({places}) AS {name}")
+    return rows
 
 
 def _sizes(queries: DataFrame, candidates: DataFrame) -> tuple[int, int]:
     return tuple(concurrently(queries.sparkSession, queries.count, candidates.count))
 
 
-def _one_cell(vectors: DataFrame) -> DataFrame:
-    return vectors.selectExpr("0 AS cell", "bigint(id)", "factors")
+def _max_side(spark: SparkSession, k: int) -> float:
+    return max(setting(spark, MAX_TASK_VALUES) * _SIDE_SHARE / max(k, 1), 1)
 
 
 def _grid(queries: float, candidates: float, max_pairs: float, max_side: float) -> tuple[int, int]:

@@ -18,14 +18,14 @@ from rankfactor.operators.matrix import REG, matched_entries
 from rankfactor.operators.nmf import (
     ITERATIONS,
     LEARN_RATE,
-    LEAST_SQUARES_ITERATIONS,
     SEED,
+    TOLERANCE,
     Candidate,
     fit_candidates,
     overlay,
 )
 from rankfactor.options import require_positive
-from rankfactor.plans.lineage import CheckpointTrail, store
+from rankfactor.plans.lineage import CheckpointTrail
 from rankfactor.sources.tables import small_table
 
 
@@ -108,10 +108,11 @@ def grid_search(
     test: DataFrame,
     ks: Sequence[int],
     regs: Sequence[float],
-    iterations: int = LEAST_SQUARES_ITERATIONS,
+    max_iter: int = ITERATIONS,
     seed: int = SEED,
+    tol: float = TOLERANCE,
 ) -> Selection:
-    """Fit a least-squares model per ``k`` and ``reg``, and choose by validation RMSE.
+    """Fit a least-squares model per ``k`` and ``reg`` to convergence, and choose by validation RMSE.
 
     Ties go to the lower ``k``, then the lower ``reg``. The test error is reported for the chosen
     model only, so that it stays an honest estimate. Held-out entries never affect a vector.
@@ -119,11 +120,11 @@ def grid_search(
     candidates = [Candidate(k, float(reg), seed) for k in sorted(ks) for reg in sorted(regs)]
     widths = [candidate.k for candidate in candidates]
     with blocked(training, sum(widths)) as matrix:
-        state = fit_candidates(matrix, candidates, iterations)
+        state, curve = fit_candidates(matrix, candidates, max_iter, tol)
         (on_training,) = _measure(matrix, widths, [(state, 0)])
     vectors = state.drop("routes")
     held_out = matched_entries(_as_parts(validation, test), Model.from_sides(vectors, sum(widths)))
-    with blocked(store(held_out), sum(widths)) as matrix:
+    with blocked(held_out, sum(widths)) as matrix:
         state = matrix.start_from(vectors)
         on_validation, on_test = _measure(matrix, widths, [(state, 0), (state, 1)])
 
@@ -145,7 +146,7 @@ def grid_search(
         return Selection(report, None, {})
     chosen, first = candidates[best], list(accumulate(widths, initial=1))[best]
     own_values = vectors.withColumn("factors", F.slice("factors", first, chosen.k))
-    settings = {"reg": chosen.reg, "iterations": iterations, "seed": seed}
+    settings = {"reg": chosen.reg, "iterations": len(curve), "seed": seed}
     return Selection(report, Model.from_sides(own_values, chosen.k), settings)
 
 
@@ -153,9 +154,10 @@ def start_stability(
     entries: DataFrame,
     ks: Sequence[int],
     starts: int = 3,
-    iterations: int = 10,
+    max_iter: int = ITERATIONS,
     reg: float = REG,
     threshold: float = 0.6,
+    tol: float = TOLERANCE,
 ) -> DataFrame:
     """Train each vector length from several random starts, and tell which dimensions come back.
 
@@ -170,7 +172,7 @@ def start_stability(
     width = starts * sum(ks)
     with blocked(entries, width) as matrix:
         candidates = [Candidate(k, reg, SEED + start) for k in ks for start in range(starts)]
-        state = fit_candidates(matrix, candidates, iterations)
+        state, _ = fit_candidates(matrix, candidates, max_iter, tol)
         columns = state.where(f"side = '{COLUMNS}'").join(matrix.ids(), ["side", "id"])
         # The appended constant makes the last row of the Gram matrix the weighted sums.
         weighted = F.expr("transform(array_append(factors, 1D), x -> x * sqrt(n_entries))")

@@ -3,8 +3,9 @@
 import tempfile
 import uuid
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 Metrics = dict[str, Any]
 
+# The folder of the innermost ``temporary_tables`` block.
+_TEMPORARY: ContextVar[str | None] = ContextVar("temporary_tables", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,19 +39,28 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this run made itself, under a name that it drew itself."""
+    folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` now and keep it in the shared folder."""
     shared_root(frame.sparkSession)
     return frame.checkpoint()
 
 
-def checkpoint_and_measure(frame: DataFrame, *metrics: Column) -> tuple[DataFrame, Metrics]:
-    """Checkpoint ``frame`` and evaluate named aggregates over it in the same job.
+def checkpoint_and_measure(
+    frame: DataFrame, *metrics: Column, keep: Sequence[str] = ()
+) -> tuple[DataFrame, Metrics]:
+    """Checkpoint ``frame``, or its columns ``keep``, and evaluate named aggregates in the same job.
 
     The aggregates run in the job's last stage, where Spark counts a retried task only once.
     """
     observation = Observation()
-    return checkpoint(frame.observe(observation, *metrics)), observation.get
+    observed = frame.observe(observation, *metrics)
+    return checkpoint(observed.selectExpr(*keep) if keep else observed), observation.get
 
 
 class CheckpointTrail:
@@ -60,17 +73,17 @@ class CheckpointTrail:
         """Checkpoint the loop's next state."""
         return self._keep(checkpoint(frame))
 
-    def add_and_measure(self, frame: DataFrame, *metrics: Column) -> tuple[DataFrame, Metrics]:
+    def add_and_measure(
+        self, frame: DataFrame, *metrics: Column, keep: Sequence[str] = ()
+    ) -> tuple[DataFrame, Metrics]:
         """Like :meth:`add`, also evaluating named aggregates."""
-        frame, measured = checkpoint_and_measure(frame, *metrics)
+        frame, measured = checkpoint_and_measure(frame, *metrics, keep=keep)
         return self._keep(frame), measured
 
     def _keep(self, frame: DataFrame) -> DataFrame:
         self._written.append(frame._jdf.logicalPlan().rdd().getCheckpointFile().get())
         if len(self._written) > 2:
-            spark = frame.sparkSession
-            folder = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self._written.popleft())
-            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+            remove_own_folder(frame.sparkSession, self._written.popleft())
         return frame
 
 
@@ -90,7 +103,7 @@ def store(frame: DataFrame, path: str | None = None) -> DataFrame:
     A table has a true size, so later joins are planned well, and its columns can be pruned.
     """
     spark = frame.sparkSession
-    path = path or new_folder(spark, "table")
+    path = path or _table_path(spark)
     frame.write.parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
@@ -101,7 +114,30 @@ def store_and_measure(frame: DataFrame, *metrics: Column) -> tuple[DataFrame, Me
     return store(frame.observe(observation, *metrics)), observation.get
 
 
-def store_and_release(frame: DataFrame) -> DataFrame:
+def store_and_release(frame: DataFrame, path: str | None = None) -> DataFrame:
     """Store ``frame`` and have Spark free the shuffle files that it took to compute it."""
     spark = frame.sparkSession
-    return moved(store(moved(frame, private_session(spark, RELEASE_SHUFFLES))), spark)
+    return moved(store(moved(frame, private_session(spark, RELEASE_SHUFFLES)), path), spark)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, the tables that were stored in it without a path."""
+    folder = new_folder(spark, "temporary")
+    outer = _TEMPORARY.set(folder)
+    try:
+        yield
+    finally:
+        _TEMPORARY.reset(outer)
+        remove_own_folder(spark, folder)
+
+
+def store_only_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store what ``compute`` returns, and remove the working tables that it stored on the way."""
+    path = _table_path(spark)
+    with temporary_tables(spark):
+        return store_and_release(compute(), path)
+
+
+def _table_path(spark: SparkSession) -> str:
+    return f"{_TEMPORARY.get() or shared_root(spark)}/table-{uuid.uuid4().hex}"

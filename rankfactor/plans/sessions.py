@@ -20,3 +20,22 @@ def moved(frame: DataFrame, session: SparkSession) -> DataFrame:
     """The same plan in another session, whose settings then govern all that is built on it."""
     datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
     return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
+
+
+def loop_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A private session in which every shuffle uses ``partitions`` partitions.
+
+    Adaptive execution is off: under it a checkpoint forgets how it is partitioned, and each step
+    would shuffle its state again just to meet the edges. Automatic broadcasts are off too, since
+    tables that are partitioned alike join in place.
+    """
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        # Equal steps then share one generated class, which is compiled once.
+        "spark.sql.codegen.useIdInClassName": "false",
+        # Arrow batches stay bounded by their row count. Weighing them after each row is slow.
+        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
+    }
+    return private_session(spark, wanted | RELEASE_SHUFFLES)

@@ -1,8 +1,6 @@
 """Choose partition counts and broadcasts from the size of the data."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -54,40 +52,3 @@ def fits_broadcast(frame: DataFrame) -> bool:
     """Whether the size of ``frame`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(frame) <= limit
-
-
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings to the session, and put back exactly what was there before."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
-
-
-def fixed_partitioning(spark: SparkSession, partitions: int) -> AbstractContextManager[None]:
-    """Make every shuffle of the session use ``partitions`` partitions, for the length of a loop.
-
-    Adaptive execution is off meanwhile: under it a checkpoint forgets how it is partitioned, and
-    each step would shuffle its state again just to meet the edges. Automatic broadcasts are off
-    too, since tables that are partitioned alike join in place.
-    """
-    wanted = {
-        "spark.sql.shuffle.partitions": str(partitions),
-        "spark.sql.adaptive.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        # Equal steps then share one generated class, which is compiled once.
-        "spark.sql.codegen.useIdInClassName": "false",
-        # Each step ends in a checkpoint, so its shuffle files need not wait for garbage collection.
-        "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-        # Arrow batches stay bounded by their row count. Weighing them after each row is slow.
-        "spark.sql.execution.arrow.maxBytesPerBatch": str(2**31 - 1),
-    }
-    return session_settings(spark, wanted)

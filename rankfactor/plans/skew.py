@@ -7,11 +7,15 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfactor.plans.sizing import MIN_TASK_ROWS, fits_broadcast, setting
+from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, fits_broadcast, setting
 from rankfactor.sources.tables import small_table
 
 SALT = "_salt"
 
+# Only the busiest keys are salted, so that their list stays within a few megabytes. Any other key
+# holds less than half a partition's share of the rows even at the highest partition count.
+MAX_HOT_KEYS = 2 * MAX_PARTITIONS
+
 # The sample that looks for hot keys is large enough to see each of them this often.
 _SAMPLED_ROWS_PER_HOT_KEY = 200
 
@@ -36,7 +40,7 @@ class HotKeys:
     def counted(cls, counts: DataFrame, key: str, count: str, threshold: float) -> "HotKeys":
         """Take the hot keys from a table with the exact row count of every key."""
         hot = counts.where(F.col(count) > threshold).select(key, count)
-        return cls.above(threshold, hot.collect())
+        return cls.above(threshold, hot.orderBy(F.desc(count), key).take(MAX_HOT_KEYS))
 
     @classmethod
     def sampled(cls, rows: DataFrame, key: str, partitions: int | None = None) -> "HotKeys":
@@ -45,7 +49,8 @@ class HotKeys:
         partitions = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
         fraction = min(1.0, _SAMPLED_ROWS_PER_HOT_KEY / setting(spark, MIN_TASK_ROWS))
         sample = rows.select(key).dropna().sample(fraction=fraction, seed=0)
-        busiest = sample.rollup(key).count().orderBy(F.desc("count")).take(2 * partitions + 1)
+        by_size = sample.rollup(key).count().orderBy(F.desc("count"))
+        busiest = by_size.take(min(2 * partitions, MAX_HOT_KEYS) + 1)
         if not busiest:
             return cls()
         total = busiest[0]["count"] / fraction
@@ -62,14 +67,15 @@ class HotKeys:
     def salted(self, rows: DataFrame, key: str, name: str = SALT) -> DataFrame:
         """Add each row's slice of its key as the column ``name``; it is 0 unless the key is hot.
 
-        Rows are dealt out by their position, so that identical ones spread too. Sorting them first
-        makes a retried task deal them out as before, in whatever order they arrive.
+        Hot rows are dealt out by their position, so that identical ones spread too. Sorting them
+        first makes a retried task deal them out as before, in whatever order they arrive.
         """
         if not self:
             return rows.withColumn(name, F.lit(0))
-        ordered = self._with_slices(rows, key, name).sortWithinPartitions(F.xxhash64(*rows.columns))
-        position = F.monotonically_increasing_id()
-        return ordered.withColumn(name, F.pmod(F.hash(position), F.col(name)))
+        slices = self._table(rows, key, name)
+        hot = rows.join(slices, key).sortWithinPartitions(F.xxhash64(*rows.columns))
+        dealt = hot.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), F.col(name)))
+        return rows.join(slices, key, "left_anti").withColumn(name, F.lit(0)).union(dealt)
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out among its slices."""
@@ -79,19 +85,17 @@ class HotKeys:
         """Copy the rows of each hot key to all of its slices."""
         if not self:
             return table
-        every_slice = F.expr(f"explode(sequence(0, {SALT} - 1))")
-        return self._with_slices(table, key, SALT).withColumn(SALT, every_slice)
+        every_slice = F.expr(f"explode(sequence(0, coalesce({SALT}, 1) - 1))")
+        return table.join(self._table(table, key, SALT), key, "left").withColumn(SALT, every_slice)
 
     def join(self, rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
         """The same rows as ``rows.join(table, key, how)``, for inner and left joins."""
         joined = self.scatter(rows, key).join(self.replicate(table, key), self.join_keys(key), how)
         return joined.drop(SALT) if self else joined
 
-    def _with_slices(self, frame: DataFrame, key: str, name: str) -> DataFrame:
+    def _table(self, frame: DataFrame, key: str, name: str) -> DataFrame:
         schema = f"{key} {dict(frame.dtypes)[key]}, {name} INT"
-        # The hot threshold bounds this table at two rows per partition.
-        slices = F.broadcast(small_table(frame.sparkSession, list(self.slices.items()), schema))
-        return frame.join(slices, key, "left").withColumn(name, F.expr(f"coalesce({name}, 1)"))
+        return F.broadcast(small_table(frame.sparkSession, list(self.slices.items()), schema))
 
 
 def lookup(rows: DataFrame, tables: dict[str, DataFrame], how: str = "inner") -> DataFrame:

@@ -54,7 +54,8 @@ def pagerank_warm_start(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ranked_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hundred most important vertices, with their degrees."""
-    scores = power.pagerank(link_edges(spark, data_dir), REPORT_STEPS).scores()
+    ranking = power.pagerank(link_edges(spark, data_dir), REPORT_STEPS)
+    scores = ranking.scores("in_degree", "out_degree")
     return top_scores(scores, 100).select("place", "id", "score", "in_degree", "out_degree")
 
 

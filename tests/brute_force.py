@@ -1,6 +1,7 @@
 """Plain single-machine versions of the algorithms, to compare the Spark results with."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from itertools import islice
 
 import numpy as np
 
@@ -57,6 +58,36 @@ def components(edges):
     return found
 
 
+def strong_components(edges):
+    """``{id: (lowest id, size, region)}``, from what each vertex reaches and is reached by."""
+    found, regions, largest = {}, {}, 0
+    for vertex in sorted({end for edge in edges for end in edge}):
+        if vertex not in found:
+            left = [edge for edge in edges if edge[0] not in found and edge[1] not in found]
+            ahead, behind = _both_ways(left, vertex)
+            found |= dict.fromkeys(ahead & behind, (vertex, len(ahead & behind)))
+            if found[vertex][1] > largest:
+                largest, (ahead, behind) = found[vertex][1], _both_ways(edges, vertex)
+                regions = dict.fromkeys(ahead, "out") | dict.fromkeys(behind, "in")
+                regions |= dict.fromkeys(ahead & behind, "core")
+    return {vertex: (*group, regions.get(vertex, "other")) for vertex, group in found.items()}
+
+
+def _both_ways(edges, vertex):
+    return (distances(way, [vertex]).keys() for way in (edges, [edge[::-1] for edge in edges]))
+
+
+def popular_suggestions(pairs, n):
+    """For every source, links to the ``n`` most linked vertices that it does not link to yet."""
+    pairs = set(pairs)
+    popular = [dst for dst, _ in Counter(dst for _, dst in sorted(pairs)).most_common()]
+    return {
+        (src, dst)
+        for src in {end for pair in pairs for end in pair}
+        for dst in islice((dst for dst in popular if dst != src and (src, dst) not in pairs), n)
+    }
+
+
 def walk_endings(edges, anchors, reset_prob=0.15):
     """Yield each anchor with ``{id: probability}`` of the places where its walk may end."""
     ids, ends = np.unique(np.array(edges, np.int64).reshape(-1, 2), return_inverse=True)

@@ -1,5 +1,6 @@
 """Helpers for building small inputs and comparing results."""
 
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
@@ -18,6 +19,22 @@ TINY_TASKS = {
 }
 
 
+@contextmanager
+def session_settings(spark, settings):
+    """Apply settings to the session, and put back exactly what was there before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def edge_table(spark, edges):
     """Edges from ``(src, dst)`` or ``(src, dst, weight)`` tuples."""
     return small_table(spark, [(*edge, 1.0)[:3] for edge in edges], EDGE_SCHEMA)

@@ -10,11 +10,11 @@ from hypothesis import strategies as st
 
 from rankfactor import Model, evaluate_model, fit_least_squares, nmf
 from rankfactor.functions.update_rules import solve_non_negative
-from rankfactor.operators import evaluation, link_models, matrix, tuning
-from rankfactor.operators.nmf import init_factors, nmf_update
-from rankfactor.plans.sizing import session_settings
+from rankfactor.operators import evaluation, link_models, matrix, recommend, tuning
+from rankfactor.operators.blocked import blocked
+from rankfactor.operators.nmf import TOLERANCE, Candidate, fit_candidates, init_factors, nmf_update
 from tests import brute_force
-from tests.support import TINY_TASKS, by_id, edge_table, model_of, vector_table
+from tests.support import TINY_TASKS, by_id, edge_table, model_of, session_settings, vector_table
 
 ENTRIES = [(1, -1, 0.8), (1, -2, 1.0), (2, -1, 0.2)]
 ROWS, COLUMNS = {1: [1, 0.5], 2: [0.5, 1]}, {-1: [1, 0], -2: [0.5, 0.5]}
@@ -87,7 +87,8 @@ def test_options_must_be_above_zero(spark, option):
         nmf(edge_table(spark, ENTRIES), **{option: 0})
 
 
-def test_spreading_hot_ids_does_not_change_a_least_squares_fit(spark):
+def test_spreading_hot_ids_does_not_change_a_least_squares_fit(spark, monkeypatch):
+    monkeypatch.setattr("rankfactor.operators.blocked._MERGED_AT_ONCE", 3)
     draw = random.Random(2)
     cells = [(0, -draw.randrange(40)) for _ in range(150)] + [(0, 0)] * 100
     cells += [(draw.randrange(60), draw.choice([0, -draw.randrange(40)])) for _ in range(300)]
@@ -114,12 +115,41 @@ def test_the_solver_reaches_the_lowest_loss(seed, k, n, repeats):
     assert loss == pytest.approx(brute_force.lowest_loss_bound(opposite, weights, vector, 0.1))
 
 
+def test_least_squares_stop_when_one_more_iteration_would_gain_too_little(spark):
+    draw = np.random.default_rng(4)
+    weights = draw.random((40, 3)) @ draw.random((3, 30))
+    entries = edge_table(spark, [(*cell, weight) for cell, weight in np.ndenumerate(weights)])
+    with blocked(entries, 3) as layout:
+        _, curve = fit_candidates(layout, [Candidate(3)], 40, TOLERANCE)
+        _, longer = fit_candidates(layout, [Candidate(3)], len(curve) + 1, 0.0)
+    gains = -np.diff(np.ravel(longer)) / weights.mean()
+    assert len(curve) > 2 and gains[:-2].min() >= TOLERANCE > gains[-2:].max()
+
+
+def test_early_stopping_keeps_the_start_if_training_only_hurts(spark):
+    training, validation = (edge_table(spark, [(1, -1, weight)]) for weight in (2.0, 1.0))
+    start = model_of(spark, {1: [1]}, {-1: [1]})
+    selection = tuning.early_stopping(training, validation, start, learn_rate=0.1)
+    # The row moves to 0.99 + 0.1 = 1.09, and then the column to 0.99 + 0.091 * 1.09 = 1.08919.
+    after = pytest.approx(0.8127829), pytest.approx(0.1872171)
+    assert selection.report.collect() == [(0, 1.0, 0.0, True), (1, *after, False)]
+    assert by_id(selection.best.sides(), "factors") == {1: [1], -1: [1]}
+
+
+def test_ranking_quality_counts_only_what_could_be_recommended(spark):
+    model = model_of(spark, {1: [1]}, {-1: [4], -2: [3], -3: [2], -4: [1]})
+    liked = edge_table(spark, [(1, -1), (1, -3), (1, -4), (1, -9)])
+    (row,) = recommend.ranking_quality(model, edge_table(spark, [(1, -1)]), liked, n=2).collect()
+    # The list is -2, -3: one hit, in second place, where two could have led.
+    assert tuple(row) == pytest.approx((1, 2, 1, 0.5, 0.6309298 / 1.6309298))
+
+
 def test_held_out_weights_never_reach_the_model(spark):
     training = edge_table(spark, ENTRIES)
 
     def searched(weight):
         held_out = edge_table(spark, [(2, -2, weight)])
-        selection = tuning.grid_search(training, held_out, held_out, [2], [0.1], iterations=1)
+        selection = tuning.grid_search(training, held_out, held_out, [2], [0.1], max_iter=1)
         return by_id(selection.best.sides(), "factors")
 
     assert searched(0.1) == searched(0.9)
@@ -150,6 +180,17 @@ def test_suggestions_recover_hidden_links(spark):
     assert set(suggested.select("src", "dst").collect()) == hidden
 
 
+def test_suggestions_beat_popularity_where_links_follow_both_it_and_groups(spark):
+    draw = random.Random(5)
+    to_hubs = {(src, -hub) for src in range(240) for hub in range(1, 21) if draw.random() < 1 / hub}
+    pairs = sorted(to_hubs | set(planted_groups(8, 30, 0.4)))
+    hidden = set(draw.sample(pairs, len(pairs) // 10))
+    known = [pair for pair in pairs if pair not in hidden]
+    suggested = link_models.suggest_links(edge_table(spark, known), k=10).select("src", "dst")
+    by_popularity = brute_force.popular_suggestions(known, 10)
+    assert len(hidden & set(suggested.collect())) > 2 * len(hidden & by_popularity) > 0
+
+
 def test_a_graph_without_positive_links_has_nothing_to_learn(spark):
     edges = edge_table(spark, [(1, 1, 1.0), (1, 2, 0.0), (2, 1, None)])
     assert link_models.suggest_links(edges).isEmpty()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from rankfactor import pagerank, propagate
 from rankfactor.operators import rankings
 from rankfactor.operators.graph import transition_weights
+from rankfactor.operators.pagerank import pagerank_step
 from rankfactor.operators.scores import normalize_scores
-from tests.support import by_id, edge_table, score_table
+from tests.support import by_id, edge_table, plan_of, score_table
 
 TRIANGLE = [(1, 2), (1, 3), (2, 3), (3, 1)]
 
@@ -32,6 +33,31 @@ def test_worked_cases(spark, edges, steps, scores):
     assert by_id(ranking.scores(), "score") == pytest.approx(dict(enumerate(scores, 1)), abs=1e-9)
 
 
+def test_a_single_step_is_one_lazy_plan(spark):
+    stepped = pagerank_step(edge_table(spark, TRIANGLE), score_table(spark, {1: 4.0, 9: 7.0}))
+    assert "InMemory" not in plan_of(stepped) and "ExistingRDD" not in plan_of(stepped)
+    assert by_id(stepped, "score") == pytest.approx({1: 1.15, 2: 2.0, 3: 2.85})
+
+
+def test_a_step_carries_only_what_the_next_one_reads(spark):
+    ranking = pagerank(edge_table(spark, TRIANGLE), max_iter=1)
+    assert ranking.vertices.columns == ["id", "out_weight", "score"]
+
+
+def test_hubs_point_to_authorities(spark):
+    found = rankings.hubs_and_authorities(edge_table(spark, TRIANGLE), iterations=2)
+    # Authorities 1, 1, 2 give hubs 3, 2, 1, then authorities 1, 3, 5 and hubs 8, 5, 1.
+    assert by_id(found, "authority") == pytest.approx({1: 1 / 9, 2: 3 / 9, 3: 5 / 9})
+    assert by_id(found, "hub") == pytest.approx({1: 8 / 14, 2: 5 / 14, 3: 1 / 14})
+
+
+def test_ratings_pass_score_both_ways_in_proportion(spark):
+    entries = edge_table(spark, [(1, -1, 0.6), (1, -2, 0.2), (2, -1, 0.4)])
+    # Row 1 gets 0.6 + 1 and row 2 gets 0.4; column -1 gets 0.75 + 1 and column -2 gets 0.25.
+    expected = {1: 0.755, 2: 0.245, -1: 0.81875, -2: 0.18125}
+    assert by_id(rankings.bipartite_rank(entries, steps=1), "score") == pytest.approx(expected)
+
+
 def test_no_steps_give_equal_scores(spark):
     scores = pagerank(edge_table(spark, TRIANGLE), max_iter=0).scores()
     assert by_id(scores, "score") == pytest.approx({1: 1 / 3, 2: 1 / 3, 3: 1 / 3})

@@ -7,16 +7,17 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from rankfactor.functions import block_tasks
 from rankfactor.functions.update_rules import GradientStep
 from rankfactor.operators.blocked import blocked
 from rankfactor.operators.nmf import initial_vector
 from rankfactor.operators.pinned import pinned
 from rankfactor.plans.lineage import CHECKPOINT_DIR, new_folder, shared_root
 from rankfactor.plans.ordering import number_rows, top_per_group
-from rankfactor.plans.sizing import partitions_for, session_settings
+from rankfactor.plans.sizing import MAX_TASK_VALUES, partitions_for
 from rankfactor.plans.skew import HotKeys, lookup
 from rankfactor.queries import evaluation, graph, models
-from tests.support import plan_of
+from tests.support import TINY_TASKS, by_id, plan_of, session_settings
 
 ROWS = 6000
 
@@ -85,9 +86,36 @@ def test_matrix_blocks_stay_even_despite_hot_ids(tiny_tasks, skewed):
     assert max(row.n for row in sizes) < 0.25 * ROWS
 
 
+def test_a_given_partition_count_is_only_a_minimum(tiny_tasks, skewed):
+    with blocked(skewed, k=40, partitions=2) as matrix:
+        assert matrix.blocks >= ROWS * 40 / int(TINY_TASKS[MAX_TASK_VALUES])
+
+
+def test_no_task_adds_up_all_shares_of_a_hot_id(spark, tiny_tasks, monkeypatch):
+    merge_task, blocks = block_tasks.merge_hot_task, 36
+
+    def with_limit(*args, **options):
+        merge = merge_task(*args, **options)
+
+        def limited(batches):
+            batches = list(batches)
+            if sum(batch.num_rows for batch in batches) > blocks * 2 / 3:
+                raise OverflowError("too many shares in one task")
+            return merge(batches)
+
+        return limited
+
+    monkeypatch.setattr(block_tasks, "merge_hot_task", with_limit)
+    star = spark.range(1, 1001).selectExpr("0L AS src", "-id AS dst", "1.5D AS weight")
+    with blocked(star, k=1, partitions=blocks) as matrix:
+        moved = matrix.move(matrix.start(F.array(F.lit(1.0))), "src", GradientStep(1, 0.01, 0.1))
+        assert by_id(moved, "factors")[0] == pytest.approx([0.999 + 0.01 * 1000 * 0.5])
+
+
 def test_a_loop_leaves_the_session_as_it_was_even_if_it_fails(spark, skewed):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), pinned(skewed, partitions=3) as layout:
+        assert spark.conf.getAll == before
         layout.join_pairs(layout.vertices.selectExpr("id AS src")).count() / 0
     assert spark.conf.getAll == before
     assert spark._jsparkSession.sharedState().cacheManager().isEmpty()

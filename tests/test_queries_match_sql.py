@@ -5,6 +5,7 @@ from inspect import getmembers, isfunction
 
 import pytest
 
+from rankfactor.queries import formats
 from tests.support import assert_same_rows, run_sql
 
 MODULES = ["formats", "graph", "scores", "ranking", "training", "evaluation", "models", "streams"]
@@ -22,3 +23,10 @@ def queries_with_sql():
 @pytest.mark.parametrize(("query", "sql"), list(queries_with_sql()))
 def test_query_matches_sql(result, data_dir, sql):
     assert_same_rows(result, run_sql(data_dir, sql))
+
+
+def test_the_ordering_queries_return_their_rows_in_order(spark, sample_dir):
+    ranks = formats.order_ranks(spark, sample_dir).collect()
+    assert ranks == sorted(ranks, key=lambda row: (-row.score, row.id))
+    vectors = formats.order_factors(spark, sample_dir).collect()
+    assert vectors == sorted(vectors, key=lambda row: (row.id < 0, abs(row.id)))

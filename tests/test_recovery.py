@@ -7,6 +7,7 @@ import pytest
 
 from rankfactor import nmf, pagerank
 from rankfactor.plans import lineage
+from rankfactor.plans.parallel import concurrently
 from tests.support import by_id
 
 
@@ -56,3 +57,15 @@ def test_a_trail_removes_only_its_own_older_checkpoints(spark):
         state = trail.add(state.selectExpr("id + 1 AS id"))
     assert (start.first().id, state.first().id) == (0, 5)
     assert before < set(folder.iterdir()) and len(set(folder.iterdir()) - before) == 2
+
+
+def test_only_the_result_outlasts_its_working_tables(spark):
+    folder = Path(urlparse(lineage.shared_root(spark)).path)
+    before = set(folder.iterdir())
+
+    def compute():
+        (first,) = concurrently(spark, lambda: lineage.store(spark.range(3)))
+        return lineage.store_only_result(spark, lambda: lineage.store(first)).where("id > 0")
+
+    assert lineage.store_only_result(spark, compute).count() == 2
+    assert before <= set(folder.iterdir()) and len(set(folder.iterdir()) - before) == 1

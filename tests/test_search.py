@@ -7,10 +7,10 @@ import pytest
 
 from rankfactor.operators import nearest
 from rankfactor.operators.tiles import Tiling, all_products, top_products
-from rankfactor.plans.sizing import MAX_TASK_VALUES, session_settings
+from rankfactor.plans.sizing import MAX_TASK_VALUES
 from rankfactor.sources.tables import small_table
 from tests import brute_force
-from tests.support import vector_table
+from tests.support import session_settings, vector_table
 
 
 def lists_of(result):
@@ -28,7 +28,7 @@ def pair_table(spark, pairs):
 @pytest.fixture
 def small_tiles(spark):
     with session_settings(spark, {MAX_TASK_VALUES: "600"}):
-        assert not Tiling(spark, [(40, 50)], k=3).is_one_strip
+        assert not Tiling(spark, (40, 50), k=3).is_one_strip
         yield
 
 
@@ -49,6 +49,11 @@ def test_every_pair_is_scored_once(spark, small_tiles):
     assert sorted(found.collect()) == [(q, c, q * c + 1) for q in queries for c in candidates]
 
 
+def test_an_overflowing_product_is_not_clipped(spark):
+    huge = vector_table(spark, {1: [1e200]})
+    assert all_products(huge, huge, 1).collect() == [(1, 1, np.inf)]
+
+
 def test_scores_equal_to_nine_decimals_go_by_id(spark):
     candidates = {1: [0.5], 2: [0.5 + 1e-12], 3: [0.5 + 2e-9], 4: [0.5 + 2e-12]}
     found = top_products(vector_table(spark, {0: [1]}), vector_table(spark, candidates), 1, 3)
@@ -60,9 +65,9 @@ def test_clustered_vectors_and_copies_need_few_cells(spark, monkeypatch):
     points = draw.normal(size=(30, 8)).repeat(100, axis=0) + draw.normal(0, 0.1, (3000, 8))
     points = np.vstack([points, points[:1].repeat(1500, axis=0)])
     points /= np.linalg.norm(points, axis=1, keepdims=True)
-    probes, needed = [], nearest._probes_needed
+    probes, needed = [], nearest.CellTree.probes_needed
     monkeypatch.setattr(
-        nearest, "_probes_needed", lambda *args: probes.append(needed(*args)) or probes[0]
+        nearest.CellTree, "probes_needed", lambda *args: probes.append(needed(*args)) or probes[0]
     )
     table = vector_table(spark, dict(enumerate(points)))
     lists = lists_of(nearest.approx_top_products(table, table, 8, 10, 0.95, skip_self=True))
