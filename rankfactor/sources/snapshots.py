@@ -10,11 +10,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from rankfactor.plans.lineage import remove_own_folder
 from rankfactor.sources.files import Files
 
 _COMMIT_NAME = re.compile(r"(-?\d+)\.json")
 # Commits are shelved in subfolders, so finding the latest stays quick after many batches.
 _COMMITS_PER_SHELF = 250
+_READABLE_COMMITS = 2
 
 
 @dataclass(frozen=True)
@@ -30,6 +32,9 @@ class Snapshots:
 
     Tables are written under fresh names and count only once a commit file names them. Whatever a
     crashed run left behind is therefore ignored, and nothing is ever overwritten.
+
+    A writer removes the tables that it wrote itself once neither of its last two commits names
+    them. A reader of the latest snapshot thus has until the commit after next to finish.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -37,6 +42,8 @@ class Snapshots:
         self._root = root
         self._commits = f"{root}/commits"
         self._files = Files(spark)
+        # This writer's own tables, and for how many commits in a row each has gone unnamed.
+        self._unnamed_for: dict[str, int] = {}
 
     def latest(self) -> Snapshot | None:
         """The committed snapshot with the highest number."""
@@ -58,6 +65,7 @@ class Snapshots:
         """Write a table and return the name that a commit can note."""
         name = uuid.uuid4().hex
         frame.write.parquet(self._table_path(name), partitionBy=partition_by)
+        self._unnamed_for[name] = 0
         return name
 
     def commit(self, number: int, **notes: Any) -> Snapshot:
@@ -66,6 +74,7 @@ class Snapshots:
         self._files.publish(
             self._commit_path(number), lambda draft: self._files.write_text(draft, text)
         )
+        self._expire(text)
         return Snapshot(number, notes)
 
     def read(self, schema: StructType | str, *names: str) -> DataFrame:
@@ -74,6 +83,13 @@ class Snapshots:
         tables = [reader.parquet(self._table_path(name)) for name in names]
         return reduce(DataFrame.unionByName, tables) if tables else reader.parquet()
 
+    def _expire(self, commit: str) -> None:
+        for name, commits in list(self._unnamed_for.items()):
+            self._unnamed_for[name] = 0 if name in commit else commits + 1
+            if self._unnamed_for[name] == _READABLE_COMMITS:
+                remove_own_folder(self._spark, self._table_path(name))
+                del self._unnamed_for[name]
+
     def _table_path(self, name: str) -> str:
         return f"{self._root}/tables/{name}"
 

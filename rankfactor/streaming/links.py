@@ -8,8 +8,10 @@ from rankfactor.functions.scalars import utc_day
 from rankfactor.operators.graph import edge_ends, valid_edges
 from rankfactor.operators.pagerank import MAX_ITER, RESET_PROB, TOLERANCE, pagerank
 from rankfactor.options import require_positive
+from rankfactor.plans.lineage import store, store_and_measure, temporary_tables
 from rankfactor.plans.ordering import top_per_group
 from rankfactor.plans.parallel import concurrently
+from rankfactor.plans.sessions import moved
 from rankfactor.sources.snapshots import Snapshots
 from rankfactor.streaming.job import StreamJob
 from rankfactor.streaming.merged_table import MergedTable
@@ -69,7 +71,8 @@ class LiveDegrees(StreamJob):
 class DailyTopTargets(StreamJob):
     """Lists, per UTC day of ``seen_at``, the ``n`` vertices with the most distinct sources.
 
-    A batch revises the lists of the days it touches, and reads only those days' links to do so.
+    A batch adds its first sightings of a pair to stored counts. Counts only grow, so a day's new
+    list is drawn from its old one and the vertices whose count has just changed.
     """
 
     def __init__(self, spark: SparkSession, root: str, n: int = 10):
@@ -78,6 +81,13 @@ class DailyTopTargets(StreamJob):
         self.sightings = MergedTable(
             spark, f"{root}/sightings", "dst BIGINT, src BIGINT, seen_day DATE", {}, "seen_day"
         )
+        self.counts = MergedTable(
+            spark,
+            f"{root}/counts",
+            "dst BIGINT, n_sources BIGINT, seen_day DATE",
+            {"n_sources": "sum(n_sources)"},
+            "seen_day",
+        )
         self.lists = MergedTable(
             spark,
             f"{root}/lists",
@@ -88,19 +98,21 @@ class DailyTopTargets(StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         seen = valid_edges(batch.dropna(subset="seen_at"))
-        seen = seen.withColumn("seen_day", utc_day("seen_at"))
-        _, day_numbers = concurrently(
-            self.spark,
-            lambda: self.sightings.add(seen, batch_id),
-            seen.select(F.unix_date("seen_day")).distinct().collect,
-        )
-        days = [F.date_from_unix_date(F.lit(number)) for (number,) in day_numbers]
-        counts = (
-            self.sightings.read()
-            .where(F.col("seen_day").isin(days))
-            .groupBy("seen_day", "dst")
-            .agg(F.count("*").alias("n_sources"))
-        )
+        seen = seen.select("dst", "src", utc_day("seen_at").alias("seen_day")).distinct()
+        with temporary_tables(self.spark):
+            days = F.collect_set(F.unix_date("seen_day")).alias("days")
+            seen, measured = store_and_measure(moved(seen, self.spark), days)
+            dates = [F.date_from_unix_date(F.lit(day)) for day in measured["days"]]
+            touched = F.col("seen_day").isin(dates)
+            new = store(seen.join(self.sightings.read_some(seen, touched), seen.columns, "left_anti"))
+            self.counts.add(new.selectExpr("*", "1L AS n_sources"), batch_id)
+            grown = self.counts.read_some(new.select("seen_day", "dst").distinct(), touched)
+            self._revise(grown.unionByName(self.result().where(touched).drop("place")), batch_id)
+            # This comes last, so that a repeated batch finds the same sightings to be new.
+            self.sightings.add(new, batch_id)
+
+    def _revise(self, contenders: DataFrame, batch_id: int) -> None:
+        counts = contenders.groupBy("seen_day", "dst").agg(F.max("n_sources").alias("n_sources"))
         revised = (
             top_per_group(counts, ["seen_day"], [F.desc("n_sources"), "dst"], self.n)
             .groupBy("seen_day")

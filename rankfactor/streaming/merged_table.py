@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -52,11 +52,19 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The table as of the last complete batch."""
-        last = self._snapshots.latest()
-        tables = [part["table"] for part in last.notes["parts"]] if last else []
+        tables = self._tables()
         rows = self._snapshots.read(self._schema, *tables)
         return self._merge(rows) if len(tables) > 1 else rows.select(self._schema.names)
 
+    def read_some(self, keys: DataFrame, where: Column) -> DataFrame:
+        """The rows with the given keys, which all meet ``where``. Only those are merged."""
+        rows = self._snapshots.read(self._schema, *self._tables()).where(where)
+        return self._merge(rows.join(keys, keys.columns, "left_semi"))
+
+    def _tables(self) -> list[str]:
+        last = self._snapshots.latest()
+        return [part["table"] for part in last.notes["parts"]] if last else []
+
     def _merge(self, rows: DataFrame) -> DataFrame:
         keys = [name for name in self._schema.names if name not in self._merges]
         values = [F.expr(f"{sql} AS {name}") for name, sql in self._merges.items()]

@@ -90,9 +90,9 @@ class HourlyError(StreamJob):
 class OnlineTrainer(StreamJob):
     """Runs one iteration per UTC day of ``loaded_at``, on that day's entries, and stores the model.
 
-    Rows must arrive in the order of their days. A day is trained once a later one has begun, or
-    at :meth:`flush`, so it may be spread over any number of batches. The rate of a vector with
-    ``n`` entries on a day is capped at ``1 / n``.
+    A day is trained once a later one has begun, or at :meth:`flush`, so it may be spread over any
+    number of batches. Entries of a day that is already trained are set aside in ``too_late``. The
+    rate of a vector with ``n`` entries on a day is capped at ``1 / n``.
     """
 
     _ARRIVALS_SCHEMA = f"{EDGE_SCHEMA}, day INT"
@@ -112,6 +112,9 @@ class OnlineTrainer(StreamJob):
         # Arrivals are numbered by batch and note the days in each table. Models go by their day.
         self.arrivals = Snapshots(spark, f"{root}/arrivals")
         self.models = Snapshots(spark, f"{root}/models")
+        self.too_late = MergedTable(
+            spark, f"{root}/too_late", f"{EDGE_SCHEMA}, day DATE, n BIGINT", {"n": "sum(n)"}
+        )
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         last = self.arrivals.latest()
@@ -136,7 +139,8 @@ class OnlineTrainer(StreamJob):
         days = [row.day for row in stored.select("day").distinct().collect()]
         trained = self.models.latest()
         if trained and days and min(days) <= trained.number:
-            raise ValueError(f"batch {batch_id} has rows of a day that has already been trained")
+            late = stored.where(F.col("day") <= trained.number).selectExpr("*", "1L AS n")
+            self.too_late.add(late.withColumn("day", F.date_from_unix_date("day")), batch_id)
         self.arrivals.commit(batch_id, tables={**self._waiting(), table: days})
 
     def _waiting(self) -> dict[str, list[int]]:

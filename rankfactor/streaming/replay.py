@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,10 +13,20 @@ from rankfactor.streaming.job import StreamJob
 
 Job = TypeVar("Job", bound=StreamJob)
 
+_QUANTILES_PER_DELIVERY = 100
+# Multiples of the golden ratio spread even a few rows evenly over [0, 1).
+_TIE_BREAKER = "monotonically_increasing_id() % 1000003 * 0.6180339887498949D % 1"
 
-def file_stream(spark: SparkSession, inbox: str, schema: StructType | str) -> DataFrame:
-    """The rows of the Parquet files that appear anywhere under ``inbox``."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox)
+
+def file_stream(
+    spark: SparkSession, inbox: str, schema: StructType | str, batch_bytes: int = 64 << 30
+) -> DataFrame:
+    """The rows of the Parquet files that appear anywhere under ``inbox``.
+
+    A backlog is taken in batches of at most ``batch_bytes``, or of one file if that is larger.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.schema(schema).options(**options).parquet(inbox)
 
 
 def replay(
@@ -25,21 +35,17 @@ def replay(
     make_job: Callable[[SparkSession, str], Job],
     deliveries: int = 3,
 ) -> Job:
-    """Feed ``table`` to a job in equal spans of the column ``arrival``, and return the job.
+    """Feed ``table`` to a job in about equal deliveries, ordered by ``arrival``; return the job.
 
-    Each span is delivered to an inbox as files. A new instance of the job then starts from the
+    Each delivery reaches an inbox as files. A new instance of the job then starts from the
     stored state, takes the delivery and stops, just as a scheduled job would.
     """
     spark = table.sparkSession
     files, folder = Files(spark), new_folder(spark, "replay")
     outbox, inbox, state = f"{folder}/outbox", f"{folder}/inbox", f"{folder}/state"
 
-    at = F.col(arrival).cast("double")
-    first, last = table.agg(F.min(at), F.max(at)).first()
-    span = F.width_bucket(at, F.lit(first), F.lit(last), deliveries)
-    table.withColumn("delivery", F.least(span, F.lit(deliveries))).write.parquet(
-        outbox, partitionBy="delivery"
-    )
+    numbered = _with_delivery(table, F.col(arrival).cast("double"), deliveries)
+    numbered.write.parquet(outbox, partitionBy="delivery")
 
     files.make_folder(inbox)
     for name in (f"delivery={number}" for number in range(1, deliveries + 1)):
@@ -49,3 +55,17 @@ def replay(
     job = make_job(spark, state)
     job.flush()
     return job
+
+
+def _with_delivery(table: DataFrame, at: Column, deliveries: int) -> DataFrame:
+    """Cut the rows at quantiles of ``at``. Those that tie at a cut are divided in proportion."""
+    n = deliveries * _QUANTILES_PER_DELIVERY
+    levels = F.expr(f"array({', '.join(f'{(i + 0.5) / n}D' for i in range(n))})")
+    quantiles = table.agg(F.percentile_approx(at, levels)).first()[0] or []
+    delivery = F.lit(1)
+    for cut in range(_QUANTILES_PER_DELIVERY, len(quantiles), _QUANTILES_PER_DELIVERY):
+        value = quantiles[cut]
+        before_cut = quantiles[:cut].count(value) / quantiles.count(value)
+        later = (at > value) | (at == value) & (F.col("delivery") >= before_cut)
+        delivery += F.when(later, 1).otherwise(0)
+    return table.withColumn("delivery", F.expr(_TIE_BREAKER)).withColumn("delivery", delivery)

@@ -1,6 +1,6 @@
 """Streaming jobs under crashes, repeated batches and other batch boundaries."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from functools import partial
 
 import pytest
@@ -86,6 +86,8 @@ def test_a_merged_table_keeps_few_parts(spark, tmp_path):
     assert by_id(table.read(), "n") == {key: 6 - key for key in range(6)}
     parts = Snapshots(spark, str(tmp_path)).latest().notes["parts"]
     assert [part["batches"] for part in parts] == [4, 2]
+    # Beside those two, only the part that the previous commit named is still stored.
+    assert len(list((tmp_path / "tables").iterdir())) == 3
 
 
 def test_malformed_lines_are_set_aside_with_their_id(spark):
@@ -124,5 +126,22 @@ def test_online_training_waits_for_the_end_of_each_day(spark, tmp_path):
     trainer().flush()
     brute_force.gradient_descent([(2, -1, 0.2)], rows, columns, 1)
     assert_model_is_current()
-    with pytest.raises(ValueError, match="already been trained"):
-        trainer().process(loads(spark, "ratings", *first), 2)
+    for _ in range(2):
+        trainer().process(loads(spark, "ratings", *first, (2, -2, 0.4, 4)), 2)
+    trainer().flush()
+    brute_force.gradient_descent([(2, -2, 0.4)], rows, columns, 1)
+    assert_model_is_current()
+    assert trainer().too_late.read().collect() == [(1, -1, 0.8, date(2024, 4, 1), 1)]
+
+
+def test_rows_of_a_single_load_still_come_in_several_batches(spark):
+    job = replay(loads(spark, "links", *[(1, 2, 1.0, 1)] * 30), "loaded_at", LiveDegrees)
+    assert job.degrees.last_batch() == 2
+    assert by_id(job.result(), "out_degree") == {1: 30, 2: 0}
+
+
+def test_a_backlog_is_taken_in_bounded_batches(spark, tmp_path):
+    loads(spark, "links", *[(1, 2, 1.0, 1)] * 30).coalesce(3).write.parquet(f"{tmp_path}/inbox")
+    job = LiveDegrees(spark, f"{tmp_path}/state")
+    job.start(file_stream(spark, f"{tmp_path}/inbox", SCHEMAS["links"], 1)).awaitTermination()
+    assert job.degrees.last_batch() == 2
