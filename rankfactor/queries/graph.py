@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rankfactor.operators import components, graph, reach
+from rankfactor.operators import components, cycles, graph, reach
 from rankfactor.operators.scores import finite_scores
 from rankfactor.queries.inputs import link_edges, weighted_links
 from rankfactor.sources.tables import read_table
@@ -79,6 +79,11 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return components.connected_components(link_edges(spark, data_dir))
 
 
+def strong_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The groups within which score circulates, and who feeds or is fed by the largest of them."""
+    return cycles.strong_components(link_edges(spark, data_dir))
+
+
 def rank_traps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vertices of closed groups, such as link farms, that never lose the score they get."""
     return reach.rank_traps(link_edges(spark, data_dir))

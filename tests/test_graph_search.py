@@ -8,14 +8,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from rankfactor.functions.cycles import local_cycles
 from rankfactor.functions.union_find import local_roots
 from rankfactor.operators import reach
 from rankfactor.operators.components import connected_components
+from rankfactor.operators.cycles import strong_components
 from rankfactor.operators.graph import approx_distinct_neighbors
 from rankfactor.operators.personalized import approx_personalized_pagerank
-from rankfactor.plans.sizing import MAX_TASK_ROWS, session_settings
+from rankfactor.plans.sizing import MAX_TASK_ROWS, MIN_TASK_ROWS
 from tests import brute_force
-from tests.support import edge_table
+from tests.support import edge_table, session_settings
 
 
 def chain(first, last):
@@ -75,6 +77,25 @@ def test_local_roots_name_the_components(edges):
     assert len(set(roots["root"])) == len(set(component.values()))
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(-5, 5), st.integers(-5, 5)), min_size=1))
+def test_local_cycles_name_the_strong_components(edges):
+    labels = local_cycles(pa.table(dict(zip(["src", "dst"], np.array(edges).T)))).to_pydict()
+    component = brute_force.strong_components(edges)
+    assert sorted(labels["id"]) == sorted(component)
+    assert [component[key] for key in labels["id"]] == [component[key] for key in labels["label"]]
+    assert len(set(labels["label"])) == len(set(component.values()))
+
+
+def test_the_core_need_not_hold_the_busiest_vertex_or_fit_a_task(spark):
+    clique = [(src, dst) for src in range(-4, 0) for dst in range(-4, 0)]
+    pairs = chain(100, 130) + [(at + 1, at) for at in range(100, 130, 2)]
+    edges = [*clique, (-1, 0), *chain(0, 40), (40, 0), (7, 100), *pairs, (200, 110), (300, 300)]
+    with session_settings(spark, {MIN_TASK_ROWS: "45"}):
+        found = strong_components(edge_table(spark, edges)).collect()
+    assert {row.id: row[1:] for row in found} == brute_force.strong_components(edges)
+
+
 def test_a_hub_estimate_is_close_and_ignores_repeats_and_order(spark):
     edges = spark.range(1, 40_001).selectExpr("id AS src", "0L AS dst")
     once, repeated = (
@@ -101,3 +122,21 @@ def test_mass_that_fans_out_and_meets_again_is_not_lost(spark, tiny_tasks):
         if p > 0.02
     }
     assert estimates == pytest.approx(exact, abs=0.02)
+
+
+@pytest.mark.parametrize(("n_anchors", "fan", "in_turn"), [(0, 1700, True), (200, 20_000, False)])
+def test_a_wide_fan_into_two_traps_is_split_fairly(spark, n_anchors, fan, in_turn):
+    draw, middles = random.Random(6), range(1000, 1000 + fan)
+    traps = [-1 - (middle % 2 if in_turn else draw.randrange(2)) for middle in middles]
+    edges = [(0, middle) for middle in middles] + [*zip(middles, traps), (-1, -1), (-2, -2)]
+    edges += [(anchor, 0) for anchor in range(1, n_anchors + 1)]
+    exact = {}
+    for anchor in range(n_anchors + 1):
+        at_hub = 0.85 if anchor else 1
+        exact |= {(anchor, trap): at_hub * 0.85**2 * traps.count(trap) / fan for trap in (-1, -2)}
+        exact |= {(anchor, anchor): 0.15, (anchor, 0): 0.15 * at_hub}
+
+    found = approx_personalized_pagerank(edge_table(spark, edges), spark.range(n_anchors + 1))
+    estimates = {(row.anchor, row.id): row.estimate for row in found.collect()}
+    assert estimates == pytest.approx(exact, abs=0.05)
+    assert np.mean([abs(estimates[pair] - p) <= 0.02 for pair, p in exact.items()]) >= 0.99
