@@ -9,12 +9,14 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import SparkSession
 
 from rankfactor.jobs.evaluation import evaluate_saved_model, export_product
+from rankfactor.jobs.promotion import retrain_and_promote
 from rankfactor.jobs.ranking import rank_link_files
 from rankfactor.jobs.training import continue_training, train_from_files
 from rankfactor.model import DEFAULT_K
 from rankfactor.operators.matrix import REG
 from rankfactor.operators.nmf import ITERATIONS, LEARN_RATE, SEED
 from rankfactor.operators.pagerank import MAX_ITER, RESET_PROB, TOLERANCE
+from rankfactor.plans.lineage import temporary_tables
 from rankfactor.sources import text
 
 
@@ -54,11 +56,17 @@ def _evaluate(
     evaluate_saved_model(spark, sets=sets, **options).show(truncate=False)
 
 
+def _promote(spark: SparkSession, validation: str, test: str | None, **options: Any) -> None:
+    sets = {"validation": validation} | ({"test": test} if test else {})
+    retrain_and_promote(spark, sets=sets, **options).show(truncate=False)
+
+
 def _export(
-    spark: SparkSession, model: str, prefix: str, k: int, strict: bool, rejects: str | None
+    spark: SparkSession, model: str, prefix: str, k: int | None, strict: bool, rejects: str | None
 ) -> None:
     rejects = None if strict else rejects or text.rejects_beside(prefix)
-    print(f"written: {export_product(text.read_model(spark, model, k, rejects), prefix)}")
+    with temporary_tables(spark):
+        print(f"written: {export_product(text.read_model(spark, model, k, rejects), prefix)}")
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -67,9 +75,9 @@ def _parser() -> argparse.ArgumentParser:
     lines.add_argument("--rejects", help="folder in which malformed lines are set aside")
 
     vectors = argparse.ArgumentParser(add_help=False, parents=[lines])
-    vectors.add_argument("--k", type=int, default=DEFAULT_K, help="values per vector")
+    vectors.add_argument("--k", type=int, help="values per vector; by default the model's own")
 
-    descent = argparse.ArgumentParser(add_help=False, parents=[vectors])
+    descent = argparse.ArgumentParser(add_help=False)
     descent.add_argument("--input", dest="source", required=True, help="'src dst weight' lines")
     descent.add_argument("--output", dest="prefix", required=True, help="prefix of folders W and H")
     descent.add_argument("--max-iter", type=int, default=ITERATIONS, help="iterations")
@@ -85,16 +93,17 @@ def _parser() -> argparse.ArgumentParser:
     rank.add_argument("--reset-prob", type=float, default=RESET_PROB, help="chance of a jump")
     rank.add_argument("--tol", type=float, default=TOLERANCE, help="summed change at which to stop")
     rank.add_argument("--max-iter", type=int, default=MAX_ITER, help="step limit")
-    rank.add_argument("--partitions", type=int, help="by default chosen from the input size")
+    rank.add_argument("--partitions", type=int, help="at least this many")
     rank.add_argument("--state", help="folder that keeps finished steps, for a later restart")
     rank.set_defaults(run=_rank)
 
-    train = jobs.add_parser("train", parents=[descent], help="factorise a matrix")
+    train = jobs.add_parser("train", parents=[lines, descent], help="factorise a matrix")
+    train.add_argument("--k", type=int, default=DEFAULT_K, help="values per vector")
     train.add_argument("--seed", type=int, default=SEED, help="seed of the random start")
-    train.add_argument("--partitions", type=int, help="by default chosen from the input size")
+    train.add_argument("--partitions", type=int, help="at least this many")
     train.set_defaults(run=_train)
 
-    resume = jobs.add_parser("resume", parents=[descent], help="train a saved model further")
+    resume = jobs.add_parser("resume", parents=[vectors, descent], help="train a model further")
     resume.add_argument("--model", dest="model_prefix", required=True, help="prefix of the model")
     resume.add_argument("--state", required=True, help="folder that keeps finished iterations")
     resume.add_argument("--halt-after", type=int, help="stop after this iteration")
@@ -106,6 +115,17 @@ def _parser() -> argparse.ArgumentParser:
     evaluate.add_argument("--test", help="'src dst weight' lines")
     evaluate.set_defaults(run=_evaluate)
 
+    promote = jobs.add_parser("promote", parents=[lines], help="retrain, and publish the better")
+    promote.add_argument("--model", dest="current_prefix", required=True, help="the current model")
+    promote.add_argument("--input", dest="source", required=True, help="'src dst weight' lines")
+    promote.add_argument("--validation", required=True, help="the lines that decide")
+    promote.add_argument("--test", help="more lines on which to report both models")
+    promote.add_argument("--candidate", dest="candidate_prefix", required=True, help="new prefix")
+    promote.add_argument("--output", dest="prefix", required=True, help="prefix for the winner")
+    promote.add_argument("--k", type=int, required=True, help="values per vector of the candidate")
+    promote.add_argument("--partitions", type=int, help="at least this many")
+    promote.set_defaults(run=_promote)
+
     export = jobs.add_parser("export", parents=[vectors], help="predict every cell of the matrix")
     export.add_argument("--model", required=True, help="prefix of the model")
     export.add_argument("--output", dest="prefix", required=True, help="prefix of folder 'product'")

@@ -43,7 +43,7 @@ def shares(vector: str) -> Column:
 
 def dot(left: str, right: str, k: int) -> Column:
     """The dot product of two vectors; null if either is null."""
-    if k > _MAX_UNROLLED:
+    if not 0 < k <= _MAX_UNROLLED:
         return sum_of_values(f"zip_with({left}, {right}, (x, y) -> x * y)")
     return F.expr(" + ".join(f"get({left}, {dim}) * get({right}, {dim})" for dim in range(k)))
 

@@ -5,10 +5,10 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rankfactor.model import DEFAULT_K, Model
+from rankfactor.model import Model
 from rankfactor.operators.evaluation import evaluate_model
 from rankfactor.operators.recommend import predict_all
-from rankfactor.plans.lineage import new_folder
+from rankfactor.plans.lineage import checkpoint, new_folder, temporary_tables
 from rankfactor.plans.parallel import concurrently
 from rankfactor.sources import text
 
@@ -18,7 +18,7 @@ def evaluate_saved_model(
     prefix: str,
     sets: Mapping[str, str],
     *,
-    k: int = DEFAULT_K,
+    k: int | None = None,
     baseline: float | None = None,
     strict: bool = False,
     rejects: str | None = None,
@@ -26,19 +26,28 @@ def evaluate_saved_model(
     """Score the model in ``<prefix>W`` and ``<prefix>H``, one row per set.
 
     ``sets`` maps names, such as ``validation`` and ``test``, to paths of ``src dst weight`` lines.
-    Malformed lines go to ``rejects``, by default a new shared folder, or fail a ``strict`` job.
+    The vector length is the model's own unless ``k`` is given. Malformed lines and vectors of
+    another length go to ``rejects``, by default a new shared folder, or fail a ``strict`` job.
     """
     rejects = None if strict else rejects or new_folder(spark, "rejects")
+    with temporary_tables(spark):
+        model, entries = concurrently(
+            spark,
+            partial(text.read_model, spark, prefix, k, rejects),
+            partial(read_sets, spark, sets, rejects),
+        )
+        return checkpoint(evaluate_model(model, entries, baseline))
+
+
+def read_sets(
+    spark: SparkSession, sets: Mapping[str, str], rejects: str | None
+) -> dict[str, DataFrame]:
+    """The entries of each named path. Without a folder for ``rejects``, malformed lines fail."""
 
     def read_set(path: str) -> DataFrame:
-        return text.well_formed(text.read_weighted_edges(spark, path, strict), rejects)
-
-    model, *entries = concurrently(
-        spark,
-        partial(text.read_model, spark, prefix, k, rejects),
-        *(partial(read_set, path) for path in sets.values()),
-    )
-    return evaluate_model(model, dict(zip(sets, entries)), baseline)
+        return text.well_formed(text.read_weighted_edges(spark, path, rejects is None), rejects)
+
+    return dict(zip(sets, concurrently(spark, *(partial(read_set, path) for path in sets.values()))))
 
 
 def export_product(model: Model, prefix: str) -> str:

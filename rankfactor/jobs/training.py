@@ -13,6 +13,7 @@ from rankfactor.operators.blocked import blocked
 from rankfactor.operators.matrix import REG, matched_entries
 from rankfactor.operators.nmf import ITERATIONS, LEARN_RATE, SEED, fold_in, nmf, overlay
 from rankfactor.options import require_positive
+from rankfactor.plans.lineage import temporary_tables
 from rankfactor.plans.parallel import concurrently
 from rankfactor.sources import text
 from rankfactor.sources.files import Files
@@ -25,12 +26,12 @@ _log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class TrainingReport:
-    """The ``entries`` that were read, the trained ``vectors``, and the training time.
+    """The mean weight of the entries, the trained ``vectors``, and the training time.
 
     ``vectors`` includes id 0, which is trained but belongs in neither folder.
     """
 
-    entries: DataFrame
+    mean_weight: float
     vectors: DataFrame
     seconds: float
 
@@ -64,15 +65,16 @@ def train_from_files(
     require_positive(k=k, max_iter=max_iter, learn_rate=learn_rate, reg=reg, partitions=partitions)
     Files(spark).refuse_existing(prefix + ROWS, prefix + COLUMNS)
     rejects = None if strict else rejects or text.rejects_beside(prefix)
-    entries = text.well_formed(text.read_weighted_edges(spark, source, strict), rejects)
-
-    started = time.monotonic()
-    vectors = nmf(entries, k, max_iter, learn_rate, reg, seed=seed, partitions=partitions)
-    seconds = time.monotonic() - started
+    with temporary_tables(spark):
+        entries = text.well_formed(text.read_weighted_edges(spark, source, strict), rejects)
+        mean_weight = entries.selectExpr("coalesce(avg(weight), 0)").first()[0]
+        started = time.monotonic()
+        vectors = nmf(entries, k, max_iter, learn_rate, reg, seed=seed, partitions=partitions)
+        seconds = time.monotonic() - started
     _log.info("trained for %.1f seconds", seconds)
 
     text.write_factors(Model.split_by_sign(vectors, k), prefix)
-    return TrainingReport(entries, vectors, seconds)
+    return TrainingReport(mean_weight, vectors, seconds)
 
 
 def continue_training(
@@ -82,7 +84,7 @@ def continue_training(
     prefix: str,
     state: str,
     *,
-    k: int = DEFAULT_K,
+    k: int | None = None,
     max_iter: int = ITERATIONS,
     learn_rate: float = LEARN_RATE,
     reg: float = REG,
@@ -93,7 +95,8 @@ def continue_training(
     """Train a saved model further, storing every iteration; run it again to go on after a stop.
 
     The first run parses the text input into ``state``. A run halts once ``halt_after`` iterations
-    are stored. The run that reaches ``max_iter`` writes the new folders; the old ones stay.
+    are stored. The run that reaches ``max_iter`` writes the new folders; the old ones stay. The
+    vector length is the saved model's own unless ``k`` is given.
     """
     require_positive(k=k, max_iter=max_iter, learn_rate=learn_rate, reg=reg)
     files, snapshots = Files(spark), Snapshots(spark, state)
@@ -103,16 +106,18 @@ def continue_training(
         files.refuse_existing(prefix + ROWS, prefix + COLUMNS)
     if not last:
         rejects = None if strict else rejects or text.rejects_beside(prefix)
-        model, entries = concurrently(
-            spark,
-            lambda: text.read_model(spark, model_prefix, k, rejects),
-            lambda: text.well_formed(text.read_weighted_edges(spark, source, strict), rejects),
-        )
-        start = snapshots.write(model.sides())
-        model = Model.from_sides(snapshots.read(SIDES_SCHEMA, start), k)
-        matched = snapshots.write(matched_entries(entries.select("src", "dst", "weight"), model))
-        last = snapshots.commit(0, run=run, entries=matched, start=start, vectors=start)
-
+        with temporary_tables(spark):
+            model, entries = concurrently(
+                spark,
+                lambda: text.read_model(spark, model_prefix, k, rejects),
+                lambda: text.well_formed(text.read_weighted_edges(spark, source, strict), rejects),
+            )
+            start, k = snapshots.write(model.sides()), model.k or DEFAULT_K
+            model = Model.from_sides(snapshots.read(SIDES_SCHEMA, start), k)
+            matched = snapshots.write(matched_entries(entries, model).select("src", "dst", "weight"))
+        last = snapshots.commit(0, run=run, k=k, entries=matched, start=start, vectors=start)
+
+    k = last.notes["k"]
     limit = max_iter if halt_after is None else min(max_iter, halt_after)
     vectors = snapshots.read(SIDES_SCHEMA, last.notes["vectors"])
     if last.number < limit:

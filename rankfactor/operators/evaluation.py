@@ -4,7 +4,7 @@ An entry is matched if its row and its column both have a vector. Its residual i
 minus its weight.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -79,10 +79,6 @@ def evaluate_model(
     ``signed_root_error`` divides by the fixed ``legacy_count``, so that it can be compared with
     old reports. Given a ``baseline``, ``baseline_stars`` is the error of always predicting that.
     """
-    named = (
-        entries.select(F.lit(name).alias("split"), "src", "dst", "weight")
-        for name, entries in sets.items()
-    )
     figures = {
         "n_matched": "count(residual)",
         "n_unmatched": "count_if(residual IS NULL)",
@@ -94,13 +90,26 @@ def evaluate_model(
     if baseline is not None:
         misses = f"pow({double_sql(baseline)} - weight, 2)"
         figures["baseline_stars"] = f"{MAX_STARS} * sqrt(avg(nvl2(residual, {misses}, NULL)))"
-    errors = (
-        scored_entries(reduce(DataFrame.union, named), model)
-        .groupBy("split")
-        .agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
-    )
-    names = small_table(errors.sparkSession, [(name,) for name in sets], "split STRING")
-    return names.join(errors, "split", "left").fillna(0, ["n_matched", "n_unmatched"])
+    return _per_set(scored_entries(_pooled(sets), model), sets, figures)
+
+
+def compare_models(current: Model, candidate: Model, sets: Mapping[str, DataFrame]) -> DataFrame:
+    """Exactly one row per named set: which entries each model scores, and both errors in stars.
+
+    The errors cover only the entries that both models score, so that they can be compared.
+    """
+    scored = scored_entries(_pooled(sets), current)
+    scored = scored.selectExpr("split", "src", "dst", "weight", "residual AS old")
+    scored = scored_entries(scored, candidate).withColumnRenamed("residual", "new")
+    figures = {
+        "n_both": "count(old + new)",
+        "n_current_only": "count(old) - count(old + new)",
+        "n_candidate_only": "count(new) - count(old + new)",
+        "current_stars": f"{MAX_STARS} * sqrt(avg(nvl2(new, old * old, NULL)))",
+        "candidate_stars": f"{MAX_STARS} * sqrt(avg(nvl2(old, new * new, NULL)))",
+    }
+    lengths = f"nullif({current.k}, 0) AS current_k", f"nullif({candidate.k}, 0) AS candidate_k"
+    return _per_set(scored, sets, figures).selectExpr("split", *lengths, *figures)
 
 
 def error_by_activity(held_out: DataFrame, training: DataFrame, model: Model) -> DataFrame:
@@ -184,6 +193,22 @@ def approx_residual_quantiles(
     )
 
 
+def _pooled(sets: Mapping[str, DataFrame]) -> DataFrame:
+    named = (
+        entries.select(F.lit(name).alias("split"), "src", "dst", "weight")
+        for name, entries in sets.items()
+    )
+    return reduce(DataFrame.union, named)
+
+
+def _per_set(scored: DataFrame, sets: Iterable[str], figures: Mapping[str, str]) -> DataFrame:
+    """The aggregates per ``split``. A set without entries has a row too, with counts of 0."""
+    found = scored.groupBy("split").agg(*(F.expr(sql).alias(name) for name, sql in figures.items()))
+    names = small_table(scored.sparkSession, [(name,) for name in sets], "split STRING")
+    counts = [name for name in figures if name.startswith("n_")]
+    return names.join(found, "split", "left").fillna(0, counts)
+
+
 def _with_figure(model: Model, training: DataFrame, aggregate: str) -> Model:
     """The model with an aggregate of each id's training entries, so one join fetches both."""
 

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rankfactor.jobs.evaluation import evaluate_saved_model
+from rankfactor.model import DEFAULT_K
 from rankfactor.operators import evaluation, recommend
 from rankfactor.plans.parallel import concurrently
 from rankfactor.queries.inputs import (
@@ -24,7 +25,7 @@ def model_evaluation_job(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: model_files(spark, data_dir),
         lambda: matrix_files(spark, data_dir, *_HELD_OUT_SPLITS),
     )
-    return evaluate_saved_model(spark, prefix, sets)
+    return evaluate_saved_model(spark, prefix, sets, k=DEFAULT_K)
 
 
 def evaluate_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions.scalars import utc_day
 from rankfactor.functions.vectors import by_dimension
+from rankfactor.jobs import promotion
 from rankfactor.jobs.evaluation import evaluate_saved_model
 from rankfactor.jobs.training import continue_training, extend_model, train_from_files
 from rankfactor.model import DEFAULT_K
@@ -57,8 +58,8 @@ def nmf_update(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nmf(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A quick first model of the text matrix: four values per id, after ten iterations."""
-    return trainers.nmf(text_entries(spark, data_dir).where("split = 'train'"), k=4, max_iter=10)
+    """A model of the text matrix at the training job's default settings, without files."""
+    return trainers.nmf(text_entries(spark, data_dir).where("split = 'train'"))
 
 
 def nmf_training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,8 +80,7 @@ def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     sets = matrix_files(spark, data_dir, "train", "validation", "test")
     prefix = new_folder(spark, "model") + "/"
     report = train_from_files(spark, sets["train"], prefix)
-    mean_weight = report.entries.agg(F.avg("weight")).first()[0] or 0.0
-    return evaluate_saved_model(spark, prefix, sets, baseline=mean_weight).select(
+    return evaluate_saved_model(spark, prefix, sets, baseline=report.mean_weight).select(
         "split",
         "n_matched",
         "n_unmatched",
@@ -91,12 +91,21 @@ def train_save_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train a model of eight values, compare it with the saved one, and publish the better."""
+    sets = matrix_files(spark, data_dir, "train", "validation", "test")
+    source, folder = sets.pop("train"), new_folder(spark, "promotion")
+    outputs = f"{folder}/candidate", f"{folder}/published"
+    current = model_files(spark, data_dir)
+    return promotion.retrain_and_promote(spark, current, source, sets, *outputs, k=8)
+
+
 def nmf_resume_from_saved(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train the saved text model for ten more iterations, in two sittings, and read it back."""
     source, folder = matrix_files(spark, data_dir, "train")["train"], new_folder(spark, "training")
     paths = (model_files(spark, data_dir), source, f"{folder}/model", f"{folder}/state")
-    continue_training(spark, *paths, max_iter=10, halt_after=5)
-    continue_training(spark, *paths, max_iter=10)
+    continue_training(spark, *paths, k=DEFAULT_K, max_iter=10, halt_after=5)
+    continue_training(spark, *paths, k=DEFAULT_K, max_iter=10)
     saved = text.read_factors(spark, f"{folder}/model", strict=True)
     return by_dimension(saved, ["side", "id"], factor="factors")
 

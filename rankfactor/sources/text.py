@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfactor.functions import lines
-from rankfactor.model import COLUMNS, DEFAULT_K, ROWS, Model
-from rankfactor.plans.lineage import store_and_measure
+from rankfactor.model import COLUMNS, ROWS, Model
+from rankfactor.plans.lineage import store, store_and_measure
 from rankfactor.plans.ordering import number_rows
 from rankfactor.plans.parallel import concurrently
 from rankfactor.sources.files import Files
@@ -57,14 +57,24 @@ def read_factors(spark: SparkSession, prefix: str, strict: bool = False) -> Data
 
 
 def read_model(
-    spark: SparkSession, prefix: str, k: int = DEFAULT_K, rejects: str | None = None
+    spark: SparkSession, prefix: str, k: int | None = None, rejects: str | None = None
 ) -> Model:
     """The model in ``<prefix>W`` and ``<prefix>H``: each id's last line with ``k`` values.
 
-    Malformed lines go to the folder ``rejects``. Without one they fail the job.
+    By default ``k`` is the commonest length, among equals the shortest, or 0 without any vector.
+    Malformed lines and vectors of another length go to the folder ``rejects``. Without one they
+    fail the job.
     """
-    vectors = well_formed(read_factors(spark, prefix, strict=rejects is None), rejects)
-    return last_vectors(vectors, k, ORIGIN)
+    parsed = store(read_factors(spark, prefix, strict=rejects is None))
+    # Lines with V values in all have fewer than sqrt(2V) + 1 different lengths.
+    lengths = dict(parsed.groupBy(F.expr("IF(well_formed, size(factors), 0)")).count().collect())
+    k = k or min(lengths.keys() - {0}, key=lambda length: (-lengths[length], length), default=0)
+    if n_unfit := sum(n for length, n in lengths.items() if not 0 < length == k):
+        unfit = parsed.where(f"NOT well_formed OR size(factors) != {k}")
+        if rejects is None:
+            raise ValueError(f"not a vector of {k} values: [{unfit.first().line}]")
+        _set_aside(unfit, n_unfit, rejects)
+    return last_vectors(parsed.where("well_formed"), k, ORIGIN)
 
 
 def last_vectors(vectors: DataFrame, k: int, order: list[str]) -> Model:
@@ -85,9 +95,7 @@ def well_formed(parsed: DataFrame, rejects: str | None) -> DataFrame:
         F.expr("count_if(NOT well_formed) AS n_malformed"),
     )
     if measured["n_malformed"] and rejects is not None:
-        _log.warning("setting %d malformed lines aside in %s", measured["n_malformed"], rejects)
-        malformed = stored.where("NOT well_formed").select("file", "line")
-        malformed.write.json(f"{rejects}/read={uuid.uuid4().hex}")
+        _set_aside(stored.where("NOT well_formed"), measured["n_malformed"], rejects)
     return stored.where("well_formed").drop("well_formed", "line")
 
 
@@ -139,3 +147,8 @@ def write_predictions(predictions: DataFrame, prefix: str) -> str:
     Files(predictions.sparkSession).refuse_existing(path)
     predictions.select(lines.prediction_line()).write.text(path)
     return path
+
+
+def _set_aside(unusable: DataFrame, count: int, rejects: str) -> None:
+    _log.warning("setting %d unusable lines aside in %s", count, rejects)
+    unusable.select("file", "line").write.json(f"{rejects}/read={uuid.uuid4().hex}")

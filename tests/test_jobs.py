@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rankfactor import cli
+from rankfactor.jobs.promotion import retrain_and_promote
 from rankfactor.jobs.ranking import RankingReport, rank_link_files, rank_resumably, refresh_scores
 from rankfactor.jobs.training import ResumeReport, continue_training, extend_model
 from rankfactor.sources import text
@@ -76,11 +77,11 @@ def test_a_strict_job_fails_without_output(spark, tmp_path, link_file, capsys):
 
 def test_train_export_and_evaluate_from_the_command_line(spark, tmp_path, matrix_file, capsys):
     prefix = f"{tmp_path}/model"
-    cli.main(["train", "--input", matrix_file, "--output", prefix, "--k", "2", "--max-iter", "2"])
+    cli.main(["train", "--input", matrix_file, "--output", prefix, "--k", "8", "--max-iter", "2"])
     assert "training time" in capsys.readouterr().out
-    cli.main(["export", "--model", prefix, "--output", prefix, "--k", "2"])
+    cli.main(["export", "--model", prefix, "--output", prefix])
     assert len(saved_lines(f"{prefix}product")) == 4
-    cli.main(["evaluate", "--model", prefix, "--k", "2", "--test", f"{prefix}product", "--strict"])
+    cli.main(["evaluate", "--model", prefix, "--test", f"{prefix}product", "--strict"])
     (report,) = (line for line in capsys.readouterr().out.splitlines() if line.startswith("|test"))
     assert [float(cell) for cell in report.split("|")[2:5]] == pytest.approx([4, 0, 0])
 
@@ -102,6 +103,8 @@ def test_a_ranking_survives_a_crash_and_a_halt(spark, tmp_path, commits):
     assert not output.exists()
     with pytest.raises(ValueError, match="holds a run with"):
         run(reset_prob=0.5)
+    with pytest.raises(ValueError, match="holds a run with"):
+        rank_resumably(edge_table(spark, [(2, 1)]), f"{tmp_path}/state", str(output))
 
     assert run() == RankingReport(11)
     written = sorted(output.iterdir())
@@ -117,7 +120,7 @@ def test_training_survives_a_crash_and_a_halt(spark, tmp_path, matrix_file, comm
     text.write_factors(model_of(spark, rows, columns), f"{tmp_path}/old")
     old_lines = saved_lines(tmp_path / "oldW")
     paths = (f"{tmp_path}/old", matrix_file, f"{tmp_path}/new", f"{tmp_path}/state")
-    run = partial(continue_training, spark, *paths, k=2, max_iter=5)
+    run = partial(continue_training, spark, *paths, max_iter=5)
     with pytest.raises(OSError, match="simulated crash"):
         run()
     assert run(halt_after=4) == ResumeReport(4, finished=False)
@@ -144,3 +147,13 @@ def test_an_extended_model_keeps_the_stored_vectors(spark, tmp_path):
     assert settings == {"k": 1, "reg": 0.1}
     assert by_id(extended.rows, "factors") == {1: [2], 5: [3], 2: pytest.approx([0.2 / 1.1])}
     assert by_id(extended.columns, "factors") == {-1: [1], -2: pytest.approx([2 / 4.1])}
+
+
+def test_a_candidate_that_predicts_worse_is_not_published(spark, tmp_path, matrix_file):
+    write_lines(tmp_path / "oldW" / "part-0", ["(1,1.0)", "(7,1.0)"])
+    write_lines(tmp_path / "oldH" / "part-0", ["(-1,0.8)", "(-2,1.0)"])
+    sets = {"validation": write_lines(tmp_path / "held", ["1 -1 0.8", "7 -1 1", "2 -1 1", "2 -2 1"])}
+    old, candidate, published = (f"{tmp_path}/{name}" for name in ("old", "candidate", "published"))
+    (row,) = retrain_and_promote(spark, old, matrix_file, sets, candidate, published, k=3).collect()
+    assert row[:7] == ("validation", 1, 3, 1, 1, 2, 0.0) and not row.promoted
+    assert saved_lines(f"{published}W") == saved_lines(f"{old}W") == ["(1,1.0)", "(7,1.0)"]

@@ -1,6 +1,7 @@
 """Queries with a random start or an estimate, held against brute force and held-out accuracy."""
 
 import math
+import random
 from collections import defaultdict
 from itertools import product
 
@@ -8,9 +9,11 @@ import numpy as np
 import pytest
 from pyspark.sql import Row
 
+from rankfactor.operators.link_models import suggest_links
+from rankfactor.operators.nmf import init_factors
 from rankfactor.queries import evaluation, graph, inputs_sql, models, ranking, training
 from tests import brute_force
-from tests.support import run_sql
+from tests.support import by_id, edge_table, run_sql
 
 LINK_ENTRIES = f"SELECT src, dst, weight FROM links WHERE {inputs_sql.IS_ENTRY}"
 LINK_EDGES = f"SELECT src, dst FROM links WHERE {inputs_sql.IS_EDGE}"
@@ -60,6 +63,14 @@ def assert_same_vectors(actual, expected):
     )
 
 
+def trained_on_text(spark, data_dir, k):
+    """The vectors after the training job's forty iterations, by brute force from its start."""
+    entries = text_entries(data_dir, "train")
+    vectors = by_id(init_factors(edge_table(spark, entries), k), "factors")
+    brute_force.gradient_descent(entries, vectors, vectors, 40)
+    return vectors
+
+
 @of_query(training.init_factors)
 def test_init_factors_are_uniform_and_distinct(result, data_dir):
     vectors = vectors_of(result, "factor", 20)
@@ -74,10 +85,35 @@ def test_init_factors_are_uniform_and_distinct(result, data_dir):
 
 
 @of_query(training.nmf)
-def test_nmf_gives_every_training_id_a_non_negative_vector(result, data_dir):
-    vectors = dict(rows_of(result))
-    assert vectors.keys() == endpoints(text_entries(data_dir, "train"))
-    assert all(len(vector) == 4 and min(vector) >= 0 for vector in vectors.values())
+def test_nmf_follows_from_the_seeded_start(spark, result, data_dir):
+    assert_same_vectors(dict(rows_of(result)), trained_on_text(spark, data_dir, 20))
+
+
+@of_query(training.retrain_and_promote)
+def test_the_candidate_is_promoted_by_validation_error(spark, result, data_dir, tables):
+    trained = trained_on_text(spark, data_dir, 8)
+    candidate = [{key: v for key, v in trained.items() if key * sign > 0} for sign in (1, -1)]
+    rows = {row.split: row for row in rows_of(result)}
+    assert rows.keys() == {"validation", "test"}
+    for split, row in rows.items():
+        entries = list(enumerate(text_entries(data_dir, split)))
+        old, new = (
+            {at: w[src] @ h[dst] - x for at, (src, dst, x) in entries if src in w and dst in h}
+            for w, h in (model_sides(data_dir, inputs_sql.TEXT_MODEL), candidate)
+        )
+        both = old.keys() & new.keys()
+        stars = [5 * np.sqrt(np.mean([m[at] ** 2 for at in both])) for m in (old, new) if both]
+        assert row[1:3] == ((None, None) if tables == "empty" else (20, 8))
+        assert row[3:6] == (len(both), len(old) - len(both), len(new) - len(both))
+        assert list(row[6:8]) == pytest.approx(stars or [None, None])
+        deciding = rows["validation"]
+        assert row.promoted == (deciding.n_both and deciding.candidate_stars < deciding.current_stars)
+
+
+@of_query(graph.strong_components)
+def test_strong_components_match_searches_from_every_vertex(result, data_dir):
+    expected = brute_force.strong_components(tuples(data_dir, LINK_EDGES))
+    assert sorted(rows_of(result)) == sorted((key, *row) for key, row in expected.items())
 
 
 @of_query(training.nmf_training_job)
@@ -232,6 +268,15 @@ def test_every_vertex_is_suggested_links_that_it_lacks(result, data_dir):
         assert np.diff([row.score for row in rows]).max() <= 1e-9
 
 
+def test_suggestions_keep_up_with_popularity_on_a_graph_that_follows_it(spark, sample_dir):
+    pairs = sorted(set(tuples(f"{sample_dir}/../sf0.01", f"{LINK_EDGES} AND src != dst")))
+    hidden = set(random.Random(0).sample(pairs, len(pairs) // 10))
+    known = [pair for pair in pairs if pair not in hidden]
+    suggested = set(suggest_links(edge_table(spark, known)).select("src", "dst").collect())
+    by_popularity = brute_force.popular_suggestions(known, 10)
+    assert len(hidden & suggested) >= 0.98 * len(hidden & by_popularity)
+
+
 @of_query(training.graph_communities)
 def test_every_linked_vertex_has_one_main_community(result, data_dir):
     memberships = defaultdict(list)
@@ -334,3 +379,12 @@ def test_approximate_neighbors_find_most_of_the_nearest(result, data_dir):
     users, _ = model_sides(data_dir)
     units = {key: vector / np.linalg.norm(vector) for key, vector in users.items() if vector.any()}
     assert recall_of(result, units, units, skip_self=True) >= 0.86
+
+
+def test_both_searches_keep_their_recall_over_many_cells(spark, sample_dir):
+    data_dir = f"{sample_dir}/../sf0.1"
+    for query, check in (
+        (models.approx_recommendations, test_approximate_recommendations_find_most_of_the_best),
+        (models.approx_similar_rows, test_approximate_neighbors_find_most_of_the_nearest),
+    ):
+        check(query(spark, data_dir).toArrow(), data_dir)

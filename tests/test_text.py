@@ -6,9 +6,8 @@ from pathlib import Path
 import numpy as np
 import pytest
 
-from rankfactor.plans.sizing import session_settings
 from rankfactor.sources import text
-from tests.support import by_id, model_of, saved_lines, score_table, write_lines
+from tests.support import by_id, model_of, saved_lines, score_table, session_settings, write_lines
 
 SEVERAL_FILES = {"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxPartitionBytes": "500"}
 
@@ -68,4 +67,13 @@ def test_the_last_fitting_line_of_an_id_wins(spark, tmp_path):
         model = text.read_model(spark, f"{tmp_path}/", k=2, rejects=f"{tmp_path}/rejects")
     assert by_id(model.rows, "factors") == {1: [4, 4], 2: [3, 3]}
     assert by_id(model.columns, "factors") == {9007199254740993: [0.5, 1e-5]}
-    assert [row.line for row in spark.read.json(f"{tmp_path}/rejects").collect()] == ["(2,"] * 40
+    rejected = sorted(row.line for row in spark.read.json(f"{tmp_path}/rejects").collect())
+    assert rejected == ["(2,"] * 40 + ["(2,9)"] * 40
+
+
+def test_the_commonest_length_counts_and_among_equals_the_shortest(spark, tmp_path):
+    write_lines(tmp_path / "W" / "part-0", ["(1,1,1,1)", "(2,2,2)", "(3,3)"])
+    write_lines(tmp_path / "H" / "part-0", ["(-1,1,1,1)", "(-2,2,2)"])
+    assert text.read_model(spark, f"{tmp_path}/", rejects=f"{tmp_path}/rejects").k == 2
+    with pytest.raises(ValueError, match=r"not a vector of 2 values: \[\("):
+        text.read_model(spark, f"{tmp_path}/")
