@@ -8,7 +8,7 @@ vector's number of links and a spanning forest, so the pairs of a large group ne
 
 import math
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched
 
 import numpy as np
@@ -22,7 +22,7 @@ from rankfactor.functions.union_find import local_roots
 from rankfactor.llm.batches import annotate, list_column
 from rankfactor.operators.components import connected_components
 from rankfactor.options import require_positive, require_probability
-from rankfactor.plans.lineage import store_and_release
+from rankfactor.plans.lineage import store_and_release, store_only_result
 from rankfactor.plans.sizing import MAX_TASK_VALUES, setting
 from rankfactor.plans.skew import lookup
 
@@ -72,6 +72,12 @@ def embedding_components(
     """
     require_positive(threshold=threshold, miss=miss)
     require_probability(threshold=threshold, miss=miss)
+    return store_only_result(
+        embeddings.sparkSession, partial(_components, embeddings, threshold, miss, seed)
+    )
+
+
+def _components(embeddings: DataFrame, threshold: float, miss: float, seed: int) -> DataFrame:
     members, points = _distinct_vectors(embeddings)
     largest = points.groupBy("group").count().agg(F.max("count")).first()[0]
     hashing = SignHashing.sized(largest or 0, threshold, miss, seed)

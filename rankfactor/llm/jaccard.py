@@ -36,7 +36,7 @@ from rankfactor.llm.counting import (
 from rankfactor.llm.linking import SimilarityJoin, with_both_sides
 from rankfactor.llm.words import NOT_WHITE_SPACE, Words
 from rankfactor.options import require_positive, require_probability
-from rankfactor.plans.lineage import store_and_release
+from rankfactor.plans.lineage import store_and_release, store_only_result
 from rankfactor.plans.skew import lookup
 
 _SETS_SCHEMA = (
@@ -68,17 +68,17 @@ def jaccard_components(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> D
 
     Pairs that other links already connect are skipped, so large groups of near copies stay cheap.
     """
-    index = _PrefixIndex(docs, n, threshold)
-    components = index.join.components(index.postings).toDF("representative", "component")
-    members = lookup(index.members, {"representative": components}, "left")
-    sizes = index.sizes.groupBy(F.col("id").alias("doc_id")).agg(F.max("n").alias("n_shingles"))
-    return (
-        docs.select("doc_id")
-        .join(sizes, "doc_id", "left")
-        .join(members, "doc_id", "left")
-        .selectExpr("doc_id", "n_shingles", "coalesce(component, representative, doc_id)")
-        .toDF("doc_id", "n_shingles", "component_id")
-    )
+
+    def per_document() -> DataFrame:
+        index = _PrefixIndex(docs, n, threshold)
+        components = index.join.components(index.postings).toDF("representative", "component")
+        members = lookup(index.members, {"representative": components}, "left")
+        sizes = index.sizes.groupBy(F.expr("id AS doc_id")).agg(F.max("n").alias("n_shingles"))
+        lowest = "coalesce(component, representative, doc_id) AS component_id"
+        described = docs.select("doc_id").join(sizes, "doc_id", "left")
+        return described.join(members, "doc_id", "left").selectExpr("doc_id", "n_shingles", lowest)
+
+    return store_only_result(docs.sparkSession, per_document)
 
 
 def jaccard_links(docs: DataFrame, n: int = 5, threshold: float = 0.8) -> JaccardLinks:
@@ -101,7 +101,9 @@ class _PrefixIndex:
         # Only a set without shingles of its own can equal another one.
         identity = "CASE WHEN size = size(ranks) THEN 0L ELSE id END, size, parity, xxhash64(ranks)"
         named = sets.selectExpr("id AS doc_id", f"md5(to_json(struct({identity}))) AS identity")
+        named = store_and_release(named)
         lowest = named.groupBy("identity").agg(F.min("doc_id").alias("representative"))
+        lowest = store_and_release(lowest)
         self.members = store_and_release(lookup(named, {"identity": lowest}).drop("identity"))
         self.sizes = counter.sizes
 

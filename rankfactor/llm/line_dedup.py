@@ -20,8 +20,7 @@ from rankfactor.llm.counting import KEY_BYTES, KeyCounter, scrambled
 from rankfactor.llm.edit_distance import banded_distance
 from rankfactor.llm.linking import SimilarityJoin, with_both_sides
 from rankfactor.options import require_not_negative
-from rankfactor.plans.lineage import store_and_release
-from rankfactor.plans.skew import lookup
+from rankfactor.plans.lineage import store_and_release, store_only_result
 
 # An edit removes at most this many character n-grams of this length, and adds as many.
 _GRAM = 3
@@ -72,9 +71,13 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -
     row without an id is left as it is. Other columns pass through, unless an added one replaces
     them.
     """
-    classes = line_classes(docs, Segmentation(max_edits, chars_per_edit))
-    firsts = classes.groupBy("line_class").agg(F.min("first").alias("first")).select("first.*")
-    kept = firsts.groupBy("doc_id").agg(F.sort_array(F.collect_set("line_no")).alias("n_removed"))
+
+    def kept_lines() -> DataFrame:
+        classes = line_classes(docs, Segmentation(max_edits, chars_per_edit))
+        firsts = classes.groupBy("line_class").agg(F.min("first").alias("first")).select("first.*")
+        return firsts.groupBy("doc_id").agg(F.collect_set("line_no").alias("n_removed"))
+
+    kept = store_only_result(docs.sparkSession, kept_lines)
     # Until they are counted, the added columns hold the lines and the numbers of those that stay.
     lines, staying = F.col("n_lines"), F.col("n_removed")
     exempt = F.transform(lines, lambda line, i: F.when(_is_blank(line) | F.isnull("doc_id"), i))
