@@ -13,6 +13,7 @@ DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 _WORTH_A_TASK = 1 << 19
 # Spark does not cut files into smaller splits than this.
 _SMALLEST_SPLIT = 1 << 22
+_LOWEST_HASH = -(2**63)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,7 +38,9 @@ def bounded_sample(
     """
     draw = F.xxhash64(key)
     sized = frame.select(draw.alias("draw"), (F.lit(0) if size is None else size).alias("size"))
-    lowest = sized.orderBy("draw").take(max_rows + 1)
+    # Only about twice the wanted rows lie under this limit, however many tasks offer some.
+    limit = _LOWEST_HASH + min(2**64 - 1, 2**65 * max_rows // max(frame.count(), 1))
+    lowest = sized.where(F.col("draw") <= limit).orderBy("draw").take(max_rows + 1)
     totals = accumulate(row["size"] or 0 for row in lowest)
     fitting = min(max_rows, sum(total <= max_size for total in totals))
-    return frame if fitting == len(lowest) else frame.where(draw < lowest[fitting]["draw"])
+    return frame.where(draw <= limit if fitting == len(lowest) else draw < lowest[fitting]["draw"])
