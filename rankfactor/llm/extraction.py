@@ -102,15 +102,15 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def self_labelled(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
-    """``html, text`` of at most ``max_pages`` pages whose authors marked their article up."""
+    """``html, text`` of the pages, in a sample of ``max_pages``, that mark their article up."""
 
     def article_text(htmls: pa.Array) -> dict:
         pages = ([t for t in tokenize(html) if t.zone == ARTICLE] for html in htmls.to_pylist())
         return {"text": ["\n".join(text for _, text in _blocks(tokens)) for tokens in pages]}
 
-    marked = pages.select("page_id", "html").where(F.col("html").contains("<article"))
-    sample = bounded_sample(marked, "page_id", max_pages)
-    return annotate(sample, text_of("html"), article_text, "text STRING").select("html", "text")
+    require_positive(max_pages=max_pages)
+    marked = bounded_sample(pages, "page_id", max_pages).where(F.col("html").contains("<article"))
+    return annotate(marked, text_of("html"), article_text, "text STRING").select("html", "text")
 
 
 def best_stretch(scores: Iterable[float]) -> range:

@@ -9,6 +9,8 @@ from typing import NamedTuple
 ARTICLE, MAIN, UNMARKED, OUTSIDE, FURNITURE = "article", "main", "unmarked", "outside", "furniture"
 # Furniture that stands inside the article.
 INSET = "inset"
+# An article inside furniture. It is a teaser or a comment, unless the page has nothing else.
+_BURIED = "buried"
 
 # Kinds of text runs. The kind of a tag is its name.
 WORDS, LINK_WORDS = "#words", "#link"
@@ -33,8 +35,10 @@ _FURNITURE_NAMES = frozenset(
 )
 _ARTICLE_NAMES = frozenset("article articlebody entry post story".split())
 _MAIN_NAMES = frozenset("content main maincontent".split())
+# A class names content only if it says no more than this: "post-body" does, "post-date" does not.
+_CONTENT_WORDS = _ARTICLE_NAMES | _MAIN_NAMES | {"blog", "body", "news", "page", "site", "text"}
 # A class such as "has-sidebar" or "tag-social" says nothing about the element itself.
-_MODIFIERS = frozenset("and category has no tag with without".split())
+_MODIFIERS = frozenset("and category closed enabled has no open tag with without".split())
 
 _MARKUP = re.compile(
     rf"""<!--.*?(?:-->|\Z)
@@ -97,8 +101,10 @@ def tokenize(html: str) -> list[Token]:
     add_text(len(html))
 
     with_text = {token.zone for token in tokens if token.text.strip()}
-    lesser = (UNMARKED, MAIN) if ARTICLE in with_text else (UNMARKED,) if MAIN in with_text else ()
-    return [Token(OUTSIDE, *token[1:]) if token.zone in lesser else token for token in tokens]
+    final = {_BURIED: FURNITURE if with_text & {ARTICLE, MAIN, UNMARKED} else ARTICLE}
+    if with_text & {ARTICLE, MAIN}:
+        final |= {UNMARKED: OUTSIDE, MAIN: OUTSIDE if ARTICLE in with_text else MAIN}
+    return [Token(final.get(zone, zone), *rest) for zone, *rest in tokens]
 
 
 def _zone_of(tag: str, attributes: str, parent: str) -> str:
@@ -106,20 +112,26 @@ def _zone_of(tag: str, attributes: str, parent: str) -> str:
         return parent
     if tag == "main":
         return ARTICLE if parent == ARTICLE else MAIN
-    if parent in (FURNITURE, INSET):
+    if parent == INSET or parent == FURNITURE and tag != "article":
         return parent
     names = _names(attributes) if attributes else set()
     furniture = names & _FURNITURE_NAMES | {tag} & _FURNITURE_TAGS
-    if parent == ARTICLE or names & _ARTICLE_NAMES:
+    if parent in (ARTICLE, _BURIED):
         furniture -= {"header"}
     if furniture or attributes and _HIDDEN.search(attributes):
         return INSET if parent == ARTICLE else FURNITURE
+    if parent in (FURNITURE, _BURIED):
+        return _BURIED
     if tag == "article" or parent == ARTICLE or tag in BLOCK_TAGS and names & _ARTICLE_NAMES:
         return ARTICLE
     return MAIN if tag in BLOCK_TAGS and names & _MAIN_NAMES else parent
 
 
 def _names(attributes: str) -> set[str]:
-    classes = " ".join(_NAMING.findall(attributes)).split()
-    parts = (set(re.findall("[a-z]+", name)) for name in classes)
-    return set().union(*(words for words in parts if not words & _MODIFIERS))
+    """The words of an element's classes, id and role that say what it is."""
+    names: set[str] = set()
+    for name in " ".join(_NAMING.findall(attributes)).split():
+        words = set(re.findall("[a-z]+", name))
+        if not words & _MODIFIERS:
+            names |= words if words <= _CONTENT_WORDS else words & _FURNITURE_NAMES
+    return names

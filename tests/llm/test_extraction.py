@@ -39,6 +39,9 @@ PAGES = {
     f'</form><div class="sidebar">{REMARK}</div></div>': f"Hi\n{ONE}",
     f"<article><p>{ONE}<ul><li>x<li>y</ul><table><tr><td>1<td>2</table>": f"{ONE}\nx\ny\n1\n2",
     f'<p>{ONE}</p><p style="display: none">{REMARK}</p><a href="cut off': ONE,
+    f'<div class="content-sidebar-wrap"><nav>Home</nav><article>{ONE}</article></div>': ONE,
+    f"<div><p>{ONE}</p></div><aside><article>{REMARK} {REMARK}</article></aside>": ONE,
+    f'<div class="post-date">Today</div>{LINKS}<div>{ONE}<br>{TWO}</div>': f"{ONE}\n{TWO}",
     "<article>" + f"<div><p>{ONE}" * 20_000 + "</b>" * 20_000: "\n".join([ONE] * 20_000),
 }
 
