@@ -53,7 +53,8 @@ class SignHashing:
 
     def signatures(self, vectors: np.ndarray, tables: int) -> np.ndarray:
         """A row per vector with its signatures in the first ``tables`` tables."""
-        planes = np.random.default_rng(self.seed).normal(size=(tables * self.bits, vectors.shape[1]))
+        draw = np.random.default_rng(self.seed)
+        planes = draw.normal(size=(tables * self.bits, vectors.shape[1]))
         signs = (vectors @ planes.T > 0).reshape(len(vectors), tables, self.bits)
         return signs @ (1 << np.arange(self.bits))
 
@@ -164,8 +165,8 @@ def _link_tile(tile: pa.Table, hashing: SignHashing, threshold: float) -> pa.Tab
     vectors = _scaled(to_matrix(tile["embedding"], len(tile["embedding"][0])))
     squares = np.einsum("ij,ij->i", vectors, vectors)
     rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
-    cosines = vectors[rows] @ vectors[columns].T / np.sqrt(np.outer(squares[rows], squares[columns]))
-    linked = cosines >= threshold
+    lengths = np.sqrt(np.outer(squares[rows], squares[columns]))
+    linked = vectors[rows] @ vectors[columns].T / lengths >= threshold
     one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = rows[one], columns[other]
     for earlier in hashing.signatures(vectors, table).T:

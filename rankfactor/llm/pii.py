@@ -73,7 +73,8 @@ def fit_pii_model(
     labels = np.zeros(len(nodes.text), int)
     for text, spans in enumerate(truth):
         for kind, start, end in spans:
-            labels[nodes.overlapping(text, start, end)] = LABELS.index(kind) if kind in LABELS else 0
+            if kind in LABELS:
+                labels[nodes.overlapping(text, start, end)] = LABELS.index(kind)
     if not annotated:
         np.maximum.at(labels, nodes.first, labels.copy())
         labels = labels[nodes.first]

@@ -100,7 +100,10 @@ def mentions(texts: pa.Array) -> Mentions:
     joint *= np.append(words.starts, 0)[1:] == words.ends + 1
     chain = np.flatnonzero((np.diff(node) == 1) & np.isin(joint[node[:-1]], list(b" -")))
     skip = np.flatnonzero(first != np.arange(len(node)))
-    edges = [chain, chain + 1, np.full_like(chain, CHAIN)], [first[skip], skip, np.full_like(skip, SKIP)]
+    edges = (
+        [chain, chain + 1, np.full_like(chain, CHAIN)],
+        [first[skip], skip, np.full_like(skip, SKIP)],
+    )
 
     def also_among(chosen: np.ndarray) -> np.ndarray:
         met = pc.index_in(form[chosen], pa.array(groups.values)).drop_null().to_numpy()

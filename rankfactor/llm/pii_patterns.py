@@ -44,7 +44,7 @@ PATTERN_KINDS = tuple(_PATTERNS)
 # Contexts that leave little doubt. They find few entities, but enough to label training text.
 _SEEDS = {
     "name": r"\b(?:(?:Mrs?|Ms|Dr|Prof)\.?|name is) ([A-Z][a-z]+(?: [A-Z][a-z]+)?)\b",
-    "number": r"\b(?i:account|iban|passport|ssn)(?: number| no\.)?(?: is|:)? ([A-Z]{0,2}[0-9]{6,})\b",
+    "number": r"\b(?i:account|iban|passport|ssn)(?: number| no\.)?(?: is|:)? ([A-Z]*[0-9]{6,})\b",
     "secret": r"""(?i:key|password|secret|token)["']? ?[:=] ?["']?((?=\w*[0-9])[A-Za-z0-9]{8,})""",
 }
 

@@ -78,7 +78,8 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of every document lie in ten-word runs of benchmark items, and of which."""
-    docs, benchmark = read_texts(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark")
+    docs = read_texts(spark, data_dir, "documents")
+    benchmark = read_table(spark, data_dir, "benchmark")
     return find_contamination(docs, benchmark, window=10).selectExpr(
         "doc_id",
         "n_words",

@@ -37,12 +37,12 @@ class WindowAutomaton:
 
         The fourth value is the length of the longest run of one item that ends there too.
         """
-        moves, link, longest, next_window = self._moves, self._link, self._longest, self._next_window
+        moves, link, next_window = self._moves, self._link, self._next_window
         state = length = 0
         for end, word in enumerate(words, 1):
             while state and word not in moves[state]:
                 state = link[state]
-                length = longest[state]
+                length = self._longest[state]
             state = moves[state].get(word, _ROOT)
             length = length + 1 if state else 0
             found = next_window[state]

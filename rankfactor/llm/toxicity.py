@@ -190,7 +190,8 @@ def _document_counts(texts: pa.Array, toxic: np.ndarray) -> pa.RecordBatch:
     features = _features(vocabulary).drop_null().unique()
     numbers = _feature_numbers(vocabulary, features)[codes].astype(np.int64)
     uses = np.sort((numbers * len(texts) + words.text_numbers[:, None])[numbers >= 0])
-    feature, text = np.divmod(uses[uses != np.append([-1] * _MAX_USES, uses)[: len(uses)]], len(texts))
+    counted = uses != np.append([-1] * _MAX_USES, uses)[: len(uses)]
+    feature, text = np.divmod(uses[counted], len(texts))
     n, n_toxic = (np.bincount(f, minlength=len(features)) for f in (feature, feature[toxic[text]]))
     return pa.record_batch({"feature": features, "n": n, "n_toxic": n_toxic})
 

@@ -37,8 +37,11 @@ def test_query_matches_whole_text_encoding(spark, sample_dir, whole_text_ids):
     expected = {}
     for doc_id, text in stored(sample_dir, "documents", "doc_id", "text").items():
         ids = whole_text_ids(text or "")
-        digests = {"ids_sha256": sha256(",".join(map(str, ids))), "decoded_sha256": sha256(text or "")}
-        expected[doc_id] = {"n_tokens": len(ids), **digests}
+        expected[doc_id] = {
+            "n_tokens": len(ids),
+            "ids_sha256": sha256(",".join(map(str, ids))),
+            "decoded_sha256": sha256(text or ""),
+        }
     assert rows_by(queries.bpe_round_trip(spark, sample_dir)) == expected
 
 
@@ -49,7 +52,8 @@ def test_round_trip_at_any_chunk_size(spark, vocabulary, whole_text_ids, chunk_c
     rows = [*enumerate([*ODD_TEXTS, runs]), (50, long), (50, long), (None, runs), (None, long)]
     docs = with_extras(doc_table(spark, rows), "token_ids", "chunks", "number")
     found = bpe.decode(bpe.encode(docs, vocabulary, chunk_chars), vocabulary).toArrow().to_pylist()
-    assert sorted((row["doc_id"] or 0, row["decoded"], row["token_ids"]) for row in found) == sorted(
+    found = [(row["doc_id"] or 0, row["decoded"], row["token_ids"]) for row in found]
+    assert sorted(found) == sorted(
         (doc_id or 0, (text or "").encode(), whole_text_ids(text or "")) for doc_id, text in rows
     )
 
@@ -58,4 +62,5 @@ def test_decoding_keeps_partial_characters_and_refuses_unknown_ids(spark, vocabu
     half = vocabulary.ranks[b"\xc3"]
     rows = [(0, [half]), (1, []), (2, None), (3, [half, 10**6]), (4, [None]), (5, [-1])]
     decoded = bpe.decode(small_table(spark, rows, "doc_id INT, token_ids ARRAY<INT>"), vocabulary)
-    assert [row.decoded for row in decoded.orderBy("doc_id").collect()] == [b"\xc3", b""] + [None] * 4
+    found = [row.decoded for row in decoded.orderBy("doc_id").collect()]
+    assert found == [b"\xc3", b"", None, None, None, None]

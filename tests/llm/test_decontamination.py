@@ -82,7 +82,8 @@ def test_short_items_and_odd_rows_in_any_number_of_shards(spark, shard_bytes):
 
 def test_spans_are_cut_and_mostly_copied_documents_dropped(spark):
     long = prose(random.Random(8), 500_000)
-    texts = ["Ünï a b: RED green, blue! c d 🙂 red green blue", "red green blue x", None, "red green"]
+    quoting = "Ünï a b: RED green, blue! c d 🙂 red green blue"
+    texts = [quoting, "red green blue x", None, "red green"]
     rows = [*enumerate(texts), (3, texts[3]), (None, f"{long} green blue pink.")]
     items = item_table(spark, [(1, "red green blue pink")])
     cleaned = decontaminate(doc_table(spark, rows), items, window=3).orderBy("doc_id").collect()

@@ -28,7 +28,8 @@ PIECES = ["a", "é", "@", "b.c", ".", "_", "-", " ", "+", "(", "0", "1.2", "255"
 
 def passes(kind, found):
     digits = [int(digit) for digit in re.findall("[0-9]", found)]
-    luhn = sum([0, 2, 4, 6, 8, 1, 3, 5, 7, 9][d] if i % 2 else d for i, d in enumerate(digits[::-1]))
+    doubled = [0, 2, 4, 6, 8, 1, 3, 5, 7, 9]
+    luhn = sum(doubled[digit] if i % 2 else digit for i, digit in enumerate(digits[::-1]))
     if kind == "ip":
         return max(map(int, found.split("."))) <= 255
     if kind == "card":
@@ -87,9 +88,9 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
 
 
 def test_one_cue_labels_every_mention_in_its_document_only(spark):
-    filler = "and then nothing much happened. " * 50
+    filler, echoes = "and then nothing much happened. " * 50, " Quorlan." * 30
     texts = [
-        f"Quorlan left. {filler} “Dr. Émile Quorlan” spoke. {filler} QUORLAN sat." + " Quorlan." * 30,
+        f"Quorlan left. {filler} “Dr. Émile Quorlan” spoke. {filler} QUORLAN sat.{echoes}",
         "Quorlan left. Dear Sir, the sir is out. It was 1999.",
         'account no. 48213377, paid into 48213377; password = "x9Tq77Lm" for a.b@c.test',
     ]

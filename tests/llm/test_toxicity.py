@@ -71,7 +71,7 @@ def test_query_is_accurate_on_held_out_labels_that_it_never_reads(spark, sample_
     found = rows_by(queries.toxicity_scores(spark, f"{sample_dir}/../sf0.01"))
     assert all(found[doc_id]["held_out"] for doc_id in truth)
     assert sum(found[i]["predicted"] == toxic for i, toxic in truth.items()) >= 0.95 * len(truth)
-    assert sum(found[i]["predicted"] & toxic for i, toxic in truth.items()) > sum(truth.values()) / 2
+    assert 2 * sum(found[i]["predicted"] for i in truth if truth[i]) > sum(truth.values())
     folder = write_tables(tmp_path, documents=documents, labels=flipped)
     assert rows_by(queries.toxicity_scores(spark, folder)) == found
 
