@@ -22,7 +22,9 @@ from rankfactor.functions.arrays import (
 from rankfactor.functions.update_rules import Rule, entry_errors, split_columns
 
 VECTORS_SCHEMA = "side STRING, id BIGINT, factors ARRAY<DOUBLE>, routes ARRAY<INT>"
-PARCELS_SCHEMA = "block INT, sides BINARY, ids BINARY, factors BINARY, n_routes BINARY, routes BINARY"
+PARCELS_SCHEMA = (
+    "block INT, sides BINARY, ids BINARY, factors BINARY, n_routes BINARY, routes BINARY"
+)
 PACKED_SCHEMA = (
     "route INT, own_ids ARRAY<BIGINT>, other_ids ARRAY<BIGINT>,"
     " counts BINARY, other_positions BINARY, weights BINARY"

@@ -47,7 +47,8 @@ def read_sets(
     def read_set(path: str) -> DataFrame:
         return text.well_formed(text.read_weighted_edges(spark, path, rejects is None), rejects)
 
-    return dict(zip(sets, concurrently(spark, *(partial(read_set, path) for path in sets.values()))))
+    entries = concurrently(spark, *(partial(read_set, path) for path in sets.values()))
+    return dict(zip(sets, entries))
 
 
 def export_product(model: Model, prefix: str) -> str:

@@ -114,7 +114,8 @@ def continue_training(
             )
             start, k = snapshots.write(model.sides()), model.k or DEFAULT_K
             model = Model.from_sides(snapshots.read(SIDES_SCHEMA, start), k)
-            matched = snapshots.write(matched_entries(entries, model).select("src", "dst", "weight"))
+            entries = entries.select("src", "dst", "weight")
+            matched = snapshots.write(matched_entries(entries, model))
         last = snapshots.commit(0, run=run, k=k, entries=matched, start=start, vectors=start)
 
     k = last.notes["k"]

@@ -25,6 +25,7 @@ from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
 from rankfactor.plans.lineage import CheckpointTrail, cached, checkpoint
 from rankfactor.plans.sessions import loop_session, moved
 from rankfactor.plans.sizing import MAX_PARTITIONS
+from rankfactor.plans.skew import HotKeys
 
 _ENDS = ("src", "dst")
 _ITERATIONS_PER_CHECKPOINT = 5
@@ -102,14 +103,14 @@ class BlockedMatrix:
         )
 
     def _run(self, state: DataFrame, ends: Sequence[str], rule: Rule, part: int = 0) -> DataFrame:
-        """Move the ends in turn. A step without hot ids is lazy, and packs the next one's parcels."""
+        """Move the ends in turn. A step without hot ids is lazy, and packs for the next one."""
         parcels = None
         for end, next_end in zip(ends, [*ends[1:], None]):
             phase, sides = _phase(part, end), (self._side_at[end], self._side_at[OTHER_END[end]])
             if parcels is None:
                 parcels = self._send(state, rule.k, phase)
             if hubs := self._graph.hubs(end):
-                state, parcels = self._move_with_hubs(parcels, phase, rule, sides, hubs.slices), None
+                state, parcels = self._move_with_hubs(parcels, phase, rule, sides, hubs), None
             elif next_end:
                 emit = partial(Vectors.to_parcels, phase=_phase(part, next_end), blocks=self.blocks)
                 task = block_tasks.move_task(rule, sides, emit)
@@ -120,19 +121,19 @@ class BlockedMatrix:
         return state
 
     def _move_with_hubs(
-        self, parcels: DataFrame, phase: int, rule: Rule, sides: tuple[str, str], slices: dict
+        self, parcels: DataFrame, phase: int, rule: Rule, sides: tuple[str, str], hubs: HotKeys
     ) -> DataFrame:
-        task = block_tasks.move_cold_task(rule, sides, np.array(list(slices), np.int64))
+        task = block_tasks.move_cold_task(rule, sides, np.array(list(hubs.slices), np.int64))
         rows = self._apply(parcels, phase, task, f"{VECTORS_SCHEMA}, pending BOOLEAN")
         rows = self._hot_steps.add(rows)
         pending = rows.where("pending").drop("pending")
-        if (n_shares := min(max(slices.values()), self.blocks)) > _MERGED_AT_ONCE:
+        if (n_shares := min(max(hubs.slices.values()), self.blocks)) > _MERGED_AT_ONCE:
             add_up = block_tasks.merge_hot_task(rule, sides[0], finish=False)
             in_groups = pending.withColumn("salt", F.spark_partition_id() % math.isqrt(n_shares))
             in_groups = in_groups.repartition("id", "salt").drop("salt")
             pending = in_groups.mapInArrow(add_up, VECTORS_SCHEMA)
         finish = block_tasks.merge_hot_task(rule, sides[0], finish=True)
-        finished = pending.repartition(min(len(slices), self._partitions), "id")
+        finished = pending.repartition(min(len(hubs.slices), self._partitions), "id")
         return rows.where("NOT pending").drop("pending").union(
             finished.mapInArrow(finish, VECTORS_SCHEMA)
         )

@@ -74,7 +74,8 @@ def _remaining_labels(edges: DataFrame) -> list[DataFrame]:
         draw = uniform_sql("id", "topic", str(len(found)))
         reached = _searches(large, pivots, scattered.where(f"{draw} < pow({_THINNING}, -topic)"))
         members = reached.where("with_pivot").join(vertices, "id")
-        found.append(lookup(members, {"piece": pivots.toDF("piece", "label")}).select("id", "label"))
+        members = lookup(members, {"piece": pivots.toDF("piece", "label")})
+        found.append(members.select("id", "label"))
         edges = _uncut(large, vertices, reached)
     return found
 
@@ -98,6 +99,7 @@ def _searches(edges: DataFrame, pivots: DataFrame, others: DataFrame | None = No
 def _uncut(edges: DataFrame, vertices: DataFrame, reached: DataFrame) -> DataFrame:
     """The edges that may still lie on a cycle outside the pivots' components."""
     passable = vertices.where("in_degree > 0 AND out_degree > 0").join(reached, "id", "left")
-    sides = passable.where("with_pivot IS NOT TRUE").selectExpr("id", "struct(downstream, upstream)")
-    inner = edge_triplets(edges.where("src != dst"), sides.toDF("id", "side"))
+    side = F.struct("downstream", "upstream").alias("side")
+    sides = passable.where("with_pivot IS NOT TRUE").select("id", side)
+    inner = edge_triplets(edges.where("src != dst"), sides)
     return store(inner.where("src_side <=> dst_side").select("src", "dst"))

@@ -122,7 +122,8 @@ def pagerank_step(edges: DataFrame, scores: DataFrame, reset_prob: float = RESET
     edges = edges.select("src", "dst")
     vertices = degrees(edges).join(scores.select("id", "score"), "id", "left")
     vertices = vertices.selectExpr("id", "out_degree", "coalesce(double(score), 1D) AS old_score")
-    shares = vertices.where("out_degree > 0").selectExpr("id AS src", "old_score / out_degree AS share")
+    sources = vertices.where("out_degree > 0")
+    shares = sources.selectExpr("id AS src", "old_score / out_degree AS share")
     received = lookup(edges, {"src": shares}).groupBy(F.expr("dst AS id")).agg(F.sum("share"))
     reset = reset_prob * vertices.agg(F.avg("old_score")).scalar()
     score = (1 - reset_prob) * F.zeroifnull("received") + reset

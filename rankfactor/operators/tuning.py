@@ -112,7 +112,7 @@ def grid_search(
     seed: int = SEED,
     tol: float = TOLERANCE,
 ) -> Selection:
-    """Fit a least-squares model per ``k`` and ``reg`` to convergence, and choose by validation RMSE.
+    """Fit least squares per ``k`` and ``reg`` to convergence, and choose by validation RMSE.
 
     Ties go to the lower ``k``, then the lower ``reg``. The test error is reported for the chosen
     model only, so that it stays an honest estimate. Held-out entries never affect a vector.

@@ -104,7 +104,8 @@ class DailyTopTargets(StreamJob):
             seen, measured = store_and_measure(moved(seen, self.spark), days)
             dates = [F.date_from_unix_date(F.lit(day)) for day in measured["days"]]
             touched = F.col("seen_day").isin(dates)
-            new = store(seen.join(self.sightings.read_some(seen, touched), seen.columns, "left_anti"))
+            known = self.sightings.read_some(seen, touched)
+            new = store(seen.join(known, seen.columns, "left_anti"))
             self.counts.add(new.selectExpr("*", "1L AS n_sources"), batch_id)
             grown = self.counts.read_some(new.select("seen_day", "dst").distinct(), touched)
             self._revise(grown.unionByName(self.result().where(touched).drop("place")), batch_id)

@@ -152,7 +152,8 @@ def test_an_extended_model_keeps_the_stored_vectors(spark, tmp_path):
 def test_a_candidate_that_predicts_worse_is_not_published(spark, tmp_path, matrix_file):
     write_lines(tmp_path / "oldW" / "part-0", ["(1,1.0)", "(7,1.0)"])
     write_lines(tmp_path / "oldH" / "part-0", ["(-1,0.8)", "(-2,1.0)"])
-    sets = {"validation": write_lines(tmp_path / "held", ["1 -1 0.8", "7 -1 1", "2 -1 1", "2 -2 1"])}
+    held_out = ["1 -1 0.8", "7 -1 1", "2 -1 1", "2 -2 1"]
+    sets = {"validation": write_lines(tmp_path / "held", held_out)}
     old, candidate, published = (f"{tmp_path}/{name}" for name in ("old", "candidate", "published"))
     (row,) = retrain_and_promote(spark, old, matrix_file, sets, candidate, published, k=3).collect()
     assert row[:7] == ("validation", 1, 3, 1, 1, 2, 0.0) and not row.promoted

@@ -106,8 +106,8 @@ def test_the_candidate_is_promoted_by_validation_error(spark, result, data_dir,
         assert row[1:3] == ((None, None) if tables == "empty" else (20, 8))
         assert row[3:6] == (len(both), len(old) - len(both), len(new) - len(both))
         assert list(row[6:8]) == pytest.approx(stars or [None, None])
-        deciding = rows["validation"]
-        assert row.promoted == (deciding.n_both and deciding.candidate_stars < deciding.current_stars)
+        current, challenger = rows["validation"][6:8]
+        assert row.promoted == (current is not None and challenger < current)
 
 
 @of_query(graph.strong_components)
