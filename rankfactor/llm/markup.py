@@ -49,6 +49,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^']*'|\S+)""")
+# Python refuses to convert a reference with thousands of digits.
+_ENDLESS_NUMBER = re.compile("&#[0-9]{1000,};?")
 _HIDDEN = re.compile(r"""(?<![\w-])hidden(?:=|/?\s*$)|display:\s*none|aria-hidden=["']?true""")
 
 
@@ -72,7 +74,7 @@ def tokenize(html: str) -> list[Token]:
     def add_text(end: int) -> None:
         if end > position:
             kind = LINK_WORDS if open_tags["a"] else WORDS
-            tokens.append(Token(elements[-1][1], kind, unescape(html[position:end])))
+            tokens.append(Token(elements[-1][1], kind, _decoded(html[position:end])))
 
     def close(name: str) -> None:
         closed, zone = None, elements[-1][1]
@@ -107,6 +109,10 @@ def tokenize(html: str) -> list[Token]:
     return [Token(final.get(zone, zone), *rest) for zone, *rest in tokens]
 
 
+def _decoded(text: str) -> str:
+    return unescape(_ENDLESS_NUMBER.sub("\ufffd", text) if "&#" in text else text)
+
+
 def _zone_of(tag: str, attributes: str, parent: str) -> str:
     if tag in ("html", "body"):
         return parent

@@ -26,6 +26,7 @@ LINKS = "<ul>" + '<li><a href="/x">Some page</a></li>' * 8 + "</ul>"
 PAGES = {
     None: "",
     "": "",
+    f"a&#{'9' * 5000};b": "a\ufffdb",
     "<nav>Home</nav><footer>Imprint</footer>": "",
     "just  text &lt;b&gt; 1 < 2": "just text <b> 1 < 2",
     "<title>T</title><script>a='</p><p>x'</script><!-- <p>no --><P title='a>b'>Yes</P>": "Yes",
