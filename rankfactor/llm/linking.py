@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.operators.components import connected_components
+from rankfactor.operators.graph import at_end
 from rankfactor.plans.lineage import store, store_and_release
 from rankfactor.plans.sizing import MAX_TASK_ROWS, setting
 from rankfactor.plans.skew import lookup
@@ -114,13 +115,14 @@ class SimilarityJoin:
 
 
 def with_both_sides(pairs: DataFrame, items: DataFrame) -> DataFrame:
-    """Add the columns of ``items`` to pairs, as ``src_<name>`` and ``dst_<name>``."""
-    values = [name for name in items.columns if name != "id"]
-    sides = {
-        end: items.select("id", *values).toDF(end, *(f"{end}_{name}" for name in values))
-        for end in ("src", "dst")
-    }
-    return lookup(store_and_release(pairs), sides)
+    """Add the columns of ``items`` to pairs, as ``src_<name>`` and ``dst_<name>``.
+
+    Items are large and later passes need few of them, so those are picked out first.
+    """
+    pairs = store_and_release(pairs)
+    wanted = store(pairs.selectExpr("explode(array(src, dst)) AS id").distinct())
+    items = items.join(wanted, "id", "left_semi")
+    return lookup(pairs, {end: at_end(items, end) for end in ("src", "dst")})
 
 
 def _contested(postings: DataFrame) -> DataFrame:
