@@ -9,6 +9,7 @@ of the whole text.
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
 from functools import cached_property
 from itertools import accumulate, islice
@@ -35,7 +36,7 @@ PRE_TOKEN = regex.compile(
 # Wherever a scan starts, it is in step after two pre-tokens. The overlap is counted in pre-tokens
 # rather than characters, so that it also outlasts the longest of them.
 _OVERLAP = 6
-_CACHED_PIECES = 1 << 19
+_CACHED_PIECES = 80_000
 
 _STITCHED = """
     flatten(transform(chunks, (chunk, i) -> slice(
@@ -81,7 +82,7 @@ class _EncodedPieces(dict[str, bytes]):
     def __missing__(self, piece: str) -> bytes:
         if len(self) >= _CACHED_PIECES:
             self.clear()
-        packed = self[piece] = np.array(self._merge(piece), np.int32).tobytes()
+        packed = self[piece] = array("i", self._merge(piece)).tobytes()
         return packed
 
     def ids(self, pieces: list[str]) -> np.ndarray:
