@@ -119,7 +119,8 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         ids = lists.flatten().fill_null(-1).to_numpy()
         known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens)))
         bounds = pa.array(bounds_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        parts = pa.ListArray.from_arrays(bounds, vocabulary.tokens.take(known), mask=lists.is_null())
+        tokens = vocabulary.tokens.take(known)
+        parts = pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null())
         return {"decoded": pc.binary_join(parts, b"")}
 
     return annotate(encoded, F.col("token_ids"), concatenate, "decoded BINARY")

@@ -14,7 +14,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.llm.batches import bounds_of, slices
+from rankfactor.functions.arrays import from_binary, to_binary
+from rankfactor.llm.batches import slices
 from rankfactor.plans.lineage import store_and_measure
 from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
 
@@ -22,6 +23,7 @@ PARCEL_SCHEMA = "bucket INT, keys BINARY, owners BINARY"
 
 # A key's full 64 bits choose its bucket. These many of its low bytes tell keys apart there.
 KEY_BYTES = 6
+KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 # At most this many hot keys travel with the tasks, at 16 bytes each.
 MAX_HOT_KEYS = 1 << 18
 
@@ -29,7 +31,6 @@ MAX_HOT_KEYS = 1 << 18
 _VALUES_PER_KEY = 24
 # A slice reports a key as possibly hot if this many of its texts have it.
 _NOTABLE = 8
-_KEY_MASK = np.uint64((1 << 8 * KEY_BYTES) - 1)
 
 KeysOf = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 Report = Callable[[np.ndarray, np.ndarray, np.ndarray], pa.Table]
@@ -59,12 +60,12 @@ class KeyCounter:
     def shared(self, report: Report, schema: str) -> DataFrame:
         """Apply ``report(keys, ids, counts)`` to all uses of the keys that several texts have."""
         buckets = self.buckets
-        hot_keys = self._hot["key"].to_numpy().view(np.uint64) & _KEY_MASK
+        hot_keys = self._hot["key"].to_numpy().view(np.uint64) & KEY_MASK
         hot_counts = np.append(self._hot["n"].to_numpy(), 0)
 
         def send(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> pa.Table:
             owners = np.repeat(ids, sizes)
-            is_hot = _places(keys & _KEY_MASK, hot_keys) >= 0
+            is_hot = _places(keys & KEY_MASK, hot_keys) >= 0
             salted = keys + owners.view(np.uint64) * is_hot
             return pack(bucket_of(salted, buckets), keys, owners, KEY_BYTES)
 
@@ -106,16 +107,9 @@ def pack(bucket: np.ndarray, keys: np.ndarray, owners: np.ndarray, key_bytes: in
     """One parcel per bucket, with the low bytes of its keys and the ids of their texts."""
     order = np.argsort(bucket, kind="stable")
     used, sizes = np.unique(bucket[order], return_counts=True)
-
-    def column(values: np.ndarray, width: int) -> pa.Array:
-        data = np.ascontiguousarray(values[order].view(np.uint8).reshape(-1, 8)[:, :width])
-        buffers = [None, pa.py_buffer(bounds_of(sizes * width)), pa.py_buffer(data.ravel())]
-        return pa.Array.from_buffers(pa.large_binary(), len(used), buffers).cast(pa.binary())
-
-    return pa.table(
-        [used.astype(np.int32), column(keys, key_bytes), column(owners, 8)],
-        ["bucket", "keys", "owners"],
-    )
+    low = keys[order].view(np.uint8).reshape(-1, 8)[:, :key_bytes]
+    columns = [used.astype(np.int32), to_binary(low, sizes), to_binary(owners[order], sizes)]
+    return pa.table(columns, ["bucket", "keys", "owners"])
 
 
 def per_bucket(
@@ -124,8 +118,8 @@ def per_bucket(
     """Shuffle the parcels, and apply ``use(keys, ids)`` to the contents of each bucket."""
 
     def open_parcels(bucket: pa.Table) -> pa.Table:
-        owners = np.frombuffer(b"".join(bucket["owners"].to_pylist()), np.int64)
-        low = np.frombuffer(b"".join(bucket["keys"].to_pylist()), np.uint8).reshape(len(owners), -1)
+        owners = from_binary(bucket["owners"], np.int64)
+        low = from_binary(bucket["keys"], np.uint8).reshape(len(owners), -1)
         keys = np.pad(low, [(0, 0), (0, 8 - low.shape[1])]).view(np.uint64).ravel()
         return use(keys, owners)
 
