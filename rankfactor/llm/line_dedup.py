@@ -6,17 +6,19 @@ own with a few of its substrings (Li, Deng, Wang and Feng, *Pass-Join: A Partiti
 Similarity Joins*, 2011). Candidates are verified by banded bit-parallel edit distance.
 """
 
-from collections.abc import Iterator
 from functools import partial
+from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_intdigest
 
-from rankfactor.llm.batches import annotate, bounds_of, text_of
-from rankfactor.llm.counting import KEY_BYTES, KeyCounter, scrambled
+from rankfactor.functions.arrays import from_binary
+from rankfactor.llm.batches import annotate, bounds_of, list_column, text_of
+from rankfactor.llm.counting import KEY_MASK, KeyCounter, scrambled
 from rankfactor.llm.edit_distance import banded_distance
 from rankfactor.llm.linking import SimilarityJoin, with_both_sides
 from rankfactor.options import require_not_negative
@@ -25,8 +27,22 @@ from rankfactor.plans.lineage import store_and_release, store_only_result
 # An edit removes at most this many character n-grams of this length, and adds as many.
 _GRAM = 3
 
-# Where a substring starts and ends, and a number for the line length and segment that it stands for.
-Substring = tuple[int, int, int]
+# Substrings are hashed as polynomials in an odd number, which has an inverse in 64 bits.
+_BASE = 0x9E3779B97F4A7C15
+
+
+class Probes(NamedTuple):
+    """Substrings of lines, with a row per probe and a column per line.
+
+    ``number`` names the line length and segment that a substring stands for. Only the ``used``
+    ones count, and a line's ``own`` ones are the segments under which it is indexed.
+    """
+
+    start: np.ndarray
+    end: np.ndarray
+    number: np.ndarray
+    used: np.ndarray
+    own: np.ndarray
 
 
 class Segmentation:
@@ -38,26 +54,30 @@ class Segmentation:
             raise ValueError(f"chars_per_edit must be 2 or more, not {chars_per_edit}")
         self.max_edits, self.chars_per_edit = max_edits, chars_per_edit
 
-    def edits(self, shorter: int) -> int:
+    def edits(self, shorter: np.ndarray | int) -> np.ndarray:
         """The edits that two lines may differ by, given the length of the shorter one."""
-        return min(self.max_edits, shorter // self.chars_per_edit)
+        return np.clip(shorter // self.chars_per_edit, 0, self.max_edits)
 
-    def segments(self, length: int) -> list[Substring]:
-        """The even segments under which a line of this length is indexed."""
-        n, first = self.edits(length) + 1, length * (self.max_edits + 1)
-        return [(length * i // n, length * (i + 1) // n, first + i) for i in range(n) if n > 1]
-
-    def probes(self, length: int) -> Iterator[Substring]:
-        """The substrings that may be a segment of a similar line that is no longer than this one.
+    def probes(self, lengths: np.ndarray) -> Probes:
+        """The substrings of each line that may be a segment of a similar line that is no longer.
 
         Some segment ``i`` has at most ``i`` edits before it and the other edits after it, which
-        limits its shift from both ends. The line's own segments are among its probes.
+        limits its shift from both ends.
         """
-        for indexed in range(max(0, length - self.max_edits), length + 1):
-            edits, surplus = self.edits(indexed), length - indexed
-            for i, (start, end, number) in enumerate(self.segments(indexed)):
-                for shift in range(max(-i, surplus - edits + i), min(i, surplus + edits - i) + 1):
-                    yield start + shift, end + shift, number
+        reach = range(self.max_edits + 1)
+        ways = [
+            (surplus, i, shift)
+            for surplus, i in product(reach, reach)
+            for shift in range(-i, i + 1)
+            if abs(surplus - shift) <= self.max_edits - i
+        ]
+        surplus, i, shift = np.array(ways).T[:, :, None]
+        indexed = lengths - surplus
+        edits = self.edits(indexed)
+        used = (edits > 0) & (abs(surplus - shift) <= edits - i)
+        start, end = (used * (indexed * cut // (edits + 1) + shift) for cut in (i, i + 1))
+        own = used & (surplus == 0) & (shift == 0)
+        return Probes(start, end, indexed * len(reach) + i, used, own)
 
 
 def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
@@ -100,7 +120,7 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -
 def line_classes(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Per distinct line: its ``first`` place, its ``copies`` and a number for its ``line_class``."""
     every = docs.where("doc_id IS NOT NULL").select(
-        "doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "text")
+        "doc_id", F.posexplode(F.split(text_of("text"), "\n")).alias("line_no", "text")
     )
     lines = store_and_release(
         every.where(~_is_blank(F.col("text")))
@@ -126,24 +146,21 @@ def _suspects(lines: DataFrame, segmentation: Segmentation) -> DataFrame:
     """The lines with substrings that they have ``shared`` with another line."""
 
     def probe_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        keys, sizes, probes = [], [], {}
-        for line in texts.to_numpy(zero_copy_only=False):
-            if len(line) not in probes:
-                probes[len(line)] = list(segmentation.probes(len(line)))
-            distinct = set(_hashes(line, probes[len(line)]))
-            keys += distinct
-            sizes.append(len(distinct))
-        return np.array(keys, np.uint64), np.array(sizes)
+        probes = segmentation.probes(pc.utf8_length(texts).to_numpy())
+        keys = np.sort((hashes(texts, probes) * probes.used).T)
+        distinct = np.diff(keys, prepend=np.uint64(0)) > 0
+        return keys[distinct], distinct.sum(axis=1)
 
     def as_rows(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pa.Table:
         return pa.table({"id": ids, "key": keys.view(np.int64)})
 
     def describe(texts: pa.Array) -> dict:
-        strings = texts.to_pylist()
-        hashed = (_hashes(line, segmentation.segments(len(line))) for line in strings)
-        segments = [[key % 256**KEY_BYTES for key in keys] for keys in hashed]
-        return {"segments": segments, "parity": _parities(strings)}
+        probes = segmentation.probes(pc.utf8_length(texts).to_numpy())
+        own = hashes(texts, probes).T[probes.own.T] & KEY_MASK
+        segments = list_column(own.view(np.int64), probes.own.sum(axis=0))
+        return {"segments": segments, "parity": _parities(texts.to_pylist())}
 
+    hashes = _SubstringHashes()
     shared = KeyCounter(lines, probe_keys).shared(as_rows, "id BIGINT, key BIGINT")
     per_line = shared.groupBy("id").agg(F.collect_list("key").alias("shared"))
     found = lines.select("id", "text", "copies").join(
@@ -152,8 +169,27 @@ def _suspects(lines: DataFrame, segmentation: Segmentation) -> DataFrame:
     return annotate(found, text_of("text"), describe, "segments ARRAY<BIGINT>, parity BIGINT")
 
 
-def _hashes(line: str, substrings: list[Substring]) -> list[int]:
-    return [xxh3_64_intdigest(line[start:end].encode(), seed) for start, end, seed in substrings]
+class _SubstringHashes:
+    """Hashes any substrings of a slice of lines from one pass of prefix sums over their bytes."""
+
+    def __init__(self) -> None:
+        self._powers = self._inverses = np.zeros(0, np.uint64)
+
+    def __call__(self, lines: pa.Array, probes: Probes) -> np.ndarray:
+        data = from_binary(lines.cast(pa.binary()), np.uint8)
+        if len(self._powers) <= len(data):
+            bases = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
+            self._powers, self._inverses = bases.repeat(len(data) * 9 // 8 + 1, 1).cumprod(axis=1)
+        sums = np.zeros(len(data) + 1, np.uint64)
+        np.multiply(data, self._powers[: len(data)], out=sums[1:])
+        np.cumsum(sums, out=sums)
+
+        # Each byte that continues a character moves the later characters on by one.
+        trailing = np.flatnonzero(data & 0xC0 == 0x80)
+        moved_from = trailing - np.arange(len(trailing))
+        points = bounds_of(pc.utf8_length(lines).to_numpy())[:-1] + [probes.start, probes.end]
+        start, end = points + np.searchsorted(moved_from, points, "right")
+        return scrambled((sums[end] - sums[start]) * self._inverses[start] + scrambled(probes.number))
 
 
 def _parities(lines: list[str]) -> np.ndarray:
@@ -175,7 +211,7 @@ def _may_link(one: Column, other: Column, max_edits: int) -> Column:
 
 def _verify(pairs: DataFrame, lines: DataFrame, segmentation: Segmentation) -> DataFrame:
     def is_similar(one: str, other: str) -> bool:
-        limit = segmentation.edits(min(len(one), len(other)))
+        limit = int(segmentation.edits(min(len(one), len(other))))
         return banded_distance(one, other, limit) <= limit
 
     @F.arrow_udf("boolean")

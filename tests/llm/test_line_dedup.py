@@ -1,6 +1,7 @@
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -60,8 +61,9 @@ def test_a_similar_line_probes_one_of_the_segments(rng, length, max_edits):
     plan, line = Segmentation(max_edits, 3), "abcdefghijklmnopqrstuvwxyz"[:length]
     short, long = sorted([line, mistyped(rng, line, max_edits)], key=len)
     if 0 < levenshtein(short, long) <= plan.edits(len(short)):
-        indexed = {(short[a:b], n) for a, b, n in plan.segments(len(short))}
-        assert indexed & {(long[a:b], n) for a, b, n in plan.probes(len(long))}
+        of_short, of_long = np.transpose(plan.probes(np.array([len(short), len(long)])))
+        indexed = {(short[a:b], n) for a, b, n, _, own in of_short if own}
+        assert indexed & {(long[a:b], n) for a, b, n, used, _ in of_long if used}
 
 
 @pytest.mark.usefixtures("tiny_tasks")
