@@ -1,6 +1,6 @@
 """A conditional random field over a graph with loops, as arrays that cover many documents."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -66,17 +66,16 @@ class Potentials:
         return _normalised(beliefs), pairs / pairs.sum(axis=(0, 1))
 
     def fitted(
-        self, graph: Graph, labels: np.ndarray, steps: int = 20, prior_strength: float = 1.0
+        self, graph: Graph, possible: np.ndarray, steps: int = 20, prior_strength: float = 1.0
     ) -> "Potentials":
-        """Maximise the likelihood of ``labels`` under a normal prior around these potentials.
+        """Make the labels that are ``possible[label, node]`` likeliest, staying near this prior.
 
-        The gradient is observed minus expected counts; each step scales it by their variance.
+        A node with several is partly unknown. The gradient is the difference of the expected counts
+        with and without that knowledge; each step scales it by their variance.
         """
-        n_labels, n_features = self.unary.shape
-        observed = np.eye(n_labels)[:, labels]
-        first, second, types = graph.edges
-        observed_pairs = observed[:, None, first] * observed[None, :, second]
-        of_type = np.eye(self.pairwise.shape[2])[types]
+        n_features = self.unary.shape[1]
+        labelled = replace(graph, allowed=graph.allowed & possible)
+        of_type = np.eye(self.pairwise.shape[2])[graph.edges[2]]
 
         def per_feature(per_node: np.ndarray) -> np.ndarray:
             weighted = ((graph.values * row).ravel() for row in per_node)
@@ -89,6 +88,7 @@ class Potentials:
         fit = self
         for _ in range(steps):
             nodes, pairs = fit.marginals(graph)
+            observed, observed_pairs = fit.marginals(labelled)
             by_node = per_feature(observed - nodes), per_feature(nodes * (1 - nodes))
             by_edge = (observed_pairs - pairs) @ of_type, (pairs * (1 - pairs)) @ of_type
             fit = Potentials(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.llm.batches import annotate, text_of
-from rankfactor.llm.crf import Potentials
+from rankfactor.llm.crf import Graph, Potentials
 from rankfactor.llm.pii_graph import CHAIN, LABELS, PRIOR, Mentions, mentions
 from rankfactor.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans, seed_spans
 from rankfactor.llm.tables import bounded_sample
@@ -54,8 +54,8 @@ def fit_pii_model(
     """Train the field on at most ``max_docs`` whole documents with ``max_bytes`` of text.
 
     If they are ``annotated``, their column ``spans`` (as from :func:`find_pii`) is the truth.
-    Otherwise a few unmistakable contexts label their words, and every mention of them. What the
-    sample does not show stays near the built-in prior, which an empty sample leaves as it is.
+    Otherwise a few unmistakable contexts mark entities, words that also occur in lower case are
+    plain, and the rest is unknown. What the sample does not show stays near the built-in prior.
     """
     require_positive(max_docs=max_docs, max_bytes=max_bytes)
     texts = docs.select("doc_id", text_of("text").alias("text"), *["spans"] * annotated)
@@ -63,23 +63,27 @@ def fit_pii_model(
         sample = store(bounded_sample(texts, "doc_id", max_docs))
         sample = bounded_sample(sample, "doc_id", max_docs, F.octet_length("text"), max_bytes)
         rows = sample.toArrow().sort_by("doc_id")
+    spans = rows["spans"].to_pylist() if annotated else None
+    return PRIOR.fitted(*_training_graph(rows["text"].combine_chunks(), spans))
 
-    texts = rows["text"].combine_chunks()
+
+def _training_graph(texts: pa.Array, annotations: list | None) -> tuple[Graph, np.ndarray]:
+    """The graph of the texts, and the labels that are possible for each node."""
     nodes = mentions(texts)
-    if annotated:
-        truth = [[Span(**span) for span in spans or ()] for spans in rows["spans"].to_pylist()]
-    else:
+    if annotations is None:
         truth = map(seed_spans, texts.to_pylist())
+    else:
+        truth = ([Span(**span) for span in spans or ()] for spans in annotations)
     labels = np.zeros(len(nodes.text), int)
     for text, spans in enumerate(truth):
         for kind, start, end in spans:
             if kind in LABELS:
                 labels[nodes.overlapping(text, start, end)] = LABELS.index(kind)
-    if not annotated:
-        np.maximum.at(labels, nodes.first, labels.copy())
-        labels = labels[nodes.first]
-    possible = nodes.graph.allowed[labels, np.arange(len(labels))]
-    return PRIOR.fitted(nodes.graph, labels * possible)
+    labels *= nodes.graph.allowed[labels, np.arange(len(labels))]
+    possible = np.arange(len(LABELS))[:, None] == labels
+    if annotations is None:
+        possible |= (labels == 0) & ~nodes.ordinary
+    return nodes.graph, possible
 
 
 def _pattern_spans(texts: pa.Array) -> list[list[Span]]:

@@ -1,8 +1,8 @@
 """The skip-chain graph of a slice of texts, and what is believed about it before training.
 
 Only capitalised words and words with digits can be entities, so only they are nodes; all others
-are fixed as plain and act through their neighbours' features. Chain edges join adjacent nodes. Skip
-edges join each later mention of a word in a document, in any case, to its first mention.
+are fixed as plain and act through their neighbours' features. Chain edges join adjacent nodes of
+one shape. Skip edges join each later mention of a word in a document, in any case, to its first.
 """
 
 from typing import NamedTuple
@@ -34,8 +34,8 @@ _CUES = {
     "address": "dear hello name named contact regards sincerely signed author patient",
     "register": "account iban passport ssn id card phone tel fax konto compte cuenta",
     "credential": "key apikey token secret password passwd pwd bearer",
-    "filler": "is was number no nr",
 }
+_FILLERS = "is was number no nr"
 
 # What each feature adds to the log-odds of name, number and secret, before training.
 _FEATURES = {
@@ -49,15 +49,16 @@ _FEATURES = {
     "address": (5, 0, 0),
     "register": (0, 7, 0),
     "credential": (0, 0, 7),
-    "filler": (0, 0, 0),
-    "no cue": (0, 0, 0),
+    "after its like": (2.5, 3.5, 0),
     "also in lower case": (-6, 0, 0),
     "also in an email address": (2.5, 0, 0),
 }
 _NUMBER = {feature: number for number, feature in enumerate(_FEATURES)}
+_NO_CUE, _FILLER = -1, -2
 
-# Next to a name, a capitalised word is hardly ever plain. Mentions of a word hardly ever disagree.
-_ADJACENT = [[0, -1, 0, 0], [-2, 2, -2, -2], [-2, -2, 3.5, -2], [0, -2, -2, 2]]
+# Adjacent nodes seldom disagree, and the mentions of a word hardly ever. Agreement earns nothing,
+# or mere repetition would make an entity.
+_ADJACENT = [[0, -1, -3, 0], [-3, 0, -3, -3], [-3, -3, 0, -3], [0, -3, -3, 0]]
 _REPEATED = -8 * (1 - np.eye(len(LABELS)))
 PRIOR = Potentials(
     np.array([(0, *weights) for weights in _FEATURES.values()], float).T,
@@ -69,13 +70,16 @@ _PUNCTUATION = r"[\x{A0}-\x{BF}\x{2000}-\x{206F}]"
 
 
 class Mentions(NamedTuple):
-    """The graph, and per node: its text, its place in code points and the first of its mentions."""
+    """The graph, and per node: its text and its place in code points.
+
+    A node is ``ordinary`` if its text also has the word in lower case.
+    """
 
     graph: Graph
     text: np.ndarray
     start: np.ndarray
     end: np.ndarray
-    first: np.ndarray
+    ordinary: np.ndarray
 
     def overlapping(self, text: int, start: int, end: int) -> slice:
         """The nodes that reach into a stretch of one text."""
@@ -98,7 +102,8 @@ def mentions(texts: pa.Array) -> Mentions:
     # The one byte between a word and the next; 0 where there are more.
     joint = np.frombuffer(words.data, np.uint8)[words.ends]
     joint *= np.append(words.starts, 0)[1:] == words.ends + 1
-    chain = np.flatnonzero((np.diff(node) == 1) & np.isin(joint[node[:-1]], list(b" -")))
+    alike = (np.diff(node) == 1) & (np.diff(shapes[node]) == 0)
+    chain = np.flatnonzero(alike & np.isin(joint[node[:-1]], list(b" -")))
     skip = np.flatnonzero(first != np.arange(len(node)))
     edges = (
         [chain, chain + 1, np.full_like(chain, CHAIN)],
@@ -114,10 +119,12 @@ def mentions(texts: pa.Array) -> Mentions:
     in_address[:-1] |= in_address[1:] & np.isin(joint[:-1], list(b"._-"))
     # What is known about a word rather than a place is shared out among its mentions.
     share = 1 / groups.counts[groups.inverse_indices]
+    cues, ordinary = _cues(words, lower, codes, node), also_among(in_lower_case & ~in_address)
     slots = [
         (shapes[node], share),
-        (_cues(words, lower, codes, node), 1.0),
-        (_NUMBER["also in lower case"], share * also_among(in_lower_case & ~in_address)),
+        (np.maximum(cues, 0), cues >= 0),
+        (_NUMBER["after its like"], share * also_among(node[chain + 1])),
+        (_NUMBER["also in lower case"], share * ordinary),
         (_NUMBER["also in an email address"], share * also_among(in_address)),
     ]
     features, values = (np.array(np.broadcast_arrays(*part)) for part in zip(*slots, strict=True))
@@ -125,7 +132,7 @@ def mentions(texts: pa.Array) -> Mentions:
     graph = Graph(features, values, np.take(may_be, shapes[node], axis=1), np.hstack(edges))
     text = words.text_numbers[node]
     places = words.code_points(np.array([words.starts[node], words.ends[node]]), text)
-    return Mentions(graph, text, *places, first)
+    return Mentions(graph, text, *places, ordinary)
 
 
 def _shapes(vocabulary: pa.Array) -> np.ndarray:
@@ -145,13 +152,14 @@ def _shapes(vocabulary: pa.Array) -> np.ndarray:
 
 
 def _cues(words: Words, lower: pa.Array, codes: np.ndarray, node: np.ndarray) -> np.ndarray:
-    """The cue before each node as a feature number, looking past at most two fillers."""
+    """The cue before each node as a feature number, if there is one within two fillers."""
     listed = {word: _NUMBER[cue] for cue, text in _CUES.items() for word in text.split()}
+    listed |= dict.fromkeys(_FILLERS.split(), _FILLER)
     places = pc.index_in(lower, pa.array(listed, pa.large_string())).fill_null(-1).to_numpy()
-    of_word = np.array([*listed.values(), _NUMBER["no cue"]])[places]
+    of_word = np.array([*listed.values(), _NO_CUE])[places]
     earliest = words.bounds[words.text_numbers[node]]
-    cues = np.full(len(node), _NUMBER["filler"])
+    cues = np.full(len(node), _FILLER)
     for back in (1, 2, 3):
-        unsettled = (cues == _NUMBER["filler"]) & (node - back >= earliest)
+        unsettled = (cues == _FILLER) & (node - back >= earliest)
         cues[unsettled] = of_word[codes[node[unsettled] - back]]
     return cues

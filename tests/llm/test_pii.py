@@ -15,6 +15,7 @@ from rankfactor.llm.crf import Graph, Potentials
 from rankfactor.llm.pii import find_pii, fit_pii_model
 from rankfactor.llm.pii_graph import PRIOR, SKIP, mentions
 from rankfactor.llm.pii_patterns import pattern_spans
+from rankfactor.llm.tables import read_table
 from tests.llm.corpus import ODD_TEXTS, doc_table, rows_by, sha256, stored, with_extras
 
 PLAIN_PATTERNS = {
@@ -87,15 +88,16 @@ def test_beliefs_are_exact_on_a_tree_and_close_on_a_loop():
         assert np.abs(model.marginals(graph)[0] - exact / exact.sum(axis=0)).max() < tolerance
 
 
-def test_one_cue_labels_every_mention_in_its_document_only(spark):
+def test_one_cue_labels_every_mention_in_its_document_only(spark, sample_dir):
+    model = fit_pii_model(read_table(spark, sample_dir, "documents"))
     filler, echoes = "and then nothing much happened. " * 50, " Quorlan." * 30
     texts = [
         f"Quorlan left. {filler} “Dr. Émile Quorlan” spoke. {filler} QUORLAN sat.{echoes}",
-        "Quorlan left. Dear Sir, the sir is out. It was 1999.",
+        "Quorlan left. Dear Sir, the sir is out. It was 1999." + " New Town, Ha Ha" * 40,
         'account no. 48213377, paid into 48213377; password = "x9Tq77Lm" for a.b@c.test',
     ]
     names = ["Quorlan", "Émile Quorlan", "QUORLAN"] + ["Quorlan"] * 30
-    assert entities(spark, texts) == [
+    assert entities(spark, texts, model) == [
         [("name", name) for name in names],
         [],
         [("number", "48213377")] * 2 + [("secret", "x9Tq77Lm"), ("email", "a.b@c.test")],
