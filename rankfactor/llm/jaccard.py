@@ -34,6 +34,7 @@ from rankfactor.llm.counting import (
     scrambled,
 )
 from rankfactor.llm.linking import SimilarityJoin, with_both_sides
+from rankfactor.llm.parity import differing_bits, parities
 from rankfactor.llm.words import NOT_WHITE_SPACE, Words
 from rankfactor.options import require_positive, require_probability
 from rankfactor.plans.lineage import store_and_release, store_only_result
@@ -46,7 +47,6 @@ _SETS_SCHEMA = (
 # A shingle's rank is its hash beneath one byte that holds the logarithm of its frequency.
 _FREQUENCY_SHIFT = np.uint64(8 * KEY_BYTES)
 _STEPS_PER_DOUBLING = 4
-_PARITY_WORDS = 4
 _SUFFIX_PIVOTS = 16
 _ROLLING_BASE = 0x9E3779B97F4A7C15
 
@@ -112,9 +112,8 @@ class _PrefixIndex:
             "*", "size - size(ranks) AS n_own", "slice(ranks, 1, n_prefix) AS prefix"
         )
         prefixes = store_and_release(prefixes.drop("ranks").join(chosen, "id", "left_semi"))
-        parity = ", ".join(f"parity[{word}] AS parity{word}" for word in range(_PARITY_WORDS))
         self.postings = prefixes.selectExpr("*", "posexplode(prefix) AS (place, key)").selectExpr(
-            "key", f"struct(atypical, id, size, n_own, n_own + place AS place, {parity}) AS item"
+            "key", "struct(atypical, id, size, n_own, n_own + place AS place, parity) AS item"
         )
         self.join = SimilarityJoin(
             partial(_may_link, least=least),
@@ -176,15 +175,13 @@ def _assemble_sets(ranks: np.ndarray, owners: np.ndarray, least: Fraction) -> pa
     owner = np.repeat(np.arange(len(ids)), n_shared)
     in_prefix = np.arange(len(ranks)) < (bounds_of(n_shared)[:-1] + n_prefix)[owner]
     commonness = np.bincount(owner, (ranks >> _FREQUENCY_SHIFT) * in_prefix, len(ids))
-    parity = np.zeros((len(ids), _PARITY_WORDS), np.uint64)
-    np.bitwise_xor.at(parity, (owner, ranks // 64 % _PARITY_WORDS), np.uint64(1) << ranks % 64)
     return pa.table(
         {
             "id": ids,
             "size": size,
             "n_prefix": n_prefix.astype(np.int32),
             "atypical": (-commonness / (size - n_shared + n_prefix)).astype(np.float32),
-            "parity": list_column(parity.view(np.int64).ravel(), np.full(len(ids), _PARITY_WORDS)),
+            "parity": parities(ranks, n_shared),
             "ranks": list_column(ranks.view(np.int64), n_shared),
         }
     )
@@ -200,11 +197,8 @@ def _may_link(one: Column, other: Column, least: Fraction) -> Column:
 
     by_length = F.least(*sizes) * least.denominator >= F.greatest(*sizes) * least.numerator
     by_position = suffices(F.least(sizes[0] - one["place"], sizes[1] - other["place"]))
-    # Every parity bit that differs takes a shingle that only one of the sets has.
-    parities = (f"parity{word}" for word in range(_PARITY_WORDS))
-    unshared = sum(F.bit_count(one[name].bitwiseXOR(other[name])) for name in parities)
-    by_parity = suffices(F.shiftright(total - one["n_own"] - other["n_own"] - unshared, 1))
-    return by_length & by_position & by_parity
+    unshared = one["n_own"] + other["n_own"] + differing_bits(one["parity"], other["parity"])
+    return by_length & by_position & suffices(F.shiftright(total - unshared, 1))
 
 
 def _verify(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:

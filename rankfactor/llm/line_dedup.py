@@ -21,6 +21,7 @@ from rankfactor.llm.batches import annotate, bounds_of, list_column, text_of
 from rankfactor.llm.counting import KEY_MASK, KeyCounter, scrambled
 from rankfactor.llm.edit_distance import banded_distance
 from rankfactor.llm.linking import SimilarityJoin, with_both_sides
+from rankfactor.llm.parity import differing_bits, parities
 from rankfactor.options import require_not_negative
 from rankfactor.plans.lineage import store_and_release, store_only_result
 
@@ -166,7 +167,7 @@ def _suspects(lines: DataFrame, segmentation: Segmentation) -> DataFrame:
     found = lines.select("id", "text", "copies").join(
         store_and_release(per_line).hint("shuffle_hash"), "id"
     )
-    return annotate(found, text_of("text"), describe, "segments ARRAY<BIGINT>, parity BIGINT")
+    return annotate(found, F.col("text"), describe, "segments ARRAY<BIGINT>, parity ARRAY<BIGINT>")
 
 
 class _SubstringHashes:
@@ -192,20 +193,18 @@ class _SubstringHashes:
         return scrambled((sums[end] - sums[start]) * self._inverses[start] + scrambled(probes.number))
 
 
-def _parities(lines: list[str]) -> np.ndarray:
-    """Per line, 64 bits of which each of its character n-grams has flipped one."""
+def _parities(lines: list[str]) -> pa.Array:
+    """The parity signature of each line's character n-grams."""
     gap = "\n" * (_GRAM - 1)
     points = np.frombuffer(gap.join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
     grams = np.zeros(len(points) - len(gap), np.uint64)
     for offset in range(_GRAM):
         grams = grams << np.uint64(21) | points[offset : offset + len(grams)]
-    starts = bounds_of([len(line) + len(gap) for line in lines])[:-1]
-    bits = np.uint64(1) << (scrambled(grams) >> np.uint64(58))
-    return np.bitwise_xor.reduceat(bits, starts).view(np.int64)
+    return parities(scrambled(grams), np.array([len(line) + len(gap) for line in lines]))
 
 
 def _may_link(one: Column, other: Column, max_edits: int) -> Column:
-    flipped = F.bit_count(one["parity"].bitwiseXOR(other["parity"]))
+    flipped = differing_bits(one["parity"], other["parity"])
     return (one["indexed"] | other["indexed"]) & (flipped <= 2 * _GRAM * max_edits)
 
 
