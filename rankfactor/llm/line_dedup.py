@@ -31,6 +31,12 @@ _GRAM = 3
 # Substrings are hashed as polynomials in an odd number, which has an inverse in 64 bits.
 _BASE = 0x9E3779B97F4A7C15
 
+# Sorted line numbers as one flag per line, up to the last of them.
+_AS_FLAGS = """
+    flatten(transform(numbers, (number, i) ->
+        array_append(array_repeat(false, number - nvl(get(numbers, i - 1), -1) - 1), true)))
+"""
+
 
 class Probes(NamedTuple):
     """Substrings of lines, with a row per probe and a column per line.
@@ -96,30 +102,29 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -
     def kept_lines() -> DataFrame:
         classes = line_classes(docs, Segmentation(max_edits, chars_per_edit))
         firsts = classes.groupBy("line_class").agg(F.min("first").alias("first")).select("first.*")
-        return firsts.groupBy("doc_id").agg(F.collect_set("line_no").alias("n_removed"))
+        numbers = F.sort_array(F.collect_set("line_no")).alias("numbers")
+        return firsts.groupBy("doc_id").agg(numbers).selectExpr("doc_id", _AS_FLAGS)
 
-    kept = store_only_result(docs.sparkSession, kept_lines)
-    # Until they are counted, the added columns hold the lines and the numbers of those that stay.
-    lines, staying = F.col("n_lines"), F.col("n_removed")
-    exempt = F.transform(lines, lambda line, i: F.when(_is_blank(line) | F.isnull("doc_id"), i))
-    numbers = F.concat(F.coalesce(staying, F.array()), F.array_compact(exempt))
+    # Until they are counted, the column ``n_removed`` holds the flags and then the lines that stay.
+    flags = store_only_result(docs.sparkSession, kept_lines).toDF("doc_id", "n_removed")
+    lines, held = F.split("text", "\n"), F.col("n_removed")
+    staying = F.filter(lines, lambda line, i: F.get(held, i) | _is_blank(line) | F.isnull("doc_id"))
     return (
         docs.drop("n_removed")
-        .join(kept.hint("shuffle_hash"), "doc_id", "left")
-        .withColumn("n_lines", F.split("text", "\n"))
-        .withColumn("n_removed", F.sort_array(numbers))
+        .join(flags.hint("shuffle_hash"), "doc_id", "left")
+        .withColumn("n_removed", staying)
         .withColumns(
             {
-                "text": F.array_join(F.transform(staying, lambda i: F.get(lines, i)), "\n"),
+                "text": F.array_join(held, "\n"),
                 "n_lines": F.zeroifnull(F.array_size(lines)).cast("long"),
-                "n_removed": F.zeroifnull(F.array_size(lines) - F.array_size(staying)).cast("long"),
+                "n_removed": F.zeroifnull(F.array_size(lines) - F.array_size(held)).cast("long"),
             }
         )
     )
 
 
 def line_classes(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """Per distinct line: its ``first`` place, its ``copies`` and a number for its ``line_class``."""
+    """Per distinct line: its ``first`` place, its ``copies`` and its ``line_class``."""
     every = docs.where("doc_id IS NOT NULL").select(
         "doc_id", F.posexplode(F.split(text_of("text"), "\n")).alias("line_no", "text")
     )
@@ -190,7 +195,8 @@ class _SubstringHashes:
         moved_from = trailing - np.arange(len(trailing))
         points = bounds_of(pc.utf8_length(lines).to_numpy())[:-1] + [probes.start, probes.end]
         start, end = points + np.searchsorted(moved_from, points, "right")
-        return scrambled((sums[end] - sums[start]) * self._inverses[start] + scrambled(probes.number))
+        polynomials = (sums[end] - sums[start]) * self._inverses[start]
+        return scrambled(polynomials + scrambled(probes.number))
 
 
 def _parities(lines: list[str]) -> pa.Array:

@@ -69,7 +69,7 @@ def test_a_similar_line_probes_one_of_the_segments(rng, length, max_edits):
 @pytest.mark.usefixtures("tiny_tasks")
 def test_matches_brute_force(spark):
     rng = random.Random(5)
-    stock = [f"common start {prose(rng, rng.randint(0, 4))}"[rng.choice([0, 9]) :] for _ in range(25)]
+    stock = [rng.choice(["common start ", "art "]) + prose(rng, n % 5) for n in range(25)]
     texts = ODD_TEXTS + [
         "\n".join(mistyped(rng, rng.choice(stock + [""]), rng.randint(0, 3)) for _ in range(4))
         for _ in range(50)
@@ -81,6 +81,12 @@ def test_matches_brute_force(spark):
     assert {(row["first"], row["a.b"]) for row in found.values()} == {("extra", "extra")}
 
 
+def test_a_filter_on_the_result_stays_linear_in_the_lines(spark):
+    many = "\n".join(str(number % 150_000) for number in range(200_000))
+    found = dedup_lines(doc_table(spark, [(1, many)])).where("text RLIKE '149999$'")
+    assert found.select("n_lines", "n_removed").collect() == [(200_000, 50_000)]
+
+
 def test_long_lines_repeated_rows_and_null_ids(spark):
     long = prose(random.Random(6), 100_000)
     rows = [(1, f"{long}\nTo.\nTo."), (2, f"x{long}y\nTa."), (2, f"x{long}y\nTa."), (None, "To.")]
