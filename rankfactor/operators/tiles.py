@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfactor.functions import tile_tasks
+from rankfactor.plans.lineage import store
 from rankfactor.plans.ordering import top_per_group
 from rankfactor.plans.parallel import concurrently
 from rankfactor.plans.sizing import MAX_TASK_ROWS, MAX_TASK_VALUES, partitions_for, setting
@@ -102,7 +103,7 @@ def top_products_by_cell(
 ) -> DataFrame:
     """Like :func:`top_products` for ``cell, id, factors``, among the cells a query is filed under.
 
-    There may be any number of cells. Each is tiled by its own counts, within the same lazy plan.
+    There may be any number of cells. Those that are too large for one tile are listed in a table.
     """
     spark = queries.sparkSession
     side = min(_max_side(spark, k), math.sqrt(setting(spark, MAX_TASK_ROWS) * _PAIRS_PER_ROW))
@@ -110,7 +111,7 @@ def top_products_by_cell(
         F.expr(f"int(ceil(count_if(role = {tile_tasks.QUERY}) / {side})) AS height"),
         F.expr(f"int(ceil(count_if(role = {tile_tasks.CANDIDATE}) / {side})) AS width"),
     )
-    large = grids.where("least(height, width) > 0 AND greatest(height, width) > 1")
+    large = store(grids.where("least(height, width) > 0 AND greatest(height, width) > 1"))
     rows = _with_roles(queries, candidates, barred).join(large, "cell", "left")
     tiles = _spread(rows, "coalesce(height, 1)", "coalesce(width, 1)").drop("height", "width")
     task = tile_tasks.best_products_task(k, n, skip_self)
