@@ -4,9 +4,14 @@ In each of several tables, a vector's signature is the side on which it lies of
 hyperplanes (Charikar, 2002). Vectors with the same label and signature are compared exactly, a
 tile of them at a time. A pair counts only in the first table in which it meets. Tiles report each
 vector's number of links and a spanning forest, so the pairs of a large group never become rows.
+
+A crowd of near copies would still fill the square of its size with tiles. But vectors within half
+the linking angle of one centre all link with each other. Such a *clique* is only counted, and its
+members are compared with the other vectors of their buckets alone.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched
@@ -16,10 +21,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rankfactor.functions.arrays import to_matrix
+from rankfactor.functions.arrays import to_matrix, to_vectors
 from rankfactor.functions.scalars import finite_sql
 from rankfactor.functions.union_find import local_roots
 from rankfactor.llm.batches import annotate, list_column
+from rankfactor.llm.tables import bounded_sample
 from rankfactor.operators.components import connected_components
 from rankfactor.options import require_positive, require_probability
 from rankfactor.plans.lineage import store_and_release, store_only_result
@@ -33,6 +39,8 @@ _MIN_BITS = 4
 _WAVE = 6
 # The values that a task holds per pair of a tile, if all of them link.
 _VALUES_PER_PAIR = 64
+# Centres of cliques are sought in a sample of this size, and need this many of its vectors.
+_SAMPLE_SIZE, _SMALLEST_CROWD = 2000, 5
 _BUCKET = ["group", "table", "signature"]
 
 
@@ -80,13 +88,14 @@ def embedding_components(
 
 def _components(embeddings: DataFrame, threshold: float, miss: float, seed: int) -> DataFrame:
     members, points = _distinct_vectors(embeddings)
-    largest = points.groupBy("group").count().agg(F.max("count")).first()[0]
+    total, largest = points.groupBy("group").count().selectExpr("sum(count)", "max(count)").first()
+    points = store_and_release(_with_cliques(points, total or 0, threshold))
     hashing = SignHashing.sized(largest or 0, threshold, miss, seed)
     waves = (
         store_and_release(_compare(points, hashing, tables, threshold))
         for tables in batched(range(hashing.tables), _WAVE)
     )
-    found = reduce(DataFrame.union, waves)
+    found = reduce(DataFrame.union, waves, _within_cliques(points))
 
     forest = found.where("id != root").selectExpr("id AS src", "root AS dst")
     summary = (
@@ -121,17 +130,54 @@ def _distinct_vectors(embeddings: DataFrame) -> tuple[DataFrame, DataFrame]:
     return members, store_and_release(points.withColumn("id", F.col("vec_id").cast("long")))
 
 
+def _with_cliques(points: DataFrame, n_points: int, threshold: float) -> DataFrame:
+    """Add ``clique``: which centre of a crowd too large for a tile a vector lies close to, or 0."""
+    sampled_share = _SAMPLE_SIZE / max(n_points, _SAMPLE_SIZE)
+    crowd_size = max(_SMALLEST_CROWD, _tile_side(points) * sampled_share)
+
+    def find_centres(sample: pa.Table) -> pa.Table:
+        ((_, vectors),) = _by_length(sample.sort_by("id")["embedding"].combine_chunks())
+        units = _units(vectors)
+        near, centres = units @ units.T >= threshold, units[:0]
+        while (crowd := near[near.sum(axis=1).argmax()].copy()).sum() > crowd_size:
+            centres = np.vstack([centres, units[crowd].mean(axis=0)])
+            near[crowd] = near[:, crowd] = False
+        return pa.table({"centre": to_vectors(_units(centres))})
+
+    sample = bounded_sample(points, "id", _SAMPLE_SIZE).groupBy("group")
+    found = sample.applyInArrow(find_centres, "centre ARRAY<DOUBLE>").collect()
+    centres = sorted(row.centre for row in found)
+    close = math.cos(math.acos(threshold) / 2) + 1e-9
+
+    def assign(vectors: pa.Array) -> dict:
+        cliques = np.zeros(len(vectors), np.int32)
+        for rows, matrix in _by_length(vectors):
+            if alike := [centre for centre in centres if len(centre) == matrix.shape[1]]:
+                cosines = _units(matrix) @ np.transpose(alike)
+                cliques[rows] = (1 + cosines.argmax(axis=1)) * (cosines.max(axis=1) >= close)
+        return {"clique": cliques}
+
+    return annotate(points, F.col("embedding"), assign, "clique INT")
+
+
+def _within_cliques(points: DataFrame) -> DataFrame:
+    """``id, n_links, root`` of the members of cliques, for their links with each other."""
+    members = points.where("clique > 0").selectExpr("id", "copies", "clique || ':' || group AS key")
+    cliques = members.groupBy("key").agg(F.sum("copies").alias("n"), F.min("id").alias("root"))
+    # A centre serves every label, so the number of cliques is not bounded and has to be checked.
+    joined = lookup(members, {"key": store_and_release(cliques)})
+    return joined.selectExpr("id", "n - copies AS n_links", "root")
+
+
 def _compare(
     points: DataFrame, hashing: SignHashing, tables: tuple[int, ...], threshold: float
 ) -> DataFrame:
     """``id, n_links, root`` from every tile of the given tables in which a vector has links."""
 
     def sign(vectors: pa.Array) -> dict:
-        lengths = vectors.value_lengths().to_numpy()
         signatures = np.zeros((len(vectors), len(tables)), np.int64)
-        for length in np.unique(lengths):
-            matrix = _scaled(to_matrix(vectors.filter(lengths == length), length))
-            signatures[lengths == length] = hashing.signatures(matrix, tables[-1] + 1)[:, tables]
+        for rows, matrix in _by_length(vectors):
+            signatures[rows] = hashing.signatures(matrix, tables[-1] + 1)[:, tables]
         return {"signatures": list_column(signatures.ravel(), np.full(len(vectors), len(tables)))}
 
     def link(tile: pa.Table) -> pa.Table:
@@ -139,34 +185,56 @@ def _compare(
 
     filed = (
         annotate(points, F.col("embedding"), sign, "signatures ARRAY<BIGINT>")
-        .selectExpr("id", "copies", "embedding", "group", "posexplode(signatures)")
+        .selectExpr("id", "copies", "embedding", "group", "clique", "posexplode(signatures)")
         .selectExpr("* EXCEPT (pos, col)", f"pos + {tables[0]} AS table", "col AS signature")
     )
-    # A bucket too large for one tile is cut into slices, and each two slices make a tile.
-    side = math.isqrt(setting(points.sparkSession, MAX_TASK_VALUES) // _VALUES_PER_PAIR)
-    large = filed.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / side).alias("slices"))
-    large = store_and_release(large.where("slices > 1"))
-    tiles = (
-        filed.join(large, _BUCKET, "left")
-        .withColumn("slice", F.expr("pmod(xxhash64(id), nvl(slices, 1))"))
-        .withColumn("other", F.expr("explode(sequence(0L, nvl(slices, 1) - 1))"))
-        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+    tiles = _tiled(filed).groupBy(*_BUCKET, "low", "high")
+    return tiles.applyInArrow(link, "id BIGINT, n_links BIGINT, root BIGINT")
+
+
+def _tiled(filed: DataFrame) -> DataFrame:
+    """Cut large buckets into slices, and copy each vector to the tiles ``low, high`` of its own.
+
+    The members of a bucket's largest clique fill the last slices, which need not meet each other.
+    """
+    side = _tile_side(filed)
+    large = (
+        filed.groupBy(*_BUCKET, "clique")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(
+            F.expr("sum(count) AS n"),
+            F.expr("max(struct(IF(clique > 0, count, 0) AS n, clique)) AS top"),
+        )
+        .where(F.col("n") > side)
+        .selectExpr(
+            *_BUCKET,
+            "nullif(top.clique, 0) AS crowd",
+            f"ceil((n - top.n) / {side}) AS n_mixed",
+            f"ceil(top.n / {side}) AS n_crowded",
+        )
     )
+    own = "IF(clique = crowd, n_mixed + pmod(hash(id), n_crowded), pmod(hash(id), n_mixed))"
+    partners = "sequence(0L, n_mixed + IF(clique = crowd, 0, n_crowded) - 1)"
     return (
-        tiles.drop("slices", "other")
-        .groupBy(*_BUCKET, "low", "high")
-        .applyInArrow(link, "id BIGINT, n_links BIGINT, root BIGINT")
+        filed.join(store_and_release(large), _BUCKET, "left")
+        .fillna({"n_mixed": 1, "n_crowded": 0})
+        .where("n_mixed > 0")
+        .selectExpr(*filed.columns, f"{own} AS slice", f"explode({partners}) AS other")
+        .withColumns({"low": F.least("slice", "other"), "high": F.greatest("slice", "other")})
+        .drop("other")
     )
 
 
 def _link_tile(tile: pa.Table, hashing: SignHashing, threshold: float) -> pa.Table:
     table, low, high = (tile[name][0].as_py() for name in ("table", "low", "high"))
-    ids, copies, slices = (tile[name].to_numpy() for name in ("id", "copies", "slice"))
-    vectors = _scaled(to_matrix(tile["embedding"], len(tile["embedding"][0])))
+    ids, copies, slices, cliques = (tile[c].to_numpy() for c in ("id", "copies", "slice", "clique"))
+    ((_, vectors),) = _by_length(tile["embedding"].combine_chunks())
     squares = np.einsum("ij,ij->i", vectors, vectors)
     rows, columns = np.flatnonzero(slices == low), np.flatnonzero(slices == high)
     lengths = np.sqrt(np.outer(squares[rows], squares[columns]))
     linked = vectors[rows] @ vectors[columns].T / lengths >= threshold
+    linked &= (cliques[rows, None] != cliques[columns]) | (cliques[columns] == 0)
     one, other = np.nonzero(np.triu(linked, 1) if low == high else linked)
     one, other = rows[one], columns[other]
     for earlier in hashing.signatures(vectors, table).T:
@@ -179,7 +247,21 @@ def _link_tile(tile: pa.Table, hashing: SignHashing, threshold: float) -> pa.Tab
     return pa.table({"id": ids[member], "n_links": n_links[member].astype(int), "root": ids[root]})
 
 
-def _scaled(vectors: np.ndarray) -> np.ndarray:
-    """In double precision, scaled by powers of two so that no square overflows or vanishes."""
-    _, exponents = np.frexp(np.abs(vectors).max(axis=1, keepdims=True))
-    return np.ldexp(vectors.astype(np.float64), -exponents)
+def _tile_side(frame: DataFrame) -> int:
+    return math.isqrt(setting(frame.sparkSession, MAX_TASK_VALUES) // _VALUES_PER_PAIR)
+
+
+def _by_length(vectors: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each length, and their vectors in double precision.
+
+    Vectors are scaled by powers of two, which is exact, so that no square overflows or vanishes.
+    """
+    lengths = vectors.value_lengths().to_numpy()
+    for length in np.unique(lengths):
+        matrix = to_matrix(vectors.filter(lengths == length), length).astype(np.float64)
+        _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
+        yield lengths == length, np.ldexp(matrix, -exponents)
+
+
+def _units(vectors: np.ndarray) -> np.ndarray:
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -3,6 +3,7 @@ import math
 import numpy as np
 import pytest
 
+from rankfactor.llm import embedding_dedup
 from rankfactor.llm.embedding_dedup import SignHashing, embedding_components
 from rankfactor.sources.tables import small_table
 from tests.llm.corpus import lowest_reachable, rows_by, with_extras
@@ -28,6 +29,22 @@ def test_matches_brute_force_when_a_group_spans_many_tiles(spark):
     }
 
 
+def test_a_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    vectors = np.random.default_rng(19).normal(size=(6000, 32))
+    vectors[:4000] = 1 + vectors[:4000] / 20
+    placed, tiled = [], embedding_dedup._tiled
+
+    def counting(filed):
+        placed.append(tiled(filed).count() / filed.count())
+        return tiled(filed)
+
+    monkeypatch.setattr(embedding_dedup, "_tiled", counting)
+    table = small_table(spark, [(i, vector, 0) for i, vector in enumerate(vectors)], SCHEMA)
+    found = embedding_components(table).orderBy("vec_id").select("n_links", "component_id")
+    assert found.collect() == [(3999, 0)] * 4000 + [(0, i) for i in range(4000, 6000)]
+    assert max(placed) < 1.5
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [(i, vector, 1) for i, vector in enumerate(unusable * 2)]
