@@ -75,7 +75,7 @@ class HotKeys:
         slices = self._table(rows, key, name)
         hot = rows.join(slices, key).sortWithinPartitions(F.xxhash64(*rows.columns))
         dealt = hot.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), F.col(name)))
-        return rows.join(slices, key, "left_anti").withColumn(name, F.lit(0)).union(dealt)
+        return rows.join(slices, key, "left_anti").withColumn(name, F.lit(0)).unionByName(dealt)
 
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out among its slices."""
