@@ -28,7 +28,8 @@ from rankfactor.options import require_positive
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# The pre-token pattern that the rank files were made with.
+# The pre-token pattern that the rank files were made with. Letters and digits follow the Unicode
+# version of ``regex``, which may know a few more of them than another encoder does.
 PRE_TOKEN = regex.compile(
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 )

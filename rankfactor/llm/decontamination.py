@@ -4,7 +4,7 @@ The words of every document are streamed through a suffix automaton of the items
 shuffled for that. A benchmark too large for one automaton is cut into shards, which take a pass
 each.
 
-Words are runs of ASCII letters, ASCII digits and any other non-ASCII characters, with A-Z in lower
+Words are runs of ASCII letters, ASCII digits and any non-ASCII characters, with A-Z in lower
 case. Null texts have none, on either side. Every row is judged by itself, so repeated rows get the
 same result. Other columns pass through, unless an added one replaces them.
 """
