@@ -52,14 +52,11 @@ class Probes(NamedTuple):
     own: np.ndarray
 
 
-class Segmentation:
+class Segmentation(NamedTuple):
     """How many edits two lines may differ by, and which substrings find all such lines."""
 
-    def __init__(self, max_edits: int, chars_per_edit: int):
-        require_not_negative(max_edits=max_edits)
-        if chars_per_edit < 2:
-            raise ValueError(f"chars_per_edit must be 2 or more, not {chars_per_edit}")
-        self.max_edits, self.chars_per_edit = max_edits, chars_per_edit
+    max_edits: int
+    chars_per_edit: int
 
     def edits(self, shorter: np.ndarray | int) -> np.ndarray:
         """The edits that two lines may differ by, given the length of the shorter one."""
@@ -98,6 +95,9 @@ def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -
     row without an id is left as it is. Other columns pass through, unless an added one replaces
     them.
     """
+    require_not_negative(max_edits=max_edits)
+    if chars_per_edit < 2:
+        raise ValueError(f"chars_per_edit must be 2 or more, not {chars_per_edit}")
 
     def kept_lines() -> DataFrame:
         classes = line_classes(docs, Segmentation(max_edits, chars_per_edit))

@@ -30,7 +30,9 @@ PAGES = {
     "<nav>Home</nav><footer>Imprint</footer>": "",
     "just  text &lt;b&gt; 1 < 2": "just text <b> 1 < 2",
     "<title>T</title><script>a='</p><p>x'</script><!-- <p>no --><P title='a>b'>Yes</P>": "Yes",
-    "<article><header><h1>Hi</h1></header><p>a<b>b</b>\n c&amp;&#233;<br>d<p>e": "Hi\nab c&é\nd\ne",
+    "<article><header><h1>Hi</h1></header><p>a<b>b</b>\n c&amp;&#233;<br>d<p>e": (
+        "Hi\nab c&é\nd\ne"
+    ),
     f"<div>{REMARK}</div><article><p>Short.</p></article><div>{REMARK}</div>": "Short.",
     f'<article><p>A</p><aside>{LINKS * 5}</aside><div class="ad-slot">{REMARK}</div><p>B</p>'
     f'<section id="comments"><article><p>{REMARK}</p></article></section></article>': "A\nB",

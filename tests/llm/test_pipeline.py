@@ -6,7 +6,17 @@ import corpus_pipeline
 from rankfactor.llm import queries
 from rankfactor.llm.tables import DOCUMENT_COLUMNS, read_table
 from rankfactor.plans.lineage import store
-from tests.llm.corpus import prose, sha256, with_extras, write_tables
+from tests.llm.corpus import SCHEMAS, prose, sha256, with_extras, write_tables
+
+# The pipeline, and the queries of the operators that it does not use.
+JOBS = [
+    corpus_pipeline.run,
+    queries.html_extraction,
+    queries.embedding_dedup,
+    queries.pii_spans,
+    queries.license_scan,
+    queries.url_filter,
+]
 
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
@@ -56,16 +66,12 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert digests == {i: sha256(text or "") for i, text in texts.items()}
 
 
-@pytest.mark.parametrize(
-    "job",
-    [
-        corpus_pipeline.run,
-        queries.html_extraction,
-        queries.embedding_dedup,
-        queries.pii_spans,
-        queries.license_scan,
-        queries.url_filter,
-    ],
-)
+@pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_rows_of_nothing_but_nulls_all_come_through(spark, tmp_path, job):
+    tables = {name: [{}, {next(iter(columns)): 1}] for name, columns in SCHEMAS.items()}
+    assert len(job(spark, write_tables(tmp_path, **tables)).collect()) == 2
