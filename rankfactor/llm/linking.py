@@ -49,25 +49,29 @@ class SimilarityJoin:
         contested = _contested(postings.withColumn("component", F.col("item.id")))
         components = contested.select("item.id", "component").limit(0)
         verdicts: list[DataFrame] = []
-        open_pairs, last_pass = math.inf, False
-        while open_pairs:
-            if last_pass:
-                pairs = _untried(self._all_pairs(contested), verdicts)
-            else:
-                pairs = self._leader_pairs(contested, verdicts)
+
+        def settle(pairs: DataFrame) -> bool:
+            """Verify the pairs, merge what they link, and tell whether there was anything."""
+            nonlocal components
             verdicts.append(store_and_release(self.verify(pairs)))
-            if not verdicts[-1].where("linked").isEmpty():
-                links = reduce(DataFrame.union, verdicts).where("linked").select("src", "dst")
-                components = store(connected_components(links).select("id", "component"))
-                if not last_pass:
-                    contested = _contested(_relabelled(contested, components))
-            if last_pass:
+            if verdicts[-1].where("linked").isEmpty():
+                return False
+            links = reduce(DataFrame.union, verdicts).where("linked").select("src", "dst")
+            components = store(connected_components(links).select("id", "component"))
+            return True
+
+        # Leaders are tried for as long as they halve the open pairs. All the rest follow at once.
+        open_before = math.inf
+        while settle(self._leader_pairs(contested, verdicts)):
+            contested = _contested(_relabelled(contested, components))
+            outsiders = contested.where("outsider")
+            open_now, busiest = outsiders.selectExpr("sum(n_all)", "max(n_all * n_outside)").head()
+            if not open_now:
+                return components
+            if busiest <= _FEW_PAIRS or 2 * open_now > open_before:
                 break
-            before = open_pairs
-            open_pairs, busiest = (
-                contested.where("outsider").selectExpr("sum(n_all)", "max(n_all * n_outside)")
-            ).first()
-            last_pass = bool(open_pairs) and (busiest <= _FEW_PAIRS or 2 * open_pairs > before)
+            open_before = open_now
+        settle(_untried(self._all_pairs(contested), verdicts))
         return components
 
     def _leader_pairs(self, contested: DataFrame, verdicts: list[DataFrame]) -> DataFrame:
