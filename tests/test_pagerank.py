@@ -7,7 +7,7 @@ from rankfactor import pagerank, propagate
 from rankfactor.operators import rankings
 from rankfactor.operators.graph import transition_weights
 from rankfactor.operators.pagerank import pagerank_step
-from rankfactor.operators.scores import normalize_scores
+from rankfactor.operators.scores import normalize_scores, rank_movers
 from tests.support import by_id, edge_table, plan_of, score_table
 
 TRIANGLE = [(1, 2), (1, 3), (2, 3), (3, 1)]
@@ -58,6 +58,12 @@ def test_ratings_pass_score_both_ways_in_proportion(spark):
     assert by_id(rankings.bipartite_rank(entries, steps=1), "score") == pytest.approx(expected)
 
 
+def test_tied_scores_share_a_place_among_the_movers(spark):
+    old = score_table(spark, {1: 5.0, 2: 5.0, 3: 1.0, 4: 9.0})
+    new = score_table(spark, {1: 2.0, 2: 3.0, 3: 4.0, 5: 9.0})
+    assert sorted(rank_movers(old, new).collect()) == [(1, 1, 3, -2), (2, 1, 2, -1), (3, 3, 1, 2)]
+
+
 def test_no_steps_give_equal_scores(spark):
     scores = pagerank(edge_table(spark, TRIANGLE), max_iter=0).scores()
     assert by_id(scores, "score") == pytest.approx({1: 1 / 3, 2: 1 / 3, 3: 1 / 3})
