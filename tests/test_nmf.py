@@ -13,6 +13,7 @@ from rankfactor.functions.update_rules import solve_non_negative
 from rankfactor.operators import evaluation, link_models, matrix, recommend, tuning
 from rankfactor.operators.blocked import blocked
 from rankfactor.operators.nmf import TOLERANCE, Candidate, fit_candidates, init_factors, nmf_update
+from rankfactor.plans.sizing import estimated_bytes
 from tests import brute_force
 from tests.support import TINY_TASKS, by_id, edge_table, model_of, session_settings, vector_table
 
@@ -172,6 +173,11 @@ def test_communities_recover_planted_groups_and_their_overlap(spark):
     assert {row.community for row in found.where("id = 999").collect()} == labels[0] | labels[1]
 
 
+def test_a_long_fit_of_groups_keeps_its_size_estimate_small(spark):
+    vectors, _ = link_models._fit_groups(edge_table(spark, ENTRIES), 2, 17, 0.0, 0, symmetric=True)
+    assert estimated_bytes(vectors).bit_length() < 1000
+
+
 def test_suggestions_recover_hidden_links(spark):
     edges = planted_groups(4, 12, 1.0)
     hidden = {(src, src // 12 * 12 + (src + 1) % 12) for src in range(48)}
