@@ -5,7 +5,7 @@ that got several roots from different tasks links them, and those links are the
 of the next pass. The number of passes does not depend on the length of paths.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfactor.functions.union_find import LOCAL_ROOTS_SCHEMA, local_roots
@@ -22,7 +22,7 @@ _VALUES_PER_END = 10
 def connected_components(edges: DataFrame) -> DataFrame:
     """``id, component, component_size``, ignoring direction; a component is its lowest id."""
     spark = edges.sparkSession
-    blocks = partitions_for(spark, 2 * edges.count(), _VALUES_PER_END)
+    blocks = _blocks_for(spark, 2 * edges.count())
     passes = []
     while True:
         session = loop_session(spark, min(blocks, MAX_PARTITIONS))
@@ -35,8 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             break
         links = labelled.selectExpr("label AS src", "explode(roots) AS dst").where("src != dst")
         edges, measured = store_and_measure(links.distinct(), F.expr("2 * count(*) AS n_ends"))
-        few = measured["n_ends"] <= setting(spark, MIN_TASK_ROWS)
-        blocks = 1 if few else partitions_for(spark, measured["n_ends"], _VALUES_PER_END)
+        blocks = _blocks_for(spark, measured["n_ends"])
 
     labels = passes.pop()
     for earlier in reversed(passes):
@@ -48,6 +47,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, {"label": components}).drop("label")
 
 
+def _blocks_for(spark: SparkSession, n_ends: int) -> int:
+    few = n_ends <= setting(spark, MIN_TASK_ROWS)
+    return 1 if few else partitions_for(spark, n_ends, _VALUES_PER_END)
+
+
 def _contract(edges: DataFrame, blocks: int) -> DataFrame:
     """Per vertex: the ``roots`` it got, at most one per block, and one of them as ``label``."""
     ends = edge_ends(edges).select("id", "neighbor")
