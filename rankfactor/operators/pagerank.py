@@ -182,8 +182,9 @@ def _step(
     )
     new = {walk.column: _next_score(walk, ranking.history[walk][-1]) for walk in walks}
     carried = ranking.vertices.columns
+    # Under an alias, even its own name, ``id`` would lose its partitioning in the checkpoint.
     moved = ranking.vertices.join(received, "id", "left").selectExpr(
-        *(f"{new.get(name, name)} AS {name}" for name in carried),
+        *(f"{new[name]} AS {name}" if name in new else name for name in carried),
         *(f"{name} AS {name}_old" for name in columns),
     )
     vertices, measured = trail.add_and_measure(

@@ -11,7 +11,9 @@ from rankfactor.functions import block_tasks
 from rankfactor.functions.update_rules import GradientStep
 from rankfactor.operators.blocked import blocked
 from rankfactor.operators.nmf import initial_vector
+from rankfactor.operators.pagerank import pagerank
 from rankfactor.operators.pinned import pinned
+from rankfactor.plans import lineage
 from rankfactor.plans.lineage import CHECKPOINT_DIR, new_folder, shared_root
 from rankfactor.plans.ordering import number_rows, top_per_group
 from rankfactor.plans.sizing import MAX_TASK_VALUES, partitions_for
@@ -73,6 +75,18 @@ def test_pinned_edges_meet_checkpointed_values_without_a_shuffle(skewed):
         assert "ENSURE_REQUIREMENTS" not in plan_of(layout.join_pairs(values))
 
 
+def test_every_ranking_step_shuffles_only_once(skewed, monkeypatch):
+    shuffles, checkpoint = [], lineage.checkpoint
+
+    def counting(frame):
+        shuffles.append(plan_of(frame).count("ENSURE_REQUIREMENTS"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(lineage, "checkpoint", counting)
+    pagerank(skewed, max_iter=4, tol=0)
+    assert shuffles[-4:] == [1, 1, 1, 1]
+
+
 def test_a_training_half_step_shuffles_only_vectors_and_only_once(skewed):
     with blocked(skewed, k=2) as matrix:
         state = matrix.start(initial_vector(2, seed=0)).checkpoint()
