@@ -1,7 +1,7 @@
 """Operators that turn web pages and documents into training data for language models.
 
 Nothing else in the library imports this package. Beyond NumPy and PyArrow, its tasks need
-``regex``, ``tiktoken`` and ``xxhash`` on the executors.
+``tiktoken`` and ``xxhash`` on the executors.
 """
 
 from rankfactor.functions.arrays import ship_with_tasks

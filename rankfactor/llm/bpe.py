@@ -9,6 +9,7 @@ of the whole text.
 
 import base64
 import os
+import re
 from array import array
 from collections.abc import Iterator
 from functools import cached_property
@@ -18,22 +19,16 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.llm.batches import annotate, bounds_of, list_column, text_of
+from rankfactor.llm.pre_tokens import pre_token_pattern
 from rankfactor.options import require_positive
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
 
-# The pre-token pattern that the rank files were made with. Letters and digits follow the Unicode
-# version of ``regex``, which may know a few more of them than another encoder does.
-PRE_TOKEN = regex.compile(
-    r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-)
-
 # Wherever a scan starts, it is in step after two pre-tokens. The overlap is counted in pre-tokens
 # rather than characters, so that it also outlasts the longest of them.
 _OVERLAP = 6
@@ -50,6 +45,7 @@ class Vocabulary:
 
     def __init__(self, ranks: dict[bytes, int]):
         self.ranks = ranks
+        self.pre_token = pre_token_pattern()
 
     @classmethod
     def load(cls, path: str | None = None) -> "Vocabulary":
@@ -99,8 +95,8 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768) -
     require_positive(chunk_chars=chunk_chars)
 
     def encode_whole(texts: pa.Array) -> dict:
-        ids = [vocabulary.encoded.ids(PRE_TOKEN.findall(text)) for text in texts.to_pylist()]
-        return {"token_ids": _id_column(ids)}
+        pieces = map(vocabulary.pre_token.findall, texts.to_pylist())
+        return {"token_ids": _id_column(list(map(vocabulary.encoded.ids, pieces)))}
 
     texts = docs.select("doc_id", text_of("text").alias("text"))
     is_short = F.octet_length("text") <= chunk_chars
@@ -129,12 +125,14 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     def cut(batch: pa.Array) -> dict:
-        return {"chunks": [list(_chunks(text, chunk_chars)) for text in batch.to_pylist()]}
+        chunks = (_chunks(vocabulary.pre_token, text, chunk_chars) for text in batch.to_pylist())
+        return {"chunks": list(map(list, chunks))}
 
     @F.arrow_udf("token_ids ARRAY<INT>, n_overlap INT")
     def encode_chunks(chunks: pa.Array, next_starts: pa.Array) -> pa.Array:
         ids, n_overlap = [], []
-        for own, overlap in map(_up_to_seam, chunks.to_pylist(), next_starts.to_pylist()):
+        for chunk, next_start in zip(chunks.to_pylist(), next_starts.to_pylist(), strict=True):
+            own, overlap = _up_to_seam(vocabulary.pre_token, chunk, next_start)
             ids.append(vocabulary.encoded.ids(own))
             n_overlap.append(len(vocabulary.encoded.ids(overlap)))
         columns = [_id_column(ids), pa.array(n_overlap, pa.int32())]
@@ -155,12 +153,12 @@ def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int
     )
 
 
-def _chunks(text: str, chunk_chars: int) -> Iterator[tuple[str, int]]:
+def _chunks(pre_token: re.Pattern, text: str, chunk_chars: int) -> Iterator[tuple[str, int]]:
     """Each chunk, and the place in it at which the next one starts."""
     start = end = 0
     while True:
         cut = max(start + chunk_chars, end)
-        overlap = islice(PRE_TOKEN.finditer(text, cut), _OVERLAP)
+        overlap = islice(pre_token.finditer(text, cut), _OVERLAP)
         end = max((piece.end() for piece in overlap), default=len(text))
         if end == len(text):
             yield text[start:], end - start
@@ -169,9 +167,9 @@ def _chunks(text: str, chunk_chars: int) -> Iterator[tuple[str, int]]:
         start = cut
 
 
-def _up_to_seam(chunk: str, next_start: int) -> tuple[list[str], list[str]]:
+def _up_to_seam(pre_token: re.Pattern, chunk: str, next_start: int) -> tuple[list[str], list[str]]:
     """The pre-tokens of this chunk, and those of the next, before their first common boundary."""
-    own, following = PRE_TOKEN.findall(chunk), PRE_TOKEN.findall(chunk, next_start)
+    own, following = pre_token.findall(chunk), pre_token.findall(chunk, next_start)
     boundaries = accumulate(map(len, following), initial=next_start)
     n_following = {boundary: n for n, boundary in enumerate(boundaries)}
     ends = enumerate(accumulate(map(len, own)), 1)

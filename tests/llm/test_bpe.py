@@ -9,6 +9,8 @@ from rankfactor.llm import bpe, queries
 from rankfactor.sources.tables import small_table
 from tests.llm.corpus import ODD_TEXTS, doc_table, prose, rows_by, sha256, stored, with_extras
 
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def vocabulary():
@@ -18,19 +20,36 @@ def vocabulary():
 @pytest.fixture(scope="module")
 def whole_text_ids(vocabulary):
     options = {"mergeable_ranks": vocabulary.ranks, "special_tokens": {}}
-    return tiktoken.Encoding("whole", pat_str=bpe.PRE_TOKEN.pattern, **options).encode_ordinary
+    return tiktoken.Encoding("whole", pat_str=SPLIT_PATTERN, **options).encode_ordinary
 
 
 @settings(max_examples=1500, deadline=None)
-@given(st.text("'srel1! \n", min_size=20, max_size=80), st.integers(1, 12))
-def test_stitched_chunks_have_the_pre_tokens_of_the_whole_text(text, chunk_chars):
+@given(st.text("'srel1! \n𐐀𝟘🙂", min_size=20, max_size=80), st.integers(1, 12))
+def test_stitched_chunks_have_the_pre_tokens_of_the_whole_text(vocabulary, text, chunk_chars):
     stitched, skipped = [], []
-    for chunk in bpe._chunks(text, chunk_chars):
-        own, following = bpe._up_to_seam(*chunk)
+    for chunk in bpe._chunks(vocabulary.pre_token, text, chunk_chars):
+        own, following = bpe._up_to_seam(vocabulary.pre_token, *chunk)
         assert own[: len(skipped)] == skipped
         stitched += own[len(skipped) :]
         skipped = following
-    assert stitched == bpe.PRE_TOKEN.findall(text)
+    assert stitched == vocabulary.pre_token.findall(text)
+
+
+def piecewise_ids(vocabulary, text):
+    return vocabulary.encoded.ids(vocabulary.pre_token.findall(text)).tolist()
+
+
+@settings(max_examples=1500, deadline=None)
+@given(st.text("'srel1! \n\x1c\x85\xa0é三𐐀𝟘🙂", max_size=30))
+def test_pieces_of_any_plane_are_split_as_in_a_whole_text(vocabulary, whole_text_ids, text):
+    assert piecewise_ids(vocabulary, text) == whole_text_ids(text)
+
+
+def test_every_character_is_classed_as_in_a_whole_text(vocabulary, whole_text_ids):
+    # An apostrophe joins the character before it only if that is no letter, digit or space.
+    points = [*range(0xD800), *range(0xE000, 0x40000), *range(0x40000, 0x110000, 257)]
+    text = "".join(f"{chr(point)}'s" for point in points)
+    assert piecewise_ids(vocabulary, text) == whole_text_ids(text)
 
 
 def test_query_matches_whole_text_encoding(spark, sample_dir, whole_text_ids):
