@@ -110,10 +110,10 @@ def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every page's verdict by the longest host and path rule that fits its URL."""
-    judged = filter_urls(read_table(spark, data_dir, "pages"), rule_table(spark, URL_RULES))
-    return judged.drop("url")
+def url_filter(spark: SparkSession, data_dir: str, blocklist: DataFrame | None = None) -> DataFrame:
+    """Every page's verdict by the longest rule that fits its URL, or else by a list of ``url``."""
+    pages = read_table(spark, data_dir, "pages")
+    return filter_urls(pages, rule_table(spark, URL_RULES), blocklist).drop("url")
 
 
 def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:

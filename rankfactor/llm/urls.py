@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rankfactor.options import require_positive
+from rankfactor.plans.lineage import store
 from rankfactor.plans.skew import lookup
 
 # A block is one cache line of eight words, and a key sets one bit in each of them.
@@ -80,7 +81,8 @@ def filter_urls(
     url = F.col("url")
     urls = pages.select("page_id", url, url_host(url).alias("host"), url_path(url).alias("path"))
     probes = urls.select("page_id", url, F.explode(keys).alias("key")).where("key IS NOT NULL")
-    entries = entries.groupBy("key", "rule").agg(F.max("verdict").alias("verdict"))
+    # The entries are counted, hashed and joined. As a table they are made canonical only once.
+    entries = store(entries.groupBy("key", "rule").agg(F.max("verdict").alias("verdict")))
     hits = lookup(possible_hits(probes, entries, bits_per_key), {"key": entries})
     deciding = F.expr("max(struct(length(rule), verdict, rule)) AS best")
     decided = hits.groupBy(F.struct("page_id", "url").alias("page")).agg(deciding)
