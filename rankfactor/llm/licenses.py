@@ -6,8 +6,8 @@ puts all its votes on one diagonal, and each word added or dropped moves the res
 one. So neighbouring diagonals are merged, and their matches are aligned to verify the span.
 
 Words are runs of ASCII letters, ASCII digits and any non-ASCII characters, with A-Z in lower case.
-A null text has none. ``doc_id`` names a document: repeated rows get the same result, and a row
-without an id matches nothing. Other input columns are ignored.
+A null text has none. Every row is judged by its own text, even if its ``doc_id`` is null or also
+stands on another row. Other input columns are ignored.
 """
 
 from collections.abc import Sequence
@@ -32,6 +32,9 @@ _WORDS_PER_SHIFT = 8
 # In a template shorter than this every word matters, such as the number of a version.
 _LOOSE_FROM = 10
 
+# Votes are gathered under this key, so that different texts with one id do not pool theirs.
+_DOCUMENT = "struct(doc_id, xxhash64(text) AS digest) AS document"
+
 # The words that a band's matches cover when they are taken in order, in document and template.
 _ALIGNED_WORDS = """
     aggregate(matches, named_struct('word', 0, 'place', 0, 'n', 0), (done, next) -> CASE
@@ -72,8 +75,28 @@ def license_spans(
 
     Words count from 0, and the end is excluded. ``score`` is the number of aligned words over the
     length of the template or of the span, whichever is longer. It must reach ``min_score``, and 1
-    for exact templates and those under ten words.
+    for exact templates and those under ten words. Repeated rows report their spans once.
     """
+    spans = _verified_spans(docs, templates, min_score)
+    return spans.selectExpr("document.doc_id", "* EXCEPT (document)")
+
+
+def scan_licenses(
+    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.75
+) -> DataFrame:
+    """``doc_id, n_words, spans`` for every row, with its :func:`license_spans` in order."""
+    span = F.struct("first_word", "end_word", "label", "exact", "score")
+    found = _verified_spans(docs, templates, min_score)
+    spans = found.groupBy("document").agg(F.sort_array(F.collect_list(span)).alias("spans"))
+    counted = annotate(docs, text_of("text"), _count_words, "n_words BIGINT")
+    return (
+        counted.selectExpr(_DOCUMENT, "n_words")
+        .join(spans, "document", "left")
+        .select("document.doc_id", "n_words", F.coalesce("spans", F.array()).alias("spans"))
+    )
+
+
+def _verified_spans(docs: DataFrame, templates: Sequence[Template], min_score: float) -> DataFrame:
     require_probability(min_score=min_score)
     spark, gram_hash = docs.sparkSession, _GramHash(templates)
     per_word = len(gram_hash.lengths)
@@ -82,45 +105,30 @@ def license_spans(
         words = Words(texts)
         return {"grams": list_column(gram_hash(words).ravel(), words.counts * per_word)}
 
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = docs.selectExpr(_DOCUMENT, "text")
     grams = annotate(texts, text_of("text"), hash_grams, "grams ARRAY<BIGINT>").selectExpr(
-        "doc_id", "posexplode(grams) AS (at, gram)"
+        "document", "posexplode(grams) AS (at, gram)"
     )
     diagonals = (
         lookup(grams, {"gram": _template_places(spark, gram_hash)})
         .withColumn("word", F.expr(f"int(at DIV {per_word})"))
-        .groupBy("doc_id", "template", F.expr("word - place AS diagonal"))
+        .groupBy("document", "template", F.expr("word - place AS diagonal"))
         .agg(F.collect_set(F.struct("word", "place")).alias("matches"))
     )
     described = lookup(diagonals, {"template": _describe(spark, templates, gram_hash, min_score)})
 
-    along = Window.partitionBy("doc_id", "template").orderBy("diagonal")
+    along = Window.partitionBy("document", "template").orderBy("diagonal")
     opens_band = F.col("diagonal") - F.lag("diagonal").over(along) > F.col("max_shift")
     return (
         described.withColumn("band", F.count_if(opens_band).over(along))
-        .groupBy("doc_id", "template", "band", "label", "exact", "length", "k", "min_score")
+        .groupBy("document", "template", "band", "label", "exact", "length", "k", "min_score")
         .agg(F.sort_array(F.flatten(F.collect_list("matches"))).alias("matches"))
         .where("size(matches) * k >= min_score * length")
         .withColumn("first_word", F.expr("bigint(matches[0].word)"))
         .withColumn("end_word", F.expr("bigint(element_at(matches, -1).word + k)"))
         .withColumn("score", F.expr(f"{_ALIGNED_WORDS} / greatest(length, end_word - first_word)"))
         .where("score >= min_score")
-        .select("doc_id", "label", "exact", "first_word", "end_word", "score")
-    )
-
-
-def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_score: float = 0.75
-) -> DataFrame:
-    """``doc_id, n_words, spans`` for every row, with its :func:`license_spans` in order."""
-    span = F.struct("first_word", "end_word", "label", "exact", "score")
-    found = license_spans(docs, templates, min_score)
-    spans = found.groupBy("doc_id").agg(F.sort_array(F.collect_list(span)).alias("spans"))
-    counted = annotate(docs, text_of("text"), _count_words, "n_words BIGINT")
-    return (
-        counted.select("doc_id", "n_words")
-        .join(spans, "doc_id", "left")
-        .withColumn("spans", F.coalesce("spans", F.array()))
+        .select("document", "label", "exact", "first_word", "end_word", "score")
     )
 
 

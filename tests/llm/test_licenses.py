@@ -75,8 +75,16 @@ def test_long_texts_repeated_rows_and_null_ids(spark):
     docs = doc_table(spark, [(None, "cc by"), (1, "cc by"), (1, "cc by"), (2, long)])
     found = scan_licenses(with_extras(docs, "spans", "gram", "n_words")).orderBy("doc_id").collect()
     assert [(row.n_words, [span[:3] for span in row.spans]) for row in found] == [
-        (2, []),
+        (2, [(0, 2, "cc-by")]),
         (2, [(0, 2, "cc-by")]),
         (2, [(0, 2, "cc-by")]),
         (500_002, [(500_000, 500_002, "mit")]),
     ]
+
+
+def test_texts_that_share_an_id_do_not_pool_their_votes(spark):
+    words = [f"t{i}" for i in range(20)]
+    texts = [words[:10], ["other"] * 11 + words[10:], words]
+    docs = with_extras(doc_table(spark, [(1, " ".join(text)) for text in texts]), "document")
+    found = scan_licenses(docs, [Template("own", " ".join(words))]).collect()
+    assert {row.n_words: len(row.spans) for row in found} == {10: 0, 21: 0, 20: 1}
