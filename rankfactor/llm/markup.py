@@ -11,6 +11,8 @@ ARTICLE, MAIN, UNMARKED, OUTSIDE, FURNITURE = "article", "main", "unmarked", "ou
 INSET = "inset"
 # An article inside furniture. It is a teaser or a comment, unless the page has nothing else.
 _BURIED = "buried"
+# The top heading of the main part. It goes with the article, even if it stands just before it.
+_HEADLINE = "headline"
 
 # Kinds of text runs. The kind of a tag is its name.
 WORDS, LINK_WORDS = "#words", "#link"
@@ -52,6 +54,15 @@ _NAMING = re.compile(r"""(?<![\w-])(?:class|id|role|itemprop)\s*=\s*("[^"]*"|'[^
 # Python refuses to convert a reference with thousands of digits.
 _ENDLESS_NUMBER = re.compile("&#[0-9]{1000,};?")
 _HIDDEN = re.compile(r"""(?<![\w-])hidden(?:=|/?\s*$)|display:\s*none|aria-hidden=["']?true""")
+# Headings that announce reader comments or teasers, which fill the rest of the heading's parent.
+_AFTERWORD = re.compile(
+    r"(?:[0-9]+|no|reader|user) (?:comments?|replies)|comments \([0-9]+\)"
+    r"|leave a (?:comment|reply)|related (?:articles|posts|stories)",
+    re.IGNORECASE,
+)
+_SUBHEADINGS = frozenset("h2 h3 h4 h5 h6".split())
+# Server-side frameworks wrap a whole page in one form, which starts with this hidden field.
+_PAGE_STATE_FIELD = 'name="__VIEWSTATE"'
 
 
 class Token(NamedTuple):
@@ -70,9 +81,14 @@ def tokenize(html: str) -> list[Token]:
     """
     tokens: list[Token] = []
     elements, open_tags, position = [("", UNMARKED)], Counter(), 0
+    page_form = html.rfind("<form", 0, max(0, html.find(_PAGE_STATE_FIELD)))
 
     def add_text(end: int) -> None:
         if end > position:
+            tag, zone = elements[-1]
+            if tag in _SUBHEADINGS and _AFTERWORD.fullmatch(html[position:end].strip()):
+                zone = INSET if zone in (ARTICLE, INSET) else FURNITURE
+                elements[-2:] = [(name, zone) for name, _ in elements[-2:]]
             kind = LINK_WORDS if open_tags["a"] else WORDS
             tokens.append(Token(elements[-1][1], kind, _decoded(html[position:end])))
 
@@ -91,7 +107,7 @@ def tokenize(html: str) -> list[Token]:
             close(name)
         elif name in _VOID_TAGS:
             tokens.append(Token(elements[-1][1], name))
-        elif name:
+        elif name and match.start() != page_form:
             if open_tags["p"] and name in BLOCK_TAGS:
                 close("p")
             if name == elements[-1][0] and name in ("a", "dd", "dt", "li", "td", "th"):
@@ -103,8 +119,11 @@ def tokenize(html: str) -> list[Token]:
     add_text(len(html))
 
     with_text = {token.zone for token in tokens if token.text.strip()}
-    final = {_BURIED: FURNITURE if with_text & {ARTICLE, MAIN, UNMARKED} else ARTICLE}
-    if with_text & {ARTICLE, MAIN}:
+    final = {
+        _BURIED: FURNITURE if with_text & {ARTICLE, MAIN, UNMARKED} else ARTICLE,
+        _HEADLINE: ARTICLE if ARTICLE in with_text else MAIN,
+    }
+    if with_text & {ARTICLE, MAIN, _HEADLINE}:
         final |= {UNMARKED: OUTSIDE, MAIN: OUTSIDE if ARTICLE in with_text else MAIN}
     return [Token(final.get(zone, zone), *rest) for zone, *rest in tokens]
 
@@ -130,6 +149,8 @@ def _zone_of(tag: str, attributes: str, parent: str) -> str:
         return _BURIED
     if tag == "article" or parent == ARTICLE or tag in BLOCK_TAGS and names & _ARTICLE_NAMES:
         return ARTICLE
+    if tag == "h1" and parent == MAIN:
+        return _HEADLINE
     return MAIN if tag in BLOCK_TAGS and names & _MAIN_NAMES else parent
 
 

@@ -45,6 +45,13 @@ PAGES = {
     f'<div class="content-sidebar-wrap"><nav>Home</nav><article>{ONE}</article></div>': ONE,
     f"<div><p>{ONE}</p></div><aside><article>{REMARK} {REMARK}</article></aside>": ONE,
     f'<div class="post-date">Today</div>{LINKS}<div>{ONE}<br>{TWO}</div>': f"{ONE}\n{TWO}",
+    f'<main><h1>Hi</h1><div class="entry-content"><p>{ONE}</p></div><p>Top</p></main>': (
+        f"Hi\n{ONE}"
+    ),
+    f'<form><input name="__VIEWSTATE"><nav>Home</nav><p>{ONE}</p></form><form>{REMARK}</form>': ONE,
+    f"<div><p>{ONE}</p><div><h3>12 Comments</h3><p>{REMARK}</p></div></div>": ONE,
+    f"<article><p>{ONE}</p><h2>Leave a reply</h2><p>{REMARK}</p></article>": ONE,
+    f"<article><p>{ONE}</p><h2>Comments</h2><p>{TWO}</p></article>": f"{ONE}\nComments\n{TWO}",
     "<article>" + f"<div><p>{ONE}" * 20_000 + "</b>" * 20_000: "\n".join([ONE] * 20_000),
 }
 
