@@ -34,6 +34,15 @@ def slices(values: pa.Array) -> Iterator[slice]:
     return (slice(first, last) for first, last in pairwise(cuts))
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system.
+
+    Spark keeps its Python workers for later tasks, and each would stay as large as it ever was.
+    """
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def annotate(frame: DataFrame, source: Column, kernel: Kernel, schema: str) -> DataFrame:
     """Add the columns of ``schema``, which ``kernel`` computes from slices of ``source``.
 
@@ -48,6 +57,7 @@ def annotate(frame: DataFrame, source: Column, kernel: Kernel, schema: str) -> D
                 found = kernel(batch[part])
                 columns = [pa.array(found[field.name], field.type) for field in arrow_fields]
                 yield pa.StructArray.from_arrays(columns, fields=arrow_fields)
+            release_memory()
 
     # Without the mark, the optimiser would run the kernel again for a filter on its result.
     compute = F.arrow_udf(annotations, fields).asNondeterministic()

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.arrays import from_binary, to_binary
-from rankfactor.llm.batches import slices
+from rankfactor.llm.batches import release_memory, slices
 from rankfactor.plans.lineage import store_and_measure
 from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
 
@@ -86,6 +86,7 @@ class KeyCounter:
                 for part in slices(batch["text"]):
                     ids = batch["id"][part].to_numpy()
                     yield from use(ids, *keys_of(batch["text"][part])).to_batches()
+                release_memory()
 
         return self._texts.select("id", "text").mapInArrow(draw_keys, schema)
 
@@ -118,15 +119,20 @@ def per_bucket(
     """Shuffle the parcels, and apply ``use(keys, ids)`` to the contents of each bucket."""
 
     def open_parcels(bucket: pa.Table) -> pa.Table:
-        owners = from_binary(bucket["owners"], np.int64)
-        low = from_binary(bucket["keys"], np.uint8).reshape(len(owners), -1)
-        keys = np.pad(low, [(0, 0), (0, 8 - low.shape[1])]).view(np.uint64).ravel()
-        return use(keys, owners)
+        result = use(*_unpack(bucket))
+        release_memory()
+        return result
 
     dealt = parcels.repartitionById(min(buckets, MAX_PARTITIONS), "bucket")
     return dealt.groupBy("bucket").applyInArrow(open_parcels, schema)
 
 
+def _unpack(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+    owners = from_binary(parcels["owners"], np.int64)
+    low = from_binary(parcels["keys"], np.uint8).reshape(len(owners), -1)
+    return np.pad(low, [(0, 0), (0, 8 - low.shape[1])]).view(np.uint64).ravel(), owners
+
+
 def _tally(ids: np.ndarray, keys: np.ndarray, sizes: np.ndarray) -> pa.Table:
     """A row without a key for each text, and a row without an id for each notable key."""
     distinct, counts = np.unique(keys.view(np.int64), return_counts=True)
