@@ -47,8 +47,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's ``token_ids``, their number, and a digest of the bytes they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).selectExpr(
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "token_ids",
         "bigint(size(token_ids)) AS n_tokens",

@@ -28,6 +28,7 @@ from rankfactor.llm.pre_tokens import pre_token_pattern
 from rankfactor.options import require_positive
 
 DEFAULT_RANKS = "byte_bpe_multi_50k.tiktoken"
+CHUNK_CHARS = 32_768
 
 # Wherever a scan starts, it is in step after two pre-tokens. The overlap is counted in pre-tokens
 # rather than characters, so that it also outlasts the longest of them.
@@ -86,23 +87,19 @@ class _EncodedPieces(dict[str, bytes]):
         return np.frombuffer(b"".join(map(self.__getitem__, pieces)), np.int32)
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32_768) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """``doc_id, token_ids`` for every row, without special tokens.
 
     A null or empty text has no ids. Repeated rows and null ids each keep their row. Other columns
     are ignored. Only the texts that are longer than one chunk are shuffled.
     """
-    require_positive(chunk_chars=chunk_chars)
 
     def encode_whole(texts: pa.Array) -> dict:
-        pieces = map(vocabulary.pre_token.findall, texts.to_pylist())
-        return {"token_ids": _id_column(list(map(vocabulary.encoded.ids, pieces)))}
+        return {"token_ids": _ids_of(texts, vocabulary)}
 
-    texts = docs.select("doc_id", text_of("text").alias("text"))
-    is_short = F.octet_length("text") <= chunk_chars
-    short = annotate(texts.where(is_short), F.col("text"), encode_whole, "token_ids ARRAY<INT>")
-    long = _encode_in_chunks(texts.where(~is_short), vocabulary, chunk_chars)
-    return short.drop("text").union(long)
+    short, long = _short_and_long(docs, chunk_chars)
+    short = annotate(short, F.col("text"), encode_whole, "token_ids ARRAY<INT>")
+    return short.drop("text").union(_encode_in_chunks(long, vocabulary, chunk_chars))
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -113,16 +110,46 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
 
     def concatenate(lists: pa.Array) -> dict:
-        ids = lists.flatten().fill_null(-1).to_numpy()
-        known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens)))
-        bounds = pa.array(bounds_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
-        tokens = vocabulary.tokens.take(known)
-        parts = pa.ListArray.from_arrays(bounds, tokens, mask=lists.is_null())
-        return {"decoded": pc.binary_join(parts, b"")}
+        return {"decoded": _bytes_of(lists, vocabulary)}
 
     return annotate(encoded, F.col("token_ids"), concatenate, "decoded BINARY")
 
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = CHUNK_CHARS
+) -> DataFrame:
+    """The rows of :func:`decode` after :func:`encode`, with one Python worker a task, not two."""
+
+    def there_and_back(texts: pa.Array) -> dict:
+        ids = _ids_of(texts, vocabulary)
+        return {"token_ids": ids, "decoded": _bytes_of(ids, vocabulary)}
+
+    short, long = _short_and_long(docs, chunk_chars)
+    short = annotate(short, F.col("text"), there_and_back, "token_ids ARRAY<INT>, decoded BINARY")
+    stitched = _encode_in_chunks(long, vocabulary, chunk_chars)
+    return short.drop("text").union(decode(stitched, vocabulary))
+
+
+def _short_and_long(docs: DataFrame, chunk_chars: int) -> tuple[DataFrame, DataFrame]:
+    require_positive(chunk_chars=chunk_chars)
+    texts = docs.select("doc_id", text_of("text").alias("text"))
+    is_short = F.octet_length("text") <= chunk_chars
+    return texts.where(is_short), texts.where(~is_short)
+
+
+def _ids_of(texts: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    pieces = map(vocabulary.pre_token.findall, texts.to_pylist())
+    return _id_column(list(map(vocabulary.encoded.ids, pieces)))
+
+
+def _bytes_of(lists: pa.Array, vocabulary: Vocabulary) -> pa.Array:
+    ids = lists.flatten().fill_null(-1).to_numpy()
+    known = pa.array(ids, mask=(ids < 0) | (ids >= len(vocabulary.tokens)))
+    bounds = pa.array(bounds_of(lists.value_lengths().fill_null(0).to_numpy()), pa.int32())
+    parts = pa.ListArray.from_arrays(bounds, vocabulary.tokens.take(known), mask=lists.is_null())
+    return pc.binary_join(parts, b"")
+
+
 def _encode_in_chunks(texts: DataFrame, vocabulary: Vocabulary, chunk_chars: int) -> DataFrame:
     def cut(batch: pa.Array) -> dict:
         chunks = (_chunks(vocabulary.pre_token, text, chunk_chars) for text in batch.to_pylist())

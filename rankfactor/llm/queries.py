@@ -36,9 +36,8 @@ def html_extraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the bytes they decode to."""
-    vocabulary = bpe.Vocabulary.load()
-    encoded = bpe.encode(read_texts(spark, data_dir, "documents"), vocabulary)
-    return bpe.decode(encoded, vocabulary).selectExpr(
+    docs = read_texts(spark, data_dir, "documents")
+    return bpe.round_trip(docs, bpe.Vocabulary.load()).selectExpr(
         "doc_id",
         "bigint(size(token_ids)) AS n_tokens",
         "sha2(array_join(cast(token_ids AS ARRAY<STRING>), ','), 256) AS ids_sha256",

@@ -64,13 +64,20 @@ def test_query_matches_whole_text_encoding(spark, sample_dir, whole_text_ids):
     assert rows_by(queries.bpe_round_trip(spark, sample_dir)) == expected
 
 
+def in_two_steps(docs, vocabulary, chunk_chars):
+    return bpe.decode(bpe.encode(docs, vocabulary, chunk_chars), vocabulary)
+
+
+@pytest.mark.parametrize("round_trip", [bpe.round_trip, in_two_steps])
 @pytest.mark.parametrize(("chunk_chars", "n_words"), [(7, 300), (32_768, 400_000)])
-def test_round_trip_at_any_chunk_size(spark, vocabulary, whole_text_ids, chunk_chars, n_words):
+def test_round_trip_at_any_chunk_size(
+    spark, vocabulary, whole_text_ids, chunk_chars, n_words, round_trip
+):
     long = prose(random.Random(9), n_words)
     runs = "a" * 500 + " " * 300 + "it's'll " * 40 + "<|endoftext|>" + "🙂" * 90 + "1" * 70 + "\n"
     rows = [*enumerate([*ODD_TEXTS, runs]), (50, long), (50, long), (None, runs), (None, long)]
     docs = with_extras(doc_table(spark, rows), "token_ids", "chunks", "number")
-    found = bpe.decode(bpe.encode(docs, vocabulary, chunk_chars), vocabulary).toArrow().to_pylist()
+    found = round_trip(docs, vocabulary, chunk_chars).toArrow().to_pylist()
     found = [(row["doc_id"] or 0, row["decoded"], row["token_ids"]) for row in found]
     assert sorted(found) == sorted(
         (doc_id or 0, (text or "").encode(), whole_text_ids(text or "")) for doc_id, text in rows
