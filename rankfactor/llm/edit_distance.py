@@ -2,6 +2,19 @@
 
 from os.path import commonprefix
 
+# Bands for lower limits than this are hardly cheaper.
+_NARROW = 128
+
+
+def is_within(one: str, other: str, limit: int) -> bool:
+    """Whether ``limit`` edits suffice. The band widens in steps, so close texts stay cheap."""
+    tried = min(_NARROW, limit)
+    while banded_distance(one, other, tried) > tried:
+        if tried == limit:
+            return False
+        tried = min(4 * tried, limit)
+    return True
+
 
 def banded_distance(one: str, other: str, limit: int) -> int:
     """The Levenshtein distance in code points, or ``limit + 1`` if it is above ``limit``.

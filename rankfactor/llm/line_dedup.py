@@ -1,35 +1,33 @@
-"""Remove the lines that repeat, exactly or within a few edits, anywhere in a corpus.
+"""Remove the lines that repeat, exactly or nearly, anywhere in a corpus.
 
-A line that may differ by ``t`` edits is cut into ``t + 1`` segments. A similar line must contain
-one of them unchanged and nearly in place, so each line probes the segments of the lengths near its
-own with a few of its substrings (Li, Deng, Wang and Feng, *Pass-Join: A Partition-based Method for
-Similarity Joins*, 2011). Candidates are verified by banded bit-parallel edit distance.
+Similar lines have similar lengths. So the distinct lines are cut into bands by length, and each
+band meets the lines that are as long or a little longer, in tiles that fit a task. A tile indexes
+the segments of its band, and verifies candidates by banded bit-parallel edit distance.
 """
 
-from functools import partial
-from itertools import product
-from typing import NamedTuple
+import math
+from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from rankfactor.functions.arrays import from_binary
-from rankfactor.llm.batches import annotate, bounds_of, list_column, text_of
-from rankfactor.llm.counting import KEY_MASK, KeyCounter, scrambled
-from rankfactor.llm.edit_distance import banded_distance
-from rankfactor.llm.linking import SimilarityJoin, with_both_sides
-from rankfactor.llm.parity import differing_bits, parities
+from rankfactor.llm.batches import release_memory, text_of
+from rankfactor.llm.segment_index import Segmentation, SegmentIndex
+from rankfactor.operators.components import connected_components
 from rankfactor.options import require_not_negative
 from rankfactor.plans.lineage import store_and_release, store_only_result
+from rankfactor.plans.sizing import MAX_PARTITIONS, MAX_TASK_VALUES, setting
+from rankfactor.sources.tables import small_table
 
-# An edit removes at most this many character n-grams of this length, and adds as many.
-_GRAM = 3
-
-# Substrings are hashed as polynomials in an odd number, which has an inverse in 64 bits.
-_BASE = 0x9E3779B97F4A7C15
+# Lengths are tallied in grades, of which there are a few thousand however large the corpus is.
+_GRADE = "int(256 * ln(length))"
+# The lengths of a band differ by this factor at most, so that one segment width suits them all.
+_SPREAD = 1.25
+# Probing takes far less memory than indexing, so a tile takes this many times the text for it.
+_PROBING_PER_INDEXED = 4
 
 # Sorted line numbers as one flag per line, up to the last of them.
 _AS_FLAGS = """
@@ -38,64 +36,22 @@ _AS_FLAGS = """
 """
 
 
-class Probes(NamedTuple):
-    """Substrings of lines, with a row per probe and a column per line.
-
-    ``number`` names the line length and segment that a substring stands for. Only the ``used``
-    ones count, and a line's ``own`` ones are the segments under which it is indexed.
-    """
-
-    start: np.ndarray
-    end: np.ndarray
-    number: np.ndarray
-    used: np.ndarray
-    own: np.ndarray
-
-
-class Segmentation(NamedTuple):
-    """How many edits two lines may differ by, and which substrings find all such lines."""
-
-    max_edits: int
-    chars_per_edit: int
-
-    def edits(self, shorter: np.ndarray | int) -> np.ndarray:
-        """The edits that two lines may differ by, given the length of the shorter one."""
-        return np.clip(shorter // self.chars_per_edit, 0, self.max_edits)
-
-    def probes(self, lengths: np.ndarray) -> Probes:
-        """The substrings of each line that may be a segment of a similar line that is no longer.
-
-        Some segment ``i`` has at most ``i`` edits before it and the other edits after it, which
-        limits its shift from both ends.
-        """
-        reach = range(self.max_edits + 1)
-        ways = [
-            (surplus, i, shift)
-            for surplus, i in product(reach, reach)
-            for shift in range(-i, i + 1)
-            if abs(surplus - shift) <= self.max_edits - i
-        ]
-        surplus, i, shift = np.array(ways).T[:, :, None]
-        indexed = lengths - surplus
-        edits = self.edits(indexed)
-        used = (edits > 0) & (abs(surplus - shift) <= edits - i)
-        start, end = (used * (indexed * cut // (edits + 1) + shift) for cut in (i, i + 1))
-        own = used & (surplus == 0) & (shift == 0)
-        return Probes(start, end, indexed * len(reach) + i, used, own)
-
-
-def dedup_lines(docs: DataFrame, max_edits: int = 2, chars_per_edit: int = 10) -> DataFrame:
+def dedup_lines(
+    docs: DataFrame, max_edits: int | None = None, chars_per_edit: int = 10
+) -> DataFrame:
     """Keep only the first line of every class of similar lines; add ``n_lines`` and ``n_removed``.
 
     Lines end at line feeds. Two are similar if they are one edit apart per ``chars_per_edit`` code
-    points of the shorter one, and ``max_edits`` at most, so short lines must be equal. Classes are
-    the connected components. Lines are ordered by ``doc_id`` and then by their place in the text.
+    points of the shorter one, so short lines must be equal. There is no upper limit unless
+    ``max_edits`` sets one. Classes are the connected components. Lines are ordered by ``doc_id``
+    and then by their place in the text.
 
     Blank lines always stay, and a null text stays null. Repeated rows get the same result, and a
     row without an id is left as it is. Other columns pass through, unless an added one replaces
     them.
     """
-    require_not_negative(max_edits=max_edits)
+    if max_edits is not None:
+        require_not_negative(max_edits=max_edits)
     if chars_per_edit < 2:
         raise ValueError(f"chars_per_edit must be 2 or more, not {chars_per_edit}")
 
@@ -132,99 +88,104 @@ def line_classes(docs: DataFrame, segmentation: Segmentation) -> DataFrame:
         every.where(~_is_blank(F.col("text")))
         .groupBy("text")
         .agg(F.expr("min(struct(doc_id, line_no)) AS first"), F.count("*").alias("copies"))
-        .withColumn("id", F.monotonically_increasing_id())
-    )
-    suspects = store_and_release(_suspects(lines, segmentation))
-    postings = suspects.selectExpr("*", "explode(shared) AS key").selectExpr(
-        "key",
-        "struct(-copies AS atypical, id, array_contains(segments, key) AS indexed, parity) AS item",
-    )
-    join = SimilarityJoin(
-        partial(_may_link, max_edits=segmentation.max_edits),
-        partial(_verify, lines=suspects.select("id", "text"), segmentation=segmentation),
+        .withColumns({"id": F.monotonically_increasing_id(), "length": F.length("text")})
     )
-    return lines.join(join.components(postings), "id", "left").selectExpr(
+    components = connected_components(_links(lines, segmentation))
+    return lines.join(components, "id", "left").selectExpr(
         "first", "copies", "nvl(component, id) AS line_class"
     )
 
 
-def _suspects(lines: DataFrame, segmentation: Segmentation) -> DataFrame:
-    """The lines with substrings that they have ``shared`` with another line."""
+def _links(lines: DataFrame, segmentation: Segmentation) -> DataFrame:
+    """Enough pairs ``src, dst`` of similar lines to connect all that are similar.
 
-    def probe_keys(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        probes = segmentation.probes(pc.utf8_length(texts).to_numpy())
-        keys = np.sort((hashes(texts, probes) * probes.used).T)
-        distinct = np.diff(keys, prepend=np.uint64(0)) > 0
-        return keys[distinct], distinct.sum(axis=1)
-
-    def as_rows(keys: np.ndarray, ids: np.ndarray, counts: np.ndarray) -> pa.Table:
-        return pa.table({"id": ids, "key": keys.view(np.int64)})
-
-    def describe(texts: pa.Array) -> dict:
-        probes = segmentation.probes(pc.utf8_length(texts).to_numpy())
-        own = hashes(texts, probes).T[probes.own.T] & KEY_MASK
-        segments = list_column(own.view(np.int64), probes.own.sum(axis=0))
-        return {"segments": segments, "parity": _parities(texts.to_pylist())}
+    A line goes to several tiles. These run in waves, each of which shuffles about as much text as
+    the lines hold and frees it again.
+    """
 
-    hashes = _SubstringHashes()
-    shared = KeyCounter(lines, probe_keys).shared(as_rows, "id BIGINT, key BIGINT")
-    per_line = shared.groupBy("id").agg(F.collect_list("key").alias("shared"))
-    found = lines.select("id", "text", "copies").join(
-        store_and_release(per_line).hint("shuffle_hash"), "id"
+    def link_tile(tile: pa.Table) -> pa.Table:
+        links = _tile_links(tile, segmentation)
+        release_memory()
+        return links
+
+    spark = lines.sparkSession
+    lines = lines.where(F.col("length") >= segmentation.chars_per_edit)
+    lines = lines.withColumn("grade", F.expr(_GRADE))
+    tally = ("min(length) AS shortest", "max(length) AS longest", "sum(length) AS chars")
+    grades = sorted(lines.groupBy("grade").agg(*map(F.expr, tally)).collect())
+    capacity = max(1, setting(spark, MAX_TASK_VALUES) // 2)
+
+    routes, tiles, sent = [], 0, 0
+    for band in _bands(grades, capacity):
+        reach = band[-1].longest + segmentation.edits(band[-1].longest)
+        near = [grade for grade in grades if band[0].shortest <= grade.shortest <= reach]
+        rows = math.ceil(_chars(band) / capacity)
+        columns = math.ceil(_chars(near) / (_PROBING_PER_INDEXED * capacity))
+        routes += [(grade.grade, grade in band, tiles, rows, columns) for grade in near]
+        tiles += rows * columns
+        sent += _chars(near) * rows + _chars(band) * (columns - 1)
+
+    schema = "grade INT, in_band BOOLEAN, first_tile BIGINT, rows BIGINT, columns BIGINT"
+    tiled = _tiled(lines.join(F.broadcast(small_table(spark, routes, schema)), "grade"))
+    per_wave = max(_chars(grades), 2 * capacity * spark.sparkContext.defaultParallelism)
+    waves = max(1, math.ceil(sent / per_wave))
+    tasks = min(tiles // waves + 1, MAX_PARTITIONS)
+    found = (
+        tiled.where(F.col("tile") % waves == wave)
+        .withColumn("task", F.expr(f"int((tile DIV {waves}) % {tasks})"))
+        .repartitionById(tasks, "task")
+        .groupBy("task", "tile")
+        .applyInArrow(link_tile, "src BIGINT, dst BIGINT")
+        for wave in range(waves)
+    )
+    return reduce(DataFrame.union, map(store_and_release, found))
+
+
+def _bands(grades: list[Row], capacity: int) -> Iterator[list[Row]]:
+    """Runs of grades with like lengths. Only a single grade can exceed ``capacity`` characters."""
+    band: list[Row] = []
+    for grade in grades:
+        if band and (
+            _chars(band) + grade.chars > capacity or grade.longest > _SPREAD * band[0].shortest
+        ):
+            yield band
+            band = []
+        band.append(grade)
+    if band:
+        yield band
+
+
+def _chars(grades: list[Row]) -> int:
+    return sum(grade.chars for grade in grades)
+
+
+def _tiled(routed: DataFrame) -> DataFrame:
+    """A line is indexed in one row of its band's tiles, and probes one column of each near band."""
+    placed = routed.selectExpr(
+        "id",
+        "text",
+        "first_tile",
+        """if(in_band, transform(sequence(0L, columns - 1),
+            column -> pmod(xxhash64(id), rows) * columns + column), array()) AS indexed""",
+        """transform(sequence(0L, rows - 1),
+            row -> row * columns + pmod(xxhash64(id), columns)) AS probing""",
+    )
+    return placed.selectExpr("*", "explode(array_union(indexed, probing)) AS place").selectExpr(
+        "first_tile + place AS tile",
+        "id",
+        "text",
+        "array_contains(indexed, place) AS indexed",
+        "array_contains(probing, place) AS probing",
     )
-    return annotate(found, F.col("text"), describe, "segments ARRAY<BIGINT>, parity ARRAY<BIGINT>")
-
-
-class _SubstringHashes:
-    """Hashes any substrings of a slice of lines from one pass of prefix sums over their bytes."""
-
-    def __init__(self) -> None:
-        self._powers = self._inverses = np.zeros(0, np.uint64)
-
-    def __call__(self, lines: pa.Array, probes: Probes) -> np.ndarray:
-        data = from_binary(lines.cast(pa.binary()), np.uint8)
-        if len(self._powers) <= len(data):
-            bases = np.array([[_BASE], [pow(_BASE, -1, 2**64)]], np.uint64)
-            self._powers, self._inverses = bases.repeat(len(data) * 9 // 8 + 1, 1).cumprod(axis=1)
-        sums = np.zeros(len(data) + 1, np.uint64)
-        np.multiply(data, self._powers[: len(data)], out=sums[1:])
-        np.cumsum(sums, out=sums)
-
-        # Each byte that continues a character moves the later characters on by one.
-        trailing = np.flatnonzero(data & 0xC0 == 0x80)
-        moved_from = trailing - np.arange(len(trailing))
-        points = bounds_of(pc.utf8_length(lines).to_numpy())[:-1] + [probes.start, probes.end]
-        start, end = points + np.searchsorted(moved_from, points, "right")
-        polynomials = (sums[end] - sums[start]) * self._inverses[start]
-        return scrambled(polynomials + scrambled(probes.number))
-
-
-def _parities(lines: list[str]) -> pa.Array:
-    """The parity signature of each line's character n-grams."""
-    gap = "\n" * (_GRAM - 1)
-    points = np.frombuffer(gap.join(["", *lines, ""]).encode("utf-32-le"), np.uint32)
-    grams = np.zeros(len(points) - len(gap), np.uint64)
-    for offset in range(_GRAM):
-        grams = grams << np.uint64(21) | points[offset : offset + len(grams)]
-    return parities(scrambled(grams), np.array([len(line) + len(gap) for line in lines]))
-
-
-def _may_link(one: Column, other: Column, max_edits: int) -> Column:
-    flipped = differing_bits(one["parity"], other["parity"])
-    return (one["indexed"] | other["indexed"]) & (flipped <= 2 * _GRAM * max_edits)
-
-
-def _verify(pairs: DataFrame, lines: DataFrame, segmentation: Segmentation) -> DataFrame:
-    def is_similar(one: str, other: str) -> bool:
-        limit = int(segmentation.edits(min(len(one), len(other))))
-        return banded_distance(one, other, limit) <= limit
 
-    @F.arrow_udf("boolean")
-    def are_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array(map(is_similar, ones.to_pylist(), others.to_pylist()), pa.bool_())
 
-    linked = are_similar("src_text", "dst_text").alias("linked")
-    return with_both_sides(pairs, lines).select("src", "dst", linked)
+def _tile_links(tile: pa.Table, segmentation: Segmentation) -> pa.Table:
+    indexed, probing = (np.flatnonzero(tile[side].to_numpy()) for side in ("indexed", "probing"))
+    links = []
+    if len(indexed):
+        links += SegmentIndex(tile["text"].combine_chunks(), indexed, segmentation).links(probing)
+    src, dst = tile["id"].to_numpy()[np.array(links, np.int64).reshape(-1, 2).T]
+    return pa.table({"src": src, "dst": dst})
 
 
 def _is_blank(line: Column) -> Column:

@@ -70,7 +70,7 @@ def pii_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that came earlier in the corpus, up to two edits."""
+    """Every document without the lines that came earlier, up to one edit per ten characters."""
     deduplicated = dedup_lines(read_texts(spark, data_dir, "documents"))
     return deduplicated.select("doc_id", "text", "n_lines", "n_removed")
 

@@ -2,13 +2,17 @@ import random
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankfactor.llm.edit_distance import banded_distance
-from rankfactor.llm.line_dedup import Segmentation, dedup_lines
+from rankfactor.llm.edit_distance import banded_distance, is_within
+from rankfactor.llm.line_dedup import dedup_lines
+from rankfactor.llm.segment_index import Segmentation, SegmentIndex
+from rankfactor.plans.sizing import MAX_TASK_VALUES
 from tests.llm.corpus import ODD_TEXTS, doc_table, lowest_reachable, prose, rows_by, with_extras
+from tests.support import session_settings
 
 short_lines = st.text("abé", max_size=14)
 
@@ -22,14 +26,20 @@ def levenshtein(one, other):
     return row[-1]
 
 
+def similar(one, other, max_edits, chars_per_edit):
+    limit = min(len(one), len(other)) // chars_per_edit
+    limit = limit if max_edits is None else min(limit, max_edits)
+    return abs(len(one) - len(other)) <= limit and levenshtein(one, other) <= limit
+
+
+def links_among(lines, plan):
+    rows = np.arange(len(lines))
+    return list(SegmentIndex(pa.array(lines), rows, plan).links(rows))
+
+
 def expected_texts(texts, max_edits, chars_per_edit):
     lines = {line for text in texts.values() for line in (text or "").split("\n") if line.strip()}
-    links = [
-        (a, b)
-        for a, b in combinations(lines, 2)
-        if abs(len(a) - len(b)) <= max_edits
-        and levenshtein(a, b) <= min(max_edits, min(len(a), len(b)) // chars_per_edit)
-    ]
+    links = [pair for pair in combinations(lines, 2) if similar(*pair, max_edits, chars_per_edit)]
     line_class, seen, cleaned = lowest_reachable(lines, links), set(), {}
     for doc_id, text in sorted(texts.items()):
         kept = []
@@ -61,13 +71,63 @@ def test_a_similar_line_probes_one_of_the_segments(rng, length, max_edits):
     plan, line = Segmentation(max_edits, 3), "abcdefghijklmnopqrstuvwxyz"[:length]
     short, long = sorted([line, mistyped(rng, line, max_edits)], key=len)
     if 0 < levenshtein(short, long) <= plan.edits(len(short)):
-        of_short, of_long = np.transpose(plan.probes(np.array([len(short), len(long)])))
-        indexed = {(short[a:b], n) for a, b, n, _, own in of_short if own}
-        assert indexed & {(long[a:b], n) for a, b, n, used, _ in of_long if used}
+        assert links_among([short, long], plan)
+
+
+@pytest.mark.parametrize("edits", [1, 128, 129, 600])
+def test_the_band_widens_up_to_the_limit(edits):
+    assert is_within("ab" * edits, "ac" * edits, edits)
+    assert not is_within("ab" * edits, "ac" * edits, edits - 1)
+
+
+@settings(max_examples=300, deadline=None)
+@given(st.randoms(use_true_random=True), st.integers(11, 900), st.sampled_from([1, 5, 9, 10]))
+def test_the_last_allowed_edit_links_and_the_next_does_not(rng, length, stride):
+    line, edits = rng.choices("abcdefghé🙂", k=length), length // 10
+    start, kinds = rng.randint(0, length - edits * stride), rng.choice([[0], [1], [0, 1]])
+    # Each "#" replaces a character or is put before it, and costs exactly one edit.
+    copy = list(line)
+    for at in range(start, start + edits * stride, stride):
+        copy[at] = "#" + copy[at] * rng.choice(kinds)
+    line, copy = "".join(line), "".join(copy)
+    assert links_among([line, copy], Segmentation(None, 10))
+    assert not links_among([line, copy + "#"], Segmentation(None, 10))
+
+
+@pytest.mark.parametrize("crowded", [1, 32])
+@pytest.mark.parametrize("chars_per_edit", [2, 5, 10])
+def test_lines_of_few_letters_match_brute_force(monkeypatch, crowded, chars_per_edit):
+    monkeypatch.setattr("rankfactor.llm.segment_index._CROWDED", crowded)
+    rng = random.Random(7)
+    stock = ["".join(rng.choices("aaab", k=length)) for length in (20, 40, 41, 60)]
+    lines = sorted({mistyped(rng, rng.choice(stock), rng.randint(0, 7)) for _ in range(60)})
+    rows, plan = range(len(lines)), Segmentation(None, chars_per_edit)
+    every = [(a, b) for a, b in combinations(rows, 2) if similar(lines[a], lines[b], *plan)]
+    assert lowest_reachable(rows, links_among(lines, plan)) == lowest_reachable(rows, every)
+
+
+def test_a_crowd_of_near_copies_takes_one_link_each():
+    line = prose(random.Random(8), 40)
+    lines = [f"{line[:100]}{number}{line[100:]}" for number in range(5000)]
+    assert len(links_among(lines, Segmentation(None, 10))) == len(lines) - 1
+
+
+@pytest.mark.parametrize("task_values", ["32000000", "600"])
+def test_the_allowed_edits_grow_with_the_line(spark, task_values):
+    rng = random.Random(9)
+    lines = [prose(rng, 200)[:length] for length in (30, 200, *[535] * 6)]
+    # Deliberately corrupted copies, made up for the test: just within the limit, and just beyond.
+    within = ["#" * (len(line) // 10) + line for line in lines]
+    beyond = [line[: -(len(line) // 10 + 1)].ljust(len(line), "#") for line in lines]
+    texts = ["\n".join(part) for part in (lines, within, beyond)]
+    with session_settings(spark, {MAX_TASK_VALUES: task_values}):
+        found = rows_by(dedup_lines(doc_table(spark, enumerate(texts))))
+    assert [found[doc_id]["text"] for doc_id in range(3)] == [texts[0], "", texts[2]]
 
 
 @pytest.mark.usefixtures("tiny_tasks")
-def test_matches_brute_force(spark):
+@pytest.mark.parametrize("max_edits", [2, None])
+def test_matches_brute_force(spark, max_edits):
     rng = random.Random(5)
     stock = [rng.choice(["common start ", "art "]) + prose(rng, n % 5) for n in range(25)]
     texts = ODD_TEXTS + [
@@ -76,8 +136,9 @@ def test_matches_brute_force(spark):
     ]
     texts = dict(zip(rng.sample(range(-99, 99), len(texts)), texts))
     docs = with_extras(doc_table(spark, texts.items()), "id", "first", "line_no", "n_removed")
-    found = rows_by(dedup_lines(docs))
-    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected_texts(texts, 2, 10)
+    found = rows_by(dedup_lines(docs, max_edits))
+    expected = expected_texts(texts, max_edits, 10)
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == expected
     assert {(row["first"], row["a.b"]) for row in found.values()} == {("extra", "extra")}
 
 
