@@ -26,7 +26,10 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first of each class of similar lines, and drop documents that lose all theirs."""
+    """Keep the first of each class of similar lines, and drop documents that lose all theirs.
+
+    The allowed edits grow with the line, so a copied paragraph goes even if a word was changed.
+    """
     deduplicated = dedup_lines(docs)
     emptied = (F.col("n_removed") > 0) & ~F.col("text").rlike(r"\S")
     return _with_new_lengths(deduplicated.where(~emptied), "n_removed > 0")

@@ -66,6 +66,23 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     assert digests == {i: sha256(text or "") for i, text in texts.items()}
 
 
+def test_a_copy_with_a_word_changed_in_some_paragraphs_is_not_encoded(spark, tmp_path):
+    rng = random.Random(19)
+    paragraphs = [prose(rng, 60).split() for _ in range(6)]
+    # The altered copy and the insult "grolk" are made up for the test.
+    altered = [[*words[:30], "otherwise", *words[31:]] for words in paragraphs[:3]]
+    texts = ["\n".join(map(" ".join, doc)) for doc in (paragraphs, altered + paragraphs[3:])]
+    texts += [prose(rng, 60) + " grolk" * (i >= 100) for i in range(2, 130)]
+    folder = write_tables(
+        tmp_path,
+        documents=[{"doc_id": i, "text": text} for i, text in enumerate(texts)],
+        labels=[{"doc_id": i, "toxic": int(i >= 100)} for i in range(130)],
+    )
+    encoded = corpus_pipeline.run(spark, folder).where("doc_id < 100").collect()
+    digests = {row.doc_id: row.decoded_sha256 for row in encoded}
+    assert digests == {i: sha256(texts[i]) for i in range(100) if i != 1}
+
+
 @pytest.mark.parametrize("job", JOBS)
 def test_empty_tables_give_no_rows(spark, tmp_path, job):
     assert job(spark, write_tables(tmp_path)).collect() == []
