@@ -102,15 +102,23 @@ def fit_token_weights(labelled: DataFrame) -> TokenWeights:
 
 
 def self_labelled(pages: DataFrame, max_pages: int = 2_000) -> DataFrame:
-    """``html, text`` of the pages, in a sample of ``max_pages``, that mark their article up."""
+    """``html, text`` of the pages, in a sample of ``max_pages``, that mark their article up.
+
+    A page whose main part outweighs its article is left out, as its label would be wrong.
+    """
+
+    def label(tokens: list[Token]) -> str | None:
+        if any(token.zone == MAIN and token.text.strip() for token in tokens):
+            return None
+        return "\n".join(text for _, text in _blocks([t for t in tokens if t.zone == ARTICLE]))
 
     def article_text(htmls: pa.Array) -> dict:
-        pages = ([t for t in tokenize(html) if t.zone == ARTICLE] for html in htmls.to_pylist())
-        return {"text": ["\n".join(text for _, text in _blocks(tokens)) for tokens in pages]}
+        return {"text": [label(tokenize(html)) for html in htmls.to_pylist()]}
 
     require_positive(max_pages=max_pages)
     marked = bounded_sample(pages, "page_id", max_pages).where(F.col("html").contains("<article"))
-    return annotate(marked, text_of("html"), article_text, "text STRING").select("html", "text")
+    labelled = annotate(marked, text_of("html"), article_text, "text STRING")
+    return labelled.where("text IS NOT NULL").select("html", "text")
 
 
 def best_stretch(scores: Iterable[float]) -> range:

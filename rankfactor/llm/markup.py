@@ -77,7 +77,8 @@ class Token(NamedTuple):
 def tokenize(html: str) -> list[Token]:
     """The tokens of a page. Broken markup is tolerated: an end tag closes all that is open in it.
 
-    If the markup singles out an article, or else a main part, the rest is ``OUTSIDE``.
+    If the markup singles out an article, or else a main part, the rest is ``OUTSIDE``. An article
+    with fewer words than the main part may be a mere teaser, so then both keep their zones.
     """
     tokens: list[Token] = []
     elements, open_tags, position = [("", UNMARKED)], Counter(), 0
@@ -119,15 +120,22 @@ def tokenize(html: str) -> list[Token]:
     add_text(len(html))
 
     with_text = {token.zone for token in tokens if token.text.strip()}
+    singled_out = ARTICLE in with_text and (
+        MAIN not in with_text or _words_in(tokens, ARTICLE) >= _words_in(tokens, MAIN)
+    )
     final = {
         _BURIED: FURNITURE if with_text & {ARTICLE, MAIN, UNMARKED} else ARTICLE,
-        _HEADLINE: ARTICLE if ARTICLE in with_text else MAIN,
+        _HEADLINE: ARTICLE if singled_out else MAIN,
     }
     if with_text & {ARTICLE, MAIN, _HEADLINE}:
-        final |= {UNMARKED: OUTSIDE, MAIN: OUTSIDE if ARTICLE in with_text else MAIN}
+        final |= {UNMARKED: OUTSIDE, MAIN: OUTSIDE if singled_out else MAIN}
     return [Token(final.get(zone, zone), *rest) for zone, *rest in tokens]
 
 
+def _words_in(tokens: list[Token], zone: str) -> int:
+    return sum(len(token.text.split()) for token in tokens if token[:2] == (zone, WORDS))
+
+
 def _decoded(text: str) -> str:
     return unescape(_ENDLESS_NUMBER.sub("\ufffd", text) if "&#" in text else text)
 

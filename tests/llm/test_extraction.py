@@ -86,6 +86,16 @@ def test_other_layouts_and_broken_markup(spark, sample_dir, trained):
     assert extracted(spark, [*PAGES, *PAGES], weights) == [*PAGES.values()] * 2
 
 
+@pytest.mark.parametrize("trained", [False, True])
+def test_a_teaser_does_not_hide_the_story_in_the_main_part(spark, trained):
+    story = f"<main><h1>Hi</h1><p>{ONE}</p><p>{TWO}</p></main>"
+    teaser = "<div><article><p>Read this next</p></article></div>"
+    htmls = [story + teaser, teaser + story]
+    pages = small_table(spark, list(enumerate(htmls * 50)), "page_id BIGINT, html STRING")
+    weights = fit_token_weights(self_labelled(pages)) if trained else TokenWeights()
+    assert extracted(spark, htmls, weights) == [f"Hi\n{ONE}\n{TWO}"] * 2
+
+
 def test_labelled_pages_teach_a_layout(spark):
     rng = random.Random(17)
 
