@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from rankfactor.llm import segment_index
+from rankfactor.llm import line_dedup, segment_index
 from rankfactor.llm.edit_distance import are_within, banded_distance, is_within
 from rankfactor.llm.line_dedup import dedup_lines
 from rankfactor.llm.segment_index import Segmentation, SegmentIndex
@@ -146,6 +146,18 @@ def test_small_steps_lose_no_link(monkeypatch, crowded):
     assert lowest_reachable(rows, links_among(lines, plan)) == lowest_reachable(rows, every)
 
 
+def test_a_wave_of_tiles_takes_only_its_own_lines(spark, monkeypatch):
+    rng, routed, tiled = random.Random(10), [], line_dedup._tiled
+    monkeypatch.setattr(
+        line_dedup, "_tiled", lambda rows: routed.append(rows.count()) or tiled(rows)
+    )
+    lines = [prose(rng, 200)[: int(20 * 1.02**step)] for step in range(160)]
+    with session_settings(spark, {MAX_TASK_VALUES: "1000"}):
+        found = rows_by(dedup_lines(doc_table(spark, enumerate(lines))))
+    assert [found[doc_id]["text"] for doc_id in range(len(lines))] == lines
+    assert len(routed) > 1 and min(routed) < len(lines) and sum(routed) < 2.5 * len(lines)
+
+
 @pytest.mark.parametrize("task_values", ["32000000", "600"])
 def test_the_allowed_edits_grow_with_the_line(spark, task_values):
     rng = random.Random(9)
