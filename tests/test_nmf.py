@@ -127,6 +127,18 @@ def test_least_squares_stop_when_one_more_iteration_would_gain_too_little(spark)
     assert len(curve) > 2 and gains[:-2].min() >= TOLERANCE > gains[-2:].max()
 
 
+@pytest.mark.usefixtures("tiny_tasks")
+def test_least_squares_measure_their_error_without_a_pass_of_its_own(spark, monkeypatch):
+    rng = random.Random(5)
+    cells = [(row, rng.choice([-1, -rng.randint(2, 60)]), rng.random()) for row in range(200)]
+    with blocked(edge_table(spark, cells), 5) as layout:
+        with monkeypatch.context() as patched:
+            patched.setattr(layout, "errors", None)
+            state, curve = fit_candidates(layout, [Candidate(2), Candidate(3, 1.0)], 2, 0.0)
+        measured = sorted(layout.errors(state, [2, 3]).collect())
+    assert curve[-1] == pytest.approx([row.rmse for row in measured], rel=1e-9)
+
+
 def test_early_stopping_keeps_the_start_if_training_only_hurts(spark):
     training, validation = (edge_table(spark, [(1, -1, weight)]) for weight in (2.0, 1.0))
     start = model_of(spark, {1: [1]}, {-1: [1]})
