@@ -28,6 +28,11 @@ from rankfactor.plans.skew import lookup
 _MAX_FAN_OUT = 32
 _SAMPLE_PER_CELL = 1000
 _WIDENING = 4
+# A query is shuffled once for each cell that it visits, which costs about as much as scoring it
+# against this many vectors. So cells grow up to this size before there get to be more of them.
+_WORTH_A_VISIT = 2048
+_SMALLEST_CELL = 64
+_FEW_CELLS = 64
 
 
 def approx_top_products(
@@ -38,14 +43,15 @@ def approx_top_products(
     recall: float = 0.95,
     barred: DataFrame | None = None,
     skip_self: bool = False,
-    cell_size: int = 64,
+    cell_size: int | None = None,
     trial_queries: int = 1000,
 ) -> DataFrame:
     """Like :func:`~rankfactor.operators.tiles.top_products`, finding about ``recall`` of its rows.
 
-    Every candidate is indexed, in cells of about ``cell_size``; a cell's centres are fitted on up
-    to 1,000 of its members. Recall is measured on about ``trial_queries`` queries. Scores are exact
-    and lists complete: the search is widened for a query that met too few allowed candidates.
+    Every candidate is indexed, in cells of about ``cell_size``, by default 64 to 2,048 as the
+    candidates grow; a cell's centres are fitted on up to 1,000 of its members. Recall is measured
+    on about ``trial_queries`` queries. Scores are exact and lists complete: the search is widened
+    for a query that met too few allowed candidates.
     """
     require_positive(n=n, recall=recall, cell_size=cell_size, trial_queries=trial_queries)
     require_probability(recall=recall)
@@ -55,6 +61,7 @@ def approx_top_products(
     (queries, n_queries), (candidates, n_candidates) = concurrently(
         queries.sparkSession, lambda: _stored(queries), lambda: _stored(candidates)
     )
+    cell_size = cell_size or min(max(n_candidates // _FEW_CELLS, _SMALLEST_CELL), _WORTH_A_VISIT)
     trial = queries.where(F.expr(uniform_sql("id")) * n_queries < trial_queries)
     tree, answers = concurrently(
         queries.sparkSession,
@@ -80,7 +87,8 @@ def approx_top_products(
 class CellTree:
     """Each of the ``levels`` holds centres as ``cell, id, factors``, filed under their parents.
 
-    ``members`` holds the vectors in the same form, filed under the cells of the last level.
+    ``members`` holds the vectors in the same form, filed under the cells of the last level. A tree
+    of many cells starts at the deepest level that is cheap to score whole, all of it in cell 0.
     """
 
     levels: list[DataFrame]
@@ -107,6 +115,9 @@ class CellTree:
                 n=1,
             )
             vectors = store(_refiled(vectors, nearest))
+        if n_cells >= _FEW_CELLS:
+            top = max(at for at in range(depth) if fan_out ** (at + 1) <= 2 * _WORTH_A_VISIT)
+            levels = [in_one_cell(levels[top]), *levels[top + 1 :]]
         return cls(levels, vectors, k, fan_out**depth)
 
     def probe(self, queries: DataFrame, probes: int) -> DataFrame:

@@ -78,6 +78,32 @@ def test_clustered_vectors_and_copies_need_few_cells(spark, monkeypatch):
     assert probes[0] <= 4
 
 
+def test_a_query_visits_few_cells_among_many_scattered_candidates(spark, monkeypatch):
+    points = np.random.default_rng(3).normal(size=(30_000, 12))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    probes, needed = [], nearest.CellTree.probes_needed
+    monkeypatch.setattr(
+        nearest.CellTree, "probes_needed", lambda *args: probes.append(needed(*args)) or probes[0]
+    )
+    queries, candidates = points[:200], points[200:]
+    tables = (vector_table(spark, dict(enumerate(side))) for side in (queries, candidates))
+    lists = lists_of(nearest.approx_top_products(*tables, 12, 10, 0.95))
+
+    tenth = np.sort(queries @ candidates.T, axis=1)[:, [-10]]
+    scores = np.array([[score for _, score in lists[query]] for query in range(len(queries))])
+    assert np.mean(scores >= tenth - 1e-9) >= 0.95
+    assert probes[0] <= 20
+
+
+def test_a_tree_too_large_to_score_whole_is_descended(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "_WORTH_A_VISIT", 16)
+    points = np.random.default_rng(4).normal(size=(1200, 4))
+    table = vector_table(spark, dict(enumerate(points)))
+    lists = lists_of(nearest.approx_top_products(table, table, 4, 5, 0.95))
+    scores = np.array([[score for _, score in lists[query]] for query in range(len(points))])
+    assert np.mean(scores >= np.sort(points @ points.T, axis=1)[:, [-5]] - 1e-9) >= 0.95
+
+
 def test_a_query_barred_from_its_cells_still_gets_a_full_list(spark):
     draw = np.random.default_rng(2)
     candidates = dict(enumerate(draw.random((1500, 2))))
