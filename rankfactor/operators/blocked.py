@@ -4,7 +4,8 @@ Ids are hashed to blocks. The entries are cached twice, in the block of their ro
 their column. To move one side, every block is sent one copy of each opposite vector that its
 entries refer to. That takes a single shuffle, with one row for all that goes from one block to
 another. The entries of a hot id are spread over many blocks, and only their partial sums go through
-further shuffles.
+further shuffles. Those of a popular id, such as a catalogue item, lie in the blocks of their other
+ends, whose vectors then need not travel at all.
 """
 
 import math
@@ -24,13 +25,15 @@ from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
 from rankfactor.plans.lineage import CheckpointTrail, cached, checkpoint
 from rankfactor.plans.sessions import loop_session, moved
-from rankfactor.plans.sizing import MAX_PARTITIONS
-from rankfactor.plans.skew import HotKeys
+from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, setting
+from rankfactor.plans.skew import MAX_HOT_KEYS, HotKeys
 
 _ENDS = ("src", "dst")
 _ITERATIONS_PER_CHECKPOINT = 5
 # If more blocks than this hold a share of a hot id, the shares are added up in two levels.
 _MERGED_AT_ONCE = 32
+# A popular id has more than this many entries per block.
+_POPULAR_PER_BLOCK = 32
 
 
 class BlockedMatrix:
@@ -41,7 +44,9 @@ class BlockedMatrix:
     under side W, whether it acts as a row or as a column. States belong to the loop's own session.
     """
 
-    def __init__(self, entries: DataFrame, graph: MeasuredGraph, shared_roles: bool):
+    def __init__(
+        self, entries: DataFrame, graph: MeasuredGraph, shared_roles: bool, sums_per_value: float
+    ):
         self._graph = graph
         self._shared_roles = shared_roles
         self._side_at = {"src": ROWS, "dst": ROWS if shared_roles else COLUMNS}
@@ -53,6 +58,7 @@ class BlockedMatrix:
         self._spark = entries.sparkSession
         self._session = loop_session(self._spark, self._partitions)
         self._hot_steps = CheckpointTrail()
+        self._popular = {end: self._find_popular(end, sums_per_value) for end in _ENDS}
         self.packed = checkpoint(self._pack(moved(entries, self._session)))
 
     def ids(self) -> DataFrame:
@@ -109,7 +115,7 @@ class BlockedMatrix:
             phase, sides = _phase(part, end), (self._side_at[end], self._side_at[OTHER_END[end]])
             if parcels is None:
                 parcels = self._send(state, rule.k, phase)
-            if hubs := self._graph.hubs(end):
+            if hubs := HotKeys(self._graph.hubs(end).slices | self._popular[end].slices):
                 state, parcels = self._move_with_hubs(parcels, phase, rule, sides, hubs), None
             elif next_end:
                 emit = partial(Vectors.to_parcels, phase=_phase(part, next_end), blocks=self.blocks)
@@ -141,12 +147,25 @@ class BlockedMatrix:
     def _home(self, key: str) -> str:
         return f"int(pmod(xxhash64({key}), {self.blocks}))"
 
+    def _find_popular(self, end: str, sums_per_value: float) -> HotKeys:
+        """The ids for which sums from every block are less to send than their entries' vectors."""
+        degree, price = DEGREE_AT[end], self.blocks * (1 + sums_per_value)
+        threshold = max(price, self.blocks * _POPULAR_PER_BLOCK)
+        most_copies = min(self.n_entries, self.blocks * self.n_ids)
+        # A step that adds up shares writes and reads all vectors once more.
+        overhead = max(2 * self.n_ids, setting(self._spark, MIN_TASK_ROWS))
+        if most_copies <= overhead or self._graph.highest_degree(end) <= threshold:
+            return HotKeys()
+        busy = self._graph.vertices.where(F.col(degree) > threshold).select("id", degree)
+        degrees = dict(busy.orderBy(F.desc(degree), "id").take(MAX_HOT_KEYS))
+        saved = min(sum(degrees.values()), most_copies) - price * len(degrees)
+        return HotKeys(dict.fromkeys(degrees, self.blocks) if saved > overhead else {})
+
     def _pack(self, entries: DataFrame) -> DataFrame:
         """One row per route, that is, per block and phase; a phase is one end of one part."""
         by_row, by_column = (
-            self._graph.hubs(end).salted(entries, end, "salt").selectExpr(
-                f"(2 * part + {_phase(0, end)}) * {self.blocks}"
-                f" + ({self._home(end)} + salt) % {self.blocks} AS route",
+            self._placed(entries, end).selectExpr(
+                f"(2 * part + {_phase(0, end)}) * {self.blocks} + block AS route",
                 f"{end} AS own",
                 f"{OTHER_END[end]} AS other",
                 "weight",
@@ -163,6 +182,18 @@ class BlockedMatrix:
             .sortWithinPartitions("block")
         )
 
+    def _placed(self, entries: DataFrame, end: str) -> DataFrame:
+        """The entries with the ``block`` in which they count towards their vector at ``end``."""
+
+        def beside(rows: DataFrame, host: str) -> DataFrame:
+            salted = self._graph.hubs(host).salted(rows, host, "salt")
+            return salted.selectExpr("*", f"({self._home(host)} + salt) % {self.blocks} AS block")
+
+        if not self._popular[end]:
+            return beside(entries, end)
+        popular, others = self._popular[end].separate(entries, end)
+        return beside(others, end).unionByName(beside(popular, OTHER_END[end]))
+
     def _routes(self) -> DataFrame:
         """``side, id, routes``: for each vector, at most one route per phase and block."""
         row, column = (f"'{self._side_at[end]}'" for end in _ENDS)
@@ -195,13 +226,20 @@ class BlockedMatrix:
 
 @contextmanager
 def blocked(
-    entries: DataFrame, k: int, shared_roles: bool = False, partitions: int | None = None
+    entries: DataFrame,
+    k: int,
+    shared_roles: bool = False,
+    partitions: int | None = None,
+    n_sums: int | None = None,
 ) -> Iterator[BlockedMatrix]:
-    """Lay a matrix out for vectors of ``k`` values; checkpoint results before the block ends."""
+    """Lay a matrix out for vectors of ``k`` values; checkpoint results before the block ends.
+
+    ``n_sums`` is that of the rule that will move the vectors, if it is far from ``k``.
+    """
     part = "int(part) AS part" if "part" in entries.columns else "0 AS part"
     with cached(entries.selectExpr("bigint(src)", "bigint(dst)", "double(weight)", part)) as typed:
         graph = MeasuredGraph(typed, "abs(weight)", partitions, values_per_edge=k)
-        matrix = BlockedMatrix(typed, graph, shared_roles)
+        matrix = BlockedMatrix(typed, graph, shared_roles, n_sums / k if n_sums else 1.0)
     with cached(matrix.packed):
         yield matrix
 

@@ -46,6 +46,11 @@ class Candidate:
     def __post_init__(self) -> None:
         require_positive(k=self.k, reg=self.reg)
 
+    @property
+    def n_sums(self) -> int:
+        """How many figures a vector's entries are reduced to."""
+        return LeastSquaresStep(self.k, self.reg).n_sums
+
 
 def initial_vector(k: int, seed: int, side: str = f"'{ROWS}'") -> Column:
     """The uniform start of gradient training for the vector of ``id`` on the SQL ``side``."""
@@ -152,8 +157,9 @@ def fit_least_squares(
     Every half-step lowers squared error plus ``reg`` times the squared values, however busy an id.
     Training ends as :func:`fit_candidates` describes.
     """
-    with blocked(entries, k) as matrix:
-        state, _ = fit_candidates(matrix, [Candidate(k, reg, seed)], max_iter, tol)
+    candidate = Candidate(k, reg, seed)
+    with blocked(entries, k, n_sums=candidate.n_sums) as matrix:
+        state, _ = fit_candidates(matrix, [candidate], max_iter, tol)
     return matrix.ids().join(state.drop("routes"), ["side", "id"])
 
 
@@ -219,7 +225,7 @@ def fold_in(entries: DataFrame, model: Model, reg: float = REG) -> DataFrame:
     new_ids = usable.select("side", "id").distinct()
     zeros = new_ids.withColumn("factors", F.array_repeat(F.lit(0.0), model.k))
     solve = LeastSquaresStep(model.k, reg)
-    with blocked(usable, model.k) as matrix:
+    with blocked(usable, model.k, n_sums=solve.n_sums) as matrix:
         state = matrix.start_from(model.sides().union(zeros))
         state = matrix.move(matrix.move(state, "src", solve, new_rows), "dst", solve, new_columns)
         fitted = store(state.join(new_ids, ["side", "id"], "left_semi").drop("routes"))

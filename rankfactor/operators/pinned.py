@@ -47,6 +47,10 @@ class MeasuredGraph:
         self.partitions = max(needed, partitions or 0)
         self._hubs: dict[str, HotKeys] = {}
 
+    def highest_degree(self, end: str) -> int:
+        """The most edges that any vertex has at ``end``."""
+        return self._sizes[DEGREE_AT[end]]
+
     def hubs(self, end: str) -> HotKeys:
         """The vertices with too many edges at ``end`` for one task."""
         if end not in self._hubs:
@@ -54,7 +58,7 @@ class MeasuredGraph:
             threshold = hot_threshold(self._spark, self.n_edges, self.partitions)
             self._hubs[end] = (
                 HotKeys.counted(self.vertices, "id", degree, threshold)
-                if self._sizes[degree] > threshold
+                if self.highest_degree(end) > threshold
                 else HotKeys()
             )
         return self._hubs[end]

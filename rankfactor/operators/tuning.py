@@ -119,7 +119,7 @@ def grid_search(
     """
     candidates = [Candidate(k, float(reg), seed) for k in sorted(ks) for reg in sorted(regs)]
     widths = [candidate.k for candidate in candidates]
-    with blocked(training, sum(widths)) as matrix:
+    with blocked(training, sum(widths), n_sums=sum(each.n_sums for each in candidates)) as matrix:
         state, curve = fit_candidates(matrix, candidates, max_iter, tol)
         (on_training,) = _measure(matrix, widths, [(state, 0)])
     vectors = state.drop("routes")
@@ -170,8 +170,8 @@ def start_stability(
     if starts < 2:
         raise ValueError(f"starts must be 2 or more, not {starts}")
     width = starts * sum(ks)
-    with blocked(entries, width) as matrix:
-        candidates = [Candidate(k, reg, SEED + start) for k in ks for start in range(starts)]
+    candidates = [Candidate(k, reg, SEED + start) for k in ks for start in range(starts)]
+    with blocked(entries, width, n_sums=sum(each.n_sums for each in candidates)) as matrix:
         state, _ = fit_candidates(matrix, candidates, max_iter, tol)
         columns = state.where(f"side = '{COLUMNS}'").join(matrix.ids(), ["side", "id"])
         # The appended constant makes the last row of the Gram matrix the weighted sums.

@@ -77,6 +77,11 @@ class HotKeys:
         dealt = hot.withColumn(name, F.pmod(F.hash(F.monotonically_increasing_id()), F.col(name)))
         return rows.join(slices, key, "left_anti").withColumn(name, F.lit(0)).unionByName(dealt)
 
+    def separate(self, rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+        """The rows that have a hot key, and the others."""
+        hot = self._table(rows, key, SALT)
+        return rows.join(hot, key, "left_semi"), rows.join(hot, key, "left_anti")
+
     def scatter(self, rows: DataFrame, key: str) -> DataFrame:
         """Deal the rows of each hot key out among its slices."""
         return self.salted(rows, key) if self else rows

@@ -100,6 +100,20 @@ def test_matrix_blocks_stay_even_despite_hot_ids(tiny_tasks, skewed):
     assert max(row.n for row in sizes) < 0.25 * ROWS
 
 
+def test_users_are_not_copied_to_the_blocks_of_popular_items(spark, tiny_tasks):
+    blocks = max(8, spark.sparkContext.defaultParallelism)
+    users, items, step = 40 * blocks, 24, GradientStep(1, 0.001, 0.1)
+    ratings = spark.range(users * items).selectExpr(
+        f"id DIV {items} AS src", f"-1 - id % {items} AS dst", "1.5D AS weight"
+    )
+    with blocked(ratings, k=1, partitions=blocks) as matrix:
+        state = matrix.start(F.array(F.lit(1.0)))
+        assert state.where("side = 'W' AND size(routes) > 1").count() == 0
+        moved = by_id(matrix.move(state, "dst", step), "factors")
+    expected = [0.9999 + 0.001 * users * 0.5] * items + [1.0] * users
+    assert [moved[key][0] for key in sorted(moved)] == pytest.approx(expected)
+
+
 def test_a_given_partition_count_is_only_a_minimum(tiny_tasks, skewed):
     with blocked(skewed, k=40, partitions=2) as matrix:
         assert matrix.blocks >= ROWS * 40 / int(TINY_TASKS[MAX_TASK_VALUES])
