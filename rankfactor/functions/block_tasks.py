@@ -5,6 +5,8 @@ another. A vector's master has ``routes`` and is passed on; a copy has none and
 """
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -133,8 +135,8 @@ def move_task(rule: Rule, sides: tuple[str, str], emit: Callable[[Vectors], pa.T
     def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
         vectors = Vectors.of_parcels(parcels, rule.k)
         moved = vectors.factors.copy()
-        for rows, own, *entries in _chunks(packed, vectors, *sides):
-            moved[rows] = rule.update(own, rule.sums(own, *entries))
+        for rows, own, sums in _sums(rule, packed, vectors, sides):
+            moved[rows] = rule.update(own, sums)
         return emit(vectors._replace(factors=moved))
 
     return move
@@ -150,8 +152,8 @@ def move_cold_task(rule: Rule, sides: tuple[str, str], hot_ids: np.ndarray) -> B
         vectors = Vectors.of_parcels(parcels, rule.k)
         moved, shares = vectors.factors.copy(), []
         is_hot = np.isin(vectors.ids, hot_ids) & (vectors.sides == ord(sides[0]))
-        for rows, own, *entries in _chunks(packed, vectors, *sides):
-            sums, hot = rule.sums(own, *entries), is_hot[rows]
+        for rows, own, sums in _sums(rule, packed, vectors, sides):
+            hot = is_hot[rows]
             moved[rows[~hot]] = rule.update(own[~hot], sums[~hot])
             shares.append(_shares(sides[0], vectors.ids[rows[hot]], sums[hot]))
         rows = pa.concat_tables([vectors._replace(factors=moved).to_rows(), *shares])
@@ -193,7 +195,8 @@ def error_task(widths: list[int], own_side: str, other_side: str) -> BlockTask:
     def measure(packed: pa.Table, parcels: pa.Table) -> pa.Table:
         n, totals = 0, np.zeros(len(widths))
         chunks = _chunks(packed, Vectors.of_parcels(parcels, sum(widths)), own_side, other_side)
-        for _, own, counts, others, weights in chunks:
+        pieces = ((own, *piece) for _, own, entries in chunks for piece in entries)
+        for own, counts, others, weights in pieces:
             n += len(weights)
             models = zip(split_columns(own, widths), split_columns(others, widths))
             totals += [np.square(entry_errors(f, counts, g, weights)).sum() for f, g in models]
@@ -216,10 +219,21 @@ def gram_task(k: int) -> BatchTask:
     return gram
 
 
+def _sums(
+    rule: Rule, packed: pa.Table, vectors: Vectors, sides: tuple[str, str]
+) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Yield ``rows, own, sums`` for a few of the block's own ids at a time."""
+    for rows, own, entries in _chunks(packed, vectors, *sides):
+        yield rows, own, reduce(np.add, (rule.sums(own, *piece) for piece in entries))
+
+
 def _chunks(
     packed: pa.Table, vectors: Vectors, own_side: str, other_side: str
-) -> Iterator[tuple[np.ndarray, ...]]:
-    """Yield ``rows, own, counts, others, weights`` for a few of the block's own ids at a time."""
+) -> Iterator[tuple[np.ndarray, np.ndarray, Iterator[tuple[np.ndarray, ...]]]]:
+    """Yield ``rows, own, entries`` for a few of the block's own ids at a time.
+
+    The entries are pieces of ``counts, others, weights``. A busy id comes alone, in several pieces.
+    """
     if not packed.num_rows:
         return
     values, k = vectors.factors, vectors.factors.shape[1]
@@ -230,11 +244,18 @@ def _chunks(
     weights = np.frombuffer(packed["weights"][0].as_buffer(), np.float64)
 
     offsets = np.concatenate([[0], np.cumsum(counts)])
-    cuts = np.flatnonzero(np.diff(offsets[:-1] * k // _CHUNK_VALUES)) + 1
-    for first, stop in zip([0, *cuts], [*cuts, len(counts)]):
-        rows, span = own_rows[first:stop], slice(offsets[first], offsets[stop])
-        others = values.take(other_rows[other_positions[span]], axis=0)
-        yield rows, values[rows], counts[first:stop], others, weights[span]
+    step = max(1, _CHUNK_VALUES // k)
+
+    def entries(first: int, stop: int) -> Iterator[tuple[np.ndarray, ...]]:
+        for start in range(offsets[first], offsets[stop], 2 * step):
+            span = slice(start, min(start + 2 * step, offsets[stop]))
+            others = values.take(other_rows[other_positions[span]], axis=0)
+            yield np.minimum(counts[first:stop], len(others)), others, weights[span]
+
+    cuts = np.flatnonzero((np.diff(offsets[:-1] // step, prepend=-1) > 0) | (counts > step))
+    for first, stop in pairwise([*cuts, len(counts)]):
+        rows = own_rows[first:stop]
+        yield rows, values[rows], entries(first, stop)
 
 
 def _shares(side: str, ids: np.ndarray, sums: np.ndarray) -> pa.Table:
