@@ -36,8 +36,17 @@ def to_binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def from_binary(column: pa.Array | pa.ChunkedArray, dtype: type) -> np.ndarray:
-    """All runs of a column made by :func:`to_binary`, as one flat, read-only array."""
-    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+    """All runs of a column made by :func:`to_binary`, as one flat, read-only array.
+
+    The bytes of a column that is in one piece are not copied.
+    """
+    pieces = []
+    for chunk in column.chunks if isinstance(column, pa.ChunkedArray) else [column]:
+        if len(chunk := chunk.cast(pa.large_binary())):
+            _, offsets, data = chunk.buffers()
+            offsets = np.frombuffer(offsets, np.int64, len(chunk) + 1, 8 * chunk.offset)
+            pieces.append(memoryview(data or b"")[offsets[0] : offsets[-1]].toreadonly())
+    return np.frombuffer(pieces[0] if len(pieces) == 1 else b"".join(pieces), dtype)
 
 
 def positions(wanted: np.ndarray, ids: np.ndarray) -> np.ndarray:

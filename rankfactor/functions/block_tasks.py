@@ -66,15 +66,19 @@ class Vectors(NamedTuple):
         flat = cls(*(from_binary(parcels[name], kind) for name, kind in zip(cls._fields, types)))
         return flat._replace(factors=flat.factors.reshape(-1, k))
 
+    def masters(self) -> tuple["Vectors", np.ndarray]:
+        """A writable copy of the masters, and where each of them stands among all the vectors."""
+        rows = np.flatnonzero(self.n_routes)
+        return Vectors(*(values[rows] for values in self[:-1]), self.routes), rows
+
     def to_rows(self) -> pa.Table:
-        """The masters."""
-        master = self.n_routes > 0
-        offsets = np.append(0, np.cumsum(self.n_routes[master])).astype(np.int32)
+        """A row for each vector."""
+        offsets = np.append(0, np.cumsum(self.n_routes)).astype(np.int32)
         return pa.table(
             {
-                "side": pa.array(self.sides[master].view("S1")).cast(pa.string()),
-                "id": self.ids[master],
-                "factors": to_vectors(self.factors[master]),
+                "side": pa.array(self.sides.view("S1")).cast(pa.string()),
+                "id": self.ids,
+                "factors": to_vectors(self.factors),
                 "routes": pa.ListArray.from_arrays(offsets, self.routes),
             }
         )
@@ -134,10 +138,10 @@ def move_task(rule: Rule, sides: tuple[str, str], emit: Callable[[Vectors], pa.T
 
     def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
         vectors = Vectors.of_parcels(parcels, rule.k)
-        moved = vectors.factors.copy()
+        moved, master_rows = vectors.masters()
         for rows, own, sums in _sums(rule, packed, vectors, sides):
-            moved[rows] = rule.update(own, sums)
-        return emit(vectors._replace(factors=moved))
+            moved.factors[master_rows.searchsorted(rows)] = rule.update(own, sums)
+        return emit(moved)
 
     return move
 
@@ -150,15 +154,15 @@ def move_cold_task(rule: Rule, sides: tuple[str, str], hot_ids: np.ndarray) -> B
 
     def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
         vectors = Vectors.of_parcels(parcels, rule.k)
-        moved, shares = vectors.factors.copy(), []
+        (moved, master_rows), shares = vectors.masters(), []
         is_hot = np.isin(vectors.ids, hot_ids) & (vectors.sides == ord(sides[0]))
         for rows, own, sums in _sums(rule, packed, vectors, sides):
             hot = is_hot[rows]
-            moved[rows[~hot]] = rule.update(own[~hot], sums[~hot])
+            moved.factors[master_rows.searchsorted(rows[~hot])] = rule.update(own[~hot], sums[~hot])
             shares.append(_shares(sides[0], vectors.ids[rows[hot]], sums[hot]))
-        rows = pa.concat_tables([vectors._replace(factors=moved).to_rows(), *shares])
+        rows = pa.concat_tables([moved.to_rows(), *shares])
         pending = np.ones(rows.num_rows, bool)
-        pending[: np.count_nonzero(vectors.n_routes)] = is_hot[vectors.n_routes > 0]
+        pending[: len(master_rows)] = is_hot[master_rows]
         return rows.combine_chunks().append_column("pending", [pending])
 
     return move

@@ -7,6 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rankfactor.functions import block_tasks
+from rankfactor.functions.arrays import from_binary, to_binary
 from rankfactor.functions.block_tasks import Vectors
 from rankfactor.functions.update_rules import GradientStep, LeastSquaresStep
 
@@ -39,3 +40,16 @@ def test_the_entries_of_a_best_seller_are_taken_in_pieces(rule):
     sums = rule.sums(factors[:1], np.array([USERS]), factors[1:], np.full(USERS, 0.5))
     np.testing.assert_allclose(moved["factors"].to_pylist(), rule.update(factors[:1], sums))
     assert peak < 3 * VECTOR_BYTES
+
+
+def test_a_block_does_not_copy_the_vectors_that_it_only_reads():
+    task = block_tasks.move_task(GradientStep(K, 0.01, 0.1), ("H", "W"), Vectors.to_rows)
+    _, peak = with_peak_bytes(task, *block_of_one_item(np.ones((1 + USERS, K))))
+    assert peak < VECTOR_BYTES / 2
+
+
+def test_runs_of_bytes_are_read_from_slices_and_pieces():
+    runs = to_binary(np.arange(6), np.array([2, 0, 3, 1]))
+    assert list(from_binary(runs[1:3], np.int64)) == [2, 3, 4]
+    assert list(from_binary(pa.chunked_array([runs[3:], runs[:0], runs[:1]]), int)) == [5, 0, 1]
+    assert len(from_binary(runs[1:2], np.int64)) == len(from_binary(runs[:0], np.int64)) == 0
