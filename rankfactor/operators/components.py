@@ -15,8 +15,8 @@ from rankfactor.plans.sessions import loop_session, moved
 from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, partitions_for, setting
 from rankfactor.plans.skew import HotKeys, lookup
 
-# The NumPy values that a task holds per edge end while it sorts and links them.
-_VALUES_PER_END = 10
+# The NumPy values that a task holds per edge end while it sorts and links them, if no id repeats.
+_VALUES_PER_END = 24
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

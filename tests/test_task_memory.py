@@ -10,6 +10,10 @@ from rankfactor.functions import block_tasks
 from rankfactor.functions.arrays import from_binary, to_binary
 from rankfactor.functions.block_tasks import Vectors
 from rankfactor.functions.update_rules import GradientStep, LeastSquaresStep
+from rankfactor.functions.union_find import local_roots
+from rankfactor.operators import components
+from rankfactor.plans.sizing import MAX_TASK_VALUES
+from tests.support import session_settings
 
 K, USERS = 20, 200_000
 VECTOR_BYTES = 8 * K * USERS
@@ -53,3 +57,12 @@ def test_runs_of_bytes_are_read_from_slices_and_pieces():
     assert list(from_binary(runs[1:3], np.int64)) == [2, 3, 4]
     assert list(from_binary(pa.chunked_array([runs[3:], runs[:0], runs[:1]]), int)) == [5, 0, 1]
     assert len(from_binary(runs[1:2], np.int64)) == len(from_binary(runs[:0], np.int64)) == 0
+
+
+def test_a_block_of_components_fits_the_memory_of_a_task(spark):
+    values, all_ends = 1_000_000, 10**8
+    with session_settings(spark, {MAX_TASK_VALUES: str(values)}):
+        ids = np.arange(all_ends // components._blocks_for(spark, all_ends))
+    block = pa.table({"id": ids, "neighbor": -1 - ids, "block": np.zeros(len(ids), np.int32)})
+    _, peak = with_peak_bytes(local_roots, block)
+    assert block.nbytes + peak < 8 * values
