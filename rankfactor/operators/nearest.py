@@ -5,13 +5,16 @@ through its most promising cells, and is scored only against their members. How
 takes is measured, not guessed: random trial queries are answered exactly, and the search is made
 just wide enough to find the wanted share of those answers. The tree is a set of tables, and only
 counts leave the executors.
+
+No product exceeds that of the two vectors' lengths. Where lengths vary, as they do with popularity,
+the longest candidates therefore prove most lists exact, and only the other queries need the tree.
 """
 
 import math
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.cells import CENTRES_SCHEMA, split_task
@@ -19,7 +22,7 @@ from rankfactor.functions.scalars import uniform_sql
 from rankfactor.functions.vectors import squared_length
 from rankfactor.operators.tiles import in_one_cell, top_products_by_cell
 from rankfactor.options import require_positive, require_probability
-from rankfactor.plans.lineage import store, store_and_measure
+from rankfactor.plans.lineage import store, store_and_measure, store_only_result
 from rankfactor.plans.ordering import top_per_group
 from rankfactor.plans.parallel import concurrently
 from rankfactor.plans.skew import lookup
@@ -33,6 +36,11 @@ _WIDENING = 4
 _WORTH_A_VISIT = 2048
 _SMALLEST_CELL = 64
 _FEW_CELLS = 64
+# The longest candidates are scored first: within these numbers and this share of all candidates,
+# as many as leave about the last share of the lists unproven.
+_FEWEST_LONGEST, _MOST_LONGEST = 2048, 131_072
+_LONGEST_SHARE = 0.25
+_UNPROVEN_SHARE = 0.002
 
 
 def approx_top_products(
@@ -63,16 +71,33 @@ def approx_top_products(
     )
     cell_size = cell_size or min(max(n_candidates // _FEW_CELLS, _SMALLEST_CELL), _WORTH_A_VISIT)
     trial = queries.where(F.expr(uniform_sql("id")) * n_queries < trial_queries)
-    tree, answers = concurrently(
-        queries.sparkSession,
-        lambda: CellTree.of(candidates, n_candidates / cell_size, k),
-        lambda: store(top_products_by_cell(trial, candidates, k, n, barred, skip_self)),
-    )
 
-    lists, probes = [], tree.probes_needed(trial, answers, recall)
+    def search(asking: DataFrame, offered: DataFrame) -> DataFrame:
+        return top_products_by_cell(asking, offered, k, n, barred, skip_self)
+
+    def proven_lists() -> DataFrame:
+        best = store(search(queries, store(candidates.where(_length(k) > cutoff))))
+        bounds = queries.select(F.col("id").alias("query"), (_length(k) * cutoff).alias("bound"))
+        proven = best.where(f"place = {n}").join(bounds, "query").where("score >= bound")
+        return best.join(proven.select("query"), "query", "left_semi")
+
+    spark, lists = queries.sparkSession, []
+    answers = store_only_result(spark, lambda: search(trial, candidates))
+    cutoff = _length_cutoff(trial, answers.where(f"place = {n}"), candidates, n_candidates, k)
+    if cutoff is not None:
+        lists.append(store_only_result(spark, proven_lists))
+        answered = lists[0].where(f"place = {n}").selectExpr("query AS id")
+        queries, n_queries = _stored(queries.join(answered, "id", "left_anti"))
+        if not n_queries:
+            return lists[0]
+        # Scoring a candidate against so few queries costs less than filing it in a tree.
+        if n_queries <= _WORTH_A_VISIT:
+            return lists[0].union(store_only_result(spark, lambda: search(queries, candidates)))
+
+    tree = CellTree.of(candidates, n_candidates / cell_size, k)
+    probes = tree.probes_needed(trial, answers, recall)
     while True:
-        filed = tree.probe(queries, probes)
-        best = top_products_by_cell(filed, tree.members, k, n, barred, skip_self)
+        best = search(tree.probe(queries, probes), tree.members)
         best, measured = store_and_measure(best, F.expr(f"count_if(place = {n}) AS n_full"))
         n_queries -= measured["n_full"]
         if not n_queries or probes >= tree.max_cells:
@@ -150,6 +175,34 @@ class CellTree:
             widest *= _WIDENING
 
 
+def _length(k: int) -> Column:
+    return F.sqrt(squared_length("factors", k))
+
+
+def _length_cutoff(
+    trial: DataFrame, last_answers: DataFrame, candidates: DataFrame, n_candidates: int, k: int
+) -> float | None:
+    """The length above which candidates are scored first, if they prove most of the trial lists."""
+    most = min(int(n_candidates * _LONGEST_SHARE), _MOST_LONGEST)
+    if most < _FEWEST_LONGEST:
+        return None
+
+    def length_at(place: int) -> float:
+        longest = candidates.select(_length(k).alias("length")).orderBy(F.desc("length"))
+        return longest.limit(place).agg(F.min("length")).first()[0]
+
+    # A candidate that is shorter than this cannot enter the query's list.
+    needed = F.try_divide("score", _length(k))
+    wanted, typical = (
+        last_answers.join(trial.withColumnRenamed("id", "query"), "query")
+        .agg(F.percentile(needed, _UNPROVEN_SHARE), F.median(needed))
+        .first()
+    )
+    if typical is None or not typical > (lowest := length_at(most)):
+        return None
+    return min(max(wanted, lowest), length_at(_FEWEST_LONGEST))
+
+
 def _stored(vectors: DataFrame) -> tuple[DataFrame, int]:
     stored, measured = store_and_measure(in_one_cell(vectors), F.expr("count(*) AS n"))
     return stored, measured["n"]

@@ -6,6 +6,7 @@ from urllib.parse import urlparse
 import pytest
 
 from rankfactor import nmf, pagerank
+from rankfactor.operators import link_models
 from rankfactor.plans import lineage
 from rankfactor.plans.parallel import concurrently
 from tests.support import by_id
@@ -69,3 +70,15 @@ def test_only_the_result_outlasts_its_working_tables(spark):
 
     assert lineage.store_only_result(spark, compute).count() == 2
     assert before <= set(folder.iterdir()) and len(set(folder.iterdir()) - before) == 1
+
+
+def test_a_fit_of_groups_leaves_only_its_vectors_and_the_degrees(spark, edges):
+    folders = {lineage.shared_root(spark), spark.sparkContext.getCheckpointDir()}
+
+    def checkpoints():
+        return {path for folder in folders for path in Path(urlparse(folder).path).glob("rdd-*")}
+
+    before = checkpoints()
+    vectors, _ = link_models._fit_groups(edges, 2, 2, 0.0, 0, symmetric=False)
+    assert len(checkpoints() - before) == 1
+    assert vectors.count() == 40 + 47

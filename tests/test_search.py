@@ -120,3 +120,30 @@ def test_a_query_barred_from_its_cells_still_gets_a_full_list(spark):
     lists, exact = lists_of(found), brute_force.best_products(queries, candidates, 5, barred)
     assert [len(lists[query]) for query in queries] == [5] * 100
     assert [key for key, _ in lists[0]] == [key for key, _ in exact[0]]
+
+
+@pytest.mark.parametrize("needs_tree", [False, True])
+def test_the_longest_candidates_prove_most_lists(spark, monkeypatch, needs_tree):
+    draw = np.random.default_rng(5)
+    popularity = 1 / np.arange(1, 9001)[:, None]
+    candidates = dict(enumerate((0.5 + draw.random((9000, 3))) * popularity))
+    queries = dict(enumerate(draw.random((40, 3))))
+    # The best candidates of these two are short: one is barred from the others, one points away.
+    barred, queries[1] = [(0, key) for key in range(4000)], -queries[1]
+    probing, probe = [], nearest.CellTree.probe
+
+    def probe_all_cells(tree, asking, _):
+        probing.extend(row.id for row in asking.collect())
+        return probe(tree, asking, tree.max_cells)
+
+    monkeypatch.setattr(nearest.CellTree, "probe", probe_all_cells)
+    if needs_tree:
+        monkeypatch.setattr(nearest, "_WORTH_A_VISIT", 1)
+    sides = vector_table(spark, queries), vector_table(spark, candidates)
+    found = nearest.approx_top_products(
+        *sides, k=3, n=5, barred=pair_table(spark, barred), cell_size=1000
+    )
+    lists, exact = lists_of(found), brute_force.best_products(queries, candidates, 5, barred)
+    for query in queries:
+        assert [key for key, _ in lists[query]] == [key for key, _ in exact[query]]
+    assert sorted(probing) == ([0, 1] if needs_tree else [])
