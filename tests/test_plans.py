@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rankfactor.functions import block_tasks
 from rankfactor.functions.update_rules import GradientStep
 from rankfactor.operators.blocked import blocked
+from rankfactor.operators.link_models import communities
 from rankfactor.operators.nmf import initial_vector
 from rankfactor.operators.pagerank import pagerank
 from rankfactor.operators.pinned import pinned
@@ -93,6 +94,18 @@ def test_a_training_half_step_shuffles_only_vectors_and_only_once(skewed):
         assert plan_of(matrix.move(state, "src", GradientStep(2, 0.01, 0.1))).count("Exchange") == 1
 
 
+def test_every_step_towards_communities_shuffles_only_once(skewed, monkeypatch):
+    shuffles, checkpoint = [], lineage.checkpoint
+
+    def counting(frame):
+        shuffles.append(plan_of(frame).count("Exchange"))
+        return checkpoint(frame)
+
+    monkeypatch.setattr(lineage, "checkpoint", counting)
+    communities(skewed, k=2, max_iter=2, tol=0)
+    assert shuffles[-2:] == [1, 1]
+
+
 def test_matrix_blocks_stay_even_despite_hot_ids(tiny_tasks, skewed):
     with blocked(skewed, k=2) as matrix:
         sizes = matrix.packed.selectExpr("length(weights) / 8 AS n").collect()
