@@ -12,6 +12,7 @@ import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from functools import partial
+from itertools import compress
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -25,7 +26,13 @@ from rankfactor.operators.graph import OTHER_END
 from rankfactor.operators.pinned import DEGREE_AT, MeasuredGraph
 from rankfactor.plans.lineage import CheckpointTrail, cached
 from rankfactor.plans.sessions import loop_session, moved
-from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_TASK_ROWS, setting
+from rankfactor.plans.sizing import (
+    MAX_PARTITIONS,
+    MAX_TASK_VALUES,
+    MIN_TASK_ROWS,
+    partitions_for,
+    setting,
+)
 from rankfactor.plans.skew import MAX_HOT_KEYS, HotKeys
 
 _ENDS = ("src", "dst")
@@ -34,6 +41,8 @@ _ITERATIONS_PER_CHECKPOINT = 5
 _MERGED_AT_ONCE = 32
 # A popular id has more than this many entries per block.
 _POPULAR_PER_BLOCK = 32
+# While a block is packed, an entry takes the memory of about this many vector values.
+_VALUES_PER_PACKED_ENTRY = 12
 
 
 class BlockedMatrix:
@@ -244,10 +253,40 @@ def blocked(
     part = "int(part) AS part" if "part" in entries.columns else "0 AS part"
     with cached(entries.selectExpr("bigint(src)", "bigint(dst)", "double(weight)", part)) as typed:
         graph = MeasuredGraph(typed, "abs(weight)", partitions, values_per_edge=k)
-        matrix = BlockedMatrix(typed, graph, shared_roles, n_sums / k if n_sums else 1.0)
+        sums_per_value = n_sums / k if n_sums else 1.0
+        graph.partitions = max(_fewest_blocks(graph, k, sums_per_value), partitions or 0)
+        matrix = BlockedMatrix(typed, graph, shared_roles, sums_per_value)
     with cached(matrix.packed):
         yield matrix
 
 
+def _fewest_blocks(graph: MeasuredGraph, k: int, sums_per_value: float) -> int:
+    """Halve the graph's blocks, which allow for a vector per entry, while their vectors still fit.
+
+    A popular id costs each block one copy and one set of sums, however many entries it has. More
+    blocks than needed would only multiply those, and leave fewer ids popular.
+    """
+    spark = graph.vertices.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    fewest = partitions_for(spark, graph.n_edges, _VALUES_PER_PACKED_ENTRY)
+    blocks, choices = graph.partitions, []
+    while fewest <= (half := math.ceil(blocks / (2 * cores)) * cores) < blocks:
+        choices.append(blocks := half)
+    if not choices:
+        return blocks
+
+    def fits(blocks: int, degree: str) -> str:
+        popular = math.ceil(blocks * max(1 + sums_per_value, _POPULAR_PER_BLOCK))
+        # A block holds its own vectors twice: as they came, and as they have moved.
+        room = blocks * setting(spark, MAX_TASK_VALUES) // k - 2 * graph.n_vertices
+        listed = f"count_if({degree} > {popular}) <= {MAX_HOT_KEYS}"
+        return f"(sum(least({degree}, {popular})) <= {room} AND {listed})"
+
+    fitting = graph.vertices.selectExpr(
+        *(" OR ".join(fits(blocks, DEGREE_AT[end]) for end in _ENDS) for blocks in choices)
+    ).first()
+    return min(compress(choices, fitting), default=graph.partitions)
+
+
 def _phase(part: int, end: str) -> int:
     return 2 * part + _ENDS.index(end)

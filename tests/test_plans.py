@@ -127,6 +127,19 @@ def test_users_are_not_copied_to_the_blocks_of_popular_items(spark, tiny_tasks):
     assert [moved[key][0] for key in sorted(moved)] == pytest.approx(expected)
 
 
+def test_blocks_follow_the_vectors_that_they_hold_and_not_the_entries(spark):
+    cores = max(2, spark.sparkContext.defaultParallelism)
+    users, items, k, room = 1000 * cores, 16, 100, 400_000
+    ratings = spark.range(users * items).selectExpr(
+        f"id DIV {items} AS src", f"-1 - id % {items} AS dst", "1D AS weight"
+    )
+    settings = TINY_TASKS | {MAX_TASK_VALUES: str(room)}
+    with session_settings(spark, settings), blocked(ratings, k) as matrix:
+        held = matrix.packed.selectExpr("max(size(own_ids) + size(other_ids))").first()[0]
+    assert matrix.blocks == cores
+    assert held * k < room
+
+
 def test_a_given_partition_count_is_only_a_minimum(tiny_tasks, skewed):
     with blocked(skewed, k=40, partitions=2) as matrix:
         assert matrix.blocks >= ROWS * 40 / int(TINY_TASKS[MAX_TASK_VALUES])
