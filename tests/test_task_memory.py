@@ -52,6 +52,14 @@ def test_a_block_does_not_copy_the_vectors_that_it_only_reads():
     assert peak < VECTOR_BYTES / 2
 
 
+def test_least_squares_sums_hold_each_product_once():
+    draw, rule = np.random.default_rng(0), LeastSquaresStep(K, 0.1)
+    others, weights = draw.random((7, K)), draw.random(7)
+    sums = rule.sums(np.ones((1, K)), np.array([7]), others, weights)
+    assert sums.shape == (1, rule.n_sums) == (1, K * (K + 1) // 2 + K)
+    np.testing.assert_allclose(rule.unfolded(sums), [[*others.T @ others, weights @ others]])
+
+
 def test_runs_of_bytes_are_read_from_slices_and_pieces():
     runs = to_binary(np.arange(6), np.array([2, 0, 3, 1]))
     assert list(from_binary(runs[1:3], np.int64)) == [2, 3, 4]
