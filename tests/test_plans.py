@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from rankfactor.functions import block_tasks
 from rankfactor.functions.update_rules import GradientStep
+from rankfactor.operators import personalized
 from rankfactor.operators.blocked import blocked
 from rankfactor.operators.link_models import communities
 from rankfactor.operators.nmf import initial_vector
@@ -20,7 +21,7 @@ from rankfactor.plans.ordering import number_rows, top_per_group
 from rankfactor.plans.sizing import MAX_TASK_VALUES, partitions_for
 from rankfactor.plans.skew import HotKeys, lookup
 from rankfactor.queries import evaluation, graph, models
-from tests.support import TINY_TASKS, by_id, plan_of, session_settings
+from tests.support import TINY_TASKS, by_id, edge_table, plan_of, session_settings
 
 ROWS = 6000
 
@@ -166,6 +167,21 @@ def test_no_task_adds_up_all_shares_of_a_hot_id(spark, tiny_tasks, monkeypatch):
         assert by_id(moved, "factors")[0] == pytest.approx([0.999 + 0.01 * 1000 * 0.5])
 
 
+def test_the_steps_of_personal_walks_are_added_up_in_place(spark, monkeypatch):
+    plans = []
+
+    def recording(frame):
+        plans.append(plan_of(frame))
+        return lineage.checkpoint(frame)
+
+    monkeypatch.setattr(personalized, "checkpoint", recording)
+    # Vertex 3 is reached in the first step and again in the second.
+    edges, anchors = edge_table(spark, [(1, 2), (1, 3), (2, 3)]), spark.range(1, 2)
+    estimates = by_id(personalized.approx_personalized_pagerank(edges, anchors), "estimate")
+    assert estimates == pytest.approx({1: 0.15, 2: 0.15 * 0.425, 3: 0.15 * 0.425 * 1.85})
+    assert "Union" in plans[-1] and "Exchange" not in plans[-1]
+
+
 def test_a_loop_leaves_the_session_as_it_was_even_if_it_fails(spark, skewed):
     before = spark.conf.getAll
     with pytest.raises(ZeroDivisionError), pinned(skewed, partitions=3) as layout:
