@@ -5,12 +5,12 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from rankfactor.operators import nearest
+from rankfactor.operators import nearest, recommend
 from rankfactor.operators.tiles import Tiling, all_products, top_products
 from rankfactor.plans.sizing import MAX_TASK_VALUES
 from rankfactor.sources.tables import small_table
 from tests import brute_force
-from tests.support import session_settings, vector_table
+from tests.support import model_of, session_settings, vector_table
 
 
 def lists_of(result):
@@ -147,3 +147,13 @@ def test_the_longest_candidates_prove_most_lists(spark, monkeypatch, needs_tree)
     for query in queries:
         assert [key for key, _ in lists[query]] == [key for key, _ in exact[query]]
     assert sorted(probing) == ([0, 1] if needs_tree else [])
+
+
+def test_recommendations_among_many_items_of_uneven_length_visit_no_cells(spark, monkeypatch):
+    draw = np.random.default_rng(6)
+    users, items = 0.2 + draw.random((50, 6)), draw.random((10_000, 6))
+    monkeypatch.setattr(nearest, "CellTree", None)
+    model = model_of(spark, dict(enumerate(users)), dict(enumerate(items)))
+    lists = lists_of(recommend.approx_recommend_columns(model))
+    found = [[key for key, _ in lists[user]] for user in range(len(users))]
+    assert found == np.argsort(-users @ items.T)[:, :10].tolist()
