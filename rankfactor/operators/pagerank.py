@@ -3,18 +3,21 @@
 A step sets each score to ``(1 - reset_prob)`` times what its in-edges bring, plus ``reset_prob``
 times the mean old score. Dead ends pass nothing on, so the total may fall from step to step; it is
 divided out only at the end. Several rankings of one graph advance together as columns of one
-table, so that a step reads the edges once and shuffles once however many there are.
+table, so that a step reads the edges once and shuffles once however many there are. A step joins
+the rows of a small graph; a large one is first packed into arrays.
 """
 
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rankfactor.functions.scalars import double_sql, per_step_sql
 from rankfactor.operators.graph import degrees
+from rankfactor.operators.packed import PackedScores, is_worth_packing
 from rankfactor.operators.pinned import PinnedGraph, pinned
 from rankfactor.options import require_not_negative, require_positive, require_probability
 from rankfactor.plans.lineage import CheckpointTrail, checkpoint_and_measure
@@ -166,12 +169,26 @@ def begin(
 
 def advance(graph: PinnedGraph, ranking: Ranking, tol: float, max_iter: int) -> Iterator[Ranking]:
     """Yield the state after each further step. Only the latest two of them can be read."""
-    trail = CheckpointTrail()
+    if ranking.unfinished(tol, max_iter) and is_worth_packing(graph):
+        resets = {walk.column: walk.resets_here for walk in ranking.history}
+        step = partial(_packed_step, PackedScores(graph, ranking.vertices, resets))
+    else:
+        step = partial(_step, graph, trail=CheckpointTrail())
     while walks := ranking.unfinished(tol, max_iter):
-        ranking = _step(graph, ranking, walks, trail)
+        ranking = step(ranking, walks)
         yield ranking
 
 
+def _packed_step(scores: PackedScores, ranking: Ranking, walks: list[Walk]) -> Ranking:
+    history = dict(ranking.history)
+    resets = {walk: _reset_share(walk, history[walk][-1]) for walk in walks}
+    measured = scores.step({walk.column: (1 - walk.reset_prob, resets[walk]) for walk in walks})
+    for walk in walks:
+        last = history[walk][-1]
+        history[walk] += (Progress(last.steps + 1, *measured[walk.column], last.n_reset_vertices),)
+    return Ranking(scores.vertices(), ranking.details, history)
+
+
 def _step(
     graph: PinnedGraph, ranking: Ranking, walks: list[Walk], trail: CheckpointTrail
 ) -> Ranking:
@@ -198,12 +215,17 @@ def _step(
     return Ranking(vertices, ranking.details, history)
 
 
-def _next_score(walk: Walk, before: Progress) -> str:
-    follow = 1 - walk.reset_prob
+def _reset_share(walk: Walk, before: Progress) -> float:
+    """What the next step gives to each vertex that shares in the reset."""
     pool = walk.reset_prob * before.total
     if walk.recycle_dead_ends:
-        pool += follow * before.dead_end_total
-    share = per_step_sql(double_sql(pool / before.n_reset_vertices))
+        pool += (1 - walk.reset_prob) * before.dead_end_total
+    return pool / before.n_reset_vertices
+
+
+def _next_score(walk: Walk, before: Progress) -> str:
+    follow = 1 - walk.reset_prob
+    share = per_step_sql(double_sql(_reset_share(walk, before)))
     reset = f"IF({walk.resets_here}, {share}, 0D)"
     return f"{double_sql(follow)} * coalesce({walk.column}_in, 0D) + {reset}"
 

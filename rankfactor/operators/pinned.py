@@ -35,12 +35,14 @@ class MeasuredGraph:
                 F.expr("sum(IF(outgoing, 0, weight)) AS in_weight"),
             ),
             F.expr("count(*) AS vertices"),
+            F.expr("count(id) AS ids"),
             F.expr("coalesce(sum(out_degree), 0) AS edges"),
             F.expr("coalesce(sum(out_weight), 0) AS weight"),
             F.expr("coalesce(max(out_degree), 0) AS out_degree"),
             F.expr("coalesce(max(in_degree), 0) AS in_degree"),
         )
         self.n_vertices: int = self._sizes["vertices"]
+        self.has_null_id: bool = self._sizes["ids"] < self.n_vertices
         self.n_edges: int = self._sizes["edges"]
         self.total_weight: float = self._sizes["weight"]
         needed = partitions_for(self._spark, self.n_edges, values_per_edge)
@@ -77,6 +79,16 @@ class PinnedGraph(MeasuredGraph):
         self._edges = moved(edges, self.session)
         self._weight = weight
         self._layouts: dict[tuple[str, bool], DataFrame] = {}
+        self._cached: list[DataFrame] = []
+
+    def weighted(self) -> DataFrame:
+        """The edges as ``src, dst, weight``."""
+        return self._edges.selectExpr("src", "dst", f"double({self._weight}) AS weight")
+
+    def keep(self, layout: DataFrame) -> DataFrame:
+        """Cache a layout of the edges until the graph is released."""
+        self._cached.append(layout)
+        return layout.persist()
 
     def join_pairs(self, values: DataFrame, end: str = "src") -> DataFrame:
         """Join ``values`` on ``end`` to ``src, dst, weight``, parallel edges being added up."""
@@ -92,8 +104,8 @@ class PinnedGraph(MeasuredGraph):
 
     def release(self) -> None:
         """Drop the cached edges."""
-        for layout in self._layouts.values():
-            layout.unpersist()
+        while self._cached:
+            self._cached.pop().unpersist()
         self._layouts.clear()
 
     def _join(self, values: DataFrame, end: str, merged: bool) -> DataFrame:
@@ -106,13 +118,11 @@ class PinnedGraph(MeasuredGraph):
     def _lay_out(self, end: str, merged: bool) -> DataFrame:
         hubs = self.hubs(end)
         keys = hubs.join_keys(end)
-        edges = self._edges
-        if merged:
-            edges = edges.selectExpr("src", "dst", f"double({self._weight}) AS weight")
+        edges = self.weighted() if merged else self._edges
         edges = hubs.scatter(edges, end).repartition(self.partitions, *keys)
         if merged:
             edges = edges.groupBy(*keys, OTHER_END[end]).agg(F.sum("weight").alias("weight"))
-        return edges.sortWithinPartitions(*keys).persist()
+        return self.keep(edges.sortWithinPartitions(*keys))
 
 
 @contextmanager

@@ -9,7 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 MIN_TASK_ROWS = "spark.rankfactor.minTaskRows"
 MAX_TASK_ROWS = "spark.rankfactor.maxTaskRows"
 MAX_TASK_VALUES = "spark.rankfactor.maxTaskValues"
-_DEFAULTS = {MIN_TASK_ROWS: 50_000, MAX_TASK_ROWS: 5_000_000, MAX_TASK_VALUES: 32_000_000}
+# From this many edges on, a ranking packs its graph into arrays.
+MIN_PACKED_EDGES = "spark.rankfactor.minPackedEdges"
+_DEFAULTS = {
+    MIN_TASK_ROWS: 50_000,
+    MAX_TASK_ROWS: 5_000_000,
+    MAX_TASK_VALUES: 32_000_000,
+    MIN_PACKED_EDGES: 2_000_000,
+}
 
 # More partitions than this overload the scheduler; tasks then spill or take several blocks in turn.
 MAX_PARTITIONS = 100_000
