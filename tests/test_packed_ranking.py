@@ -65,6 +65,14 @@ def test_a_packed_step_shuffles_once_and_only_a_few_rows(spark, monkeypatch):
     assert scores == pytest.approx(dict.fromkeys(range(1000), 0.001))
 
 
+def test_a_packed_step_sends_one_number_per_destination_and_no_ids(spark):
+    ring = spark.range(3000).selectExpr("id % 1000 AS src", "(id + 1) % 1000 AS dst")
+    with pinned(ring) as graph:
+        state = PackedScores(graph, starting_scores(graph), {"score": "true"})._state
+    sizes = state.selectExpr("name", "length(content) AS size").groupBy("name").sum("size")
+    assert dict(sizes.collect()) == {"scores": 8 * 1000, "sums": 8 * 1000}
+
+
 def test_the_edges_of_a_hub_are_packed_into_all_blocks(spark, tiny_tasks):
     star = spark.range(1, 4001).selectExpr("0L AS src", "id AS dst")
     with pinned(star.union(star.select("dst", "src")), partitions=8) as graph:
