@@ -51,6 +51,6 @@ def read_sets(
     return dict(zip(sets, entries))
 
 
-def export_product(model: Model, prefix: str) -> str:
+def export_product(model: Model, prefix: str, compress: bool = False) -> str:
     """Save every cell of the modelled matrix to ``<prefix>product``, and return that path."""
-    return text.write_predictions(predict_all(model.signed()), prefix)
+    return text.write_predictions(predict_all(model.signed()), prefix, compress)

@@ -76,7 +76,8 @@ def write_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dense_product_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the whole matrix from the stored model, save it as an edge list, and read it back."""
-    path = export_product(stored_model(spark, data_dir), new_folder(spark, "predictions") + "/")
+    prefix = new_folder(spark, "predictions") + "/"
+    path = export_product(stored_model(spark, data_dir), prefix, compress=True)
     return _saved_predictions(spark, path)
 
 

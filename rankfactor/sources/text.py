@@ -20,6 +20,9 @@ ORIGIN = ["file", "block_start", "sequence"]
 
 PRODUCT_SUFFIX = "product"
 
+# On digits, higher levels cost much time and save little room.
+_QUICK_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -141,11 +144,15 @@ def write_factors(model: Model, prefix: str) -> None:
     concurrently(spark, *(partial(write, prefix + side) for side, write in writers.items()))
 
 
-def write_predictions(predictions: DataFrame, prefix: str) -> str:
-    """Save ``src dst prediction`` lines to ``<prefix>product``, and return that path."""
+def write_predictions(predictions: DataFrame, prefix: str, compress: bool = False) -> str:
+    """Save ``src dst prediction`` lines to ``<prefix>product``, and return that path.
+
+    With ``compress`` the files are gzipped. The readers here take them as they take plain ones.
+    """
     path = prefix + PRODUCT_SUFFIX
     Files(predictions.sparkSession).refuse_existing(path)
-    predictions.select(lines.prediction_line()).write.text(path)
+    options = _QUICK_GZIP if compress else {}
+    predictions.select(lines.prediction_line()).write.options(**options).text(path)
     return path
 
 

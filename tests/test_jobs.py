@@ -1,5 +1,6 @@
 """The file-to-file jobs: options, refusals, and carrying on after a stop."""
 
+import gzip
 from functools import partial
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from rankfactor import cli
+from rankfactor.jobs.evaluation import export_product
 from rankfactor.jobs.promotion import retrain_and_promote
 from rankfactor.jobs.ranking import RankingReport, rank_link_files, rank_resumably, refresh_scores
 from rankfactor.jobs.training import ResumeReport, continue_training, extend_model
@@ -158,3 +160,15 @@ def test_a_candidate_that_predicts_worse_is_not_published(spark, tmp_path, matri
     (row,) = retrain_and_promote(spark, old, matrix_file, sets, candidate, published, k=3).collect()
     assert row[:7] == ("validation", 1, 3, 1, 1, 2, 0.0) and not row.promoted
     assert saved_lines(f"{published}W") == saved_lines(f"{old}W") == ["(1,1.0)", "(7,1.0)"]
+
+
+def test_a_compressed_product_has_the_same_lines_in_half_the_room(spark, tmp_path):
+    ids = range(10**9, 10**9 + 60)
+    model = model_of(spark, {key: [key % 97 / 7] for key in ids}, {-key: [1 / key] for key in ids})
+    plain = export_product(model, f"{tmp_path}/plain/")
+    packed = export_product(model, f"{tmp_path}/packed/", compress=True)
+    parts = [part.read_bytes() for part in Path(packed).glob("part-*")]
+    unpacked = b"".join(map(gzip.decompress, parts))
+    assert sorted(unpacked.decode().splitlines()) == sorted(saved_lines(plain))
+    assert sum(map(len, parts)) < len(unpacked) / 2
+    assert text.read_weighted_edges(spark, packed).where("well_formed").count() == 60 * 60
