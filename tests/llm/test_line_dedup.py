@@ -206,3 +206,25 @@ def test_long_lines_repeated_rows_and_null_ids(spark):
         (None, 0, 0),
         ("", 1, 1),
     ]
+
+
+def test_short_lines_that_share_only_a_sixth_are_not_verified(monkeypatch):
+    draw, verified = random.Random(0), []
+    starts = ["".join(draw.choices("abcdefghijklmnopé", k=50)) for _ in range(20)]
+    ends = ["".join(draw.choices("abcdefghijklmnopé", k=250)) for _ in range(2)]
+    texts, lines = pa.array([start + end for start in starts for end in ends]), np.arange(40)
+
+    def recording(pairs, limits):
+        verified.extend(pairs)
+        return are_within(pairs, limits)
+
+    monkeypatch.setattr(segment_index, "are_within", recording)
+    assert not list(SegmentIndex(texts, lines, Segmentation(None, 10)).links(lines))
+    assert all(one[50:] == other[50:] for one, other in verified)
+
+
+def test_characters_that_end_in_the_same_byte_are_not_equal():
+    texts = pa.array(["unused", "é" * 30, "ĩ" * 30, "利" * 30, "😩" * 30, "😩" * 28 + "ab"])[1:]
+    lines = np.arange(len(texts))
+    links = SegmentIndex(texts, lines, Segmentation(None, 10)).links(lines)
+    assert [sorted(link) for link in links] == [[3, 4]]
