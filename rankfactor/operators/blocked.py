@@ -272,8 +272,10 @@ def _fewest_blocks(graph: MeasuredGraph, k: int, sums_per_value: float) -> int:
     blocks, choices = graph.partitions, []
     while fewest <= (half := math.ceil(blocks / (2 * cores)) * cores) < blocks:
         choices.append(blocks := half)
+    # Rounding up to the cores can leave more than half, which saves too little for the memory.
+    choices = [blocks for blocks in choices if 2 * blocks <= graph.partitions]
     if not choices:
-        return blocks
+        return graph.partitions
 
     def fits(blocks: int, degree: str) -> str:
         popular = math.ceil(blocks * max(1 + sums_per_value, _POPULAR_PER_BLOCK))
