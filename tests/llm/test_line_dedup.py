@@ -1,5 +1,5 @@
 import random
-from itertools import combinations
+from itertools import combinations, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +13,7 @@ from rankfactor.llm.line_dedup import dedup_lines
 from rankfactor.llm.segment_index import Segmentation, SegmentIndex
 from rankfactor.plans.sizing import MAX_TASK_VALUES
 from tests.llm.corpus import ODD_TEXTS, doc_table, lowest_reachable, prose, rows_by, with_extras
-from tests.support import session_settings
+from tests.support import plan_of, session_settings
 
 short_lines = st.text("abé", max_size=14)
 
@@ -228,3 +228,33 @@ def test_characters_that_end_in_the_same_byte_are_not_equal():
     lines = np.arange(len(texts))
     links = SegmentIndex(texts, lines, Segmentation(None, 10)).links(lines)
     assert [sorted(link) for link in links] == [[3, 4]]
+
+
+def test_matches_with_lines_of_other_lengths_are_dropped_before_they_are_placed(monkeypatch):
+    rng, surpluses, in_place = random.Random(12), [], Segmentation.in_place
+    middle = "".join(rng.choices("abcdefgh", k=200))
+    lines = ["-" * margin + middle + "-" * margin for margin in (0, 1, 24)]
+
+    def recording(plan, shorter, longer, *places):
+        surpluses.extend((longer - shorter).tolist())
+        return in_place(plan, shorter, longer, *places)
+
+    monkeypatch.setattr(Segmentation, "in_place", recording)
+    assert links_among(lines, Segmentation(None, 10)) == [(1, 0)]
+    assert set(surpluses) == {0, 2}
+
+
+def test_lines_are_stored_by_length_and_a_wave_skips_the_others(spark, monkeypatch):
+    rng, waves, tiled = random.Random(13), [], line_dedup._tiled
+
+    def recording(rows):
+        waves.append((plan_of(rows), sorted(rows.select("id", "length").collect())))
+        return tiled(rows)
+
+    monkeypatch.setattr(line_dedup, "_tiled", recording)
+    text = "\n".join(prose(rng, rng.randint(10, 40)) for _ in range(50))
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        dedup_lines(doc_table(spark, [(0, text)]))
+    ((plan, lines),) = waves
+    assert "GreaterThanOrEqual(length" in plan and "LessThanOrEqual(length" in plan
+    assert all(a.length <= b.length for a, b in pairwise(lines) if b.id == a.id + 1)
