@@ -1,97 +1,171 @@
 """What a task does with one block of a ranking; :mod:`rankfactor.operators.packed` feeds it.
 
-Layout, scores and messages all travel as named arrays, each from a ``sender`` to a ``block``. A
-block's vertices are in the order of their ids, and scores have a column for each walk.
+Layout, scores and messages all travel as named arrays, each of one ``tile`` or of a whole block. A
+tile has edges from one block to another, and is numbered ``(piece * blocks + receiver) * blocks +
+sender``. Each of its messages is the sum over a run of ``sources``, and goes to a run of
+``targets``. A block's vertices are in the order of their ids; scores have a column for each walk.
 """
 
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-from rankfactor.functions.arrays import positions, ship_with_tasks
+from rankfactor.functions.arrays import (
+    from_planes,
+    gather_binary,
+    ship_with_tasks,
+    squeeze,
+    to_planes,
+    unsqueeze,
+)
 
-ARRAYS_SCHEMA = "block INT, sender INT, name STRING, content BINARY"
+ARRAYS_SCHEMA = "block INT, tile BIGINT, name STRING, content BINARY"
 STATE_SCHEMA = f"{ARRAYS_SCHEMA}, figures ARRAY<DOUBLE>"
-# Per walk: the summed change, the total, and the total of the dead ends.
-N_FIGURES = 3
+# Per walk: the summed change, the total, the total of the dead ends, the total of the
+# ``dead_end_sums``, and how many scores may still rise.
+N_FIGURES = 5
 
-# The block that an array goes to, its name, and the array.
-Addressed = tuple[int, str, np.ndarray]
+_WHOLE_BLOCK = -1
+_COVER_PASSES = 3
+
+# The block that an array goes to, its tile, its name, and the array.
+Addressed = tuple[int, int, str, np.ndarray]
 BlockTask = Callable[[pa.Table, pa.Table], pa.Table]
 
 
-def pack_edges(edges: pa.Table) -> pa.Table:
-    """A block's edges, and for each other block the ids whose sums it will be sent, in order."""
-    block, from_hub = edges["block"][0].as_py(), edges["from_hub"].to_numpy()
-    src, dst, weight, peer = (edges[name].to_numpy() for name in ("src", "dst", "weight", "peer"))
-    order = np.flatnonzero(~from_hub)
-    order = order[np.argsort(dst[order])]
-    order = order[np.argsort(peer[order], kind="stable")]
-    is_first = np.ones(len(order), bool)
-    is_first[1:] = dst[order[1:]] != dst[order[:-1]]
-    peers, starts = np.unique(peer[order[is_first]], return_index=True)
-    own = {
-        "sources": src[order],
-        "weights": weight[order],
-        "runs": np.flatnonzero(is_first).astype(np.int32),
-        "peers": peers,
-        "starts": starts.astype(np.int32),
-        "hub_sources": src[from_hub],
-        "hub_targets": dst[from_hub],
-        "hub_weights": weight[from_hub],
-    }
-    targets = _dealt("targets", dst[order[is_first]], peers, starts)
-    return _table(block, [*((block, *named) for named in own.items()), *targets])
-
-
-def index_task(n_walks: int, hub_ids: np.ndarray) -> BlockTask:
-    """Complete a block's layout: ids become places among its vertices, and weights shares."""
-
-    def index(vertices: pa.Table, packed: pa.Table) -> pa.Table:
+class _Arrays:
+    """The arrays of a table, by name and tile. A missing one is empty."""
+
+    def __init__(self, table: pa.Table):
+        self._contents, self._rows = table["content"], defaultdict(dict)
+        keys = zip(table["name"].to_pylist(), table["tile"].to_pylist())
+        for row, (name, tile) in enumerate(keys):
+            self._rows[name][tile] = row
+
+    def tiles(self, name: str) -> list[int]:
+        return sorted(self._rows[name])
+
+    def read(self, name: str, tile: int = _WHOLE_BLOCK, dtype: type = np.float64) -> np.ndarray:
+        row = self._rows[name].get(tile)
+        return np.frombuffer(b"" if row is None else self._contents[row].as_buffer(), dtype)
+
+    def flags(self, name: str, tile: int, count: int) -> np.ndarray:
+        return np.unpackbits(self.read(name, tile, np.uint8), count=count).view(bool)
+
+
+def pack_task(blocks: int) -> Callable[[pa.Table], pa.Table]:
+    """Turn a tile's edges into the ``sources`` of its sender and the ``targets`` of its receiver.
+
+    A message is either the sum for one destination, or one source's score for all its edges here.
+    """
+
+    def halves(edges: pa.Table) -> Iterator[Addressed]:
+        tile = edges["tile"][0].as_py()
+        sender, receiver = _ends(tile, blocks)
+        src, dst, weight = (edges[name].to_numpy() for name in ("src", "dst", "weight"))
+        by_source = _covered_by_source(src, dst)
+        shared = np.where(by_source, src, dst)
+        order = np.lexsort((shared, by_source))
+        by_source, shared, weight = by_source[order], shared[order], weight[order]
+        first = np.append(True, (shared[1:] != shared[:-1]) | (by_source[1:] != by_source[:-1]))
+        sent, taken = first | ~by_source, first | by_source
+        yield sender, tile, "sources", to_planes(src[order[sent]])
+        yield sender, tile, "first_sources", np.packbits(first[sent])
+        yield receiver, tile, "targets", to_planes(dst[order[taken]])
+        yield receiver, tile, "first_targets", np.packbits(first[taken])
+        if (weight != 1).any():
+            # A source sends the share of its heaviest edge, of which the others take a part.
+            heaviest = np.maximum.reduceat(abs(weight), np.flatnonzero(first))[first.cumsum() - 1]
+            parts = np.ones(len(weight))
+            np.divide(weight, heaviest, out=parts, where=by_source & (heaviest > 0))
+            yield sender, tile, "weights", np.where(by_source, heaviest, weight)[sent]
+            yield receiver, tile, "parts", parts[taken]
+        if (weight < 0).any():
+            yield sender, tile, "signed", np.zeros(0)
+
+    return lambda edges: _table(halves(edges))
+
+
+def index_task(n_walks: int, blocks: int) -> BlockTask:
+    """Complete a block's layout: ids become places among its vertices, and weights shares.
+
+    Both ends of a tile also learn which of its messages are ``final``: just for one dead end.
+    """
+
+    def layout(vertices: pa.Table, packed: _Arrays) -> Iterator[Addressed]:
         vertices, block = vertices.sort_by("id"), vertices["block"][0].as_py()
         ids, out_weight = vertices["id"].to_numpy(), vertices["out_weight"].to_numpy()
-        layout = {
-            name: _read(packed, name, np.uint8)
-            for name in ("runs", "peers", "starts", "hub_sources", "hub_weights")
-        }
-        for name in ("sources", "targets", "hub_targets"):
-            layout[name] = ids.searchsorted(_read(packed, name, np.int64)).astype(np.int32)
+
+        def places(name: str, tile: int) -> np.ndarray:
+            wanted = from_planes(packed.read(name, tile, np.uint8), np.int64)
+            return ids.searchsorted(wanted).astype(np.int32)
+
+        yield block, _WHOLE_BLOCK, "out_weight", out_weight
         for name in ("scores", "resets"):
             columns = [vertices[f"{name}_{at}"].to_numpy() for at in range(n_walks)]
-            layout[name] = np.column_stack(columns)
-        with np.errstate(divide="raise", invalid="raise"):
-            layout["shares"] = _read(packed, "weights") / out_weight[layout["sources"]]
-        hubs = np.flatnonzero(np.isin(ids, hub_ids)).astype(np.int32)
-        layout |= {"hubs": hubs, "hub_ids": ids[hubs], "hub_totals": out_weight[hubs]}
-        layout["dead_ends"] = out_weight == 0
-        return _table(block, ((block, *named) for named in layout.items()))
-
-    return index
+            yield block, _WHOLE_BLOCK, name, np.column_stack(columns)
+        for name in ("first_sources", "first_targets", "parts", "signed"):
+            for tile in packed.tiles(name):
+                yield block, tile, name, packed.read(name, tile, np.uint8)
+        for tile in packed.tiles("sources"):
+            yield block, tile, "sources", (sources := places("sources", tile))
+            if len(weights := packed.read("weights", tile)):
+                with np.errstate(divide="raise", invalid="raise"):
+                    shares = weights / out_weight[sources]
+                yield block, tile, "shares", shares
+        for tile in packed.tiles("targets"):
+            yield block, tile, "targets", (targets := places("targets", tile))
+            first = packed.flags("first_targets", tile, len(targets))
+            final = np.append(first[1:], True)[first] & (out_weight[targets[first]] == 0)
+            for end in set(_ends(tile, blocks)):
+                yield end, tile, "final", np.packbits(final)
+
+    return lambda vertices, packed: _table(layout(vertices, _Arrays(packed)))
 
 
 def step_task(n_walks: int, blocks: int, rules: dict[int, tuple[float, float]]) -> BlockTask:
     """Move a block's scores by what has arrived, and send the new ones along its edges.
 
     ``rules`` has, for each walk that moves, the probability of following an edge and the score that
-    a vertex gets from the reset. Without any, the scores are only sent.
+    a vertex gets from the reset. Without any, the scores are only sent. If all walks move, the
+    ``sums`` alone give the new scores of all vertices but the dead ends, and so all new messages.
     """
 
-    def step(layout: pa.Table, arrived: pa.Table) -> pa.Table:
-        block, old = layout["block"][0].as_py(), _read(arrived, "scores").reshape(-1, n_walks)
-        scores, resets = old.copy(), _read(layout, "resets", bool).reshape(old.shape)
+    def step(placed: pa.Table, messages: pa.Table) -> pa.Table:
+        block, layout, arrived = placed["block"][0].as_py(), _Arrays(placed), _Arrays(messages)
+        resets = layout.read("resets", dtype=bool).reshape(-1, n_walks)
+        old = arrived.read("scores") if arrived.tiles("scores") else np.zeros(resets.size)
+        old = old.reshape(resets.shape)
+        scores, for_dead_ends = old.copy(), np.zeros(n_walks)
+        received = _received(layout, arrived, *old.shape) if rules else None
         for at, (follow, reset) in rules.items():
-            received = _received(layout, arrived, at, *old.shape)
-            scores[:, at] = follow * received + reset * resets[:, at]
-        dead_ends = _read(layout, "dead_ends", bool)
+            scores[:, at] = follow * received[at] + reset * resets[:, at]
+
+        def state() -> Iterator[Addressed]:
+            yield block, _WHOLE_BLOCK, "scores", scores
+            for tile, sums in _sent(layout, scores):
+                final = layout.flags("final", tile, len(sums))
+                for_dead_ends[:] += sums[final].sum(axis=0)
+                for name, chosen in (("sums", ~final), ("dead_end_sums", final)):
+                    if chosen.any():
+                        yield _ends(tile, blocks)[1], tile, name, squeeze(sums[chosen])
+
+        arrays, dead_ends = _table(state()), layout.read("out_weight") == 0
         figures = [
-            float(values.sum())
-            for before, after in zip(old.T, scores.T)
-            for values in (np.abs(after - before), after, after[dead_ends])
+            float(np.sum(values))
+            for before, after, pending in zip(old.T, scores.T, for_dead_ends)
+            for values in (
+                np.abs(after - before),
+                after,
+                after[dead_ends],
+                pending,
+                len(after) if layout.tiles("signed") else ~(after <= before),
+            )
         ]
-        state = _table(block, [(block, "scores", scores), *_sent(layout, scores, blocks)])
-        figures = pa.array([figures] + [[]] * (state.num_rows - 1), pa.list_(pa.float64()))
-        return state.append_column("figures", figures)
+        figures = pa.array([figures] + [[]] * (arrays.num_rows - 1), pa.list_(pa.float64()))
+        return arrays.append_column("figures", figures)
 
     return step
 
@@ -101,62 +175,82 @@ def unpack_task(columns: list[str]) -> BlockTask:
 
     def unpack(vertices: pa.Table, state: pa.Table) -> pa.Table:
         vertices = vertices.drop_columns("block").sort_by("id")
-        scores = _read(state, "scores").reshape(-1, len(columns)).T
+        scores = _Arrays(state).read("scores").reshape(-1, len(columns)).T
         given = dict(zip(vertices.column_names, vertices.columns))
         return pa.table(given | dict(zip(columns, scores)))
 
     return unpack
 
 
-def _received(
-    layout: pa.Table, arrived: pa.Table, walk: int, n_vertices: int, n_walks: int
-) -> np.ndarray:
-    """What the in-edges of each vertex bring in one walk."""
-    sums = _read(arrived, "sums").reshape(-1, n_walks)[:, walk]
-    received = np.bincount(_read(layout, "targets", np.int32), sums, n_vertices)
-    hubs = _read(arrived, "hub_scores").reshape(-1, n_walks + 1)
-    hub = positions(_read(layout, "hub_sources", np.int64), _read(arrived, "hub_ids", np.int64))
-    from_hubs = hubs[hub, walk] * (_read(layout, "hub_weights") / hubs[hub, -1])
-    return received + np.bincount(_read(layout, "hub_targets", np.int32), from_hubs, n_vertices)
-
-
-def _sent(layout: pa.Table, scores: np.ndarray, blocks: int) -> Iterator[Addressed]:
-    """One sum for each destination of the block's edges, and its hubs' scores for every block."""
-    sources, runs, peers, starts, hubs = (
-        _read(layout, name, np.int32) for name in ("sources", "runs", "peers", "starts", "hubs")
-    )
-    if len(sources):
-        passed = scores.take(sources, axis=0) * _read(layout, "shares")[:, None]
-        yield from _dealt("sums", np.add.reduceat(passed, runs), peers, starts)
-    if len(hubs):
-        hub_ids = _read(layout, "hub_ids", np.int64)
-        hub_scores = np.column_stack([scores[hubs], _read(layout, "hub_totals")])
-        for block in range(blocks):
-            yield from [(block, "hub_ids", hub_ids), (block, "hub_scores", hub_scores)]
-
-
-def _dealt(name: str, values: np.ndarray, peers: np.ndarray, starts: np.ndarray) -> list[Addressed]:
-    return [(peer, name, part) for peer, part in zip(peers.tolist(), np.split(values, starts[1:]))]
-
+def _covered_by_source(src: np.ndarray, dst: np.ndarray) -> np.ndarray:
+    """Which edges share a message by their source; the others do so by their destination.
 
-def _table(sender: int, arrays: Iterable[Addressed]) -> pa.Table:
-    blocks, names, contents = zip(*arrays)
+    The messages are a small vertex cover. An end with just one open edge leaves it to the other
+    end, which is never worse. What stays open goes to the side with fewer vertices.
+    """
+    rows, columns = (np.unique(ids, return_inverse=True)[1] for ids in (src, dst))
+    pairs = np.sort(rows * len(src) + columns)
+    left, right = np.divmod(pairs[np.diff(pairs, prepend=-1) > 0], len(src))
+    sources, destinations = np.zeros((2, len(src)), bool)
+    for _ in range(_COVER_PASSES):
+        destinations[right[np.bincount(left)[left] == 1]] = True
+        left, right = left[~destinations[right]], right[~destinations[right]]
+        sources[left[np.bincount(right)[right] == 1]] = True
+        left, right = left[~sources[left]], right[~sources[left]]
+    sources[left] = np.count_nonzero(np.bincount(left)) < np.count_nonzero(np.bincount(right))
+    return sources[rows]
+
+
+def _received(layout: _Arrays, arrived: _Arrays, n_vertices: int, n_walks: int) -> np.ndarray:
+    """For each walk, what the in-edges of each vertex bring."""
+    received = np.zeros((n_walks, n_vertices))
+    for tile in layout.tiles("targets"):
+        targets, parts = layout.read("targets", tile, np.int32), layout.read("parts", tile)
+        message = layout.flags("first_targets", tile, len(targets)).cumsum() - 1
+        final = layout.flags("final", tile, message[-1] + 1)
+        sums = np.zeros((n_walks, len(final)))
+        for name, chosen in (("sums", ~final), ("dead_end_sums", final)):
+            if len(content := arrived.read(name, tile, np.uint8)):
+                values = unsqueeze(content, np.empty(np.count_nonzero(chosen) * n_walks))
+                sums[:, chosen] = values.reshape(-1, n_walks).T
+        for totals, values in zip(received, sums):
+            np.add.at(totals, targets, values[message] * parts if len(parts) else values[message])
+    return received
+
+
+def _sent(layout: _Arrays, scores: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """The messages of each tile that starts in the block. One without shares has weights of 1."""
+    out_weight = layout.read("out_weight")[:, None]
+    with np.errstate(all="ignore"):
+        per_unit = scores / out_weight
+    for tile in layout.tiles("sources"):
+        sources, shares = layout.read("sources", tile, np.int32), layout.read("shares", tile)
+        if len(shares):
+            passed = scores.take(sources, axis=0) * shares[:, None]
+        else:
+            passed = per_unit.take(sources, axis=0)
+        runs = np.flatnonzero(layout.flags("first_sources", tile, len(sources)))
+        yield tile, np.add.reduceat(passed, runs)
+
+
+def _ends(tile: int, blocks: int) -> tuple[int, int]:
+    """The blocks that send and receive a tile's messages."""
+    return tile % blocks, tile // blocks % blocks
+
+
+def _table(arrays: Iterable[Addressed]) -> pa.Table:
+    addresses = []
+
+    def contents() -> Iterator[np.ndarray]:
+        for *address, values in arrays:
+            addresses.append(address)
+            yield values
+
+    content = gather_binary(contents())
+    blocks, tiles, names = zip(*addresses)
     return pa.table(
-        {
-            "block": np.array(blocks, np.int32),
-            "sender": np.full(len(blocks), sender, np.int32),
-            "name": names,
-            "content": pa.array([values.tobytes() for values in contents], pa.binary()),
-        }
+        {"block": np.int32(blocks), "tile": np.int64(tiles), "name": names, "content": content}
     )
 
 
-def _read(arrays: pa.Table, name: str, dtype: type = np.float64) -> np.ndarray:
-    """All arrays of one name end to end, in the order of their senders."""
-    rows = np.flatnonzero(arrays["name"].to_numpy() == name)
-    rows, contents = rows[np.argsort(arrays["sender"].to_numpy()[rows])], arrays["content"]
-    pieces = [contents[row].as_buffer() for row in rows.tolist()]
-    return np.frombuffer(pieces[0] if len(pieces) == 1 else b"".join(pieces), dtype)
-
-
 ship_with_tasks(__name__)

@@ -1,12 +1,13 @@
 """A large graph packed into arrays, so that a ranking step handles no row per edge or vertex.
 
-Vertices are hashed to blocks, and an edge lies in the block of its source. In a step, a block sends
-one row to each other block, with a sum for each destination there. The order of those sums is
-agreed once, so no ids travel. The edges of a hub lie in the blocks of their destinations instead,
-which are all sent its score.
+Vertices are hashed to blocks, and the edges from one block to another form a tile. In a step, a
+tile sends one number for each vertex of a small cover of its edges: the sum for a destination, or
+the score of a source, whose edges then lie with the receiver. The order of those numbers is agreed
+once, so no ids travel. Tasks go tile by tile, which allows large blocks and thus few messages.
 """
 
-from collections.abc import Sequence
+import math
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -17,11 +18,21 @@ from rankfactor.functions.walk_tasks import ARRAYS_SCHEMA, N_FIGURES, STATE_SCHE
 from rankfactor.operators.pinned import PinnedGraph
 from rankfactor.plans.lineage import CheckpointTrail, checkpoint
 from rankfactor.plans.sessions import moved
-from rankfactor.plans.sizing import MAX_PARTITIONS, MIN_PACKED_EDGES, partitions_for, setting
-
-# The memory that an edge takes in a task, in vector values: while it is packed, and for each walk.
-_VALUES_PER_EDGE = 10
-_VALUES_PER_WALK = 2
+from rankfactor.plans.sizing import (
+    MAX_PARTITIONS,
+    MAX_TASK_VALUES,
+    MIN_PACKED_EDGES,
+    partitions_for,
+    setting,
+)
+
+# The memory that a task needs, in vector values. An edge takes much only while its tile is packed.
+# After that, at one message for two edges, it takes little for places, weights and each walk.
+_VALUES_PER_PACKED_EDGE = 16
+_VALUES_PER_EDGE, _VALUES_PER_WEIGHT, _VALUES_PER_EDGE_AND_WALK = 0.75, 1.5, 0.5
+_VALUES_PER_VERTEX, _VALUES_PER_VERTEX_AND_WALK = 8, 4
+# The edges of hubs have tiles of their own, this many for each end and pair of blocks.
+_HUB_PIECES = 8
 
 
 def is_worth_packing(graph: PinnedGraph) -> bool:
@@ -35,12 +46,23 @@ class PackedScores:
 
     ``vertices`` are the graph's, with their ``out_weight``. ``resets`` has, for each of their score
     columns, the SQL that tells whether a vertex shares in that walk's reset.
+
+    A step is linear and has no negative coefficient, so once it has raised no score, no later one
+    will. The summed change is then the fall of the total, and a step needs neither the old scores
+    nor the single sums of dead ends. With ``last_only`` these are no longer shuffled; reading the
+    scores then repeats the last step in full.
     """
 
-    def __init__(self, graph: PinnedGraph, vertices: DataFrame, resets: dict[str, str]):
-        self._columns = list(resets)
-        values = _VALUES_PER_EDGE + _VALUES_PER_WALK * len(resets)
-        self._blocks = max(graph.partitions, partitions_for(graph.session, graph.n_edges, values))
+    def __init__(
+        self,
+        graph: PinnedGraph,
+        vertices: DataFrame,
+        resets: dict[str, str],
+        last_only: bool = False,
+    ):
+        self._columns, self._last_only = list(resets), last_only
+        packers = partitions_for(graph.session, graph.n_edges, _VALUES_PER_PACKED_EDGE)
+        self._blocks = max(_blocks_for(graph, len(resets)), math.ceil(math.sqrt(packers)))
         self._trail = CheckpointTrail()
         vertices = moved(vertices, graph.session).selectExpr("*", f"{self._home('id')} AS block")
         self._vertices = vertices.withColumns({name: F.expr(f"double({name})") for name in resets})
@@ -51,54 +73,78 @@ class PackedScores:
             *(f"{name} AS scores_{at}" for at, name in enumerate(resets)),
             *(f"{condition} AS resets_{at}" for at, condition in enumerate(resets.values())),
         )
-        edges = self._by_block(self._placed(graph)).groupBy("block")
-        packed = edges.applyInArrow(walk_tasks.pack_edges, ARRAYS_SCHEMA)
-        hub_ids = np.array([key for key in graph.hubs("src").slices if key is not None], np.int64)
-        index = walk_tasks.index_task(len(resets), hub_ids)
+        tiles = self._tiled(graph).repartition(min(packers, MAX_PARTITIONS), "tile").groupBy("tile")
+        packed = tiles.applyInArrow(walk_tasks.pack_task(self._blocks), ARRAYS_SCHEMA)
+        index = walk_tasks.index_task(len(resets), self._blocks)
         indexed = self._apply(self._by_block(described), packed, index, ARRAYS_SCHEMA)
         indexed = checkpoint(self._by_block(indexed).sortWithinPartitions("block"))
         self.layout = graph.keep(indexed.where("name != 'scores'"))
-        self._state = self._trail.add(indexed.where("name = 'scores'"))
+        self._state = self._full_state = self._trail.add(indexed.where("name = 'scores'"))
+        self._all_fall = False
         self.step({})
 
-    def step(self, rules: dict[str, tuple[float, float]]) -> dict[str, Sequence[float]]:
+    def step(self, rules: dict[str, tuple[float, float]]) -> dict[str, list[float]]:
         """Move some columns, each by its probability to follow an edge and its reset per vertex.
 
         Returns each column's summed change, its total, and its total on dead ends.
         """
         numbered = {self._columns.index(name): rule for name, rule in rules.items()}
         task = walk_tasks.step_task(len(self._columns), self._blocks, numbered)
+        all_move = len(rules) == len(self._columns)
+        if self._last_only and self._all_fall and all_move:
+            self._full_state = self._apply(self.layout, self._state, task, STATE_SCHEMA)
+            _, total, on_dead_ends, pending, _ = self._run(task, self._state.where("name = 'sums'"))
+            held_back = self._pending * [rules[name][0] for name in self._columns]
+            total, on_dead_ends = total + held_back, on_dead_ends + held_back
+            change = np.abs(self._total - total)
+        else:
+            arrays = self._full_state.select(self.layout.columns)
+            change, total, on_dead_ends, pending, rising = self._run(task, arrays)
+            self._full_state, self._all_fall = self._state, all_move and not rising.any()
+        self._total, self._pending = total, pending
+        return dict(zip(self._columns, np.column_stack([change, total, on_dead_ends]).tolist()))
+
+    def vertices(self) -> DataFrame:
+        """The vertices with their present scores, readable until two more steps have been taken.
+
+        With ``last_only`` they can be read only until the next step.
+        """
+        scores = self._full_state.where("name = 'scores'")
+        task = walk_tasks.unpack_task(self._columns)
+        schema = ", ".join(f"{name} {kind}" for name, kind in self._vertices.drop("block").dtypes)
+        return self._apply(self._by_block(self._vertices), scores, task, schema)
+
+    def _run(self, task: walk_tasks.BlockTask, arrays: DataFrame) -> np.ndarray:
+        """Take a step from these arrays, and return each of its figures for all the walks."""
         sums = [F.sum(F.get("figures", at)) for at in range(N_FIGURES * len(self._columns))]
         self._state, measured = self._trail.add_and_measure(
-            self._apply(self.layout, self._state, task, STATE_SCHEMA),
+            self._apply(self.layout, arrays, task, STATE_SCHEMA),
             F.array(sums).alias("figures"),
             keep=self.layout.columns,
         )
-        return dict(zip(self._columns, np.reshape(measured["figures"], (-1, N_FIGURES)).tolist()))
-
-    def vertices(self) -> DataFrame:
-        """The vertices with their present scores, readable until two more steps have been taken."""
-        scores, task = self._state.where("name = 'scores'"), walk_tasks.unpack_task(self._columns)
-        schema = ", ".join(f"{name} {kind}" for name, kind in self._vertices.drop("block").dtypes)
-        return self._apply(self._by_block(self._vertices), scores, task, schema)
+        return np.reshape(measured["figures"], (-1, N_FIGURES)).T
 
     def _home(self, key: str) -> str:
         return f"int(pmod(xxhash64({key}), {self._blocks}))"
 
-    def _placed(self, graph: PinnedGraph) -> DataFrame:
-        """The edges with their ``block``, and the ``peer`` that holds their destination."""
+    def _tiled(self, graph: PinnedGraph) -> DataFrame:
+        """The edges with their ``tile``."""
 
-        def beside(rows: DataFrame, end: str) -> DataFrame:
-            places = f"{self._home(end)} AS block", f"{self._home('dst')} AS peer"
-            return rows.selectExpr("*", *places, f"{end == 'dst'} AS from_hub")
+        def tiled(rows: DataFrame, piece: str) -> DataFrame:
+            receiver = f"bigint({piece}) * {self._blocks} + {self._home('dst')}"
+            tile = f"({receiver}) * {self._blocks} + {self._home('src')}"
+            return rows.selectExpr("src", "dst", "weight", f"{tile} AS tile")
 
         edges = graph.weighted().selectExpr("bigint(src) AS src", "bigint(dst) AS dst", "weight")
-        edges = edges.where("weight IS NOT NULL")
-        if not (hubs := graph.hubs("src")):
-            return beside(edges, "src")
-        from_hubs, others = hubs.separate(edges, "src")
-        from_hubs = from_hubs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
-        return beside(others, "src").unionByName(beside(from_hubs, "dst"))
+        edges, of_hubs = edges.where("weight IS NOT NULL"), []
+        if hubs := graph.hubs("src"):
+            from_hubs, edges = hubs.separate(edges, "src")
+            from_hubs = from_hubs.groupBy("src", "dst").agg(F.sum("weight").alias("weight"))
+            of_hubs.append(tiled(from_hubs, f"1 + 2 * pmod(hash(dst), {_HUB_PIECES})"))
+        if hubs := graph.hubs("dst"):
+            to_hubs, edges = hubs.separate(edges, "dst")
+            of_hubs.append(tiled(to_hubs, f"2 + 2 * pmod(hash(src), {_HUB_PIECES})"))
+        return reduce(DataFrame.union, of_hubs, tiled(edges, "0"))
 
     def _by_block(self, rows: DataFrame) -> DataFrame:
         return rows.repartitionById(min(self._blocks, MAX_PARTITIONS), "block")
@@ -109,3 +155,17 @@ class PackedScores:
         """Bring rows that lie in their blocks together with the arrays that go there."""
         both = placed.groupBy("block").cogroup(self._by_block(arrays).groupBy("block"))
         return both.applyInArrow(task, schema)
+
+
+def _blocks_for(graph: PinnedGraph, n_walks: int) -> int:
+    """The fewest blocks that fit a task each and keep the cores busy; more would send more."""
+    cores = graph.session.sparkContext.defaultParallelism
+    per_edge = _VALUES_PER_EDGE + _VALUES_PER_WEIGHT * graph.is_weighted
+    values = max(
+        graph.n_edges * (per_edge + _VALUES_PER_EDGE_AND_WALK * n_walks),
+        graph.n_vertices * (_VALUES_PER_VERTEX + _VALUES_PER_VERTEX_AND_WALK * n_walks),
+    )
+    needed = math.ceil(values / setting(graph.session, MAX_TASK_VALUES))
+    if needed > cores:
+        needed = math.ceil(needed / cores) * cores
+    return max(needed, min(graph.partitions, cores), graph.min_partitions)

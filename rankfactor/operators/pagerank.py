@@ -149,7 +149,7 @@ def run_walks(
 ) -> Ranking:
     """Run each walk to its own end. ``vertices`` are the graph's, with the starting scores."""
     ranking = begin(vertices, walks)
-    for later in advance(graph, ranking, tol, max_iter):
+    for later in advance(graph, ranking, tol, max_iter, last_only=True):
         ranking = later
     return replace(ranking, vertices=graph.hand_back(ranking.vertices))
 
@@ -167,11 +167,16 @@ def begin(
     return Ranking(state, vertices.drop(*carried), history)
 
 
-def advance(graph: PinnedGraph, ranking: Ranking, tol: float, max_iter: int) -> Iterator[Ranking]:
-    """Yield the state after each further step. Only the latest two of them can be read."""
+def advance(
+    graph: PinnedGraph, ranking: Ranking, tol: float, max_iter: int, last_only: bool = False
+) -> Iterator[Ranking]:
+    """Yield the state after each further step. Only the latest two of them can be read.
+
+    ``last_only`` promises that just the last state's vertices are read, so steps may send less.
+    """
     if ranking.unfinished(tol, max_iter) and is_worth_packing(graph):
         resets = {walk.column: walk.resets_here for walk in ranking.history}
-        step = partial(_packed_step, PackedScores(graph, ranking.vertices, resets))
+        step = partial(_packed_step, PackedScores(graph, ranking.vertices, resets, last_only))
     else:
         step = partial(_step, graph, trail=CheckpointTrail())
     while walks := ranking.unfinished(tol, max_iter):

@@ -46,7 +46,8 @@ class MeasuredGraph:
         self.n_edges: int = self._sizes["edges"]
         self.total_weight: float = self._sizes["weight"]
         needed = partitions_for(self._spark, self.n_edges, values_per_edge)
-        self.partitions = max(needed, partitions or 0)
+        self.min_partitions = partitions or 0
+        self.partitions = max(needed, self.min_partitions)
         self._hubs: dict[str, HotKeys] = {}
 
     def highest_degree(self, end: str) -> int:
@@ -78,6 +79,7 @@ class PinnedGraph(MeasuredGraph):
         self.vertices = moved(self.vertices, self.session)
         self._edges = moved(edges, self.session)
         self._weight = weight
+        self.is_weighted = weight != "1"
         self._layouts: dict[tuple[str, bool], DataFrame] = {}
         self._cached: list[DataFrame] = []
 

@@ -10,7 +10,7 @@ from rankfactor.operators.packed import PackedScores, is_worth_packing
 from rankfactor.operators.pagerank import Walk, pagerank, run_walks, starting_scores
 from rankfactor.operators.pinned import pinned
 from rankfactor.plans import lineage
-from rankfactor.plans.sizing import MIN_PACKED_EDGES
+from rankfactor.plans.sizing import MAX_TASK_ROWS, MAX_TASK_VALUES, MIN_PACKED_EDGES
 from rankfactor.sources import text
 from tests.support import assert_same_rows, by_id, edge_table, plan_of, session_settings
 
@@ -95,3 +95,61 @@ def test_a_packed_ranking_resumes(spark, tmp_path):
         assert rank_resumably(edges, *folders, max_iter=3).steps == 3
     expected = by_id(pagerank(edges, max_iter=3).scores(), "score")
     assert by_id(text.read_ranks(spark, folders[1]), "score") == pytest.approx(expected)
+
+
+def test_a_source_with_many_destinations_in_a_block_sends_it_one_number(spark):
+    fans = spark.range(1000).selectExpr("-1 - id % 10 AS src", "id AS dst")
+    with pinned(fans.union(fans.select("dst", "src"))) as graph:
+        state = PackedScores(graph, starting_scores(graph), {"score": "true"})._state
+    # Each of ten centres sends its score to two blocks, and gets a sum from both.
+    assert state.where("name != 'scores'").selectExpr("sum(length(content))").first()[0] == 8 * 40
+
+
+def test_blocks_follow_the_packed_size_of_the_edges(spark):
+    cores, room = max(3, spark.sparkContext.defaultParallelism), 20_000
+    edges = spark.range(3000 * cores).selectExpr("id % 499 AS src", "id % 503 AS dst")
+    settings = {MAX_TASK_VALUES: str(room), MAX_TASK_ROWS: "1000"}
+    with session_settings(spark, settings), pinned(edges) as graph:
+        layout = PackedScores(graph, starting_scores(graph), {"score": "true"}).layout
+        sizes = layout.selectExpr("block", "length(content) AS size").groupBy("block").sum("size")
+        sizes = [size for _, size in sizes.collect()]
+    assert len(sizes) == cores and max(sizes) < 8 * room
+
+
+@pytest.mark.parametrize("weight, falls", [("1", True), ("0.5 + dst % 3 / 8", True), ("w", False)])
+def test_falling_scores_shuffle_only_the_sums_that_are_passed_on(spark, monkeypatch, weight, falls):
+    # A ring leaks into dead ends, some of them shared. One walk ends while the other goes on.
+    leaking = spark.range(30).selectExpr(
+        "id AS src", "explode(array((id + 1) % 30, 100 + id DIV 2, 200 + id DIV 3)) AS dst"
+    )
+    leaking = leaking.selectExpr("*", "IF(dst = 100, -0.125D, 1D) AS w")
+    walks, shuffled, run = [Walk("slow", 0.5), Walk("quick", 0.05)], [], PackedScores._run
+
+    def recording(scores, task, arrays):
+        shuffled.append({row.name for row in arrays.select("name").collect()})
+        return run(scores, task, arrays)
+
+    def ranked():
+        with pinned(leaking, weight) as graph:
+            starts = (f"IF(id < 100, 1D, 2D) AS {walk.column}" for walk in walks)
+            return run_walks(graph, graph.vertices.selectExpr("*", *starts), walks, 3.0, 6)
+
+    joined = ranked()
+    monkeypatch.setattr(PackedScores, "_run", recording)
+    with session_settings(spark, PACKED):
+        packed = ranked()
+    assert ({"sums"} in shuffled) == falls
+    assert shuffled[-1] == {"scores", "sums", "dead_end_sums"}
+    assert_same_rows(packed.scores().toArrow(), joined.scores().toArrow())
+    for walk in walks:
+        histories = ([astuple(step) for step in each.history[walk]] for each in (packed, joined))
+        np.testing.assert_allclose(*histories, rtol=1e-12, atol=1e-12)
+
+
+def test_dead_ends_get_their_scores_after_steps_that_left_them_out(spark):
+    edges = edge_table(spark, [(1, 2), (2, 1), (1, 3), (2, 3), (2, 4)])
+    expected = by_id(pagerank(edges, max_iter=4).scores(), "score")
+    with session_settings(spark, PACKED):
+        scores = pagerank(edges, max_iter=4).scores()
+    assert plan_of(scores).count("FlatMapCoGroupsInArrow") == 2
+    assert by_id(scores, "score") == pytest.approx(expected, rel=1e-12)
