@@ -145,16 +145,19 @@ def send_task(k: int, phase: int, blocks: int) -> BatchTask:
 
 
 def move_task(rule: Rule, sides: tuple[str, str], emit: Callable[[Vectors], pa.Table]) -> BlockTask:
-    """Update a block's vectors of the first side from those of the second, and ``emit`` them."""
+    """Update a block's vectors of the first side from those of the second, and ``emit`` them.
 
-    def move(packed: pa.Table, parcels: pa.Table) -> pa.Table:
+    The vectors that were only read are freed before the output is built.
+    """
+
+    def move(packed: pa.Table, parcels: pa.Table) -> Vectors:
         vectors = Vectors.of_parcels(parcels, rule.k)
         moved, master_rows = vectors.masters()
         for rows, own, sums in _sums(rule, packed, vectors, sides):
             moved.factors[master_rows.searchsorted(rows)] = rule.update(own, sums)
-        return emit(moved)
+        return moved
 
-    return move
+    return lambda packed, parcels: emit(move(packed, parcels))
 
 
 def move_cold_task(rule: Rule, sides: tuple[str, str], hot_ids: np.ndarray) -> BlockTask:
@@ -266,9 +269,9 @@ def _chunks(
     values, k = vectors.factors, vectors.factors.shape[1]
     own_rows = vectors.find(packed["own_ids"][0].values.to_numpy(), own_side)
     other_rows = vectors.find(packed["other_ids"][0].values.to_numpy(), other_side)
-    counts = np.frombuffer(packed["counts"][0].as_buffer(), np.int32)
-    other_positions = np.frombuffer(packed["other_positions"][0].as_buffer(), np.int32)
-    weights = np.frombuffer(packed["weights"][0].as_buffer(), np.float64)
+    counts = from_binary(packed["counts"], np.int32)
+    other_positions = from_binary(packed["other_positions"], np.int32)
+    weights = from_binary(packed["weights"], np.float64)
 
     offsets = np.concatenate([[0], np.cumsum(counts)])
     step = max(1, _CHUNK_VALUES // k)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 
 from rankfactor.functions import block_tasks
-from rankfactor.functions.arrays import from_binary, to_binary
+from rankfactor.functions.arrays import from_binary, squeeze, to_binary
 from rankfactor.functions.block_tasks import Vectors
 from rankfactor.functions.update_rules import GradientStep, LeastSquaresStep
 from rankfactor.functions.union_find import local_roots
@@ -52,6 +52,17 @@ def test_a_block_does_not_copy_the_vectors_that_it_only_reads():
     assert peak < VECTOR_BYTES / 2
 
 
+def test_a_block_frees_the_vectors_that_it_read_before_it_builds_its_output():
+    factors = np.random.default_rng(0).random((1 + USERS, K))
+    packed, parcels = block_of_one_item(factors)
+    parcels = parcels.set_column(2, "factors", [[squeeze(factors).tobytes()]])
+    task = block_tasks.move_task(
+        GradientStep(K, 1e-7, 0.1), ("H", "W"), lambda _: tracemalloc.get_traced_memory()[0]
+    )
+    held, _ = with_peak_bytes(task, packed, parcels)
+    assert held < VECTOR_BYTES / 100
+
+
 def test_least_squares_sums_hold_each_product_once():
     draw, rule = np.random.default_rng(0), LeastSquaresStep(K, 0.1)
     others, weights = draw.random((7, K)), draw.random(7)
